@@ -8,22 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import Period
-from feedgauge.operators.common.reshape import by_metric, stack
+from feedgauge.functions import measures
+from feedgauge.functions.periods import Period, during
+from feedgauge.operators.common.reshape import by_metric, stack, stack_labelled
 from feedgauge.operators.experiments import bootstrap, methods, subsampling
-from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, Comparisons
-from feedgauge.operators.experiments.metrics import with_linearized_likes
-from feedgauge.operators.experiments.units import (
-    arm_totals,
-    period_audience,
-    unit_table,
-    units_by_period,
+from feedgauge.operators.experiments.comparisons import (
+    PAIR_KEYS,
+    ArmPair,
+    Comparisons,
+    pair_columns,
 )
+from feedgauge.operators.experiments.metrics import with_linearized_likes
+from feedgauge.operators.experiments.units import arm_totals, unit_table, units_by_period
 from feedgauge.operators.statistics.histograms import histogram
-from feedgauge.session import materialize
+from feedgauge.session import materialize, run_together
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
 
@@ -71,35 +72,33 @@ LINEARIZED_TESTS = _analysis_table(
 )
 
 
-def analysis_name(job: str, period: Period, pairs: Sequence[ArmPair]) -> str:
-    """Such as ``ab_2022-09-03..2022-09-09_1v2``."""
-    return "_".join([job, str(period), *[f"{pair.control}v{pair.treatment}" for pair in pairs]])
-
+class Analysis:
+    """One run's share of the result tables, under a name like ``ab_2022-09-03..2022-09-09_1v2``."""
 
-def _deliver(warehouse: Warehouse, analysis: str, results: dict[Table, DataFrame]) -> None:
-    for table, rows in results.items():
-        named = rows.withColumn("analysis", F.lit(analysis))
-        warehouse.replace_where(table, named, F.col("analysis") == analysis)
+    def __init__(
+        self, warehouse: Warehouse, job: str, period: Period, pairs: Sequence[ArmPair]
+    ) -> None:
+        self.warehouse = warehouse
+        self.name = "_".join([job, str(period), *[f"{one}v{other}" for one, other in pairs]])
 
+    def store(self, table: Table, rows: DataFrame) -> None:
+        named = rows.withColumn("analysis", F.lit(self.name))
+        self.warehouse.replace_where(table, named, F.col("analysis") == self.name)
 
-def _delivered(warehouse: Warehouse, table: Table, analysis: str) -> DataFrame:
-    return warehouse.read(table, only=[analysis]).drop("analysis")
+    def store_histograms(self, values: DataFrame) -> None:
+        """Store all charts from one plan, given rows of pair, metric, arm and value."""
+        metric = F.col("metric")
+        panel = F.when(metric.isin(*OWN_RANGE_METRICS), F.col("exp_group")).otherwise(0)
+        charts = histogram(
+            values.withColumn("panel", panel),
+            by=[*PAIR_KEYS, "metric", "panel"],
+            series=["exp_group"],
+            bins=F.when(metric.isin(*FIXED_BIN_METRICS), FIXED_BINS),
+        )
+        self.store(HISTOGRAMS, charts)
 
-
-def _pair_columns(pair: ArmPair) -> dict[str, Column]:
-    return {name: F.lit(arm) for name, arm in zip(PAIR_KEYS, pair)}
-
-
-def _charts(values: DataFrame) -> DataFrame:
-    """All histograms of an analysis in one plan, from rows of pair, metric, arm and value."""
-    metric = F.col("metric")
-    panel = F.when(metric.isin(*OWN_RANGE_METRICS), F.col("exp_group")).otherwise(0)
-    return histogram(
-        values.withColumn("panel", panel),
-        by=[*PAIR_KEYS, "metric", "panel"],
-        series=["exp_group"],
-        bins=F.when(metric.isin(*FIXED_BIN_METRICS), FIXED_BINS),
-    )
+    def read(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table, only=[self.name]).drop("analysis")
 
 
 def run_split_check(
@@ -114,7 +113,7 @@ def run_split_check(
     tests = materialize(subsamples.tests)
     verdict = subsampling.false_positive_rate(tests).withColumns(
         {
-            "audience": period_audience(inputs.feed, {"check": period}).select("audience").scalar(),
+            "audience": during(inputs.feed, period).agg(measures.users()).scalar(),
             "units_a": F.lit(subsamples.units_a),
             "units_b": F.lit(subsamples.units_b),
             "sample_size": F.lit(subsamples.sample_size),
@@ -122,10 +121,13 @@ def run_split_check(
     )
     values = stack(by_metric(units, ["exp_group"], ["ctr"]), by_metric(tests, [], ["p_value"]))
 
-    analysis = analysis_name("aa", period, [arms])
-    charts = _charts(values.withColumns(_pair_columns(arms)))
-    _deliver(warehouse, analysis, {HISTOGRAMS: charts, SPLIT_CHECKS: verdict})
-    return _delivered(warehouse, SPLIT_CHECKS, analysis)
+    analysis = Analysis(warehouse, "aa", period, [arms])
+    run_together(
+        inputs.spark,
+        lambda: analysis.store_histograms(values.select("*", *pair_columns(arms))),
+        lambda: analysis.store(SPLIT_CHECKS, verdict),
+    )
+    return analysis.read(SPLIT_CHECKS)
 
 
 def run_ab_test(
@@ -143,25 +145,33 @@ def run_ab_test(
     """
     periods = {methods.PRE: pre_period, methods.TEST: test_period}
     units = materialize(units_by_period(inputs.feed, periods, arms))
-    samples = materialize(methods.ctr_samples(units, arms))
-    replicates = materialize(bootstrap.bootstrap_ctr(methods.in_period(units, methods.TEST), seed))
-    differences = bootstrap.replicate_differences(replicates, [arms])
+    samples, replicates = run_together(
+        inputs.spark,
+        lambda: materialize(methods.ctr_samples(units, arms)),
+        lambda: materialize(bootstrap.bootstrap_ctr(methods.in_period(units, methods.TEST), seed)),
+    )
+    gaps = bootstrap.replicate_differences(replicates, [arms])
     values = stack(
         samples,
-        replicates.select(F.lit("bootstrap_ctr").alias("metric"), "exp_group", F.col("ctr").alias("value")),
-        differences.select(F.lit("bootstrap_difference").alias("metric"), F.col("difference").alias("value")),
+        stack_labelled(
+            "metric",
+            {
+                "bootstrap_ctr": replicates.select("exp_group", F.col("ctr").alias("value")),
+                "bootstrap_difference": gaps.select(F.col("difference").alias("value")),
+            },
+        ),
     )
 
-    analysis = analysis_name("ab", test_period, [arms])
-    results = {
-        ARM_TOTALS: arm_totals(units, ["period", "exp_group"]),
-        BOOTSTRAP_DIFFERENCES: differences,
-        BOOTSTRAP_SUMMARIES: bootstrap.summarize_differences(differences, [arms]),
-        HISTOGRAMS: _charts(values.withColumns(_pair_columns(arms))),
-        AB_TESTS: methods.both_tests(samples, methods.CTR_METRICS),
-    }
-    _deliver(warehouse, analysis, results)
-    return _delivered(warehouse, AB_TESTS, analysis)
+    analysis = Analysis(warehouse, "ab", test_period, [arms])
+    run_together(
+        inputs.spark,
+        lambda: analysis.store_histograms(values.select("*", *pair_columns(arms))),
+        lambda: analysis.store(ARM_TOTALS, arm_totals(units, ["period", "exp_group"])),
+        lambda: analysis.store(BOOTSTRAP_DIFFERENCES, gaps),
+        lambda: analysis.store(BOOTSTRAP_SUMMARIES, bootstrap.summarize_differences(gaps, [arms])),
+        lambda: analysis.store(AB_TESTS, methods.both_tests(samples)),
+    )
+    return analysis.read(AB_TESTS)
 
 
 def run_linearized_test(
@@ -176,7 +186,10 @@ def run_linearized_test(
     linearized = with_linearized_likes(comparisons.assign(units), comparisons)
     values = by_metric(linearized, [*PAIR_KEYS, "exp_group"], ["ctr", "linearized_likes"])
 
-    analysis = analysis_name("linearized", period, pairs)
-    tests = methods.linearized_tests(linearized, comparisons)
-    _deliver(warehouse, analysis, {HISTOGRAMS: _charts(values), LINEARIZED_TESTS: tests})
-    return _delivered(warehouse, LINEARIZED_TESTS, analysis)
+    analysis = Analysis(warehouse, "linearized", period, pairs)
+    run_together(
+        inputs.spark,
+        lambda: analysis.store_histograms(values),
+        lambda: analysis.store(LINEARIZED_TESTS, methods.linearized_tests(linearized, comparisons)),
+    )
+    return analysis.read(LINEARIZED_TESTS)

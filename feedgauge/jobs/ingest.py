@@ -11,7 +11,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.reshape import stack
-from feedgauge.session import materialize
+from feedgauge.session import materialize, run_together
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, ExportFormat, parse_lines
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -67,8 +67,11 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse, export: ExportFormat)
     )
     this_load = F.col("load_id") == load_id
     events = parsed.where(accepted).withColumn("event_date", utc_date())
-    warehouse.replace_where(tables.events, events, this_load)
-    warehouse.replace_where(tables.quarantine, parsed.where(~accepted), this_load)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_where(tables.events, events, this_load),
+        lambda: warehouse.replace_where(tables.quarantine, parsed.where(~accepted), this_load),
+    )
 
     files = parsed.groupBy("file_name", "load_id").agg(
         F.count_if(accepted).alias("accepted"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.jobs import outbox
 from feedgauge.operators.reporting.daily_report import chart_series, week_over_week
-from feedgauge.session import materialize
+from feedgauge.session import materialize, run_together
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
 
@@ -25,10 +25,14 @@ def run_daily_report(inputs: Inputs, warehouse: Warehouse, run_date: date) -> Da
 
     The digest is queued last, so whoever delivers it finds its charts complete.
     """
-    series = chart_series(inputs.feed, inputs.messages, run_date)
-    warehouse.replace_where(
-        REPORT_SERIES, series.withColumn("run_date", F.lit(run_date)), F.col("run_date") == run_date
+    feed, messages = inputs.logs()
+
+    def store_series() -> None:
+        series = chart_series(feed, messages, run_date).withColumn("run_date", F.lit(run_date))
+        warehouse.replace_where(REPORT_SERIES, series, F.col("run_date") == run_date)
+
+    _, comparison = run_together(
+        inputs.spark, store_series, lambda: materialize(week_over_week(feed, messages, run_date))
     )
-    comparison = materialize(week_over_week(inputs.feed, inputs.messages, run_date))
     outbox.queue(warehouse, outbox.report_message(comparison))
     return comparison

@@ -13,6 +13,9 @@ from feedgauge.operators.common.joins import fits_broadcast, hot_keys, join_hot
 from feedgauge.operators.common.reshape import stack
 from feedgauge.session import materialize, stage
 
+# Keeping a hash for a few passes lets a low-ranked vertex swallow a whole small-world cluster.
+_PASSES_PER_HASH = 3
+
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     """Per vertex: its ``degree``, and as ``label`` itself or a neighbour, whichever hashes lowest."""
@@ -36,23 +39,24 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: list[int]) -
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``vertex``: its ``degree``, its component's smallest vertex and that ``component_size``.
 
-    ``edges`` are distinct, have no loops and hold both directions. In each pass, vertices that
-    choose the same leader become one vertex, which removes a constant share of them whatever
-    the graph's shape (Bögeholz, Brand and Todor, 2020). Even a long chain thus needs only
-    logarithmically many passes, each on a smaller graph.
+    ``edges`` are distinct, have no loops and hold both directions. In each pass, vertices whose
+    leaders have the same leader become one vertex. Under a fresh hash that removes a constant
+    share of them whatever the graph's shape (Bögeholz, Brand and Todor, 2020), so even a long
+    chain needs only logarithmically many passes, each on a smaller graph.
     """
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = stage(_choose_leaders(edges, salt=len(passes)))
+        leaders = stage(_choose_leaders(edges, salt=len(passes) // _PASSES_PER_HASH))
         hubs = hot_keys(leaders, "vertex", "degree")
-        passes.append((leaders, hubs))
-        merged = _relabel(_relabel(edges, "src", leaders, hubs), "dst", leaders, hubs)
+        labels = stage(_relabel(leaders, "label", leaders, hubs))
+        passes.append(labels)
+        merged = _relabel(_relabel(edges, "src", labels, hubs), "dst", labels, hubs)
         edges = stage(merged.where(F.col("src") != F.col("dst")).distinct())
 
-    labels, _ = passes.pop()
-    for leaders, hubs in reversed(passes):
-        labels = _relabel(leaders, "label", labels, hubs)
-    labels = stage(labels)
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        crowded = hot_keys(earlier.groupBy("label").count(), "label", "count")
+        labels = stage(_relabel(earlier, "label", labels, crowded))
 
     components = stage(
         labels.groupBy("label").agg(

@@ -6,13 +6,12 @@ row per block passes through the window that spans the whole group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.session import materialize
-
 _BLOCKS_PER_E_FOLD = 1_000
 _LINEAR_BELOW = 1e-6
 
@@ -39,9 +38,9 @@ def with_running(
 ) -> DataFrame:
     """Add ``running``, the aggregate of ``column`` up to each row, and the group's ``overall``.
 
-    Rows of a ``by`` group (non-null keys) are ordered by ``block``, then by ``order``, which
-    must not tie. ``combine`` merges two results of ``aggregate``: addition for a sum, ``least``
-    for a minimum. ``rows`` are read twice, so pass them materialized if they are costly.
+    Rows of a ``by`` group (non-null keys) are ordered by ``block``, then by ``order``.
+    ``combine`` merges two results of ``aggregate``: addition for a sum, ``least`` for a minimum.
+    ``rows`` are read twice, so pass them materialized if they are costly.
     """
     keys = [*by, "block"]
     rows = rows.withColumn("block", block)
@@ -67,20 +66,13 @@ def with_running(
     )
 
 
-def cumulative_counts(
-    rows: DataFrame, value: str, by: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """Per distinct non-null value: its ``count``, the ``running`` count and the ``overall`` one."""
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-    )
+def cumulative_counts(counts: DataFrame, value: str, count: str, by: Sequence[str]) -> DataFrame:
+    """Add the ``running`` and ``overall`` count to a table of counts per non-null ``value``."""
     return with_running(
-        materialize(counts),
+        counts.where(F.col(value).isNotNull()),
         F.sum,
-        F.try_add,
-        "count",
+        operator.add,
+        count,
         by=by,
         block=value_block(F.col(value)),
         order=F.col(value),
@@ -88,7 +80,10 @@ def cumulative_counts(
 
 
 def quantile(value: str, fraction: float) -> Column:
-    """Aggregate over ``cumulative_counts``: the exact, linearly interpolated quantile."""
+    """Aggregate over ``cumulative_counts``: the exact, linearly interpolated quantile.
+
+    Spark's own exact ``percentile`` would hold all of a group's values in one buffer.
+    """
     position = (F.col("overall") - 1) * fraction
 
     def value_at(index: Column) -> Column:
@@ -98,24 +93,6 @@ def quantile(value: str, fraction: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    fractions: Mapping[str, float],
-    by: Sequence[str],
-    weight: str | None = None,
-) -> DataFrame:
-    """One row per group with a column per entry of ``fractions``.
-
-    Spark's own exact ``percentile`` would hold all of a group's values in one buffer.
-    """
-    return (
-        cumulative_counts(rows, value, by, weight)
-        .groupBy(*by)
-        .agg(*[quantile(value, fraction).alias(name) for name, fraction in fractions.items()])
-    )
-
-
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 

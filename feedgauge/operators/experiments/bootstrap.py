@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.common.reshape import stack
-from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, pair_table
+from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, pair_columns, pair_table
 
 BOOTSTRAP_REPLICATES = 2_000
 
@@ -60,7 +60,7 @@ def replicate_differences(replicates: DataFrame, pairs: Sequence[ArmPair]) -> Da
 
     gaps = [
         F.struct(
-            *[F.lit(arm).alias(name) for name, arm in zip(PAIR_KEYS, pair)],
+            *pair_columns(pair),
             gap(pair, "observed_ctr").alias("observed_diff"),
             gap(pair, "ctr").alias("difference"),
         )

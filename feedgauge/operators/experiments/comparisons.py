@@ -35,7 +35,13 @@ def pair_table(spark: SparkSession, pairs: Sequence[ArmPair]) -> DataFrame:
     return parameter_table(spark, dict.fromkeys(pairs), "control_group INT, treatment_group INT")
 
 
+def pair_columns(pair: ArmPair) -> list[Column]:
+    """A pair as the constant columns ``control_group`` and ``treatment_group``."""
+    return [F.lit(arm).alias(name) for name, arm in zip(PAIR_KEYS, pair)]
+
+
 def arms_of(pairs: Sequence[ArmPair]) -> list[int]:
+    """Every arm that occurs in ``pairs``."""
     return sorted({arm for pair in pairs for arm in pair})
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import ALL_TIME
 from feedgauge.operators.common.reshape import by_metric, stack, stack_labelled
 from feedgauge.operators.experiments.bootstrap import bootstrap_ctr, replicate_differences
-from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, Comparisons
+from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, Comparisons, pair_columns
 from feedgauge.operators.experiments.metrics import (
     bucket_totals,
     with_linearized_likes,
@@ -25,16 +23,20 @@ from feedgauge.session import materialize, parameter_table
 # The labels of the two periods in a unit table, and the metric that compares the earlier one.
 PRE, TEST = "pre", "test"
 PRE_CTR = "pre_ctr"
-CTR_METRICS = (PRE_CTR, "ctr", "smoothed_ctr", "bucket_ctr")
 
 
 def pair_samples(rows: DataFrame, pair: ArmPair, *metrics: str) -> DataFrame:
-    """Test samples, to be grouped by ``metric``, from rows with ``exp_group`` and those columns."""
-    long = by_metric(in_arms(rows, pair), ["exp_group"], metrics)
+    """Test samples, to be grouped by ``metric``, from rows with ``exp_group`` and those columns.
+
+    An empty row is added, so that a metric without data is still reported.
+    """
+    padding = parameter_table(rows.sparkSession, [(None,)], "exp_group INT")
+    long = by_metric(stack(in_arms(rows, pair), padding), ["exp_group"], metrics)
     return long.withColumn("treated", F.col("exp_group") == pair.treatment)
 
 
 def in_period(units: DataFrame, label: str) -> DataFrame:
+    """One period's rows of ``units_by_period``."""
     return units.where(F.col("period") == label).drop("period")
 
 
@@ -51,14 +53,12 @@ def ctr_samples(units: DataFrame, pair: ArmPair) -> DataFrame:
     )
 
 
-def both_tests(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """A ``welch`` and a ``mann_whitney`` row for each of ``metrics``, even one without samples.
+def both_tests(samples: DataFrame) -> DataFrame:
+    """A ``welch`` and a ``mann_whitney`` row for each metric of ``pair_samples``.
 
     ``statistic`` is t or U. ``effect`` is the difference of the means, or how much likelier
     than not a treated value is to exceed a control's. ``PRE_CTR`` gets the t-test only.
     """
-    expected = parameter_table(samples.sparkSession, [(name,) for name in metrics], "metric STRING")
-    samples = stack(samples, expected)
     superiority = 0.5 - F.try_divide("u", F.col("n_control").cast("double") * F.col("n_treatment"))
     means = welch_test(samples, ["metric"]).withColumnsRenamed({"t": "statistic", "difference": "effect"})
     ranks = mann_whitney_test(samples.where(F.col("metric") != PRE_CTR), ["metric"]).withColumns(
@@ -138,15 +138,12 @@ def method_summary(
     comparison = Comparisons.of_pairs(units.sparkSession, [pair], ALL_TIME)
     linearized = with_linearized_likes(comparison.assign(tested), comparison)
     samples = stack(ctr_samples(units, pair), pair_samples(linearized, pair, "linearized_likes"))
-    results = stack(
-        both_tests(materialize(samples), [*CTR_METRICS, "linearized_likes"]),
-        _bootstrap_test(tested, pair, seed),
-    )
+    results = stack(both_tests(materialize(samples)), _bootstrap_test(tested, pair, seed))
 
     metric, effect = F.col("metric"), F.col("effect")
     role = F.when(metric == PRE_CTR, "check").when(metric == "smoothed_ctr", "advisory")
     described = results.select(
-        *[F.lit(arm).alias(name) for name, arm in zip(PAIR_KEYS, pair)],
+        *pair_columns(pair),
         "metric",
         "test",
         role.otherwise("evidence").alias("role"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,6 @@ from feedgauge.operators.common.ordering import with_running
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.units import in_arms
 from feedgauge.operators.statistics.welch import welch_test
-from feedgauge.session import materialize
 
 # The split check: this many tests, on up to this many users per arm, at this significance.
 AA_REPLICATES = 10_000
@@ -41,7 +41,7 @@ def _numbered(units: DataFrame, pair: ArmPair, units_a: int, units_b: int) -> Da
     counted = with_running(
         units.withColumn("one", F.lit(1)),
         F.sum,
-        F.try_add,
+        operator.add,
         "one",
         by=["exp_group"],
         block=F.pmod(F.xxhash64("user_id"), F.lit(blocks)),
@@ -86,12 +86,13 @@ def subsample_tests(
 
     A draw takes half of the smaller arm, up to ``max_sample_size``; there are no tests if that
     is under two. Units are numbered once and the drawn numbers are joined to them, so the work
-    is units plus draws rather than units times replicates.
+    is units plus draws rather than units times replicates. Pass ``units`` materialized, since
+    they are read several times.
     """
     if pair.control == pair.treatment:
         raise ValueError("An A/A test needs two different arms.")
     spark = units.sparkSession
-    units = materialize(in_arms(units, pair).where(F.col("ctr").isNotNull()))
+    units = in_arms(units, pair).where(F.col("ctr").isNotNull())
     units_a, units_b = units.agg(*[F.count_if(F.col("exp_group") == arm) for arm in pair]).first()
     sample_size = min(units_a // 2, units_b // 2, max_sample_size)
 

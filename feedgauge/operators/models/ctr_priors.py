@@ -7,6 +7,7 @@ units per (likes, views) cell, a table that grows far slower than the audience.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 from feedgauge.functions.distributions import log_gamma
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.ordering import top_rows
+from feedgauge.operators.experiments.units import in_arms
 from feedgauge.session import materialize, parameter_table
 
 ALPHA_RANGE = (0.1, 10_000.0)
 
 _ALPHA_STEPS = 1_000
 _EDGE = 1e-12
-_STRIDES = (1, 2, 4, 8, 16)
-_CONVERGED = 2e-5
-_MAX_PASSES = 100
+_STRIDES = (2, 4, 8, 16)
+_CONVERGED = 1e-4
 
 
 def _cells(units: DataFrame) -> DataFrame:
@@ -122,7 +123,10 @@ def _starts(pooled: float) -> list[_Mixture]:
 def _best_of_each_search(
     cells: DataFrame, candidates: list[tuple[int, int, _Mixture]]
 ) -> dict[tuple[int, int], _Scored]:
-    """Score every (arm, search, mixture) in one pass, with the EM update that follows from it."""
+    """Score every (arm, search, mixture) in one pass, with the EM update that follows from it.
+
+    There are at most nine mixtures for each of an arm's six searches.
+    """
     table = parameter_table(
         cells.sparkSession,
         {(arm, search, *mixture) for arm, search, mixture in candidates},
@@ -157,35 +161,40 @@ def _best_of_each_search(
     }
 
 
-def fit_two_groups(units: DataFrame) -> DataFrame:
-    """Per arm, the mixture of two binomial rates that best explains its likes.
+def _next_candidates(latest: _Scored, previous: _Scored | None) -> list[_Mixture]:
+    """The EM update and longer strides past it; nothing once a search has stopped improving."""
+    if previous and latest.log_likelihood < previous.log_likelihood + _CONVERGED:
+        return []
+    origins = [latest.mixture, previous.update] if previous else [latest.mixture]
+    return [latest.update, *[origin.toward(latest.update, far) for origin in origins for far in _STRIDES]]
+
+
+def fit_two_groups(units: DataFrame, arms: Collection[int]) -> DataFrame:
+    """For each of ``arms``, the mixture of two binomial rates that best explains its likes.
 
     Expectation-maximization runs from several starts for all arms at once. Each pass also tries
-    longer strides along the EM step and keeps the best, so it never does worse than plain EM
-    and needs about ten passes instead of hundreds (Salakhutdinov and Roweis, 2003).
+    longer strides along the recent steps and keeps the best, so it never does worse than plain
+    EM and needs about ten passes instead of hundreds (Salakhutdinov and Roweis, 2003).
     """
-    cells = _cells(units)
-    arms = _arms(cells).collect()
+    cells = _cells(in_arms(units, arms))
+    totals = _arms(cells).collect()
     candidates = [
         (arm.exp_group, search, mixture)
-        for arm in arms
+        for arm in totals
         for search, mixture in enumerate(_starts(arm.prior_ctr))
     ]
     best: dict[tuple[int, int], _Scored] = {}
-    for _ in range(_MAX_PASSES):
-        if not candidates:
-            break
+    while candidates:
         latest = _best_of_each_search(cells, candidates)
         candidates = [
-            (*key, scored.mixture.toward(scored.update, stride))
+            (*key, mixture)
             for key, scored in latest.items()
-            if key not in best or scored.log_likelihood > best[key].log_likelihood + _CONVERGED
-            for stride in _STRIDES
+            for mixture in _next_candidates(scored, best.get(key))
         ]
         best.update(latest)
 
     fits = []
-    for arm in arms:
+    for arm in totals:
         winner = max(scored for key, scored in best.items() if key[0] == arm.exp_group)
         fits.append((arm.exp_group, arm.arm_users, *winner.mixture.ordered(), winner.log_likelihood))
     return parameter_table(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.common.reshape import app_events
 from feedgauge.operators.models.features import vector
-from feedgauge.session import materialize
+from feedgauge.session import materialize, run_together
 
 USAGE = ("active_days", "views", "likes", "messages")
 
@@ -29,45 +31,60 @@ def usage_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _standardized(users: DataFrame) -> list[Column]:
-    """ln(1 + count) of each usage column, scaled to mean 0 and deviation 1 over ``users``."""
+def _standardized(users: DataFrame) -> Column:
+    """The vector of ln(1 + count) per usage column, scaled to mean 0 and deviation 1."""
     logs = [F.log1p(name) for name in USAGE]
     # Rounding removes the trace that the order of summation leaves in the last digits.
     moments = [F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs]
-    return [
+    return vector(
         (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, users.agg(*moments).first())
-    ]
+    )
+
+
+def _weighted_points(kinds: DataFrame, features: Column, users_per_point: float) -> DataFrame:
+    """The kinds of users as training rows, laid out by their values and not by their history.
+
+    MLlib ignores weights when it picks starting centres, so a common kind is split into
+    several lighter points to give it a fair chance.
+    """
+    copies = F.ceil(F.col("count") / users_per_point).cast("int")
+    return (
+        kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .repartition(kinds.sparkSession.sparkContext.defaultParallelism, *USAGE, "copy")
+        .sortWithinPartitions(*USAGE, "copy")
+        .select(features.alias("features"), (F.col("count") / copies).alias("weight"))
+    )
 
 
 def _best_clustering(points: DataFrame, count: int, seed: int, restarts: int) -> KMeansModel:
-    fits = [
-        KMeans(k=count, weightCol="count", seed=seed + restart, maxIter=30, tol=0.01).fit(points)
-        for restart in range(restarts)
-    ]
+    def fit(restart: int) -> KMeansModel:
+        kmeans = KMeans(k=count, initSteps=count, maxIter=30, tol=0.02, weightCol="weight")
+        return kmeans.setSeed(seed + restart).fit(points)
+
+    fits = run_together(points.sparkSession, *[partial(fit, index) for index in range(restarts)])
     return min(fits, key=lambda model: round(model.summary.trainingCost, 6))
 
 
 def segment_users(users: DataFrame, seed: int, count: int = 5, restarts: int = 4) -> DataFrame:
     """Add a k-means ``segment`` to ``usage_totals``, numbered from the least active upward.
 
-    Users with equal counts are clustered as one weighted point. The points are laid out by
-    their own values, so the same seed gives the same segments on the same input.
+    Users with equal counts are one kind and are clustered by weight, so training grows with the
+    kinds and not with the users. The same seed gives the same segments on the same input.
     """
     users = materialize(users)
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    features = vector(_standardized(users))
-    points = materialize(
-        users.groupBy(*USAGE)
-        .count()
-        .repartition(users.sparkSession.sparkContext.defaultParallelism, *USAGE)
-        .sortWithinPartitions(*USAGE)
-        .select(features.alias("features"), "count")
-    )
+    kinds = materialize(users.groupBy(*USAGE).count())
+    kind_count, users_per_kind = kinds.agg(F.count("*"), F.avg("count")).first()
+    if kind_count <= count:
+        usage = F.struct(*USAGE)
+        in_order = kinds.agg(F.sort_array(F.collect_list(usage))).scalar()
+        return users.withColumn("segment", (F.array_position(in_order, usage) - 1).cast("int"))
+
+    features = _standardized(users)
+    points = materialize(_weighted_points(kinds, features, users_per_kind))
     model = _best_clustering(points, count, seed, restarts)
     centres = model.clusterCenters()
-    by_activity = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
+    by_activity = sorted(range(count), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
     clustered = model.transform(users.withColumn("features", features))
     return clustered.select(*users.columns, segment.cast("int").alias("segment"))

@@ -17,7 +17,7 @@ from feedgauge.functions.times import (
     utc_date,
 )
 from feedgauge.operators.common.joins import join_lookup
-from feedgauge.operators.common.ordering import exact_quantiles, top_rows
+from feedgauge.operators.common.ordering import cumulative_counts, quantile, top_rows
 from feedgauge.operators.common.reshape import app_events
 from feedgauge.session import materialize
 
@@ -65,7 +65,7 @@ def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
     """
     post_day = ["event_date", "post_id"]
     rows = feed.where(F.col("post_id").isNotNull()).withColumn("event_date", utc_date())
-    posts = rows.groupBy(post_day).agg(measures.views(), measures.likes())
+    posts = rows.groupBy(post_day).agg(measures.views(), measures.likes()).where(F.col("views") > 0)
     winners = top_rows(posts, ["event_date"], [F.desc("views"), F.asc("post_id")], count)
     viewers = rows.where(measures.is_view()).select(*post_day, "user_id", "time")
     return (
@@ -133,7 +133,9 @@ def reciprocity(messages: DataFrame) -> DataFrame:
         measures.total("conversations", F.col("wait").isNotNull()).alias("mutual_conversations"),
         *measures.totals("messages"),
     )
-    medians = exact_quantiles(
-        waits, "wait", {"median_wait_seconds": 0.5}, ["event_date"], weight="conversations"
+    medians = (
+        cumulative_counts(waits, "wait", "conversations", by=["event_date"])
+        .groupBy("event_date")
+        .agg(quantile("wait", 0.5).alias("median_wait_seconds"))
     )
     return days.join(medians, "event_date", "left")

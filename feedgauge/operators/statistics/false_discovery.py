@@ -13,7 +13,7 @@ def with_q_value(tests: DataFrame) -> DataFrame:
     """Add ``q_value``, the adjusted p over all rows that have a ``p_value``."""
     tests = materialize(tests)
     p_value = F.col("p_value")
-    scaled = cumulative_counts(tests, "p_value", by=[]).select(
+    scaled = cumulative_counts(tests.groupBy(p_value).count(), "p_value", "count", by=[]).select(
         p_value, (p_value * F.col("overall") / F.col("running")).alias("scaled")
     )
     adjusted = with_running(

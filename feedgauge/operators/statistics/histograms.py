@@ -41,7 +41,7 @@ def histogram(
     if isinstance(bins, int):
         values, bin_count = counts, F.lit(bins)
     else:
-        values = cumulative_counts(counts, "value", by, weight="count")
+        values = cumulative_counts(counts, "value", "count", by)
         bin_count = F.coalesce(F.lit(bins), _automatic_bins())
     scales = measured(
         values.groupBy(*by).agg(

@@ -116,7 +116,7 @@ def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_ctr_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tests on smoothed click-through rate."""
     samples = methods.pair_samples(smoothed_ctr(spark, data_dir), MAIN_PAIR, "smoothed_ctr")
-    return methods.both_tests(materialize(samples), ["smoothed_ctr"]).drop("effect")
+    return methods.both_tests(materialize(samples)).drop("effect")
 
 
 def bucket_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def bucket_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_ctr_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tests with buckets as the units."""
     samples = methods.pair_samples(bucket_ctr(spark, data_dir), MAIN_PAIR, "bucket_ctr")
-    return methods.both_tests(materialize(samples), ["bucket_ctr"]).drop("effect")
+    return methods.both_tests(materialize(samples)).drop("effect")
 
 
 def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def aa_resampled_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
     """10,000 A/A tests on subsamples of two untreated arms."""
     earlier = units.unit_table(Inputs(spark, data_dir).feed, PRE_PERIOD, UNTREATED_PAIR)
-    return subsampling.subsample_tests(earlier, UNTREATED_PAIR, SEED).tests
+    return subsampling.subsample_tests(materialize(earlier), UNTREATED_PAIR, SEED).tests
 
 
 def aa_false_positive_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from feedgauge.sources.inputs import Inputs
 def ctr_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hidden groups per arm: those who like more and those who like less."""
     feed = Inputs(spark, data_dir).feed
-    return ctr_priors.fit_two_groups(unit_table(feed, TEST_PERIOD, PAIRED_ARMS))
+    return ctr_priors.fit_two_groups(unit_table(feed, TEST_PERIOD), PAIRED_ARMS)
 
 
 def smoothing_prior_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from feedgauge.sources.inputs import Inputs
 
-# Feed audience and click-through rate of the eight days before the run date.
+# Feed audience and click-through rate of the eight UTC days before the run date.
 FEED_AUDIENCE_TEXT = """
-SELECT CAST(convert_timezone('UTC', time) AS DATE) AS event_date,
+SELECT date_from_unix_date(CAST(floor(unix_seconds(time) / 86400) AS INT)) AS event_date,
        count(DISTINCT user_id) AS dau,
        try_divide(count_if(action = 'like'), count_if(action = 'view')) AS ctr
 FROM IDENTIFIER(:table)

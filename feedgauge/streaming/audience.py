@@ -33,6 +33,13 @@ LIVE_COHORTS = Table(
 _AUDIENCE_TALLY = batches.tally_table("shared_audience_tally", SHARED_AUDIENCE.columns)
 _COHORT_TALLY = batches.tally_table("live_cohorts_tally", LIVE_COHORTS.columns)
 
+_COUNTED_OFFSETS = {"new_users": 0, "day1_users": 1, "day7_users": 7}
+# A block holds 2^13 user ids. A visit is one integer, the user's place in the block above the
+# day, so that sorted visits are in order of user and day.
+_BLOCK_BITS = 13
+_DAY_BITS = 32
+_DAY_ZERO = 2 ** (_DAY_BITS - 1)
+
 
 def start_shared_audience(
     inputs: Inputs,
@@ -76,38 +83,45 @@ def cohort_changes(feed: DataFrame) -> DataFrame:
 
     A user's state is their active days within a week of their first. The first day can only
     move back, so later days can never matter. When a late row moves it, the user is withdrawn
-    from the old cohort and added to the new one.
+    from the old cohort and added to the new one. State is kept per block of neighbouring ids,
+    which bounds its size and lets one NumPy call serve many users.
     """
-    columns = pd.Index(["day", "new_users", "day1_users", "day7_users"])
 
     def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Grouped state has no map-side combine, so a hot user's repeats are dropped here.
         for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    def track(_: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def standing(days: list[int], sign: int) -> list[int]:
-            return [days[0], sign, sign * (days[0] + 1 in days), sign * (days[0] + 7 in days)]
+    def days_since_first(visits: np.ndarray) -> np.ndarray:
+        users = visits >> _DAY_BITS
+        return visits - visits[np.searchsorted(users, users)]
 
-        known = list(state.get[0]) if state.exists else []
-        seen = set(known)
-        for chunk in rows:
-            seen.update(chunk["day"].tolist())
-        first = min(seen)
-        early = sorted(day for day in seen if day <= first + 7)
-        if early != known:
-            state.update((early,))
-            withdrawn = [standing(known, -1)] if known else []
-            yield pd.DataFrame(np.array([*withdrawn, standing(early, 1)]), columns=columns)
+    def counts(visits: np.ndarray, sign: int) -> pd.DataFrame:
+        offsets = days_since_first(visits)
+        flags = {name: sign * (offsets == offset) for name, offset in _COUNTED_OFFSETS.items()}
+        return pd.DataFrame({"day": (visits - offsets) % 2**_DAY_BITS - _DAY_ZERO, **flags})
 
+    def track(_: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = visits = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        for chunk in rows:
+            visits = np.union1d(visits, chunk["visit"])
+            visits = visits[days_since_first(visits) <= max(_COUNTED_OFFSETS.values())]
+        if not np.array_equal(visits, known):
+            state.update((visits.tobytes(),))
+            changes = pd.concat([counts(known, -1), counts(visits, 1)])
+            yield changes.groupby("day", as_index=False).sum()
+
+    user_in_block = F.pmod("user_id", F.lit(2**_BLOCK_BITS))
+    visit = F.shiftleft(user_in_block, _DAY_BITS) + F.unix_date(utc_date()) + _DAY_ZERO
     return (
-        feed.select("user_id", F.unix_date(utc_date()).alias("day"))
-        .mapInArrow(thin_out, "user_id BIGINT, day INT")
-        .groupBy("user_id")
+        feed.select(F.shiftright("user_id", _BLOCK_BITS).alias("block"), visit.alias("visit"))
+        .mapInArrow(thin_out, "block BIGINT, visit BIGINT")
+        .groupBy("block")
         .applyInPandasWithState(
             track,
-            outputStructType=", ".join(f"{name} BIGINT" for name in columns),
-            stateStructType="early_days ARRAY<INT>",
+            outputStructType=", ".join(f"{name} BIGINT" for name in ("day", *_COUNTED_OFFSETS)),
+            stateStructType="visits BINARY",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedgauge import Warehouse, build_session
+from tests import awkward
+from tests.building import DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,23 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def folder(spark: SparkSession, tmp_path: Path) -> DataFolder:
+    return DataFolder(spark, tmp_path / "inputs")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(DataFolder(spark, tmp_path_factory.mktemp("empty")).path)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return DataFolder(spark, tmp_path_factory.mktemp("awkward")).add(**awkward.all_tables()).location

@@ -1,4 +1,6 @@
-"""Every exact query against its independent statement in SQL."""
+"""Every exact query against its independent statement in SQL, on three kinds of data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,11 +10,24 @@ from tests.comparing import assert_same_rows, collect, run_duckdb
 EXACT = [name for name, plan in PLANS.items() if expected_sql(plan)]
 
 
-def assert_matches_sql(spark, name, folder):
-    plan = PLANS[name]
-    assert_same_rows(collect(plan(spark, str(folder))), run_duckdb(folder, expected_sql(plan)))
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def results(request, spark):
+    """Both results of every selected query. Small jobs mostly wait, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["results"] == request.param
+    }
+
+    def run(plan):
+        return collect(plan(spark, data_dir)), run_duckdb(data_dir, expected_sql(plan))
+
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, PLANS[name]) for name in EXACT if name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_data(spark, data_root, name):
-    assert_matches_sql(spark, name, data_root / "sf0.01")
+def test_query_matches_its_sql(results, name):
+    assert_same_rows(*results[name].result())
