@@ -109,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, function in COMMANDS.items():
         about = inspect.getdoc(function)
-        command = commands.add_parser(name, parents=[shown], help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name, parents=[shown], help=about.splitlines()[0], description=about
+        )
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="the folder of input tables")
         source.add_argument("--database", help="the catalog database of input tables")
@@ -130,9 +132,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "query":
         result = PLANS[options.name](spark, options.data)
     else:
-        inputs = Inputs(spark, options.data) if options.data else CatalogInputs(spark, options.database)
+        reader = CatalogInputs if options.database else Inputs
+        inputs = reader(spark, options.database or options.data)
+        warehouse = Warehouse(spark, options.warehouse)
         parameters = {name: value for name, value in vars(options).items() if name in _OPTIONS}
-        result = COMMANDS[options.command](inputs, Warehouse(spark, options.warehouse), **parameters)
+        result = COMMANDS[options.command](inputs, warehouse, **parameters)
 
     if isinstance(result, DataFrame):
         result.show(options.rows, truncate=60)

@@ -11,6 +11,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A p-value up to this level counts as significant.
+SIGNIFICANCE = 0.05
+
 _STIRLING_SHIFT = 6
 
 

@@ -34,7 +34,9 @@ CAMPAIGNS = Table(
     "active_users BIGINT, retention DOUBLE, views BIGINT, likes BIGINT, ctr DOUBLE",
 )
 AUDIENCE_SKETCHES = Table(
-    "audience_sketches", "event_date DATE, source STRING, sketch BINARY", partition_by=("event_date",)
+    "audience_sketches",
+    "event_date DATE, source STRING, sketch BINARY",
+    partition_by=("event_date",),
 )
 
 
@@ -62,7 +64,8 @@ def refresh_retention(inputs: Inputs, warehouse: Warehouse, run_date: date) -> D
 
 def refresh_campaigns(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Replace the campaign dashboard with each campaign's newcomers against all other users."""
-    warehouse.replace(CAMPAIGNS, campaigns.campaign_cohorts(inputs.feed, inputs.campaigns, run_date))
+    rows = campaigns.campaign_cohorts(inputs.feed, inputs.campaigns, run_date)
+    warehouse.replace(CAMPAIGNS, rows)
     return warehouse.read(CAMPAIGNS)
 
 

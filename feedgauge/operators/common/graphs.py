@@ -18,7 +18,7 @@ _PASSES_PER_HASH = 3
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """Per vertex: its ``degree``, and as ``label`` itself or a neighbour, whichever hashes lowest."""
+    """Per vertex: its ``degree``, and as ``label`` the lowest-hashing of it and its neighbours."""
 
     def rank(vertex: str) -> Column:
         return F.xxhash64(vertex, F.lit(salt))
@@ -67,36 +67,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_hot(labels, components, "label", giants).drop("label")
 
 
+def _with_arrivals(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add the ends of ``steps`` to the vertices reached; those not yet there get ``is_new``."""
+    arrivals = steps.withColumns({"vertex": F.col("dst"), "hops": F.col("hops") + 1})
+    known = F.col("is_new").isNotNull()
+    return (
+        stack(reached, arrivals)
+        .groupBy("vertex")
+        .agg(
+            F.min("hops").alias("hops"),
+            F.coalesce(F.min(F.when(known, F.col("origin"))), F.min("origin")).alias("origin"),
+            F.bool_and(~known).alias("is_new"),
+        )
+    )
+
+
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Per ``vertex`` reachable from ``origins``: the least ``hops`` and the smallest such ``origin``.
+    """Per reachable ``vertex``: the least ``hops`` and the smallest ``origin`` at that distance.
 
     ``origins`` has one row per ``vertex``. The search goes on until a step reaches nobody new.
     While the frontier is small enough to broadcast, the edges aren't shuffled.
     """
-    spark = edges.sparkSession
     edges = stage(edges)
     hubs = hot_keys(edges.groupBy("src").count(), "src", "count")
-    reached = origins.select(
-        "vertex", F.lit(0).alias("hops"), F.col("vertex").alias("origin"), F.lit(True).alias("is_new")
-    )
-    while True:
-        reached = materialize(reached)
+    at_the_start = {"hops": F.lit(0), "origin": F.col("vertex"), "is_new": F.lit(True)}
+    reached = materialize(origins.withColumns(at_the_start))
+    while frontier_size := reached.where("is_new").count():
         frontier = reached.where("is_new").select(F.col("vertex").alias("src"), "hops", "origin")
-        size = frontier.count()
-        if size == 0:
-            return reached.drop("is_new")
-        if fits_broadcast(spark, size, len(frontier.columns)):
+        if fits_broadcast(edges.sparkSession, frontier_size, len(frontier.columns)):
             steps = edges.join(F.broadcast(frontier), "src")
         else:
             steps = join_hot(edges, frontier, "src", hubs)
-
-        known = F.col("is_new").isNotNull()
-        reached = (
-            stack(reached, steps.select(F.col("dst").alias("vertex"), (F.col("hops") + 1).alias("hops"), "origin"))
-            .groupBy("vertex")
-            .agg(
-                F.min("hops").alias("hops"),
-                F.coalesce(F.min(F.when(known, F.col("origin"))), F.min("origin")).alias("origin"),
-                F.bool_and(~known).alias("is_new"),
-            )
-        )
+        reached = materialize(_with_arrivals(reached, steps))
+    return reached.drop("is_new")

@@ -35,7 +35,9 @@ def message_routes(messages: DataFrame) -> DataFrame:
 
 def _single_routes(messages: DataFrame) -> DataFrame:
     """Each message as a route of its own, which spares a batch job one shuffle."""
-    return messages.select(event_date(), "user_id", *ATTRIBUTES, "receiver_id", measures.message_flag())
+    return messages.select(
+        event_date(), "user_id", *ATTRIBUTES, "receiver_id", measures.message_flag()
+    )
 
 
 def _sent(routes: DataFrame, *keys: str) -> DataFrame:

@@ -101,7 +101,7 @@ def heavy_users(feed: DataFrame, messages: DataFrame, share: float = 0.015) -> D
         app_events(feed, messages)
         .groupBy("log_name", event_date())
         .agg(F.count("*").alias("day_rows"), sketch.alias("candidates"))
-        .select("log_name", "event_date", "day_rows", F.inline("candidates").alias("user_id", "events"))
+        .select("*", F.inline("candidates").alias("user_id", "events"))
         .where(F.col("events") > share * F.col("day_rows"))
         .select("log_name", "event_date", "user_id", "day_rows", "events")
     )

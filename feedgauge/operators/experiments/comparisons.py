@@ -71,14 +71,15 @@ class Comparisons:
     @classmethod
     def registered(cls, experiments: DataFrame) -> Comparisons:
         """Every row of the experiments table, keyed by ``experiment_id``."""
-        count, first_day, last_day = experiments.agg(
-            F.count("*"), F.min("start_date"), F.max(F.coalesce("end_date", F.lit(date.max)))
-        ).first()
+        end = F.greatest("start_date", F.coalesce("end_date", F.lit(date.max)))
+        extent = experiments.agg(F.count("*"), F.min("start_date"), F.max(end))
+        count, first_day, last_day = extent.first()
         is_small = fits_broadcast(experiments.sparkSession, 2 * count, _WIDEST_LOOKUP)
-        return cls(experiments, ("experiment_id",), Period.days(first_day, last_day), None, is_small)
+        span = Period.days(first_day, last_day)
+        return cls(experiments, ("experiment_id",), span, None, is_small)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Rows with an ``exp_group``, once per comparison of that arm, with ``treated`` and dates."""
+        """Each row once per comparison of its ``exp_group``, with ``treated`` and the dates."""
         roles = F.posexplode(F.array(*PAIR_KEYS)).alias("role", "exp_group")
         arms = self.table.select(*self.keys, "start_date", "end_date", roles)
         arms = arms.withColumn("treated", F.col("role") == 1).drop("role")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.operators.common.reshape import FEED_DIMENSIONS, SEGMENT, by_segment, stack_labelled
-from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, Comparisons, arms_of
+from feedgauge.operators.experiments.comparisons import (
+    PAIR_KEYS,
+    ArmPair,
+    Comparisons,
+    arms_of,
+    pair_columns,
+)
 from feedgauge.operators.experiments.methods import PRE, TEST
 from feedgauge.operators.experiments.scorecards import T_TEST_COLUMNS
 from feedgauge.operators.experiments.units import engagement_per, in_arms
@@ -25,23 +31,26 @@ def segment_effects(
     feed: DataFrame, period: Period, pair: ArmPair, dimensions: Sequence[str] = FEED_DIMENSIONS
 ) -> DataFrame:
     """Welch's test on click-through rate within every segment, corrected for their number."""
-    rows = in_arms(during(feed, period), pair).withColumn("treated", F.col("exp_group") == pair.treatment)
+    treated = F.col("exp_group") == pair.treatment
+    rows = in_arms(during(feed, period), pair).withColumn("treated", treated)
     profiles = engagement_per(rows, "treated", "user_id", *dimensions)
     samples = (
         by_segment(profiles, ["treated", "user_id", "likes", "views"], dimensions)
         .groupBy(*SEGMENT, "treated", "user_id")
         .agg(F.try_divide(F.sum("likes"), F.sum("views")).alias("value"))
     )
-    return with_q_value(welch_test(samples, SEGMENT).select(*SEGMENT, *T_TEST_COLUMNS))
+    tests = welch_test(samples, SEGMENT).select(*pair_columns(pair), *SEGMENT, *T_TEST_COLUMNS)
+    return with_q_value(tests, by=PAIR_KEYS)
 
 
 def before_and_during(
     feed: DataFrame, pre_period: Period, test_period: Period, arms: Collection[int]
 ) -> DataFrame:
     """Per unit, ``pre_`` and ``test_`` likes, views and ctr side by side, from one shuffle."""
-    rows = stack_labelled("period", {PRE: during(feed, pre_period), TEST: during(feed, test_period)})
+    periods = {PRE: during(feed, pre_period), TEST: during(feed, test_period)}
+    rows = stack_labelled("period", periods)
     columns = []
-    for label in (PRE, TEST):
+    for label in periods:
         likes = F.count_if((F.col("period") == label) & measures.is_like())
         views = F.count_if((F.col("period") == label) & measures.is_view())
         columns += [
@@ -63,17 +72,14 @@ def pre_period_adjusted_tests(
     comparisons = Comparisons.of_pairs(feed.sparkSession, pairs, test_period)
     earlier, rate = F.col("pre_ctr"), F.col("test_ctr")
     rates = before_and_during(feed, pre_period, test_period, arms_of(pairs))
-    units = comparisons.assign(
-        materialize(rates.where(rate.isNotNull()).select("exp_group", "user_id", earlier, rate))
-    )
+    rates = materialize(rates.where(rate.isNotNull()).select("exp_group", "user_id", earlier, rate))
+    units = comparisons.padded(comparisons.assign(rates))
     slope = F.when(~is_flat(F.min(earlier), F.max(earlier)), F.regr_slope(rate, earlier))
-    fits = materialize(
-        comparisons.padded(units)
-        .groupBy(*PAIR_KEYS)
-        .agg(F.coalesce(slope, F.lit(0.0)).alias("theta"), F.avg(earlier).alias("centre"))
+    fits = units.groupBy(*PAIR_KEYS).agg(
+        F.coalesce(slope, F.lit(0.0)).alias("theta"), F.avg(earlier).alias("centre")
     )
     explained = F.coalesce(F.col("theta") * (earlier - F.col("centre")), F.lit(0.0))
-    samples = comparisons.attach(comparisons.padded(units), fits).withColumn("value", rate - explained)
+    samples = comparisons.attach(units, materialize(fits)).withColumn("value", rate - explained)
     return welch_test(samples, [*PAIR_KEYS, "theta"]).select(
         *PAIR_KEYS, "n_control", "n_treatment", "theta", "difference", "t", "p_value"
     )

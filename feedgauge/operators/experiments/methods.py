@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.distributions import SIGNIFICANCE
 from feedgauge.functions.periods import ALL_TIME
 from feedgauge.operators.common.reshape import by_metric, stack, stack_labelled
 from feedgauge.operators.experiments.bootstrap import bootstrap_ctr, replicate_differences
-from feedgauge.operators.experiments.comparisons import PAIR_KEYS, ArmPair, Comparisons, pair_columns
+from feedgauge.operators.experiments.comparisons import (
+    PAIR_KEYS,
+    ArmPair,
+    Comparisons,
+    pair_columns,
+)
 from feedgauge.operators.experiments.metrics import (
     bucket_totals,
     with_linearized_likes,
     with_smoothed_ctr,
 )
-from feedgauge.operators.experiments.subsampling import SIGNIFICANCE
 from feedgauge.operators.experiments.units import in_arms
 from feedgauge.operators.statistics.rank_sum import mann_whitney_test
 from feedgauge.operators.statistics.welch import welch_test
@@ -60,7 +65,9 @@ def both_tests(samples: DataFrame) -> DataFrame:
     than not a treated value is to exceed a control's. ``PRE_CTR`` gets the t-test only.
     """
     superiority = 0.5 - F.try_divide("u", F.col("n_control").cast("double") * F.col("n_treatment"))
-    means = welch_test(samples, ["metric"]).withColumnsRenamed({"t": "statistic", "difference": "effect"})
+    means = welch_test(samples, ["metric"]).withColumnsRenamed(
+        {"t": "statistic", "difference": "effect"}
+    )
     ranks = mann_whitney_test(samples.where(F.col("metric") != PRE_CTR), ["metric"]).withColumns(
         {"statistic": F.when(F.col("p_value").isNotNull(), F.col("u")), "effect": superiority}
     )
@@ -104,23 +111,27 @@ def _conclusion(significance: float) -> Column:
     """The roll-out decision over all of an experiment's rows.
 
     Only rows of evidence decide, at a level divided by their number, so that trying many
-    methods doesn't manufacture a result.
+    methods doesn't manufacture a result. Rank tests speak for the typical user and the other
+    tests for the average; the two part ways when some users gain and others lose.
     """
     methods = Window.partitionBy(*PAIR_KEYS)
     is_evidence = (F.col("role") == "evidence") & F.col("p_value").isNotNull()
     tests_run = F.count_if(is_evidence).over(methods)
 
-    def shown(direction: str) -> Column:
-        best = F.min(F.when(is_evidence & (F.col("direction") == direction), F.col("p_value")))
+    def shown(tests: Column) -> Column:
+        best = F.min(F.when(is_evidence & tests, F.col("p_value")))
         return best.over(methods) * tests_run <= significance
 
+    by_rank = F.col("test") == "mann_whitney"
+    up, down = F.col("direction") == "up", F.col("direction") == "down"
     uneven_start = F.bool_or((F.col("role") == "check") & F.col("significant")).over(methods)
     return (
         F.when(tests_run == 0, "do not roll out: too little data to test")
         .when(uneven_start, "do not roll out: the arms already differed before the experiment")
-        .when(shown("up") & shown("down"), "do not roll out: the methods disagree on the direction")
-        .when(shown("down"), "do not roll out: click-through fell")
-        .when(shown("up"), "roll out: click-through rose")
+        .when(shown(up) & shown(down), "do not roll out: the methods disagree on the direction")
+        .when(shown(down & ~by_rank), "do not roll out: click-through fell")
+        .when(shown(up & ~by_rank), "roll out: click-through rose")
+        .when(shown(by_rank), "do not roll out: the typical user moved but the average did not")
         .otherwise("do not roll out: no effect was found")
     )
 

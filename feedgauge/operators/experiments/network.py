@@ -34,7 +34,9 @@ def communities(messages: DataFrame) -> DataFrame:
     )
 
 
-def spillover_hops(feed: DataFrame, messages: DataFrame, period: Period, pair: ArmPair) -> DataFrame:
+def spillover_hops(
+    feed: DataFrame, messages: DataFrame, period: Period, pair: ArmPair
+) -> DataFrame:
     """Per control user, the fewest messages that lead to them from a treated user in ``period``.
 
     ``nearest_treated_id`` is the smallest treated id at that distance. Both are null if there
@@ -42,7 +44,8 @@ def spillover_hops(feed: DataFrame, messages: DataFrame, period: Period, pair: A
     """
 
     def users_of(arm: int) -> DataFrame:
-        return in_arms(during(feed, period), [arm]).select(F.col("user_id").alias("vertex")).distinct()
+        rows = in_arms(during(feed, period), [arm])
+        return rows.select(F.col("user_id").alias("vertex")).distinct()
 
     steps = (
         during(messages, period)

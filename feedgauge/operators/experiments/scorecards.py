@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
+from feedgauge.functions.distributions import SIGNIFICANCE, normal_two_sided
 from feedgauge.functions.periods import during
 from feedgauge.functions.times import event_date
 from feedgauge.operators.experiments.comparisons import Comparisons, covers
 from feedgauge.operators.experiments.metrics import with_linearized_likes
 from feedgauge.operators.statistics.rank_sum import mann_whitney_test
-from feedgauge.operators.statistics.welch import sample_parts, welch_from_parts, welch_test
+from feedgauge.operators.statistics.welch import (
+    ROLES,
+    is_flat,
+    sample_parts,
+    welch_from_parts,
+    welch_test,
+)
 from feedgauge.session import materialize
 
 T_TEST_COLUMNS = ("n_control", "n_treatment", "difference", "t", "p_value")
@@ -31,6 +40,73 @@ def rank_tests(feed: DataFrame, comparisons: Comparisons) -> DataFrame:
     return mann_whitney_test(samples, [*comparisons.keys, "metric"])
 
 
+def pooled_ctr_intervals(
+    feed: DataFrame, comparisons: Comparisons, significance: float = SIGNIFICANCE
+) -> DataFrame:
+    """Treatment minus control in total likes over total views, with its interval and p-value.
+
+    The error comes from the delta method with users as the units (Deng, Knoblich and Lu, 2018).
+    In large arms this agrees with the bootstrap, at the cost of one aggregation.
+    """
+    likes, views = F.col("likes").cast("double"), F.col("views").cast("double")
+    rate = F.try_divide(F.sum(likes), F.sum(views))
+    residual = (
+        F.var_samp(likes) - 2 * rate * F.covar_samp(likes, views) + rate**2 * F.var_samp(views)
+    )
+    is_uniform = is_flat(F.min("ctr"), F.greatest(F.max("ctr"), rate)) & (F.count("*") > 1)
+    variance = F.try_divide(F.count("*") * residual, F.sum(views) ** 2)
+    arms = (
+        comparisons.units(feed)
+        .groupBy(*comparisons.keys, "treated")
+        .agg(rate.alias("rate"), F.when(is_uniform, 0.0).otherwise(variance).alias("variance"))
+    )
+
+    is_defined = (F.count("variance") == len(ROLES)) & (F.sum("variance") > 0)
+    rates = [
+        F.max(F.when(F.col("treated") == treated, F.col("rate"))).alias(f"ctr_{role}")
+        for role, treated in ROLES.items()
+    ]
+    difference, error = F.col("ctr_treatment") - F.col("ctr_control"), F.col("std_error")
+    margin = NormalDist().inv_cdf(1 - significance / 2) * error
+    return (
+        comparisons.padded(arms)
+        .groupBy(*comparisons.keys)
+        .agg(*rates, F.when(is_defined, F.sqrt(F.sum("variance"))).alias("std_error"))
+        .withColumns(
+            {
+                "difference": difference,
+                "ci_low": difference - margin,
+                "ci_high": difference + margin,
+                "p_value": normal_two_sided(difference / error),
+            }
+        )
+    )
+
+
+def sensitivity(
+    feed: DataFrame,
+    comparisons: Comparisons,
+    significance: float = SIGNIFICANCE,
+    power: float = 0.8,
+) -> DataFrame:
+    """Per metric, the smallest true difference that the t-test would find with ``power``.
+
+    A result that is not significant says little about effects below it. ``detectable_pct`` is
+    that difference in percent of the control's mean. Both use the normal approximation.
+    """
+    by = [*comparisons.keys, "metric"]
+    samples = comparisons.samples(comparisons.units(feed), ["views", "likes", "ctr"])
+    errors_needed = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    detectable = errors_needed * F.col("std_error")
+    return welch_test(samples, by).select(
+        *by,
+        "mean_control",
+        "difference",
+        detectable.alias("detectable_difference"),
+        F.try_divide(100 * detectable, "mean_control").alias("detectable_pct"),
+    )
+
+
 def daily_trend(feed: DataFrame, comparisons: Comparisons) -> DataFrame:
     """Welch's test on click-through rate as it stood at the end of each day with rows.
 
@@ -63,20 +139,24 @@ def daily_trend(feed: DataFrame, comparisons: Comparisons) -> DataFrame:
     return welch_from_parts(parts, by).select(*by, *T_TEST_COLUMNS)
 
 
-def messenger_guardrail(feed: DataFrame, messages: DataFrame, comparisons: Comparisons) -> DataFrame:
+def messenger_guardrail(
+    feed: DataFrame, messages: DataFrame, comparisons: Comparisons
+) -> DataFrame:
     """Welch's test on the messages that each arm's feed users sent during the comparison."""
-    member = [*comparisons.keys, "treated", "user_id"]
+    keys = comparisons.keys
+    member = [*keys, "treated", "user_id"]
     members = comparisons.events(feed).select(*member, "start_date", "end_date").distinct()
     sent = (
         during(messages, comparisons.span)
         .groupBy(F.col("user_id").alias("sender"), event_date())
         .agg(measures.messages())
     )
+    own_and_in_time = (F.col("user_id") == F.col("sender")) & covers(F.col("event_date"))
     samples = (
-        members.join(sent, (F.col("user_id") == F.col("sender")) & covers(F.col("event_date")), "left")
+        members.join(sent, own_and_in_time, "left")
         .groupBy(member)
         .agg(measures.total("messages").alias("value"))
     )
-    return welch_test(comparisons.padded(samples), comparisons.keys).select(
-        *comparisons.keys, "n_control", "n_treatment", "mean_control", "mean_treatment", "t", "p_value"
+    return welch_test(comparisons.padded(samples), keys).select(
+        *keys, "n_control", "n_treatment", "mean_control", "mean_treatment", "t", "p_value"
     )

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
+from feedgauge.functions.distributions import SIGNIFICANCE
 from feedgauge.operators.common.joins import fits_broadcast
 from feedgauge.operators.common.ordering import with_running
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.units import in_arms
 from feedgauge.operators.statistics.welch import welch_test
 
-# The split check: this many tests, on up to this many users per arm, at this significance.
+# The split check: this many tests, on up to this many users per arm.
 AA_REPLICATES = 10_000
 MAX_SAMPLE_SIZE = 500
-SIGNIFICANCE = 0.05
 
 _UNITS_PER_BLOCK = 200_000
 
@@ -49,7 +49,9 @@ def _numbered(units: DataFrame, pair: ArmPair, units_a: int, units_b: int) -> Da
     )
     treated = F.col("exp_group") == pair.treatment
     position = F.col("running") - 1 + F.when(treated, units_a).otherwise(0)
-    return counted.select(position.alias("position"), treated.alias("treated"), F.col("ctr").alias("value"))
+    return counted.select(
+        position.alias("position"), treated.alias("treated"), F.col("ctr").alias("value")
+    )
 
 
 def _draws(
@@ -95,8 +97,10 @@ def subsample_tests(
     units = in_arms(units, pair).where(F.col("ctr").isNotNull())
     units_a, units_b = units.agg(*[F.count_if(F.col("exp_group") == arm) for arm in pair]).first()
     sample_size = min(units_a // 2, units_b // 2, max_sample_size)
+    if sample_size < 2:
+        replicates = 0
 
-    draws = _draws(spark, units_a, units_b, sample_size, replicates if sample_size >= 2 else 0, seed)
+    draws = _draws(spark, units_a, units_b, sample_size, replicates, seed)
     numbered = _numbered(units, pair, units_a, units_b)
     if fits_broadcast(spark, units_a + units_b, len(numbered.columns)):
         samples = draws.join(F.broadcast(numbered), "position")

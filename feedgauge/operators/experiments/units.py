@@ -14,6 +14,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.operators.common.ordering import top_rows
 from feedgauge.operators.common.reshape import stack_labelled
+from feedgauge.session import materialize
 
 # The traffic split has five arms.
 ARMS = (0, 1, 2, 3, 4)
@@ -45,7 +46,9 @@ def units_by_period(
 
 def period_audience(feed: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """The distinct users of each named period, whatever their arm."""
-    counts = {name: during(feed, span).agg(measures.users("audience")) for name, span in periods.items()}
+    counts = {
+        name: during(feed, span).agg(measures.users("audience")) for name, span in periods.items()
+    }
     return stack_labelled("period", counts)
 
 
@@ -61,14 +64,18 @@ def arm_totals(units: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFram
 
 def arm_summary(feed: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """``arm_totals`` of every arm in each named period, beside that period's whole audience."""
-    arms = arm_totals(units_by_period(feed, periods), ["period", "exp_group"])
-    return arms.join(period_audience(feed, periods), "period").select(
+    rows = stack_labelled("period", {name: during(feed, span) for name, span in periods.items()})
+    everyone = materialize(engagement_per(rows, "period", "exp_group", "user_id"))
+    audience = everyone.groupBy("period").agg(measures.users("audience"))
+    arms = arm_totals(in_arms(everyone, None), ["period", "exp_group"])
+    return arms.join(audience, "period").select(
         "period", "exp_group", "audience", "users", "likes", "views", "pooled_ctr", "mean_ctr"
     )
 
 
 def heaviest_units(units: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` units with most views in each arm, with their share of the arm's views."""
+    units = materialize(units)
     heaviest = top_rows(units, ["exp_group"], [F.desc("views"), F.asc("user_id")], count)
     arms = units.groupBy("exp_group").agg(F.sum("views").alias("arm_views"))
     return heaviest.join(arms, "exp_group").select(

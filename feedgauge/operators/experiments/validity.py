@@ -27,8 +27,9 @@ def sample_ratios(
     keys = ["week_start", *SEGMENT]
     profiles = (
         in_arms(feed, arms)
-        .groupBy(week_start(utc_date()).alias("week_start"), "exp_group", "user_id", *dimensions)
-        .agg(F.lit("all").alias("all"))
+        .select(week_start(utc_date()).alias("week_start"), "exp_group", "user_id", *dimensions)
+        .distinct()
+        .withColumn("all", F.lit("all"))
     )
     sizes = (
         by_segment(profiles, ["week_start", "exp_group", "user_id"], ["all", *dimensions])
@@ -40,7 +41,8 @@ def sample_ratios(
         )
     )
     expected = F.col("units") / len(arms)
-    chi_square = sum((F.col("sizes")[index] - expected) ** 2 for index in range(len(arms))) / expected
+    gaps = [F.col("sizes")[index] - expected for index in range(len(arms))]
+    chi_square = sum(gap * gap for gap in gaps) / expected
     return sizes.select(*keys, "units", chi_square.alias("chi_square")).withColumn(
         "p_value", chi_square_upper(F.col("chi_square"), df=len(arms) - 1)
     )
@@ -91,8 +93,9 @@ def arm_switchers(feed: DataFrame) -> DataFrame:
         )
     )
     users = _join_stretches(_join_stretches(moments, ["user_id", "event_date"]), ["user_id"])
+    first_group = F.col("first.exp_group").alias("first_group")
     return users.join(switchers.rows, "user_id").select(
-        "user_id", "arms", F.col("first.exp_group").alias("first_group"), "switches", "first_switch_time"
+        "user_id", "arms", first_group, "switches", "first_switch_time"
     )
 
 

@@ -42,7 +42,9 @@ def _weighted_sum(value: Column) -> Column:
 
 def _arms(cells: DataFrame) -> DataFrame:
     pooled = _weighted_sum(F.col("likes")) / _weighted_sum(F.col("views"))
-    return cells.groupBy("exp_group").agg(F.sum("users").alias("arm_users"), pooled.alias("prior_ctr"))
+    return cells.groupBy("exp_group").agg(
+        F.sum("users").alias("arm_users"), pooled.alias("prior_ctr")
+    )
 
 
 def fit_smoothing_prior(units: DataFrame) -> DataFrame:
@@ -58,9 +60,8 @@ def fit_smoothing_prior(units: DataFrame) -> DataFrame:
     def rising(start: Column, steps: Column) -> Column:
         return log_gamma(start + steps) - log_gamma(start)
 
-    log_likelihood = (
-        rising(alpha * prior, likes) + rising(alpha * (1 - prior), views - likes) - rising(alpha, views)
-    )
+    liked, passed_over = rising(alpha * prior, likes), rising(alpha * (1 - prior), views - likes)
+    log_likelihood = liked + passed_over - rising(alpha, views)
     scored = (
         join_lookup(cells, _arms(cells), ["exp_group"])
         .repartition(units.sparkSession.sparkContext.defaultParallelism, "likes", "views")
@@ -155,10 +156,11 @@ def _best_of_each_search(
         .groupBy(table.columns)
         .agg((_weighted_sum(either) / F.sum("users")).alias("score"), update.alias("update"))
     )
-    return {
-        (arm, search): _Scored(score, _Mixture(*mixture), _Mixture(*update).inside())
-        for arm, search, *mixture, score, update in sorted(scored.collect(), key=lambda row: (row.score, row))
-    }
+    best = {}
+    for arm, search, *mixture, score, following in scored.collect():
+        candidate = _Scored(score, _Mixture(*mixture), _Mixture(*following).inside())
+        best[arm, search] = max(candidate, best.get((arm, search), candidate))
+    return best
 
 
 def _next_candidates(latest: _Scored, previous: _Scored | None) -> list[_Mixture]:
@@ -166,7 +168,10 @@ def _next_candidates(latest: _Scored, previous: _Scored | None) -> list[_Mixture
     if previous and latest.log_likelihood < previous.log_likelihood + _CONVERGED:
         return []
     origins = [latest.mixture, previous.update] if previous else [latest.mixture]
-    return [latest.update, *[origin.toward(latest.update, far) for origin in origins for far in _STRIDES]]
+    return [
+        latest.update,
+        *[origin.toward(latest.update, far) for origin in origins for far in _STRIDES],
+    ]
 
 
 def fit_two_groups(units: DataFrame, arms: Collection[int]) -> DataFrame:
@@ -179,9 +184,9 @@ def fit_two_groups(units: DataFrame, arms: Collection[int]) -> DataFrame:
     cells = _cells(in_arms(units, arms))
     totals = _arms(cells).collect()
     candidates = [
-        (arm.exp_group, search, mixture)
-        for arm in totals
-        for search, mixture in enumerate(_starts(arm.prior_ctr))
+        (arm, search, mixture)
+        for arm, _, pooled in totals
+        for search, mixture in enumerate(_starts(pooled))
     ]
     best: dict[tuple[int, int], _Scored] = {}
     while candidates:
@@ -194,9 +199,9 @@ def fit_two_groups(units: DataFrame, arms: Collection[int]) -> DataFrame:
         best.update(latest)
 
     fits = []
-    for arm in totals:
-        winner = max(scored for key, scored in best.items() if key[0] == arm.exp_group)
-        fits.append((arm.exp_group, arm.arm_users, *winner.mixture.ordered(), winner.log_likelihood))
+    for arm, users, _ in totals:
+        winner = max(scored for (searched_arm, _), scored in best.items() if searched_arm == arm)
+        fits.append((arm, users, *winner.mixture.ordered(), winner.log_likelihood))
     return parameter_table(
         units.sparkSession,
         fits,

@@ -31,7 +31,8 @@ def common_values(
     rows: DataFrame, weight: str, dimensions: Sequence[str] = CATEGORIES, count: int = 3
 ) -> list[tuple[str, str]]:
     """The ``count`` weightiest (dimension, value) pairs of each dimension."""
-    values = by_segment(rows, [weight], dimensions).groupBy(*SEGMENT).agg(F.sum(weight).alias(weight))
+    segments = by_segment(rows, [weight], dimensions)
+    values = segments.groupBy(*SEGMENT).agg(F.sum(weight).alias(weight))
     common = top_rows(values, ["dimension"], [F.desc(weight), F.asc("dimension_value")], count)
     return sorted(tuple(row) for row in common.select(*SEGMENT).collect())
 

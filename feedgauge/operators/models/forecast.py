@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
@@ -28,7 +28,11 @@ def _traffic(feed: DataFrame, messages: DataFrame, span: Period) -> DataFrame:
     days = feed.sparkSession.range((span.end - span.start).days, numPartitions=1)
     day = F.date_add(F.lit(span.first_day), F.col("id").cast("int"))
     calendar = days.select(F.explode(quarter_hours_of(day)).alias("ts"))
-    return calendar.join(counts, "ts", "left").fillna(0).unpivot("ts", TRAFFIC_METRICS, "metric", "actual")
+    return (
+        calendar.join(counts, "ts", "left")
+        .fillna(0)
+        .unpivot("ts", TRAFFIC_METRICS, "metric", "actual")
+    )
 
 
 def _daily_shape(history: DataFrame) -> DataFrame:
@@ -37,16 +41,13 @@ def _daily_shape(history: DataFrame) -> DataFrame:
     The mean is trimmed, so that past spikes and outages aren't forecast again.
     """
     same_time = Window.partitionBy("metric", "minute").orderBy("relative", "day")
+    is_ordinary = F.col("rank").between(_TRIMMED_SHARE, 1 - _TRIMMED_SHARE)
+    trimmed_mean = F.avg(F.when(is_ordinary, F.col("relative")))
     return (
         history.withColumn("relative", F.col("actual") / F.col("level"))
         .withColumn("rank", F.percent_rank().over(same_time))
         .groupBy("metric", "minute")
-        .agg(
-            F.coalesce(
-                F.avg(F.when(F.col("rank").between(_TRIMMED_SHARE, 1 - _TRIMMED_SHARE), F.col("relative"))),
-                F.avg("relative"),
-            ).alias("shape")
-        )
+        .agg(F.coalesce(trimmed_mean, F.avg("relative")).alias("shape"))
     )
 
 
@@ -55,29 +56,26 @@ def _coming_levels(history: DataFrame) -> DataFrame:
 
     It is the straight-line trend of the weekly means times the weekday's median share.
     """
-    days = history.select("metric", "week", "weekday", "level").distinct()
-    week_level, metric = F.col("week_level"), Window.partitionBy("metric")
-    trend = F.coalesce(
-        F.regr_intercept(week_level, "week").over(metric), F.avg(week_level).over(metric)
-    )
+    week_level = F.col("week_level")
+    trend = F.coalesce(F.regr_intercept(week_level, "week"), F.avg(week_level))
+
+    def level_on(weekday: int) -> Column:
+        share = F.median(F.when(F.col("weekday") == weekday, F.col("level") / week_level))
+        return F.greatest(trend, F.lit(0.0)) * F.coalesce(share, F.lit(1.0))
+
     return (
-        days.withColumn("week_level", F.avg("level").over(Window.partitionBy("metric", "week")))
-        .withColumn("trend", F.greatest(trend, F.lit(0.0)))
-        .withColumn("coming_weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy("metric", F.col("coming_weekday"))
-        .agg(
-            F.max("trend").alias("trend"),
-            F.median(F.when(F.col("weekday") == F.col("coming_weekday"), F.col("level") / week_level)).alias("share"),
-        )
-        .select(
-            "metric",
-            F.col("coming_weekday").alias("weekday"),
-            (F.col("trend") * F.coalesce("share", F.lit(1.0))).alias("coming_level"),
-        )
+        history.select("metric", "week", "weekday", "level")
+        .distinct()
+        .withColumn("week_level", F.avg("level").over(Window.partitionBy("metric", "week")))
+        .groupBy("metric")
+        .agg(F.array(*map(level_on, range(7))).alias("levels"))
+        .select("metric", F.posexplode("levels").alias("weekday", "coming_level"))
     )
 
 
-def forecast_week(feed: DataFrame, messages: DataFrame, start: date, history_weeks: int = 4) -> DataFrame:
+def forecast_week(
+    feed: DataFrame, messages: DataFrame, start: date, history_weeks: int = 4
+) -> DataFrame:
     """``expected`` and ``actual`` traffic for each quarter-hour of the week from ``start``.
 
     The forecast is trend × weekday × time of day, learned from the ``history_weeks`` before
@@ -97,7 +95,7 @@ def forecast_week(feed: DataFrame, messages: DataFrame, start: date, history_wee
         )
     )
     history = traffic.where((F.col("week") < 0) & (F.col("level") > 0))
-    expected = F.coalesce(F.col("coming_level") * F.col("shape"), F.lit(0.0))
+    expected = F.coalesce(F.round(F.col("coming_level") * F.col("shape"), 6), F.lit(0.0))
     return (
         traffic.where(F.col("week") == 0)
         .join(_daily_shape(history), ["metric", "minute"], "left")

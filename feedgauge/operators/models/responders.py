@@ -21,6 +21,10 @@ from feedgauge.operators.models.features import common_values, has_value, known_
 from feedgauge.operators.models.uplift import PROFILE
 from feedgauge.session import materialize
 
+# A split must leave this many users on each side and lower the Gini impurity by this much.
+_SMALLEST_GROUP = 5
+_LEAST_GAIN = 0.005
+
 _BRANCH = re.compile(r"(?P<side>If|Else) \(feature (?P<index>\d+) (<=|>) (?P<threshold>\S+)\)")
 
 
@@ -104,8 +108,9 @@ def _learn_rules(treated: DataFrame, depth: int, min_share: float, seed: int) ->
         _amount(F.col("messages"), "earlier messages"),
         *[_category(*pair) for pair in common_values(treated, "active_days", count=2)],
     ]
+    smallest_group = max(_SMALLEST_GROUP, round(min_share * users))
     tree = DecisionTreeClassifier(
-        maxDepth=depth, minInstancesPerNode=max(5, round(min_share * users)), minInfoGain=0.005, seed=seed
+        maxDepth=depth, minInstancesPerNode=smallest_group, minInfoGain=_LEAST_GAIN, seed=seed
     )
     model = tree.fit(treated.withColumn("features", vector(trait.value for trait in traits)))
     return _leaf_rules(model.toDebugString, traits)
@@ -123,21 +128,28 @@ def responder_rules(
 ) -> DataFrame:
     """Split the treated users whose rate changed into a few groups that a ``rule`` describes.
 
-    Each group has its ``share_up`` and mean rate before and during the test. Control users
+    Each group has its ``share_up`` and its mean rate before and during the test; its
+    ``response`` is mixed unless that share is two standard errors from a half. Control users
     under the same rule stand beside it, to show how much of the move happens without the
     treatment. The earlier rate itself is no feature: those who were low by luck would rise
     in any arm. An unknown age counts as the mean age.
     """
     movers = materialize(_movers(feed, messages, pre_period, test_period, pair))
     treated = F.col("treated")
-    groups = movers.groupBy(_learn_rules(movers.where(treated), depth, min_share, seed).alias("rule")).agg(
-        F.count_if(treated).alias("users"),
-        F.avg(F.when(treated, F.col("label"))).alias("share_up"),
-        F.avg(F.when(treated, F.col("pre_ctr"))).alias("ctr_before"),
-        F.avg(F.when(treated, F.col("test_ctr"))).alias("ctr_during"),
-        F.count_if(~treated).alias("control_users"),
-        F.avg(F.when(~treated, F.col("label"))).alias("control_share_up"),
+    rule = _learn_rules(movers.where(treated), depth, min_share, seed)
+    share_up = F.avg(F.when(treated, F.col("label")))
+    errors_from_even = (2 * share_up - 1) * F.sqrt(F.count_if(treated))
+    response = F.when(errors_from_even > 2, "likes more").when(errors_from_even < -2, "likes less")
+    return (
+        movers.groupBy(rule.alias("rule"))
+        .agg(
+            response.otherwise("mixed").alias("response"),
+            F.count_if(treated).alias("users"),
+            share_up.alias("share_up"),
+            F.avg(F.when(treated, F.col("pre_ctr"))).alias("ctr_before"),
+            F.avg(F.when(treated, F.col("test_ctr"))).alias("ctr_during"),
+            F.count_if(~treated).alias("control_users"),
+            F.avg(F.when(~treated, F.col("label"))).alias("control_share_up"),
+        )
+        .where(F.col("users") > 0)
     )
-    share_up = F.col("share_up")
-    response = F.when(share_up > 0.5, "likes more").when(share_up < 0.5, "likes less").otherwise("mixed")
-    return groups.where(F.col("users") > 0).select("rule", response.alias("response"), *groups.columns[1:])

@@ -24,6 +24,10 @@ LOOKBACK_DAYS = 21
 
 PAID_SOURCE = "ads"
 
+# The ridge penalty is this number over the examples, so it fades as data grows.
+_PENALTY = 5
+_PLACES = 6
+
 
 def _users_at(user_days: DataFrame, cutoff: date) -> DataFrame:
     """The recent users at ``cutoff``, with ``features`` from before it and what they did after."""
@@ -84,15 +88,16 @@ def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataF
             F.bool_or(F.col("source").eqNullSafe(PAID_SOURCE)).alias("is_paid"),
         )
     )
-    examples = materialize(
-        _users_at(user_days, earlier_cutoff).select("features", F.col("returned").cast("double").alias("label"))
-    )
+    answered = _users_at(user_days, earlier_cutoff)
+    examples = materialize(answered.select("features", F.col("returned").cast("double")))
     users = _users_at(user_days, cutoff)
 
-    count, returned = examples.agg(F.count("*"), measures.total("label")).first()
+    count, returned = examples.agg(F.count("*"), measures.total("returned")).first()
     if 0 < returned < count:
-        model = LogisticRegression(regParam=5 / count, tol=1e-5, probabilityCol="odds").fit(examples)
-        users, probability = model.transform(users), F.round(vector_to_array("odds")[1], 6)
+        regression = LogisticRegression(labelCol="returned", regParam=_PENALTY / count, tol=1e-5)
+        users = regression.fit(examples).transform(users)
+        probability = F.round(vector_to_array("probability")[1], _PLACES)
     else:
+        # With one outcome or none there is nothing to learn but its smoothed frequency.
         probability = F.lit((returned + 1) / (count + 2))
     return users.select("user_id", "active_days", "returned", probability.alias("probability"))

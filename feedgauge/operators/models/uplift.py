@@ -32,7 +32,7 @@ def _between_0_and_1(value: Column) -> Column:
 
 
 def _with_regression(cells: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of a ridge regression with effects for both arms and for the treated."""
+    """Add the ``prediction`` of a ridge regression with shared and treatment-only effects."""
     training = cells.where(F.col("seen_views") > 0)
     training_views = training.agg(measures.total("seen_views")).first()[0]
     if training_views == 0:
@@ -44,7 +44,10 @@ def _with_regression(cells: DataFrame) -> DataFrame:
     features = vector([treated, *effects, *[treated * effect for effect in effects]])
     label = _between_0_and_1(F.col("seen_likes") / F.col("seen_views"))
     regression = LinearRegression(
-        weightCol="seen_views", regParam=_PENALTY / training_views, standardization=False, solver="normal"
+        weightCol="seen_views",
+        regParam=_PENALTY / training_views,
+        standardization=False,
+        solver="normal",
     )
     model = regression.fit(training.withColumns({"features": features, "label": label}))
     return model.transform(cells.withColumn("features", features))

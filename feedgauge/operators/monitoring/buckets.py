@@ -99,7 +99,9 @@ def fill_gaps(counts: DataFrame, end: datetime) -> DataFrame:
 def as_series(counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``bucket_counts`` as one series per metric: ``keep``, ``metric``, ``ts`` and ``value``."""
     users = F.col("users")
-    wide = counts.withColumns({"users_feed": users, "users_messenger": users, "ctr": measures.ctr()})
+    wide = counts.withColumns(
+        {"users_feed": users, "users_messenger": users, "ctr": measures.ctr()}
+    )
     of_this_log = F.col("metric").isin(*METRICS_OF[FEED_LOG]) == (F.col("log_name") == FEED_LOG)
     return (
         by_metric(wide, [*keep, "log_name", "ts"], METRICS)

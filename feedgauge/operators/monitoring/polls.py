@@ -64,7 +64,12 @@ def _bucket_versions(events: DataFrame, runs: DataFrame) -> DataFrame:
         join_lookup(arrivals, _waiting_spans(runs), ["slot"])
         .where((F.col("previous_start") < visible_at) & (visible_at <= F.col("seen_at")))
         .groupBy(*bucket, "seen_at")
-        .agg(F.count("new_user").alias("users"), measures.views(), measures.likes(), measures.messages())
+        .agg(
+            F.count("new_user").alias("users"),
+            measures.views(),
+            measures.likes(),
+            measures.messages(),
+        )
     )
     so_far = Window.partitionBy(bucket).orderBy("seen_at")
     return additions.select(
@@ -80,12 +85,13 @@ def replay_polls(
 ) -> DataFrame:
     """Per successful alert run and metric: the newest bucket it saw, its value and the verdict."""
     runs = successful_runs(job_runs, "alerts").select("run_id", "started_at")
+    versions = _bucket_versions(app_events(feed, messages), runs)
     started_at, replaced_at = F.col("started_at"), F.col("replaced_at")
-    was_current = (F.col("seen_at") <= started_at) & (replaced_at.isNull() | (started_at < replaced_at))
     seen = (
         runs.withColumn("ts", _scanned_quarters())
-        .join(_bucket_versions(app_events(feed, messages), runs).hint("shuffle_hash"), "ts")
-        .where(was_current)
+        .join(versions.hint("shuffle_hash"), "ts")
+        .where(F.col("seen_at") <= started_at)
+        .where(replaced_at.isNull() | (started_at < replaced_at))
     )
     deciding = bands.newest(seen, ["run_id", "log_name"], rule.reach + 1)
     by = ["run_id", "metric"]

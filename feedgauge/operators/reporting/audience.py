@@ -6,6 +6,9 @@ user therefore hold at most a calendar's worth of rows, however active that user
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +108,22 @@ def product_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _trailing_audiences(
+    days: DataFrame, days_covered: Column, audience: Callable[[Column], Column], *keys: str
+) -> DataFrame:
+    """Spread daily summaries over the days they cover, and aggregate them for each of ``SPANS``.
+
+    ``audience`` builds the aggregate from the condition that a summary lies within the span.
+    """
+    days_since = F.col("days_since")
+    return (
+        days.withColumn("days_since", F.explode(F.sequence(F.lit(0), days_covered - 1)))
+        .groupBy(F.date_add("event_date", days_since).alias("event_date"), *keys)
+        .agg(*[audience(days_since < length).alias(name) for name, length in SPANS.items()])
+        .where(F.col("dau") > 0)
+    )
+
+
 def rolling_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Exact daily, trailing weekly and trailing monthly audience, with stickiness.
 
@@ -120,14 +139,8 @@ def rolling_audience(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("event_date", "days_covered")
         .count()
     )
-    days_since = F.col("days_since")
-    return (
-        visits.withColumn("days_since", F.explode(F.sequence(F.lit(0), F.col("days_covered") - 1)))
-        .groupBy(F.date_add("event_date", days_since).alias("event_date"))
-        .agg(*[measures.total("count", days_since < days).alias(name) for name, days in SPANS.items()])
-        .where(F.col("dau") > 0)
-        .withColumn("stickiness", F.col("dau") / F.col("mau"))
-    )
+    audiences = _trailing_audiences(visits, F.col("days_covered"), partial(measures.total, "count"))
+    return audiences.withColumn("stickiness", F.col("dau") / F.col("mau"))
 
 
 def weekly_flow(feed: DataFrame) -> DataFrame:
@@ -200,14 +213,9 @@ def audience_sketches(feed: DataFrame) -> DataFrame:
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated trailing audiences per day and source, from ``audience_sketches`` alone."""
-    days_since = F.col("days_since")
 
-    def audience(days: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(F.when(days_since < days, F.col("sketch")), True))
+    def estimate(in_span: Column) -> Column:
+        merged = F.hll_union_agg(F.when(in_span, F.col("sketch")), allowDifferentLgConfigK=True)
+        return F.hll_sketch_estimate(merged)
 
-    return (
-        sketches.withColumn("days_since", F.explode(F.sequence(F.lit(0), F.lit(max(SPANS.values()) - 1))))
-        .groupBy(F.date_add("event_date", days_since).alias("event_date"), "source")
-        .agg(*[audience(days).alias(name) for name, days in SPANS.items()])
-        .where(F.col("dau") > 0)
-    )
+    return _trailing_audiences(sketches, F.lit(max(SPANS.values())), estimate, "source")

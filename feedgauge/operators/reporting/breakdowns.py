@@ -36,7 +36,9 @@ def week_over_week_segments(feed: DataFrame) -> DataFrame:
         ["dau", "views", "likes", "ctr"],
     )
     a_week_earlier = (
-        Window.partitionBy(*SEGMENT, "metric").orderBy(F.unix_date("event_date")).rangeBetween(-7, -7)
+        Window.partitionBy(*SEGMENT, "metric")
+        .orderBy(F.unix_date("event_date"))
+        .rangeBetween(-7, -7)
     )
     return series.withColumn("week_ago", F.max("value").over(a_week_earlier)).withColumn(
         "change_pct", measures.percent_change(F.col("value"), F.col("week_ago"))

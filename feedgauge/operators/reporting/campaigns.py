@@ -25,8 +25,7 @@ _CURVE = ("eligible_users", "active_users", "views", "likes")
 
 
 def _by_first_day_source(per_user: DataFrame, feed: DataFrame) -> DataFrame:
-    """Rows that have a user's ``first_day``, once for each source of that day."""
-    per_user = per_user.withColumnRenamed("first_day", "cohort_date")
+    """Rows that have a user's ``cohort_date``, once for each source of that day."""
     return per_user.join(cohort_members(feed), ["user_id", "cohort_date"])
 
 
@@ -53,11 +52,10 @@ def campaign_cohorts(feed: DataFrame, campaigns: DataFrame, run_date: date) -> D
     everybody minus the cohort.
     """
     feed = during(feed, Period.before(run_date))
-    user_days = materialize(
-        with_day_offset(feed.groupBy("user_id", event_date()).agg(measures.views(), measures.likes()))
-    )
+    user_days = feed.groupBy("user_id", event_date()).agg(measures.views(), measures.likes())
+    user_days = materialize(with_day_offset(user_days))
     everybody = (
-        _life_curves(user_days.withColumnRenamed("first_day", "cohort_date"), ["cohort_date"], run_date)
+        _life_curves(user_days, ["cohort_date"], run_date)
         .groupBy("day_offset")
         .agg(*[measures.total(name).alias(f"all_{name}") for name in _CURVE])
     )
@@ -114,7 +112,7 @@ def campaign_efficiency(
     feed = during(feed, Period.before(run_date))
     users = (
         with_day_offset(active_days(feed))
-        .groupBy("user_id", "first_day")
+        .groupBy("user_id", "cohort_date")
         .agg(F.bool_or(F.col("day_offset").between(1, return_days)).alias("came_back"))
     )
     intakes = (

@@ -25,10 +25,10 @@ def cohort_members(feed: DataFrame) -> DataFrame:
 
 
 def with_day_offset(user_days: DataFrame) -> DataFrame:
-    """Add each user's ``first_day`` and the ``day_offset`` from it to one row per user and day."""
+    """To one row per user and day, add the user's first day as ``cohort_date`` and the offset."""
     first_day = F.min("event_date").over(Window.partitionBy("user_id"))
-    return user_days.withColumn("first_day", first_day).withColumn(
-        "day_offset", F.datediff("event_date", "first_day")
+    return user_days.withColumn("cohort_date", first_day).withColumn(
+        "day_offset", F.datediff("event_date", "cohort_date")
     )
 
 
@@ -82,14 +82,14 @@ def retention_by_first_day_use(
     day_offset = F.col("day_offset")
     newcomers = (
         with_day_offset(active_days(during(feed, history)))
-        .groupBy("user_id", "first_day")
+        .groupBy("user_id", "cohort_date")
         .agg(*[F.bool_or(day_offset == offset).alias(str(offset)) for offset in offsets])
     )
     parties = F.posexplode(F.array("user_id", "receiver_id")).alias("party", "user_id")
     messenger_use = (
         during(messages, history)
-        .select(utc_date().alias("first_day"), parties)
-        .groupBy("user_id", "first_day")
+        .select(utc_date().alias("cohort_date"), parties)
+        .groupBy("user_id", "cohort_date")
         .agg(
             F.bool_or(F.col("party") == 0).alias("sent"),
             F.bool_or(F.col("party") == 1).alias("received"),
@@ -98,11 +98,13 @@ def retention_by_first_day_use(
     sent, received = F.col("sent"), F.col("received")
     use = F.when(sent & received, "both").when(sent, "sent").when(received, "received")
     return (
-        newcomers.join(messenger_use, ["user_id", "first_day"], "left")
+        newcomers.join(messenger_use, ["user_id", "cohort_date"], "left")
         .withColumn("first_day_use", use.otherwise("none"))
-        .unpivot(["first_day_use", "first_day"], list(map(str, offsets)), "day_offset", "retained")
+        .unpivot(
+            ["first_day_use", "cohort_date"], list(map(str, offsets)), "day_offset", "retained"
+        )
         .withColumn("day_offset", day_offset.cast("int"))
-        .where(F.date_add("first_day", day_offset) < F.lit(run_date))
+        .where(F.date_add("cohort_date", day_offset) < F.lit(run_date))
         .groupBy("first_day_use", "day_offset")
         .agg(F.count("*").alias("eligible_users"), F.count_if("retained").alias("retained_users"))
         .withColumn("retention", F.col("retained_users") / F.col("eligible_users"))

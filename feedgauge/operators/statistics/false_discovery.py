@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,14 @@ from feedgauge.operators.common.ordering import cumulative_counts, value_block,
 from feedgauge.session import materialize
 
 
-def with_q_value(tests: DataFrame) -> DataFrame:
-    """Add ``q_value``, the adjusted p over all rows that have a ``p_value``."""
+def with_q_value(tests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``q_value``, the p adjusted for all rows of its ``by`` family that have a ``p_value``."""
     tests = materialize(tests)
-    p_value = F.col("p_value")
-    scaled = cumulative_counts(tests.groupBy(p_value).count(), "p_value", "count", by=[]).select(
-        p_value, (p_value * F.col("overall") / F.col("running")).alias("scaled")
-    )
+    p_value, keys = F.col("p_value"), [*by, "p_value"]
+    ranked = cumulative_counts(tests.groupBy(keys).count(), "p_value", "count", by)
+    scaled = ranked.select(*keys, (p_value * F.col("overall") / F.col("running")).alias("scaled"))
     adjusted = with_running(
-        scaled, F.min, F.least, "scaled", by=[], block=value_block(-p_value), order=-p_value
+        scaled, F.min, F.least, "scaled", by=by, block=value_block(-p_value), order=-p_value
     )
-    q_values = adjusted.select("p_value", F.col("running").alias("q_value"))
-    return tests.join(q_values, "p_value", "left").select(*tests.columns, "q_value")
+    q_values = adjusted.select(*keys, F.col("running").alias("q_value"))
+    return tests.join(q_values, keys, "left").select(*tests.columns, "q_value")

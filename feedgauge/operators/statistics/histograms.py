@@ -37,7 +37,8 @@ def histogram(
     share. ``bins`` is a number, or an expression of the ``by`` columns; where it is None or
     null, the number is chosen from the group's size and exact quartiles.
     """
-    counts = materialize(rows.where(F.col("value").isNotNull()).groupBy(*by, *series, "value").count())
+    defined = rows.where(F.col("value").isNotNull())
+    counts = materialize(defined.groupBy(*by, *series, "value").count())
     if isinstance(bins, int):
         values, bin_count = counts, F.lit(bins)
     else:
@@ -59,7 +60,8 @@ def histogram(
     lines = [*by, *series, "low", "extent", "bins"]
     if keep_empty:
         every_bin = F.explode(F.sequence(F.lit(0), last_bin)).alias("bin")
-        placed = stack(placed, placed.select(lines).distinct().select("*", every_bin, F.lit(0).alias("count")))
+        zeros = placed.select(lines).distinct().select("*", every_bin, F.lit(0).alias("count"))
+        placed = stack(placed, zeros)
 
     def edge(steps: Column) -> Column:
         return low + extent * steps / F.col("bins")

@@ -24,7 +24,7 @@ def is_flat(least: Column, greatest: Column) -> Column:
 
 
 def welch_from_moments(moments: DataFrame) -> DataFrame:
-    """Add ``difference``, ``t``, ``df`` and ``p_value`` to each role's n, mean and var.
+    """Add ``difference``, ``std_error``, ``t``, ``df`` and ``p_value`` to both roles' moments.
 
     ``difference`` is treatment minus control, whereas ``t`` is control minus treatment. The
     test is null if an arm has under two values or neither arm varies.
@@ -37,6 +37,7 @@ def welch_from_moments(moments: DataFrame) -> DataFrame:
     return moments.withColumns(
         {
             "difference": treatment - control,
+            "std_error": F.sqrt(squared_error),
             "t": (control - treatment) / F.sqrt(squared_error),
             "df": F.try_divide(squared_error * squared_error, spread),
         }

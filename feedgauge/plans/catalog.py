@@ -31,7 +31,9 @@ PLANS: dict[str, Plan] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith(
+        "_"
+    )
 }
 
 

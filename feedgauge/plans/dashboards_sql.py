@@ -90,7 +90,8 @@ RETENTION_BY_MESSENGER_USE = f"""
 WITH {LOGS}, {_NEWCOMERS},
 described AS (
     SELECT user_id, first_day, unnest([1, 3, 7, 14, 28]) AS day_offset,
-           EXISTS (FROM sent WHERE sent.user_id = users.user_id AND event_date = first_day) AS wrote,
+           EXISTS (FROM sent WHERE sent.user_id = users.user_id AND event_date = first_day)
+               AS wrote,
            EXISTS (FROM sent WHERE receiver_id = users.user_id AND event_date = first_day) AS got
     FROM users
 )

@@ -1,6 +1,14 @@
 """What the queries in ``etl`` must return, in DuckDB's SQL."""
 
-from feedgauge.plans.shared_sql import IN_THE_PAST, IS_YESTERDAY, LIKES, LOGS, VIEWS, segments, total
+from feedgauge.plans.shared_sql import (
+    IN_THE_PAST,
+    IS_YESTERDAY,
+    LIKES,
+    LOGS,
+    VIEWS,
+    segments,
+    total,
+)
 
 _COUNTERS = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 
@@ -41,7 +49,8 @@ def _parsed_lines(log_name: str, fields: dict[str, str]) -> str:
             valid = "true"
         elif kind == "TIMESTAMP":
             moment = f"TRY_CAST({text} AS TIMESTAMP)"
-            valid = f"strftime({moment}, '%Y-%m-%d %H:%M:%S') = {text} AND year({moment}) BETWEEN 1 AND 9999"
+            valid = f"strftime({moment}, '%Y-%m-%d %H:%M:%S') = {text}"
+            valid += f" AND year({moment}) BETWEEN 1 AND 9999"
         else:
             valid = f"regexp_full_match({text}, '-?[0-9]+')"
         values.append(f"CASE WHEN {valid} THEN TRY_CAST({text} AS {kind}) END AS {name}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators.experiments import effects, network, scorecards, validity
-from feedgauge.operators.experiments.comparisons import Comparisons
+from feedgauge.operators.experiments.comparisons import PAIR_KEYS, Comparisons
 from feedgauge.plans.settings import MAIN_PAIR, PAIRED_ARMS, PAIRS, PRE_PERIOD, TEST_PERIOD
 from feedgauge.sources.inputs import Inputs
 
@@ -20,6 +20,18 @@ def experiment_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.rank_tests(inputs.feed, Comparisons.registered(inputs.experiments))
 
 
+def experiment_pooled_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered experiment's change in pooled click-through rate, with a 95% interval."""
+    inputs = Inputs(spark, data_dir)
+    return scorecards.pooled_ctr_intervals(inputs.feed, Comparisons.registered(inputs.experiments))
+
+
+def experiment_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest effect that each registered experiment could have been expected to find."""
+    inputs = Inputs(spark, data_dir)
+    return scorecards.sensitivity(inputs.feed, Comparisons.registered(inputs.experiments))
+
+
 def experiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each registered experiment's effect built up day by day."""
     inputs = Inputs(spark, data_dir)
@@ -29,12 +41,15 @@ def experiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def messenger_guardrail_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the registered experiments changed how much their users write."""
     inputs = Inputs(spark, data_dir)
-    return scorecards.messenger_guardrail(*inputs.logs(), Comparisons.registered(inputs.experiments))
+    return scorecards.messenger_guardrail(
+        *inputs.logs(), Comparisons.registered(inputs.experiments)
+    )
 
 
 def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect within every os, gender, age and source, corrected for the number of tests."""
-    return effects.segment_effects(Inputs(spark, data_dir).feed, TEST_PERIOD, MAIN_PAIR)
+    feed = Inputs(spark, data_dir).feed
+    return effects.segment_effects(feed, TEST_PERIOD, MAIN_PAIR).drop(*PAIR_KEYS)
 
 
 def pre_period_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:

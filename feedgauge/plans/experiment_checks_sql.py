@@ -9,12 +9,16 @@ from feedgauge.plans.shared_sql import (
     VIEWS,
     mann_whitney,
     metrics,
+    normal_tails,
     segments,
     welch,
 )
 
 _T_TEST = "n_control, n_treatment, difference, t, p_value"
 
+# The 97.5% and 80% quantiles of the standard normal distribution.
+_Z_975, _Z_80 = 1.959963984540054, 0.841621233572914
+
 # Each registered experiment's feed rows and units; padded adds an empty unit per experiment.
 REGISTRY = f"""{LOGS},
 arms AS (
@@ -44,6 +48,37 @@ EXPERIMENT_RANK_TESTS = f"""
 WITH {REGISTRY}
 FROM {mann_whitney(metrics("padded", "views", "likes", "ctr"), "experiment_id, metric")}"""
 
+EXPERIMENT_POOLED_INTERVALS = f"""
+WITH {REGISTRY},
+rated AS (
+    SELECT *, sum(likes) OVER arm / nullif(sum(views) OVER arm, 0) AS rate
+    FROM padded WINDOW arm AS (PARTITION BY experiment_id, treated)
+),
+spreads AS (
+    SELECT experiment_id, treated, rate,
+           round(var_samp(likes - rate * views), 24) / count(*) / pow(avg(views), 2) AS variance
+    FROM rated GROUP BY ALL
+),
+gaps AS (
+    SELECT experiment_id, max(rate) FILTER (NOT treated) AS ctr_control,
+           max(rate) FILTER (treated) AS ctr_treatment,
+           sqrt(nullif(max(variance) FILTER (NOT treated) + max(variance) FILTER (treated), 0))
+               AS std_error,
+           ctr_treatment - ctr_control AS difference
+    FROM spreads GROUP BY experiment_id
+)
+SELECT *, difference - {_Z_975} * std_error AS ci_low,
+       difference + {_Z_975} * std_error AS ci_high,
+       {normal_tails("abs(difference / std_error)")} AS p_value
+FROM gaps"""
+
+EXPERIMENT_SENSITIVITY = f"""
+WITH {REGISTRY}
+SELECT experiment_id, metric, mean_control, difference,
+       ({_Z_975} + {_Z_80}) * sqrt(nullif(e0 + e1, 0)) AS detectable_difference,
+       100 * detectable_difference / nullif(mean_control, 0) AS detectable_pct
+FROM {welch(metrics("padded", "views", "likes", "ctr"), "experiment_id, metric")}"""
+
 EXPERIMENT_DAILY_TREND = f"""
 WITH {REGISTRY},
 samples AS (
@@ -95,7 +130,8 @@ fits AS (
     FROM rates GROUP BY ALL
 ),
 samples AS (
-    SELECT *, y - coalesce(theta * (x - centre), 0) AS value FROM rates JOIN fits USING (control_group)
+    SELECT *, y - coalesce(theta * (x - centre), 0) AS value
+    FROM rates JOIN fits USING (control_group)
 )
 SELECT control_group, treatment_group, n_control, n_treatment, theta, difference, t, p_value
 FROM {welch("samples", "control_group, treatment_group, theta")}"""
@@ -164,7 +200,8 @@ FROM labels JOIN (SELECT user_id, count(*) AS contacts FROM links GROUP BY ALL)
 TREATMENT_SPILLOVER_HOPS = f"""
 WITH RECURSIVE {LOGS}, {UNITS},
 steps AS (
-    SELECT DISTINCT user_id, receiver_id FROM sent WHERE receiver_id IS NOT NULL AND {IN_TEST_PERIOD}
+    SELECT DISTINCT user_id, receiver_id FROM sent
+    WHERE receiver_id IS NOT NULL AND {IN_TEST_PERIOD}
 ),
 reached(user_id, hops, nearest_treated_id) USING KEY (user_id) AS (
     SELECT user_id, 0, user_id FROM units WHERE exp_group = 2

@@ -154,7 +154,9 @@ def poisson_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bootstrapped difference in pooled click-through rate of both arm pairs."""
     replicates = bootstrap.bootstrap_ctr(_tested_units(spark, data_dir, PAIRED_ARMS), SEED)
-    return bootstrap.summarize_differences(bootstrap.replicate_differences(replicates, PAIRS), PAIRS)
+    return bootstrap.summarize_differences(
+        bootstrap.replicate_differences(replicates, PAIRS), PAIRS
+    )
 
 
 def aa_resampled_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,11 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_texts(alert_replay(spark, data_dir), DASHBOARD_LINK)
 
 
+def same_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter-hours that stand out against the same time of day in the week before."""
+    return alerts.same_time_alerts(_whole_series(spark, data_dir))
+
+
 def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and firing quarter-hours, when empty ones count as zero."""
     counts = buckets.bucket_counts(*Inputs(spark, data_dir).logs(HISTORY))

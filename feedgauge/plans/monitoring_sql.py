@@ -18,7 +18,9 @@ from feedgauge.plans.shared_sql import (
     total,
 )
 
-_FEED_METRICS = f"count(DISTINCT user_id) AS users_feed, {VIEWS} AS views, {LIKES} AS likes, {CTR} AS ctr"
+_FEED_METRICS = (
+    f"count(DISTINCT user_id) AS users_feed, {VIEWS} AS views, {LIKES} AS likes, {CTR} AS ctr"
+)
 _MESSAGE_METRICS = "count(DISTINCT user_id) AS users_messenger, count(receiver_id) AS messages"
 _LABELS = "ts, event_date, strftime(ts, '%H:%M') AS hm"
 
@@ -35,7 +37,9 @@ def series_of(rows: str, keys: str = "ts") -> str:
     FROM {rows} GROUP BY log_name, {keys})"""
 
 
-def banded(series: str, by: str = "metric", window: int = 6, sigmas: str = "3", ahead: int = 0) -> str:
+def banded(
+    series: str, by: str = "metric", window: int = 6, sigmas: str = "3", ahead: int = 0
+) -> str:
     """``series`` with its mean, deviation, smoothed band and verdict."""
     return f"""(
     SELECT *, avg(mean + {sigmas} * sd) OVER around AS top,
@@ -115,11 +119,17 @@ FROM {_with_changes(banded(_WHOLE_SERIES))} WHERE is_alert = 1"""
 
 ALERT_MESSAGES = f"SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ALERT_REPLAY})"
 
+SAME_TIME_ALERTS = f"""
+WITH {LOGS}
+SELECT metric, ts, value, top, bottom
+FROM {banded(_WHOLE_SERIES, "metric, CAST(ts AS TIME)", window=7, sigmas="4")} WHERE is_alert = 1"""
+
 OUTAGE_ALERTS = f"""
 WITH {LOGS},
 calendar AS (
     SELECT log_name,
-           unnest(generate_series(min(ts), TIMESTAMP '2022-09-19 16:15:00', INTERVAL 15 MINUTE)) AS ts
+           unnest(generate_series(min(ts), TIMESTAMP '2022-09-19 16:15:00', INTERVAL 15 MINUTE))
+               AS ts
     FROM app GROUP BY log_name
 ),
 filled AS (SELECT *, user_id IS NULL AS is_empty FROM calendar LEFT JOIN app USING (log_name, ts))
@@ -178,8 +188,9 @@ moves AS (
     WHERE is_alert = 1 AND is_view = 1 GROUP BY ALL
 )
 SELECT * RENAME (alert_ts AS ts) FROM moves
-QUALIFY row_number() OVER (PARTITION BY alert_ts, dimension
-                           ORDER BY abs(views - previous_views) DESC, dimension_value NULLS FIRST) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY alert_ts, dimension
+    ORDER BY abs(views - previous_views) DESC, dimension_value NULLS FIRST) = 1"""
 
 _SEGMENT_SERIES = metrics("buckets", "users_feed", "views", "likes", "ctr")
 

@@ -3,7 +3,8 @@
 from feedgauge.plans.etl_sql import USER_DAY_ACTIVITY
 from feedgauge.plans.shared_sql import CTR, LIKES, LOGS, VIEWS, total
 
-MESSAGES_PER_USER = "SELECT user_id, count(receiver_id) AS messages FROM message_actions GROUP BY ALL"
+MESSAGES_PER_USER = """
+SELECT user_id, count(receiver_id) AS messages FROM message_actions GROUP BY ALL"""
 
 ENGAGEMENT_BY_PROFILE = f"""
 WITH {LOGS}
@@ -15,7 +16,8 @@ DAILY_COUNTER_TOTALS = f"""
 SELECT event_date, {total("COLUMNS(* EXCLUDE (event_date, user_id, age, gender, os))")}
 FROM ({USER_DAY_ACTIVITY}) GROUP BY event_date"""
 
-FIRST_DAYS = f"WITH {LOGS} SELECT user_id, source, min(event_date) AS cohort_date FROM feed GROUP BY ALL"
+FIRST_DAYS = f"""
+WITH {LOGS} SELECT user_id, source, min(event_date) AS cohort_date FROM feed GROUP BY ALL"""
 
 MEAN_USER_CTR_BY_SOURCE = f"""
 WITH {LOGS}
@@ -23,7 +25,8 @@ SELECT source, avg(ctr) AS mean_ctr
 FROM (SELECT source, user_id, {CTR} AS ctr FROM feed GROUP BY ALL) GROUP BY ALL"""
 
 POOLED_CTR_BY_SOURCE = f"""
-WITH {LOGS} SELECT source, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM feed GROUP BY ALL"""
+WITH {LOGS}
+SELECT source, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM feed GROUP BY ALL"""
 
 USER_DEVICES = "SELECT DISTINCT user_id, os FROM feed_actions"
 
@@ -32,7 +35,8 @@ COHORT_SIZES = f"SELECT cohort_date, source, count(*) AS members FROM ({FIRST_DA
 VISIT_FREQUENCY = f"""
 WITH {LOGS}
 SELECT active_days, count(*) AS users
-FROM (SELECT user_id, count(DISTINCT event_date) AS active_days FROM feed GROUP BY ALL) GROUP BY ALL"""
+FROM (SELECT user_id, count(DISTINCT event_date) AS active_days FROM feed GROUP BY ALL)
+GROUP BY ALL"""
 
 ENGAGEMENT_BY_EACH_DIMENSION = f"""
 WITH {LOGS}

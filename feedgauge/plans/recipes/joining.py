@@ -20,7 +20,9 @@ def two_way_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time messages sent and received, for the users who did both."""
     messages = Inputs(spark, data_dir).messages
     sent = messages.groupBy("user_id").agg(F.count("receiver_id").alias("sent"))
-    received = messages.groupBy(F.col("receiver_id").alias("user_id")).agg(F.count("*").alias("received"))
+    received = messages.groupBy(F.col("receiver_id").alias("user_id")).agg(
+        F.count("*").alias("received")
+    )
     return sent.join(received, "user_id")
 
 

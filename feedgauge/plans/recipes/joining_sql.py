@@ -17,7 +17,8 @@ FULL JOIN (SELECT user_id, count(receiver_id) AS messages FROM sent GROUP BY ALL
 
 NEWCOMER_VISITS = f"""
 WITH {LOGS}
-SELECT DISTINCT cohort.*, event_date FROM ({LAST_WEEKS_NEWCOMERS}) AS cohort JOIN feed USING (user_id)"""
+SELECT DISTINCT cohort.*, event_date
+FROM ({LAST_WEEKS_NEWCOMERS}) AS cohort JOIN feed USING (user_id)"""
 
 BOTH_PRODUCT_DAYS = f"""
 WITH {LOGS} SELECT event_date, user_id FROM feed INTERSECT SELECT event_date, user_id FROM sent"""

@@ -14,7 +14,8 @@ FROM sent GROUP BY ALL"""
 
 ARRIVALS_BY_QUARTER_HOUR = f"""
 WITH {LOGS}
-SELECT time_bucket(INTERVAL 15 MINUTE, received_at) AS ts, count(*) AS events FROM feed GROUP BY 1"""
+SELECT time_bucket(INTERVAL 15 MINUTE, received_at) AS ts, count(*) AS events
+FROM feed GROUP BY 1"""
 
 DAILY_RHYTHM = f"""
 WITH {LOGS}

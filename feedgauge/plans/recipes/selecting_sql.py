@@ -31,7 +31,8 @@ WITH {LOGS} FROM {slices_of("event_date IN (DATE '2022-09-17', DATE '2022-09-18'
 MESSAGE_EDGES = f"WITH {LOGS} SELECT time, user_id, receiver_id FROM sent"
 
 POST_CTR = f"""
-WITH {LOGS} SELECT post_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM feed GROUP BY ALL"""
+WITH {LOGS}
+SELECT post_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM feed GROUP BY ALL"""
 
 SOURCE_SLICES = f"""
 WITH {LOGS}
@@ -48,7 +49,8 @@ NARROW_DAILY_COUNTERS = f"""
 SELECT event_date, dau::INT AS dau, views::INT AS views, likes::INT AS likes
 FROM ({FEED_DAYS_IN_ORDER})"""
 
-CHARTED_FEED_DAYS = f"FROM ({FEED_DAYS_IN_ORDER}) WHERE {IN_REPORT_DAYS} ORDER BY event_date OFFSET 1"
+CHARTED_FEED_DAYS = f"""
+FROM ({FEED_DAYS_IN_ORDER}) WHERE {IN_REPORT_DAYS} ORDER BY event_date OFFSET 1"""
 
 EXPERIMENT_WEEK_FEED = f"{FEED_LOG} WHERE {IN_TEST_PERIOD}"
 

@@ -28,7 +28,9 @@ def previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's percent change from the preceding one, to two places."""
     change = measures.percent_change(F.col("value"), F.col("previous"))
-    return previous_day(spark, data_dir).withColumn("change_pct", measures.round_half_even(change, 2))
+    return previous_day(spark, data_dir).withColumn(
+        "change_pct", measures.round_half_even(change, 2)
+    )
 
 
 def daily_change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,10 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_and_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's value on the log's first day and on its latest."""
-    ends = [F.min_by("value", "ts").alias("first_value"), F.max_by("value", "ts").alias("latest_value")]
+    ends = [
+        F.min_by("value", "ts").alias("first_value"),
+        F.max_by("value", "ts").alias("latest_value"),
+    ]
     return _daily_series(spark, data_dir).groupBy("metric").agg(*ends)
 
 

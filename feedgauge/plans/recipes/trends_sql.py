@@ -19,7 +19,8 @@ SELECT *, {half_even(percent_change("value", "previous"), 2)} AS change_pct FROM
 
 DAILY_CHANGE_TEXTS = f"""
 SELECT ts, metric,
-       metric || ': ' || {number_text("value", 2)} || ' (' || {change_text("change_pct")} || ')' AS text
+       metric || ': ' || {number_text("value", 2)}
+           || ' (' || {change_text("change_pct")} || ')' AS text
 FROM ({DAILY_CHANGE})"""
 
 TRAILING_MEAN = f"{_SERIES} SELECT ts, metric, value, mean FROM {banded('series')}"

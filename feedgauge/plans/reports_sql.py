@@ -17,7 +17,8 @@ from feedgauge.plans.shared_sql import (
 
 DAU_ANY = f"""
 WITH {LOGS}
-SELECT event_date, count(DISTINCT user_id) AS dau_any FROM app WHERE {IN_REPORT_DAYS} GROUP BY ALL"""
+SELECT event_date, count(DISTINCT user_id) AS dau_any
+FROM app WHERE {IN_REPORT_DAYS} GROUP BY ALL"""
 
 DAU_BOTH = f"""
 WITH {LOGS}

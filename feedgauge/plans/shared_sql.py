@@ -83,7 +83,8 @@ def segments(rows: str, dimensions: tuple[str, ...] = ("os", "gender", "age", "s
 def metrics(rows: str, *names: str) -> str:
     """``rows`` once per named column, with its name as metric and its value as a double."""
     copies = [
-        f"SELECT *, '{name}' AS metric, CAST({name} AS DOUBLE) AS value FROM {rows}" for name in names
+        f"SELECT *, '{name}' AS metric, CAST({name} AS DOUBLE) AS value FROM {rows}"
+        for name in names
     ]
     return f"({' UNION ALL '.join(copies)})"
 
@@ -99,7 +100,7 @@ def _incomplete_beta(x: str, a: str, b: str) -> str:
     return f"pow({x}, {a}) * pow(1 - {x}, {b}) * exp(-{log_beta}) / {a} / (1 + {fraction})"
 
 
-def _normal_tails(z: str) -> str:
+def normal_tails(z: str) -> str:
     """Both tails of the normal distribution, by a power series or Laplace's continued fraction."""
     series = f"""list_sum(list_transform(range(60),
         lambda k: pow({z} / sqrt(2), 2 * k + 1) / gamma(k + 1.5)))"""
@@ -134,7 +135,7 @@ def welch(samples: str, by: str) -> str:
 def mann_whitney(samples: str, by: str) -> str:
     """The rank-sum test per ``by`` over rows with treated and value, from mid-ranks."""
     return f"""(
-    SELECT {by}, n_control, n_treatment, u, {_normal_tails("z")} AS p_value
+    SELECT {by}, n_control, n_treatment, u, {normal_tails("z")} AS p_value
     FROM (
         SELECT {by},
                count(value) FILTER (NOT treated) AS n_control,
@@ -178,7 +179,8 @@ def with_bucket(rows: str) -> str:
         f"xor(h, h >> 29) * {p3}",
         "xor(h, h >> 32)",
     ]
-    hashed = f"(SELECT *, CAST((user_id::HUGEINT + {2**64}) % {2**64} AS UHUGEINT) AS h FROM {rows})"
+    unsigned = f"CAST((user_id::HUGEINT + {2**64}) % {2**64} AS UHUGEINT)"
+    hashed = f"(SELECT *, {unsigned} AS h FROM {rows})"
     for step in steps:
         hashed = f"(SELECT * REPLACE (({step}) % {2**64}::UHUGEINT AS h) FROM {hashed})"
     return f"(SELECT * EXCLUDE (h), CAST(h % 50::UHUGEINT AS INT) AS bucket FROM {hashed})"

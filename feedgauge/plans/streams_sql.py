@@ -46,4 +46,5 @@ WITH {LOGS}
 SELECT cohort_date, count(DISTINCT user_id) AS new_users,
        count(DISTINCT user_id) FILTER (event_date = cohort_date + 1) AS day1_users,
        count(DISTINCT user_id) FILTER (event_date = cohort_date + 7) AS day7_users
-FROM (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS cohort_date FROM feed) GROUP BY ALL"""
+FROM (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS cohort_date FROM feed)
+GROUP BY ALL"""

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import ALL_TIME, Period, during
+from feedgauge.sources import files
 from feedgauge.sources.schemas import conform
 
 
@@ -82,13 +83,12 @@ class Inputs:
         return self.spark.read.format(self.file_format).load(path)
 
     def _open_stream(self, name: str) -> DataFrame:
-        stored = self._open(name)
         entry = f"{name}.{self.file_format}"
-        is_single_file = any(file.endswith(f"/{entry}") for file in stored.inputFiles())
-        # Spark streams directories and patterns only, so a single file is named by a pattern.
-        path = f"{self.location}/{{{entry}}}" if is_single_file else f"{self.location}/{entry}"
+        if files.is_file(self.spark, f"{self.location}/{entry}"):
+            # Spark streams only directories and patterns, so one file is named by a pattern.
+            entry = f"{{{entry}}}"
         reader = self.spark.readStream.format(self.file_format).options(**self.stream_options)
-        return reader.schema(stored.schema).load(path)
+        return reader.schema(self._open(name).schema).load(f"{self.location}/{entry}")
 
 
 class CatalogInputs(Inputs):

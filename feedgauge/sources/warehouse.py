@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.session import materialize, parameter_table, scratch_folder
+from feedgauge.sources import files
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder name, its columns as DDL, and its partition columns."""
+    """A stored table: its folder name, its columns as DDL, and its partition columns.
+
+    Partition columns hold dates, numbers or the library's own labels, never text from the logs.
+    """
 
     name: str
     columns: str
@@ -30,6 +34,13 @@ class Table:
         """The table's columns of ``rows``, in its order and types; a missing one is an error."""
         return rows.select(self.schema.names).to(self.schema)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partition folders that ``rows`` fall into, such as ``event_date=2022-09-18``."""
+        return {
+            "/".join(f"{name}={value}" for name, value in partition.asDict().items())
+            for partition in rows.select(*self.partition_by).distinct().collect()
+        }
+
 
 class Warehouse:
     """A folder with one subfolder per table, on any file system that Spark can write."""
@@ -51,12 +62,11 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{stream_name}"
 
     def exists(self, table: Table) -> bool:
-        return self._exists(self.path(table))
+        return files.exists(self.spark, self.path(table))
 
     def create(self, table: Table) -> None:
         """Create the table if it is absent. Every write does this by itself."""
-        file_system, location = self._locate(self.path(table))
-        file_system.mkdirs(location)
+        files.make_folder(self.spark, self.path(table))
 
     def register(self, table: Table, catalog_name: str) -> DataFrame:
         """Create the table if it is absent and make its current partitions visible to SQL."""
@@ -82,7 +92,7 @@ class Warehouse:
             wanted = [base]
         else:
             wanted = [f"{base}/{table.partition_by[0]}={value}" for value in only]
-        folders = [folder for folder in wanted if self._exists(folder)]
+        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
             return parameter_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", base)
@@ -101,12 +111,12 @@ class Warehouse:
 
         Unlike ``replace_partitions``, this also empties a selected partition without new rows.
         """
-        stored = self._partitions(table, self.read(table).where(scope))
-        if stored:
+        stale = table.partitions_of(self.read(table).where(scope)) if self.exists(table) else set()
+        if stale:
             rows = materialize(rows)
-            stored -= self._partitions(table, rows)
+            stale -= table.partitions_of(rows)
         self.replace_partitions(table, rows)
-        for partition in stored:
+        for partition in stale:
             no_rows = parameter_table(self.spark, [], table.schema).drop(*table.partition_by)
             no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
@@ -124,20 +134,3 @@ class Warehouse:
         # Rebalancing gives few files per partition, yet splits a large one over many tasks.
         writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(table))
-
-    def _partitions(self, table: Table, rows: DataFrame) -> set[str]:
-        """The partition folders that ``rows`` fall into."""
-        if not self.exists(table):
-            return set()
-        return {
-            "/".join(f"{name}={value}" for name, value in partition.asDict().items())
-            for partition in rows.select(*table.partition_by).distinct().collect()
-        }
-
-    def _exists(self, path: str) -> bool:
-        file_system, location = self._locate(path)
-        return file_system.exists(location)
-
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -66,12 +66,16 @@ def start_shared_audience(
         matches = (
             batches.before_and_after(batch, keys, logs)
             .where(just_matched)
-            .select("user_id", utc_date("day").alias("event_date"), F.lit(batch_id).alias("batch_id"))
+            .select(
+                "user_id", utc_date("day").alias("event_date"), F.lit(batch_id).alias("batch_id")
+            )
         )
         with batches.cached(matches):
             warehouse.replace_partitions(MATCHED_USER_DAYS, matches)
             changes = matches.select("event_date", F.lit(1).alias("dau_both"))
-            days = batches.add_to_tally(warehouse, _AUDIENCE_TALLY, changes, ["event_date"], batch_id)
+            days = batches.add_to_tally(
+                warehouse, _AUDIENCE_TALLY, changes, ["event_date"], batch_id
+            )
         warehouse.replace(SHARED_AUDIENCE, days)
 
     counted = batches.running_counts(events, keys, logs)

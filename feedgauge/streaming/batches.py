@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgauge.functions import measures
 from feedgauge.operators.common.reshape import stack
+from feedgauge.session import is_local
 from feedgauge.sources.warehouse import Table, Warehouse
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def duration_text(span: timedelta) -> str:
@@ -22,15 +24,36 @@ def duration_text(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-def stream_writer(
-    rows: DataFrame, warehouse: Warehouse, name: str, mode: str, interval: timedelta | None
-) -> DataStreamWriter:
-    """A writer with the stream's output mode, checkpoint and trigger set."""
-    writer = rows.writeStream.outputMode(mode)
-    writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(name))
-    if interval is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=duration_text(interval))
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def start_stream(
+    writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: timedelta | None
+) -> StreamingQuery:
+    """Start a stream from its checkpoint, at an ``interval`` or just to catch up.
+
+    A stream keeps one state store per shuffle partition for life. On a single machine Spark's
+    default of 200 is all overhead, so there an unset number means one per core.
+    """
+    spark = warehouse.spark
+    trigger = {"processingTime": duration_text(interval)} if interval else {"availableNow": True}
+    writer = writer.trigger(**trigger).option(
+        "checkpointLocation", warehouse.stream_checkpoint(name)
+    )
+    if spark.conf.get(_PARTITIONS, None) or not is_local(spark):
+        return writer.start()
+    with _setting(spark, _PARTITIONS, str(spark.sparkContext.defaultParallelism)):
+        return writer.start()
 
 
 def start_batches(
@@ -50,15 +73,11 @@ def start_batches(
     def store_adaptively(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful streams. Their part of the batch is
         # planned by now, and the writes that follow need it to size their files.
-        settings = batch.sparkSession.conf
-        for_the_stream = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
-        try:
+        with _setting(batch.sparkSession, _ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE)):
             store(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, for_the_stream)
 
-    return stream_writer(rows, warehouse, name, mode, interval).foreachBatch(store_adaptively).start()
+    writer = rows.writeStream.outputMode(mode).foreachBatch(store_adaptively)
+    return start_stream(writer, warehouse, name, interval)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -88,7 +107,8 @@ def running_counts(rows: DataFrame, keys: Sequence[str], counters: Sequence[str]
     lands on one task. The batch's own rows travel beside the updated totals.
     """
     totals = rows.groupBy(*keys).agg(*measures.totals(*counters))
-    return stack(totals, rows.select(*keys, *[F.col(name).alias(f"{name}_added") for name in counters]))
+    added = rows.select(*keys, *[F.col(name).alias(f"{name}_added") for name in counters])
+    return stack(totals, added)
 
 
 def before_and_after(batch: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:

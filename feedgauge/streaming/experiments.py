@@ -67,4 +67,6 @@ def start_experiment_monitor(
         warehouse.replace(LIVE_ARMS, arms.withColumns(rates))
 
     counted = batches.running_counts(flagged, keys, counters)
-    return [batches.start_batches(counted, store, warehouse, "experiment_monitor", "update", interval)]
+    return [
+        batches.start_batches(counted, store, warehouse, "experiment_monitor", "update", interval)
+    ]

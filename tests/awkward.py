@@ -93,7 +93,9 @@ def export_rows() -> list[dict]:
         lines += [(log_name, text) for text in (None, "", ",".join(fields), "\t".join(fields[:-1]))]
         for position in range(len(fields)):
             for text in [fields[position], *damage]:
-                lines.append((log_name, "\t".join([*fields[:position], text, *fields[position + 1 :]])))
+                lines.append(
+                    (log_name, "\t".join([*fields[:position], text, *fields[position + 1 :]]))
+                )
     files = ["a.tsv", "A.tsv", "", "dir/b=c.tsv", "é.tsv"]
     return [
         {"line_id": index - 3, "log_name": log_name, "file_name": files[index % 5], "line": line}
@@ -136,7 +138,12 @@ def campaign_rows() -> list[dict]:
         ("ads", "09-19", "5.00"),
     ]
     return [
-        {"campaign_id": index, "source": source, "cohort_date": day(when), "spend": cost and Decimal(cost)}
+        {
+            "campaign_id": index,
+            "source": source,
+            "cohort_date": day(when),
+            "spend": cost and Decimal(cost),
+        }
         for index, (source, when, cost) in enumerate(plans)
     ]
 

@@ -67,7 +67,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {field.name} differ"
             np.testing.assert_allclose(
-                got.fill_null(0), wanted.fill_null(0), 1e-8, 1e-10, equal_nan=False, err_msg=field.name
+                got.fill_null(0), wanted.fill_null(
+                    0
+                ), 1e-8, 1e-10, equal_nan=False, err_msg=field.name
             )
         elif not got.equals(wanted):
             pairs = enumerate(zip(got.to_pylist(), wanted.to_pylist()))

@@ -57,4 +57,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return DataFolder(spark, tmp_path_factory.mktemp("awkward")).add(**awkward.all_tables()).location
+    return (
+        DataFolder(spark, tmp_path_factory.mktemp("awkward")).add(**awkward.all_tables()).location
+    )

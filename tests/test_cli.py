@@ -29,7 +29,9 @@ def test_options_become_typed_parameters():
     assert not hasattr(options, "grace")
 
 
-@pytest.mark.parametrize("line", ["slices", "slices --run-date monday", "slices-backfill --period 2022-09-03"])
+@pytest.mark.parametrize(
+    "line", ["slices", "slices --run-date monday", "slices-backfill --period 2022-09-03"]
+)
 def test_a_missing_or_malformed_date_is_refused(line):
     with pytest.raises(SystemExit):
         parse(line)

@@ -13,7 +13,6 @@ from feedgauge.operators.etl.activity import full_message_activity, message_acti
 from feedgauge.operators.etl.first_seen import summarize_users
 from feedgauge.operators.etl.slices import daily_slices
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT
-from tests import awkward
 from tests.building import RUN_DATE, at, day, feed_of, like, message, messages_of, view
 from tests.comparing import only, tuples
 from tests.failing import PlannedStop, stop_at_write
@@ -34,7 +33,9 @@ def test_only_users_who_sent_and_received_are_counted(spark):
 
 
 def test_a_pure_receiver_gets_attributes_from_earlier_feed_rows(spark):
-    feed = feed_of(spark, view(4, "09-01 08:00", age=41), view(4, "09-19 00:00", age=42), view(3, age=9))
+    feed = feed_of(
+        spark, view(4, "09-01 08:00", age=41), view(4, "09-19 00:00", age=42), view(3, age=9)
+    )
     people = full_message_activity(feed, messages_of(spark, *ONE_WAY, message(1, 5)))
     assert tuples(people, "user_id", "age") == [(1, 30), (2, 30), (3, 30), (4, 41), (5, None)]
 
@@ -60,7 +61,9 @@ def test_a_rerun_replaces_its_day_and_touches_no_other(folder, warehouse):
     assert files_of(warehouse, DAILY_SLICES, "event_date=2022-09-17") == earlier_day
 
 
-def test_a_backfill_clears_days_of_its_range_that_have_no_events(spark, folder, empty_dir, warehouse):
+def test_a_backfill_clears_days_of_its_range_that_have_no_events(
+    spark, folder, empty_dir, warehouse
+):
     inputs = folder.add(feed_actions=[view(1, "09-16 10:00"), view(1, "09-17 10:00")])
     slices.backfill_slices(inputs, warehouse, Period.before(RUN_DATE))
     slices.backfill_slices(Inputs(spark, empty_dir), warehouse, Period.trailing(RUN_DATE, days=2))
@@ -89,7 +92,10 @@ def test_reconciliation_notices_a_day_that_was_never_loaded(folder, warehouse):
     inputs = folder.add(feed_actions=[view(1, "09-17 10:00"), view(1)])
     slices.load_daily_slices(inputs, warehouse, RUN_DATE)
     report = slices.reconcile_slices(inputs, warehouse, Period.before(RUN_DATE))
-    assert set(tuples(report, "event_date", "complete")) == {(day("09-17"), False), (day("09-18"), True)}
+    assert set(tuples(report, "event_date", "complete")) == {
+        (day("09-17"), False),
+        (day("09-18"), True),
+    }
 
 
 def test_compacting_twice_leaves_each_event_once(folder, warehouse):
@@ -99,7 +105,9 @@ def test_compacting_twice_leaves_each_event_once(folder, warehouse):
     assert (event["copies"], event["received_at"]) == (2, at("09-18 12:00:01"))
 
 
-def test_first_seen_is_the_same_however_batches_are_cut_stopped_or_repeated(spark, awkward_dir, warehouse):
+def test_first_seen_is_the_same_however_batches_are_cut_stopped_or_repeated(
+    spark, awkward_dir, warehouse
+):
     inputs = Inputs(spark, awkward_dir)
     upkeep.update_first_seen(inputs, warehouse, until=at("09-03 00:00"))
     with stop_at_write(upkeep.FIRST_SEEN_VERSIONS), pytest.raises(PlannedStop):
@@ -115,7 +123,11 @@ def test_a_late_row_moves_a_first_sighting_back(folder, warehouse):
     upkeep.update_first_seen(folder.add(feed_actions=[view(1, source="ads")]), warehouse)
     late = view(1, at("09-18 12:00") - timedelta(days=3), "09-19 08:00", source=None, os="Android")
     user = only(upkeep.update_first_seen(folder.add(feed_actions=[late]), warehouse))
-    assert (user["first_time"], user["first_source"], user["last_os"]) == (at("09-15 12:00"), "ads", "iOS")
+    assert (user["first_time"], user["first_source"], user["last_os"]) == (
+        at("09-15 12:00"),
+        "ads",
+        "iOS",
+    )
 
 
 def loaded(warehouse, export):
@@ -140,7 +152,9 @@ def test_a_stopped_load_neither_loses_nor_doubles_a_line(spark, awkward_dir, war
     ingest.load_new_files(lines, at_once, MESSAGE_EXPORT)
 
     def load(*file_names):
-        ingest.load_new_files(lines.where(F.col("file_name").isin(*file_names)), warehouse, MESSAGE_EXPORT)
+        ingest.load_new_files(
+            lines.where(F.col("file_name").isin(*file_names)), warehouse, MESSAGE_EXPORT
+        )
 
     load("a.tsv")
     with stop_at_write(ingest.export_tables(MESSAGE_EXPORT).manifest), pytest.raises(PlannedStop):

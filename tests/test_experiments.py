@@ -14,6 +14,8 @@ from feedgauge.operators.common.reshape import stack_labelled
 from feedgauge.operators.experiments import bootstrap, metrics, subsampling
 from feedgauge.operators.experiments.comparisons import ArmPair, Comparisons
 from feedgauge.operators.experiments.methods import method_summary
+from feedgauge.operators.experiments.scorecards import pooled_ctr_intervals
+from feedgauge.operators.experiments.units import unit_table
 from feedgauge.plans.settings import MAIN_PAIR, PAIRS, PRE_PERIOD, TEST_PERIOD, UNTREATED_PAIR
 from tests.building import units_of
 from tests.comparing import assert_same_rows, collect, frame, only, settings, tuples
@@ -30,7 +32,9 @@ def distribution_gap(sample, other):
     """The largest distance between two empirical distribution functions."""
     sample, other = np.sort(np.round(sample, 9)), np.sort(np.round(other, 9))
     points = np.concatenate([sample, other])
-    shares = [np.searchsorted(values, points, side="right") / len(values) for values in (sample, other)]
+    shares = [
+        np.searchsorted(values, points, side="right") / len(values) for values in (sample, other)
+    ]
     return np.abs(shares[0] - shares[1]).max()
 
 
@@ -68,8 +72,12 @@ def test_the_bootstrap_has_the_distribution_of_one_weight_per_unit(spark, counts
 
 def test_identical_arms_get_independent_weights_and_empty_ones_no_result(spark):
     counts = audience(0.2)
-    replicates = bootstrap.bootstrap_ctr(units_of(spark, {1: counts, 2: counts, 0: [(1, 0)]}), seed=1)
-    summary = bootstrap.summarize_differences(bootstrap.replicate_differences(replicates, PAIRS), PAIRS)
+    replicates = bootstrap.bootstrap_ctr(
+        units_of(spark, {1: counts, 2: counts, 0: [(1, 0)]}), seed=1
+    )
+    summary = bootstrap.summarize_differences(
+        bootstrap.replicate_differences(replicates, PAIRS), PAIRS
+    )
     empty, found = tuples(summary)
     assert empty == (0, 3, *[None] * 7)
 
@@ -80,18 +88,40 @@ def test_identical_arms_get_independent_weights_and_empty_ones_no_result(spark):
     assert np.array([mean, low, high]) / deviation == pytest.approx([0, -1.96, 1.96], abs=0.2)
 
 
+def test_the_delta_interval_agrees_with_the_bootstrap(spark, data_root):
+    feed = Inputs(spark, str(data_root / "sf0.1")).feed
+    delta = only(pooled_ctr_intervals(feed, Comparisons.of_pairs(spark, [MAIN_PAIR], TEST_PERIOD)))
+    replicates = bootstrap.bootstrap_ctr(unit_table(feed, TEST_PERIOD, MAIN_PAIR), seed=1)
+    gaps = bootstrap.replicate_differences(replicates, [MAIN_PAIR])
+    drawn = only(bootstrap.summarize_differences(gaps, [MAIN_PAIR]))
+    assert delta["difference"] == pytest.approx(drawn["observed_diff"])
+    for end in ("ci_low", "ci_high"):
+        assert delta[end] == pytest.approx(drawn[end], abs=0.2 * delta["std_error"])
+
+
 def test_subsamples_cover_all_subsets_evenly(spark):
-    arms = {2: [(likes, 10) for likes in (0, 1, 1, 3, 6, 10)], 3: [(likes, 7) for likes in range(7)]}
-    subsamples = subsampling.subsample_tests(units_of(spark, arms | {4: [(1, 1)]}), UNTREATED_PAIR, seed=1)
+    arms = {
+        2: [(likes, 10) for likes in (0, 1, 1, 3, 6, 10)],
+        3: [(likes, 7) for likes in range(7)],
+    }
+    subsamples = subsampling.subsample_tests(
+        units_of(spark, arms | {4: [(1, 1)]}), UNTREATED_PAIR, seed=1
+    )
     assert subsamples[:3] == (6, 7, 3)
 
     def t_of(one, other):
-        return (np.mean(one) - np.mean(other)) / np.sqrt((np.var(one, ddof=1) + np.var(other, ddof=1)) / 3)
+        return (np.mean(one) - np.mean(other)) / np.sqrt(
+            (np.var(one, ddof=1) + np.var(other, ddof=1)) / 3
+        )
 
-    subsets = [itertools.combinations([likes / views for likes, views in arm], 3) for arm in arms.values()]
+    subsets = [
+        itertools.combinations([likes / views for likes, views in arm], 3) for arm in arms.values()
+    ]
     tests = frame(subsamples.tests)
     assert sorted(tests.replicate) == list(range(1, 10_001))
-    assert distribution_gap(tests.t, list(itertools.starmap(t_of, itertools.product(*subsets)))) < 0.02
+    assert distribution_gap(
+        tests.t, list(itertools.starmap(t_of, itertools.product(*subsets)))
+    ) < 0.02
 
 
 def test_draws_depend_on_the_seed_but_not_on_row_order_or_join_strategy(spark, monkeypatch):
@@ -143,13 +173,28 @@ def test_the_summary_concludes_from_a_planted_effect(spark, rate_before, rate_du
         assert set(tested.direction) == {"up" if rate_during > 0.2 else "down"}
 
 
+def test_the_summary_notices_a_split_response_behind_an_unchanged_average(spark):
+    usual = audience(0.2, users=3_000)
+    split = audience(np.resize([0.1, 0.1, 0.1, 0.5], 3_000), users=3_000)
+    periods = {"pre": {1: usual, 2: usual}, "test": {1: usual, 2: split}}
+    units = stack_labelled(
+        "period", {name: units_of(spark, arms) for name, arms in periods.items()}
+    )
+    (conclusion,) = set(frame(method_summary(units, MAIN_PAIR, seed=1)).conclusion)
+    assert conclusion == "do not roll out: the typical user moved but the average did not"
+
+
 def charted(analysis):
     """How many values each stored histogram holds."""
-    totals = analysis.read(jobs.HISTOGRAMS).groupBy("control_group", "metric", "exp_group").sum("count")
+    totals = (
+        analysis.read(jobs.HISTOGRAMS).groupBy("control_group", "metric", "exp_group").sum("count")
+    )
     return {tuple(key): count for *key, count in tuples(totals)}
 
 
-def test_the_ab_job_stores_its_tables_beside_those_of_other_experiments(spark, sample_dir, warehouse):
+def test_the_ab_job_stores_its_tables_beside_those_of_other_experiments(
+    spark, sample_dir, warehouse
+):
     inputs = Inputs(spark, sample_dir)
     results = frame(jobs.run_ab_test(inputs, warehouse, PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, seed=1))
     jobs.run_ab_test(inputs, warehouse, PRE_PERIOD, TEST_PERIOD, ArmPair(0, 9), seed=1)
@@ -186,7 +231,9 @@ def test_the_split_check_stores_both_histograms(spark, sample_dir, warehouse):
 
 def test_a_rerun_of_the_linearized_job_leaves_one_set_of_histograms(spark, sample_dir, warehouse):
     for _ in range(2):
-        results = frame(jobs.run_linearized_test(Inputs(spark, sample_dir), warehouse, TEST_PERIOD, PAIRS))
+        results = frame(
+            jobs.run_linearized_test(Inputs(spark, sample_dir), warehouse, TEST_PERIOD, PAIRS)
+        )
     rows = list(results.itertuples())
     assert charted(jobs.Analysis(warehouse, "linearized", TEST_PERIOD, PAIRS)) == {
         **{(row.control_group, row.metric, row.control_group): row.n_control for row in rows},

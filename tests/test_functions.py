@@ -18,16 +18,25 @@ from tests.comparing import records, settings
 
 def evaluate(spark, column, rows, columns="x DOUBLE"):
     rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-    return [row["y"] for row in records(parameter_table(spark, rows, columns).select(column.alias("y")))]
+    return [
+        row["y"] for row in records(parameter_table(spark, rows, columns).select(column.alias("y")))
+    ]
 
 
 @pytest.mark.parametrize(("kind", "layout", "bits"), [("BIGINT", "<q", 63), ("INT", "<i", 31)])
 @pytest.mark.parametrize("buckets", [50, 7])
 def test_buckets_are_standard_xxh64(spark, kind, layout, bits, buckets):
     rng = random.Random(0)
-    ids = [*range(6), -(2**bits), 2**bits - 1, *(rng.randrange(-(2**bits), 2**bits) for _ in range(300))]
+    ids = [
+        *range(6),
+        -(2**bits),
+        2**bits - 1,
+        *(rng.randrange(-(2**bits), 2**bits) for _ in range(300)),
+    ]
     expected = [xxhash.xxh64_intdigest(struct.pack(layout, value)) % buckets for value in ids]
-    assert evaluate(spark, hash_bucket("x", buckets), [*ids, None], f"x {kind}") == [*expected, None]
+    assert evaluate(
+        spark, hash_bucket("x", buckets), [*ids, None], f"x {kind}"
+    ) == [*expected, None]
 
 
 def test_student_tail_matches_closed_forms(spark):
@@ -48,11 +57,16 @@ def test_other_special_functions_match_the_math_module(spark):
     x, values = F.col("x"), [1e-9, 0.1, 1.0, 2.5, 30.0]
     expected = {
         "normal": (distributions.normal_two_sided(-x), lambda z: math.erfc(z / math.sqrt(2))),
-        "chi-square": (distributions.chi_square_upper(x, 4), lambda s: math.exp(-s / 2) * (1 + s / 2)),
+        "chi-square": (
+            distributions.chi_square_upper(x, 4),
+            lambda s: math.exp(-s / 2) * (1 + s / 2),
+        ),
         "log-gamma": (distributions.log_gamma(x), math.lgamma),
     }
     for name, (column, function) in expected.items():
-        assert evaluate(spark, column, values) == pytest.approx(list(map(function, values)), abs=1e-8), name
+        assert evaluate(spark, column, values) == pytest.approx(
+            list(map(function, values)), abs=1e-8
+        ), name
 
 
 def test_ties_go_to_the_even_digit_despite_noise(spark):
@@ -62,7 +76,11 @@ def test_ties_go_to_the_even_digit_despite_noise(spark):
 
 
 def test_texts_show_signs_and_gaps(spark):
-    assert evaluate(spark, text.change_text(F.col("x")), [12.5, -0.125, None]) == ["+12.50%", "-0.12%", "n/a"]
+    assert evaluate(spark, text.change_text(F.col("x")), [12.5, -0.125, None]) == [
+        "+12.50%",
+        "-0.12%",
+        "n/a",
+    ]
     assert evaluate(spark, text.number_text(F.col("x"), 0), [12345678901.0]) == ["12345678901"]
 
 
@@ -75,9 +93,14 @@ def test_a_counter_over_32_bits_fails(spark, ansi):
 
 
 def test_time_keys_are_utc_and_floor_before_1970_too(spark):
-    moments = [datetime(2022, 9, 12, 0, 14, 59, 999999, UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
+    moments = [
+        datetime(2022, 9, 12, 0, 14, 59, 999999, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 5, UTC),
+    ]
     keys = F.struct(
-        times.utc_date("x"), times.week_start(times.utc_date("x")), times.clock_label(times.quarter_hour("x"))
+        times.utc_date("x"), times.week_start(times.utc_date("x")), times.clock_label(
+            times.quarter_hour("x")
+        )
     )
     assert [tuple(row.values()) for row in evaluate(spark, keys, moments, "x TIMESTAMP")] == [
         (date(2022, 9, 12), date(2022, 9, 12), "00:00"),

@@ -75,7 +75,9 @@ def test_the_mixture_is_as_likely_as_the_best_of_many_long_fits(spark, arms):
     for arm, users, low, high, share, score in fits:
         likes, views = capped(arms[arm])
         assert users == len(likes) and 0 <= low <= high <= 1
-        assert score == pytest.approx(np.logaddexp(*mixture_terms(likes, views, low, high, share)).mean(), abs=1e-8)
+        assert score == pytest.approx(
+            np.logaddexp(*mixture_terms(likes, views, low, high, share)).mean(), abs=1e-8
+        )
         assert score > best_mixture_score(likes, views) - 0.001
     assert fits[0][2:5] == pytest.approx((0.1, 0.35, 0.4), abs=0.03)
 
@@ -87,8 +89,14 @@ def test_the_smoothing_weight_maximizes_the_likelihood(spark, arms):
         likes, views = capped(arms[arm])
         assert prior == likes.sum() / views.sum()
         weights = np.array([alpha, *np.geomspace(0.1, 10_000, 120)])[:, None]
-        shapes = [(weights * prior, likes), (weights * (1 - prior), views - likes), (weights, views)]
-        liked, passed, either = (log_gamma(start + steps) - log_gamma(start) for start, steps in shapes)
+        shapes = [
+            (weights * prior, likes),
+            (weights * (1 - prior), views - likes),
+            (weights, views),
+        ]
+        liked, passed, either = (
+            log_gamma(start + steps) - log_gamma(start) for start, steps in shapes
+        )
         scores = (liked + passed - either).mean(axis=1)
         assert scores[0] > scores.max() - 1e-4
     assert [fit[2:] for fit in fits[3:]] == [(0, None), (1, None)]
@@ -96,21 +104,28 @@ def test_the_smoothing_weight_maximizes_the_likelihood(spark, arms):
 
 def test_uplift_beats_rates_by_os_on_held_out_days(spark, large_dir):
     profile = list(uplift.PROFILE)
-    feed = frame(Inputs(spark, large_dir).feed).query("exp_group in (1, 2) and '2022-09-03' <= time < '2022-09-10'")
+    feed = frame(Inputs(spark, large_dir).feed).query(
+        "exp_group in (1, 2) and '2022-09-03' <= time < '2022-09-10'"
+    )
     feed = feed.assign(liked=feed.action == "like", viewed=feed.action == "view")
 
     def rates(rows, keys):
         sums = rows.groupby(keys, dropna=False)[["liked", "viewed"]].sum().query("viewed > 0")
         return sums.assign(rate=sums.liked / sums.viewed).reset_index()
 
-    by_os = rates(feed[feed.time < "2022-09-08"], ["exp_group", "os"]).rename(columns={"rate": "by_os"})
+    by_os = rates(feed[feed.time < "2022-09-08"], ["exp_group", "os"]).rename(
+        columns={"rate": "by_os"}
+    )
     scored = (
         rates(feed[feed.time >= "2022-09-08"], ["exp_group", *profile])
         .merge(frame(models.treatment_uplift_model(spark, large_dir)), on=profile)
         .merge(by_os[["exp_group", "os", "by_os"]])
     )
     predicted = scored.ctr_control.where(scored.exp_group == 1, scored.ctr_treatment)
-    errors = [np.average((guess - scored.rate) ** 2, weights=scored.viewed) for guess in (predicted, scored.by_os)]
+    errors = [
+        np.average((guess - scored.rate) ** 2, weights=scored.viewed)
+        for guess in (predicted, scored.by_os)
+    ]
     assert errors[0] < errors[1]
 
 
@@ -121,13 +136,25 @@ def area_under_curve(scores, outcomes):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_return_probabilities_beat_counting_active_days(spark, data_root, scale):
-    users = frame(models.return_prediction(spark, str(data_root / scale))).set_index("user_id").sort_index()
+    users = (
+        frame(models.return_prediction(spark, str(data_root / scale)))
+        .set_index("user_id")
+        .sort_index()
+    )
     feed = frame(Inputs(spark, str(data_root / scale)).feed.select("user_id", "time"))
     recent = feed.query("'2022-08-29' <= time < '2022-09-12'")
-    assert users.active_days.to_dict() == recent.time.dt.date.groupby(recent.user_id).nunique().to_dict()
-    assert (users.returned == users.index.isin(feed.query("'2022-09-12' <= time < '2022-09-19'").user_id)).all()
+    assert users.active_days.to_dict() == recent.time.dt.date.groupby(
+        recent.user_id
+    ).nunique().to_dict()
+    assert (
+        users.returned == users.index.isin(
+            feed.query("'2022-09-12' <= time < '2022-09-19'").user_id
+        )
+    ).all()
 
-    assert area_under_curve(users.probability, users.returned) > area_under_curve(users.active_days, users.returned)
+    assert area_under_curve(users.probability, users.returned) > area_under_curve(
+        users.active_days, users.returned
+    )
     assert users.probability.mean() == pytest.approx(users.returned.mean(), abs=0.05)
 
 
@@ -144,7 +171,9 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
 
 def test_the_forecast_follows_growth_and_ignores_a_spike(spark):
     days = [at("08-15 09:00") + timedelta(days=index) for index in range(28)]
-    steady = [view(1, time) for index, time in enumerate(days) for _ in range(100 + 10 * (index // 7))]
+    steady = [
+        view(1, time) for index, time in enumerate(days) for _ in range(100 + 10 * (index // 7))
+    ]
     feed = feed_of(spark, *steady, *[view(1, "09-06 03:00")] * 20)
     week = frame(forecast.forecast_week(feed, messages_of(spark), PREDICTION_CUTOFF))
     at_nine = (week.metric == "views") & (week.ts.dt.strftime("%H:%M") == "09:00")
@@ -162,7 +191,9 @@ def test_later_rows_never_change_a_prediction(spark, awkward_dir):
     def predictions(change):
         cutoff = F.lit("2022-09-12T00:00:00Z").cast("timestamp")
         logs = change(feed, cutoff), change(messages, cutoff)
-        profiles = uplift.profile_uplift(change(feed, UPLIFT_TRAINING.end), MAIN_PAIR, TEST_PERIOD, UPLIFT_TRAINING)
+        profiles = uplift.profile_uplift(
+            change(feed, UPLIFT_TRAINING.end), MAIN_PAIR, TEST_PERIOD, UPLIFT_TRAINING
+        )
         return (
             tuples(profiles, *uplift.PROFILE, "ctr_control", "ctr_treatment"),
             tuples(returns.predict_returns(*logs, PREDICTION_CUTOFF), "user_id", "probability"),
@@ -171,25 +202,39 @@ def test_later_rows_never_change_a_prediction(spark, awkward_dir):
 
     profiles, users, quarters = untouched = predictions(lambda log, since: log)
     assert predictions(tampered) == untouched
-    assert all(0 <= row[-1] <= 1 for row in profiles + users) and all(row[-1] >= 0 for row in quarters)
+    assert all(0 <= row[-1] <= 1 for row in profiles + users) and all(
+        row[-1] >= 0 for row in quarters
+    )
 
 
 def test_the_rules_recover_a_planted_split(spark):
     rows = []
-    for user, (arm, age, os, _) in enumerate(itertools.product(MAIN_PAIR, range(20, 40), ["iOS", "Android"], range(2))):
+    for user, (arm, age, os, _) in enumerate(
+        itertools.product(MAIN_PAIR, range(20, 40), ["iOS", "Android"], range(2))
+    ):
         gains = (age <= 29 and os == "iOS") if arm == MAIN_PAIR.treatment else user % 2
         who = {"exp_group": arm, "age": age, "os": os}
-        rows += engagement(user, 2, 5, "08-30 12:00", **who) + engagement(user, 3 if gains else 1, 5, **who)
-    rules = responders.responder_rules(feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, seed=1)
+        rows += engagement(user, 2, 5, "08-30 12:00", **who) + engagement(
+            user, 3 if gains else 1, 5, **who
+        )
+    rules = responders.responder_rules(
+        feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, seed=1
+    )
 
     (gaining,) = [rule for rule in records(rules) if rule["response"] == "likes more"]
-    assert set(gaining["rule"].split(" and ")) in ({"age <= 29", "os is 'iOS'"}, {"age <= 29", "os is not 'Android'"})
+    assert set(gaining["rule"].split(" and ")) in (
+        {"age <= 29", "os is 'iOS'"},
+        {"age <= 29", "os is not 'Android'"},
+    )
     assert (gaining["users"], gaining["share_up"], gaining["control_share_up"]) == (20, 1.0, 0.5)
     assert frame(rules).users.sum() == 80
 
 
 def scatter(points, labels):
-    return sum(((points[labels == label] - points[labels == label].mean(0)) ** 2).sum() for label in set(labels))
+    return sum(
+        ((points[labels == label] - points[labels == label].mean(0)) ** 2).sum()
+        for label in set(labels)
+    )
 
 
 def least_scatter(points, starts=100):
@@ -213,7 +258,10 @@ def assert_well_clustered(users):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_repeatable(spark, request, data):
-    first, second = (frame(models.user_segments(spark, request.getfixturevalue(data)).orderBy("user_id")) for _ in range(2))
+    first, second = (
+        frame(models.user_segments(spark, request.getfixturevalue(data)).orderBy("user_id"))
+        for _ in range(2)
+    )
     assert_well_clustered(first)
     assert first.equals(second)
 
@@ -222,5 +270,7 @@ def test_segments_are_tight_and_repeatable(spark, request, data):
 def test_few_kinds_of_users_with_one_very_common(spark, kinds):
     views = [1] * 500 + [3**kind for kind in range(kinds)]
     rows = [(user, 1, count, 0, 0) for user, count in enumerate(views)]
-    users = parameter_table(spark, rows, "user_id BIGINT, active_days INT, views BIGINT, likes BIGINT, messages BIGINT")
+    users = parameter_table(
+        spark, rows, "user_id BIGINT, active_days INT, views BIGINT, likes BIGINT, messages BIGINT"
+    )
     assert_well_clustered(frame(segments.segment_users(users, seed=1)))

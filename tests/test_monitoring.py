@@ -23,7 +23,9 @@ def quarter(index):
 
 
 def series_of(spark, values):
-    rows = [("views", quarter(index).replace(tzinfo=UTC), value) for index, value in enumerate(values)]
+    rows = [
+        ("views", quarter(index).replace(tzinfo=UTC), value) for index, value in enumerate(values)
+    ]
     return parameter_table(spark, rows, "metric STRING, ts TIMESTAMP, value DOUBLE")
 
 
@@ -50,7 +52,9 @@ def test_warm_up_and_flat_series(spark, values, is_alert):
 
 @pytest.mark.parametrize("rule", [BandRule(), BandRule(2, 5)])
 def test_bands_match_pandas_rolling_windows(spark, rule):
-    values = pd.Series(np.random.default_rng(0).poisson(20, 60), dtype=float).mask(lambda s: s.index == 25)
+    values = pd.Series(np.random.default_rng(0).poisson(20, 60), dtype=float).mask(
+        lambda s: s.index == 25
+    )
 
     def top_of(known):
         past = known.rolling(rule.window, closed="left")
@@ -58,7 +62,9 @@ def test_bands_match_pandas_rolling_windows(spark, rule):
         return raw.rolling(rule.window, min_periods=1, center=True).mean()
 
     series = series_of(spark, [None if np.isnan(value) else value for value in values])
-    np.testing.assert_allclose(frame(bands.chart_bands(series, rule).orderBy("ts")).top, top_of(values))
+    np.testing.assert_allclose(
+        frame(bands.chart_bands(series, rule).orderBy("ts")).top, top_of(values)
+    )
     as_polled = [top_of(values[: index + 1]).iloc[-1] for index in values.index]
     np.testing.assert_allclose(frame(bands.judge(series, rule).orderBy("ts")).top, as_polled)
 
@@ -67,12 +73,30 @@ def test_a_full_outage_fires_only_when_gaps_are_filled(spark):
     counts = buckets.bucket_counts(feed_of(spark, *views_per_quarter(USUAL)), messages_of(spark))
     assert tuples(alerts.replay(buckets.as_series(counts))) == []
     found = alerts.outages(counts, quarter(len(USUAL) + 1).replace(tzinfo=UTC))
-    assert dict(tuples(found, "metric", "is_alert")) == {"ctr": 0, "likes": 0, "users_feed": 1, "views": 1}
+    assert dict(tuples(found, "metric", "is_alert")) == {
+        "ctr": 0,
+        "likes": 0,
+        "users_feed": 1,
+        "views": 1,
+    }
+
+
+def test_a_long_fault_keeps_firing_only_against_the_same_time_of_day(spark):
+    healthy = np.random.default_rng(0).normal(1_000, 10, 12 * 96)
+    series, fault_start = series_of(spark, [*healthy, *healthy[:40] / 2]), quarter(len(healthy))
+    fired = [
+        frame(rule(series)).ts >= fault_start for rule in (alerts.replay, alerts.same_time_alerts)
+    ]
+    assert fired[0].sum() <= 8
+    assert fired[1].sum() == 40
 
 
 def test_alerts_thirty_minutes_apart_are_one_incident(spark):
     fired = series_of(spark, [1, None, 1, None, None, 1]).dropna()
-    assert tuples(alerts.incidents(fired), "first_ts", "alerts") == [(quarter(0), 2), (quarter(5), 1)]
+    assert tuples(alerts.incidents(fired), "first_ts", "alerts") == [
+        (quarter(0), 2),
+        (quarter(5), 1),
+    ]
 
 
 def test_the_job_queues_one_text_and_one_chart_per_firing_bucket(folder, warehouse):
@@ -90,7 +114,9 @@ def test_the_job_queues_one_text_and_one_chart_per_firing_bucket(folder, warehou
         "Against the same time yesterday: n/a",
         f"Dashboard: {LINK}",
     ]
-    assert [value for _, value in tuples(warehouse.read(ALERT_CHARTS), "ts", "value")] == [*USUAL, 30]
+    assert [
+        value for _, value in tuples(warehouse.read(ALERT_CHARTS), "ts", "value")
+    ] == [*USUAL, 30]
 
 
 def test_catching_up_adds_only_what_is_due_and_missing(folder, warehouse):

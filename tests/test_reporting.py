@@ -23,13 +23,22 @@ def test_audiences_of_either_each_and_both_products(spark):
 
 
 def test_each_metric_is_compared_with_itself_a_week_earlier(spark):
-    comparison = week_over_week(feed_of(spark, *TWO_SUNDAYS), messages_of(spark, message(1, 2)), RUN_DATE)
+    comparison = week_over_week(
+        feed_of(spark, *TWO_SUNDAYS), messages_of(spark, message(1, 2)), RUN_DATE
+    )
     changes = dict(tuples(comparison, "metric", "change_pct"))
-    assert [changes[name] for name in ("likes", "views", "ctr", "messages")] == [50, -20, 87.5, None]
+    assert [changes[name] for name in ("likes", "views", "ctr", "messages")] == [
+        50,
+        -20,
+        87.5,
+        None,
+    ]
 
 
 def test_a_retried_report_leaves_one_digest_and_one_set_of_series(folder, warehouse):
-    inputs = folder.add(feed_actions=[*TWO_SUNDAYS, view(2, "09-12 09:00")], message_actions=[message(1, 2)])
+    inputs = folder.add(
+        feed_actions=[*TWO_SUNDAYS, view(2, "09-12 09:00")], message_actions=[message(1, 2)]
+    )
     with stop_at_write(OUTBOX, after=True), pytest.raises(PlannedStop):
         run_daily_report(inputs, warehouse, RUN_DATE)
     series = tuples(warehouse.read(REPORT_SERIES))
@@ -48,7 +57,10 @@ def test_a_user_with_two_sources_counts_twice_in_the_curve_but_once_in_the_matri
     feed = feed_of(spark, view(1, source="ads"), view(1, source="organic"))
     curve = retention.cohort_curve(feed, day("09-18"), Period.before(RUN_DATE))
     assert tuples(curve, "source", "total_users") == [("ads", 2), ("organic", 2)]
-    assert tuples(retention.retention_matrix(feed), "source", "active_users") == [("ads", 1), ("organic", 1)]
+    assert tuples(retention.retention_matrix(feed), "source", "active_users") == [
+        ("ads", 1),
+        ("organic", 1),
+    ]
 
 
 def test_a_refresh_replaces_todays_dashboard_and_skips_the_running_quarter_hour(folder, warehouse):
@@ -68,25 +80,40 @@ def test_overlapping_refreshes_leave_one_row_per_date(folder, warehouse):
 
 def test_a_rerun_replaces_the_retention_dashboard(folder, warehouse):
     inputs = folder.add(feed_actions=TWO_SUNDAYS)
-    assert tuples(dashboards.refresh_retention(inputs, warehouse, RUN_DATE), "day_offset") == [(0,), (7,)]
-    assert tuples(dashboards.refresh_retention(inputs, warehouse, day("09-12")), "day_offset") == [(0,)]
+    assert tuples(
+        dashboards.refresh_retention(inputs, warehouse, RUN_DATE), "day_offset"
+    ) == [(0,), (7,)]
+    assert tuples(
+        dashboards.refresh_retention(inputs, warehouse, day("09-12")), "day_offset"
+    ) == [(0,)]
 
 
 def test_a_daily_sketch_run_builds_on_the_sketches_of_earlier_runs(folder, warehouse):
-    inputs = folder.add(feed_actions=[view(1, "09-01 10:00"), view(2, "09-15 10:00"), view(2), view(3)])
+    inputs = folder.add(
+        feed_actions=[view(1, "09-01 10:00"), view(2, "09-15 10:00"), view(2), view(3)]
+    )
     dashboards.refresh_audience_sketches(inputs, warehouse, Period.before(day("09-18")))
-    latest = dashboards.refresh_audience_sketches(inputs, warehouse, Period.trailing(RUN_DATE, days=1))
+    latest = dashboards.refresh_audience_sketches(
+        inputs, warehouse, Period.trailing(RUN_DATE, days=1)
+    )
     assert tuples(latest, "dau", "wau", "mau") == [(2, 2, 3)]
 
 
 def test_a_gap_of_exactly_thirty_minutes_starts_a_new_visit(spark):
-    feed = feed_of(spark, view(1, "09-17 23:40"), view(1, "09-18 00:39:58"), like(1, "09-18 01:09:58"))
+    feed = feed_of(
+        spark, view(1, "09-17 23:40"), view(1, "09-18 00:39:58"), like(1, "09-18 01:09:58")
+    )
     visits = behaviour.sessions(feed, messages_of(spark, message(1, 2, "09-18 00:09:59")))
-    assert tuples(visits, "session_start", "events") == [(at("09-17 23:40"), 3), (at("09-18 01:09:58"), 1)]
+    assert tuples(visits, "session_start", "events") == [
+        (at("09-17 23:40"), 3),
+        (at("09-18 01:09:58"), 1),
+    ]
 
 
 def test_a_like_is_attributed_across_midnight_for_up_to_an_hour(spark):
     likes = [like(1, "09-18 00:30"), like(1, "09-18 00:30:01"), like(2, "09-18 00:00")]
     postless = [view(1, post_id=None), like(1, post_id=None)]
-    attributed = behaviour.like_attribution(feed_of(spark, view(1, "09-17 23:30"), *likes, *postless))
+    attributed = behaviour.like_attribution(
+        feed_of(spark, view(1, "09-17 23:30"), *likes, *postless)
+    )
     assert tuples(attributed) == [(day("09-18"), 4, 1, 3600.0)]

@@ -45,7 +45,14 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_slices", "week_over_week", "metric_series", "welch_ttest", "templated_sql_query", "experiment_rank_tests"],
+    [
+        "daily_slices",
+        "week_over_week",
+        "metric_series",
+        "welch_ttest",
+        "templated_sql_query",
+        "experiment_rank_tests",
+    ],
 )
 def test_scans_are_filtered_and_pruned_and_stay_in_the_jvm(spark, sample_dir, plan_of, name):
     plan = plan_of(PLANS[name](spark, sample_dir))
@@ -66,7 +73,9 @@ def test_a_log_laid_out_by_date_has_only_the_wanted_dates_read(spark, tmp_path,
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(PLANS["top_units_preview"](spark, sample_dir)))
+    assert re.search(
+        r"row_number\(\), 5, Partial", plan_of(PLANS["top_units_preview"](spark, sample_dir))
+    )
 
 
 def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, plan_of):
@@ -80,7 +89,9 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, plan_of):
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    rows = spark.range(30_000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    )
     sizes = rows.groupBy("key").count()
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         assert largest_task_share(rows.join(sizes, "key")) > 1 / 3
@@ -109,7 +120,11 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
     links = [*zip(chain, chain[1:]), (1, 2)]
     edges = parameter_table(spark, links + [link[::-1] for link in links], "src BIGINT, dst BIGINT")
     salts, choose_leaders = [], graphs._choose_leaders
-    monkeypatch.setattr(graphs, "_choose_leaders", lambda rows, salt: salts.append(salt) or choose_leaders(rows, salt))
+    monkeypatch.setattr(
+        graphs,
+        "_choose_leaders",
+        lambda rows, salt: salts.append(salt) or choose_leaders(rows, salt),
+    )
 
     components = graphs.connected_components(edges).groupBy("component", "component_size").count()
     assert tuples(components) == [(1, 2, 2), (min(chain), 1_500, 1_500)]
@@ -119,5 +134,7 @@ def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
 def test_the_nearest_origin_wins_over_a_smaller_one_further_away(spark):
     links = [(9, 20), (1, 10), (10, 20), (5, 20), (20, 30), (30, 1), (40, 9)]
     edges = parameter_table(spark, links, "src BIGINT, dst BIGINT")
-    reached = graphs.nearest_origins(edges, parameter_table(spark, [(1,), (5,), (9,)], "vertex BIGINT"))
+    reached = graphs.nearest_origins(
+        edges, parameter_table(spark, [(1,), (5,), (9,)], "vertex BIGINT")
+    )
     assert tuples(reached) == [(1, 0, 1), (5, 0, 5), (9, 0, 9), (10, 1, 1), (20, 1, 5), (30, 2, 5)]

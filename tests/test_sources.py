@@ -94,8 +94,12 @@ def test_an_absent_or_new_table_reads_as_empty(warehouse):
 
 
 def test_replace_where_empties_only_selected_partitions_without_rows(spark, warehouse):
-    warehouse.replace(SCORES, scores(spark, ("09-01", "a", 1), ("09-02", "a", 2), ("09-03", "a", 3)))
-    warehouse.replace_where(SCORES, scores(spark, ("09-03", "b", 4)), F.col("event_date") > day("09-01"))
+    warehouse.replace(
+        SCORES, scores(spark, ("09-01", "a", 1), ("09-02", "a", 2), ("09-03", "a", 3))
+    )
+    warehouse.replace_where(
+        SCORES, scores(spark, ("09-03", "b", 4)), F.col("event_date") > day("09-01")
+    )
     assert tuples(warehouse.read(SCORES), "score") == [(1,), (4,)]
     assert tuples(warehouse.read(SCORES, only=[day("09-03"), day("09-09")]), "score") == [(4,)]
 

@@ -23,7 +23,9 @@ CONTROL = [1, 2, 2, 3, 4, 5, 5, 6, 7]
 TREATMENT = [3, 4, 5, 6, 6, 7, 8, 9, 10, 12]
 
 values = st.integers(-3, 3) | st.integers(-(10**6), 10**6).map(lambda value: value / 1024)
-groups_of_arms = st.lists(st.tuples(st.lists(values, max_size=25), st.lists(values, max_size=25)), min_size=8)
+groups_of_arms = st.lists(
+    st.tuples(st.lists(values, max_size=25), st.lists(values, max_size=25)), min_size=8
+)
 few_examples = hypothesis_settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 
@@ -50,8 +52,12 @@ def test_rank_sum_on_a_worked_example_with_ties(spark):
 
 
 def test_constant_or_tiny_arms_give_no_p_value(spark):
-    samples = samples_of(spark, ([0.1] * 70, [0.7] * 49), ([1], [1, 2, 3]), ([], []), ([0.1] * 7, [0.1] * 9))
-    assert tuples(welch_test(samples.repartition(7), ["group"]), "t", "df", "p_value") == [(None,) * 3] * 4
+    samples = samples_of(
+        spark, ([0.1] * 70, [0.7] * 49), ([1], [1, 2, 3]), ([], []), ([0.1] * 7, [0.1] * 9)
+    )
+    assert tuples(
+        welch_test(samples.repartition(7), ["group"]), "t", "df", "p_value"
+    ) == [(None,) * 3] * 4
     ranked = tuples(mann_whitney_test(samples, ["group"]), "group", "u", "p_value")
     assert ranked[1:] == [(1, 0.5, None), (2, 0.0, None), (3, 31.5, None)]
 
@@ -63,12 +69,16 @@ def test_rank_sum_equals_counting_all_pairs(spark, groups):
         control, treatment = groups[result["group"]]
         u = sum((one > other) + (one == other) / 2 for one in control for other in treatment)
         assert result["u"] == u
-        tied, size, pairs = Counter(control + treatment), len(control + treatment), len(control) * len(treatment)
+        tied, size, pairs = Counter(control + treatment), len(
+            control + treatment
+        ), len(control) * len(treatment)
         if min(len(control), len(treatment)) < 2 or len(tied) == 1:
             assert result["p_value"] is None
             continue
         ties = sum(count**3 - count for count in tied.values())
-        z = (abs(u - pairs / 2) - 0.5) / math.sqrt(pairs / 12 * (size + 1 - ties / size / (size - 1)))
+        z = (abs(u - pairs / 2) - 0.5) / math.sqrt(
+            pairs / 12 * (size + 1 - ties / size / (size - 1))
+        )
         assert result["p_value"] == pytest.approx(min(1, math.erfc(z / math.sqrt(2))))
 
 
@@ -77,9 +87,13 @@ def test_rank_sum_equals_counting_all_pairs(spark, groups):
 def test_welch_from_rows_or_from_parts_equals_the_statistics_module(spark, groups):
     samples = samples_of(spark, *groups)
     parts = sample_parts(samples.withColumn("part", F.hash("value") % 3), ["group", "part"])
-    for result in records(welch_test(samples, ["group"])) + records(welch_from_parts(parts, ["group"])):
+    for result in records(welch_test(samples, ["group"])) + records(
+        welch_from_parts(parts, ["group"])
+    ):
         arms = groups[result["group"]]
-        error = min(map(len, arms)) >= 2 and sum(statistics.variance(arm) / len(arm) for arm in arms)
+        error = (
+            min(map(len, arms)) >= 2 and sum(statistics.variance(arm) / len(arm) for arm in arms)
+        )
         if error:
             gap = statistics.mean(arms[0]) - statistics.mean(arms[1])
             assert result["t"] == pytest.approx(gap / math.sqrt(error), abs=1e-9)
@@ -93,7 +107,9 @@ def test_quantiles_equal_numpy(spark, groups):
     fractions = [0, 0.25, 0.5, 0.9, 1]
     counts = samples_of(spark, *groups).groupBy("group", "value").count()
     found = cumulative_counts(counts, "value", "count", ["group"]).groupBy("group")
-    for group, *quantiles in tuples(found.agg(*[quantile("value", q).alias(f"q{q}") for q in fractions])):
+    for group, *quantiles in tuples(
+        found.agg(*[quantile("value", q).alias(f"q{q}") for q in fractions])
+    ):
         assert quantiles == pytest.approx(np.quantile(sum(groups[group], []), fractions))
 
 
@@ -102,7 +118,9 @@ def test_histograms_equal_numpy(spark, bins):
     arms = np.random.default_rng(1).normal([[0], [1]], size=(2, 500))
     automatic = max(len(np.histogram_bin_edges(arms, rule)) - 1 for rule in ("fd", "sturges"))
     edges = np.histogram_bin_edges(arms, bins or automatic)
-    found = histogram(samples_of(spark, arms.tolist()), ["group"], ["treated"], bins, keep_empty=True)
+    found = histogram(
+        samples_of(spark, arms.tolist()), ["group"], ["treated"], bins, keep_empty=True
+    )
     for treated, rows in frame(found.orderBy("bin")).groupby("treated"):
         np.testing.assert_array_equal(rows["count"], np.histogram(arms[int(treated)], edges)[0])
         np.testing.assert_allclose([*rows.bin_low, rows.bin_high.iloc[-1]], edges)
@@ -118,4 +136,6 @@ def test_q_values_follow_their_definition(spark):
     scaled = [p * len(p_values) / rank for rank, p in enumerate(p_values, start=1)]
     untested, *adjusted = tuples(with_q_value(tests))
     assert untested == (None, None)
-    assert [q for _, q in adjusted] == pytest.approx([min(scaled[index:]) for index in range(len(scaled))])
+    assert [q for _, q in adjusted] == pytest.approx(
+        [min(scaled[index:]) for index in range(len(scaled))]
+    )

@@ -22,12 +22,24 @@ from tests.failing import stop_at_write
 start_alerts = partial(monitoring.start_alerts, dashboard_link="https://example.com/board")
 
 IN_ANY_ORDER = {
-    "metrics": (monitoring.start_live_metrics, monitoring.LIVE_METRICS, streams_sql.STREAM_METRICS_15MIN),
+    "metrics": (
+        monitoring.start_live_metrics,
+        monitoring.LIVE_METRICS,
+        streams_sql.STREAM_METRICS_15MIN,
+    ),
     "slices": (etl.start_daily_slices, DAILY_SLICES, streams_sql.STREAM_DAILY_SLICES),
     "messages": (etl.start_clean_messages, etl.CLEAN_MESSAGES, streams_sql.STREAM_DEDUP_MESSAGES),
-    "audience": (audience.start_shared_audience, audience.SHARED_AUDIENCE, streams_sql.STREAM_DAU_BOTH),
+    "audience": (
+        audience.start_shared_audience,
+        audience.SHARED_AUDIENCE,
+        streams_sql.STREAM_DAU_BOTH,
+    ),
     "cohorts": (audience.start_live_cohorts, audience.LIVE_COHORTS, streams_sql.STREAM_RETENTION),
-    "arms": (experiments.start_experiment_monitor, experiments.LIVE_ARMS, streams_sql.STREAM_EXPERIMENT_MONITOR),
+    "arms": (
+        experiments.start_experiment_monitor,
+        experiments.LIVE_ARMS,
+        streams_sql.STREAM_EXPERIMENT_MONITOR,
+    ),
 }
 
 
@@ -46,7 +58,10 @@ def deliveries(in_arrival_order):
         else:
             random.Random(0).shuffle(rows)
     return [
-        {name: rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for name, rows in logs.items()}
+        {
+            name: rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+            for name, rows in logs.items()
+        }
         for part in range(3)
     ]
 
@@ -55,7 +70,9 @@ def run_with_a_crash(start, table, folder, warehouse, in_arrival_order):
     """The second batch stores its results and then fails, so Spark repeats it."""
     first, second, third = deliveries(in_arrival_order)
     wait_for(start(folder.add(experiments=awkward.experiment_rows(), **first), warehouse))
-    with stop_at_write(table, after=True), pytest.raises(StreamingQueryException, match="PlannedStop"):
+    with stop_at_write(table, after=True), pytest.raises(
+        StreamingQueryException, match="PlannedStop"
+    ):
         wait_for(start(folder.add(**second), warehouse))
     wait_for(start(folder.add(**third), warehouse))
 
@@ -77,11 +94,15 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(folder, warehouse, n
     assert_holds(warehouse, table, folder, sql)
     if name == "audience":
         matches = tuples(warehouse.read(audience.MATCHED_USER_DAYS), "event_date", "user_id")
-        assert len(matches) == len(set(matches)) == sum(row.dau_both for row in warehouse.read(table).collect())
+        assert len(matches) == len(set(matches)) == sum(
+            row.dau_both for row in warehouse.read(table).collect()
+        )
 
 
 def test_alerts_survive_a_crash_and_are_queued_once(folder, warehouse):
-    run_with_a_crash(start_alerts, monitoring.STREAM_ALERTS, folder, warehouse, in_arrival_order=True)
+    run_with_a_crash(
+        start_alerts, monitoring.STREAM_ALERTS, folder, warehouse, in_arrival_order=True
+    )
     assert_holds(warehouse, monitoring.STREAM_ALERTS, folder, streams_sql.STREAM_ALERTS)
     alerts = tuples(warehouse.read(monitoring.STREAM_ALERTS), "metric", "ts")
     assert tuples(warehouse.read(OUTBOX), "metric", "ts") == alerts
@@ -99,12 +120,17 @@ def test_an_alert_finds_its_history_after_days_of_silence(folder, warehouse):
 def test_closed_buckets_are_appended_once_and_leave_no_state(spark, folder, warehouse):
     emitted = set()
     with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
-        for delivery in [*deliveries(in_arrival_order=True), {"feed_actions": [view(1, "09-30 00:00")]}]:
+        for delivery in [
+            *deliveries(in_arrival_order=True),
+            {"feed_actions": [view(1, "09-30 00:00")]},
+        ]:
             (query,) = monitoring.start_closed_feed_buckets(folder.add(**delivery), warehouse)
             wait_for([query])
             earlier, emitted = emitted, set(tuples(warehouse.read(monitoring.CLOSED_FEED_BUCKETS)))
             assert earlier <= emitted
-    assert_holds(warehouse, monitoring.CLOSED_FEED_BUCKETS, folder, streams_sql.STREAM_CLOSED_WINDOWS)
+    assert_holds(
+        warehouse, monitoring.CLOSED_FEED_BUCKETS, folder, streams_sql.STREAM_CLOSED_WINDOWS
+    )
     assert rows_in_state(query) == 1
 
 
@@ -113,7 +139,9 @@ def test_a_late_limit_frees_state_and_ignores_what_comes_later(spark, folder, wa
     start, table, _ = IN_ANY_ORDER[name]
 
     def deliver(user, time):
-        inputs = folder.add(feed_actions=[view(user, time)], message_actions=[message(user, 9, time)])
+        inputs = folder.add(
+            feed_actions=[view(user, time)], message_actions=[message(user, 9, time)]
+        )
         (query,) = start(inputs, warehouse, late_limit=timedelta(days=2))
         wait_for([query])
         return rows_in_state(query), tuples(warehouse.read(table))
