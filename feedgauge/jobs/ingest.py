@@ -11,7 +11,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.reshape import stack
-from feedgauge.session import materialize, run_together
+from feedgauge.session import run_together, stage
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, ExportFormat, parse_lines
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -60,7 +60,7 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse, export: ExportFormat)
         lines = join_lookup(lines, manifest.select("file_name"), ["file_name"], "left_anti")
 
     accepted = F.col("reject_reason").isNull()
-    parsed = materialize(
+    parsed = stage(
         parse_lines(lines, export).withColumns(
             {"line": F.when(~accepted, F.col("line")), "load_id": F.lit(load_id)}
         )

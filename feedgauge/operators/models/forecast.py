@@ -38,7 +38,8 @@ def _traffic(feed: DataFrame, messages: DataFrame, span: Period) -> DataFrame:
 def _daily_shape(history: DataFrame) -> DataFrame:
     """Per metric and time of day, the usual traffic relative to its day's level.
 
-    The mean is trimmed, so that past spikes and outages aren't forecast again.
+    The mean is trimmed, so that past spikes and outages aren't forecast again. Trimming
+    lowers sparse counts, so the shape is scaled back to a mean of 1.
     """
     same_time = Window.partitionBy("metric", "minute").orderBy("relative", "day")
     is_ordinary = F.col("rank").between(_TRIMMED_SHARE, 1 - _TRIMMED_SHARE)
@@ -48,6 +49,9 @@ def _daily_shape(history: DataFrame) -> DataFrame:
         .withColumn("rank", F.percent_rank().over(same_time))
         .groupBy("metric", "minute")
         .agg(F.coalesce(trimmed_mean, F.avg("relative")).alias("shape"))
+        .withColumn(
+            "shape", F.try_divide("shape", F.avg("shape").over(Window.partitionBy("metric")))
+        )
     )
 
 
