@@ -29,11 +29,18 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     return leaders.withColumnRenamed("src", "vertex")
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: list[int]) -> DataFrame:
-    """Replace the vertices in ``column`` by their labels; one without a label stays."""
-    new = labels.select(F.col("vertex").alias(column), F.col("label").alias("new_label"))
-    joined = join_hot(rows, new, column, hubs, "left")
-    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+def _relabel(rows: DataFrame, labels: DataFrame, hubs: list[int], *columns: str) -> DataFrame:
+    """Replace the vertices in ``columns`` by their labels; one without a label stays.
+
+    The old vertices are kept until all joins are done. A hub's edges would otherwise become
+    identical rows, which no salt can tell apart.
+    """
+    joined = rows
+    for name in columns:
+        new = labels.select(F.col("vertex").alias(name), F.col("label").alias(f"new_{name}"))
+        joined = join_hot(joined, new, name, hubs, "left")
+    replaced = {name: F.coalesce(f"new_{name}", name) for name in columns}
+    return joined.withColumns(replaced).select(rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,15 +55,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = stage(_choose_leaders(edges, salt=len(passes) // _PASSES_PER_HASH))
         hubs = hot_keys(leaders, "vertex", "degree")
-        labels = stage(_relabel(leaders, "label", leaders, hubs))
+        labels = stage(_relabel(leaders, leaders, hubs, "label"))
         passes.append(labels)
-        merged = _relabel(_relabel(edges, "src", labels, hubs), "dst", labels, hubs)
+        merged = _relabel(edges, labels, hubs, "src", "dst")
         edges = stage(merged.where(F.col("src") != F.col("dst")).distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):
         crowded = hot_keys(earlier.groupBy("label").count(), "label", "count")
-        labels = stage(_relabel(earlier, "label", labels, crowded))
+        labels = stage(_relabel(earlier, labels, crowded, "label"))
 
     components = stage(
         labels.groupBy("label").agg(
