@@ -73,6 +73,11 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _DAYS = {"type": period, "metavar": "FIRST..LAST", "help": "UTC days; either end may be left out"}
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "TIME", "help": "ISO time, UTC by default"}
 _PAIR = {"type": arm_pair, "metavar": "CONTROLvTREATMENT", "help": "two arms, such as 1v2"}
@@ -100,17 +105,25 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgauge")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-
-    query = commands.add_parser("query", parents=[shown], help="Run a ready-made query.")
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    common.add_argument(
+        "--conf",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark setting; overrides the recommended ones",
+    )
+
+    query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
     query.add_argument("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
     query.add_argument("--data", required=True, help="the folder of input tables")
 
     for name, function in COMMANDS.items():
         about = inspect.getdoc(function)
         command = commands.add_parser(
-            name, parents=[shown], help=about.splitlines()[0], description=about
+            name, parents=[common], help=about.splitlines()[0], description=about
         )
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="the folder of input tables")
@@ -128,7 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
-    spark = build_session(f"feedgauge {options.command}")
+    spark = build_session(f"feedgauge {options.command}", settings=dict(options.conf))
     if options.command == "query":
         result = PLANS[options.name](spark, options.data)
     else:

@@ -73,6 +73,11 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def utc_week(time: Column | str = "time") -> Column:
+    """The Monday of the UTC week that holds ``time``."""
+    return week_start(utc_date(time))
+
+
 def minute_of_day(time: Column | str) -> Column:
     """Whole minutes since UTC midnight."""
     return (F.pmod(F.unix_seconds(time), F.lit(86_400)) / 60).cast("int")

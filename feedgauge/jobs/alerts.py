@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import Period
-from feedgauge.functions.times import as_utc
+from feedgauge.functions.times import as_utc, utc_week
 from feedgauge.jobs import outbox
 from feedgauge.operators.common.reshape import stack
 from feedgauge.operators.monitoring import alerts, bands, buckets
@@ -20,7 +20,10 @@ from feedgauge.sources.warehouse import Table, Warehouse
 
 ALERT_CHARTS = Table(
     "alert_charts",
-    "metric STRING, alert_ts TIMESTAMP, ts TIMESTAMP, value DOUBLE, top DOUBLE, bottom DOUBLE",
+    "metric STRING, alert_ts TIMESTAMP, ts TIMESTAMP, value DOUBLE, top DOUBLE, bottom DOUBLE, "
+    "week DATE",
+    partition_by=("week",),
+    key=("metric", "alert_ts"),
 )
 
 
@@ -45,10 +48,8 @@ def run_anomaly_alerts(
     verdicts = materialize(alerts.current_verdicts(series, rule))
     fired = bands.firing(verdicts)
 
-    charts = bands.chart_bands(series, rule).join(
-        fired.select("metric", F.col("ts").alias("alert_ts")), "metric"
-    )
-    warehouse.insert_missing(ALERT_CHARTS, charts, key=["metric", "alert_ts"])
+    charted = fired.select("metric", F.col("ts").alias("alert_ts"), utc_week("ts").alias("week"))
+    warehouse.insert_missing(ALERT_CHARTS, bands.chart_bands(series, rule).join(charted, "metric"))
     outbox.queue(warehouse, outbox.alert_messages(fired, dashboard_link))
     return verdicts
 
@@ -69,5 +70,5 @@ def fill_outbox(
     report = outbox.report_message(week_over_week(inputs.feed, inputs.messages, now.date()))
     fired = alerts.replay(recent_series(inputs, now), rule)
     messages = stack(report, outbox.alert_messages(fired, dashboard_link))
-    outbox.queue(warehouse, messages.where(today.holds("ts") & (F.col("ts") <= now)))
-    return warehouse.read(outbox.OUTBOX).where(today.holds("ts"))
+    outbox.queue(warehouse, materialize(messages.where(today.holds("ts") & (F.col("ts") <= now))))
+    return warehouse.read(outbox.OUTBOX).where(today.holds("ts")).drop("week")

@@ -34,7 +34,9 @@ FIRST_SEEN = Table(
     "last_os STRING, events BIGINT, source_time TIMESTAMP, os_time TIMESTAMP, version BIGINT",
     partition_by=("version",),
 )
-FIRST_SEEN_VERSIONS = Table("first_seen_versions", "version BIGINT, merged_rows BIGINT")
+FIRST_SEEN_VERSIONS = Table(
+    "first_seen_versions", "version BIGINT, merged_rows BIGINT", key=("version",)
+)
 
 
 def check_log_quality(inputs: Inputs, warehouse: Warehouse, period: Period = ALL_TIME) -> DataFrame:
@@ -86,5 +88,5 @@ def update_first_seen(
     users = summarize_users(batch, known=_users_at(warehouse, current))
     warehouse.replace_partitions(FIRST_SEEN, users.withColumn("version", F.lit(version)))
     entry = parameter_table(inputs.spark, [(version, merged_rows)], FIRST_SEEN_VERSIONS.schema)
-    warehouse.insert_missing(FIRST_SEEN_VERSIONS, entry, key=["version"])
+    warehouse.insert_missing(FIRST_SEEN_VERSIONS, entry)
     return _users_at(warehouse, version)

@@ -53,6 +53,7 @@ def pooled_ctr_intervals(
     residual = (
         F.var_samp(likes) - 2 * rate * F.covar_samp(likes, views) + rate**2 * F.var_samp(views)
     )
+    # If all users share one rate, the three terms cancel only up to floating-point noise.
     is_uniform = is_flat(F.min("ctr"), F.greatest(F.max("ctr"), rate)) & (F.count("*") > 1)
     variance = F.try_divide(F.count("*") * residual, F.sum(views) ** 2)
     arms = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.distributions import chi_square_upper
-from feedgauge.functions.times import event_date, utc_date, week_start
+from feedgauge.functions.times import event_date, utc_week
 from feedgauge.operators.common.joins import join_lookup, measured
 from feedgauge.operators.common.reshape import SEGMENT, by_segment
 from feedgauge.operators.experiments.units import ARMS, in_arms
@@ -27,7 +27,7 @@ def sample_ratios(
     keys = ["week_start", *SEGMENT]
     profiles = (
         in_arms(feed, arms)
-        .select(week_start(utc_date()).alias("week_start"), "exp_group", "user_id", *dimensions)
+        .select(utc_week().alias("week_start"), "exp_group", "user_id", *dimensions)
         .distinct()
         .withColumn("all", F.lit("all"))
     )

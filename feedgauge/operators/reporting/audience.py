@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
-from feedgauge.functions.times import clock_label, event_date, quarter_hour, utc_date, week_start
+from feedgauge.functions.times import (
+    clock_label,
+    event_date,
+    quarter_hour,
+    utc_date,
+    utc_week,
+    week_start,
+)
 from feedgauge.operators.common.reshape import app_events, stack_labelled
 from feedgauge.sources.schemas import FEED_LOG, MESSAGE_LOG
 
@@ -153,7 +160,7 @@ def weekly_flow(feed: DataFrame) -> DataFrame:
     until_next = F.datediff(F.lead("week").over(weeks), "week")
     status = F.when(since_last.isNull(), "new").when(since_last == 7, "retained")
     user_weeks = (
-        feed.select("user_id", week_start(utc_date()).alias("week"))
+        feed.select("user_id", utc_week().alias("week"))
         .distinct()
         .select(
             "week",

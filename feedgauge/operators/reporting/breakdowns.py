@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
-from feedgauge.functions.times import utc_date, week_start
+from feedgauge.functions.times import utc_date, utc_week
 from feedgauge.operators.common.reshape import FEED_DIMENSIONS, SEGMENT, by_metric, by_segment
 from feedgauge.session import materialize
 
@@ -54,7 +54,7 @@ def weekly_cube(feed: DataFrame, dimensions: Sequence[str] = FEED_DIMENSIONS) ->
     """
     user_week = ["week_start", "user_id"]
     profiles = materialize(
-        feed.groupBy(week_start(utc_date()).alias("week_start"), "user_id", *dimensions).agg(
+        feed.groupBy(utc_week().alias("week_start"), "user_id", *dimensions).agg(
             measures.views(), measures.likes()
         )
     )

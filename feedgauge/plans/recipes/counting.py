@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
-from feedgauge.functions.times import event_date, utc_date, week_start
+from feedgauge.functions.times import event_date, utc_week
 from feedgauge.operators.etl import activity, slices
 from feedgauge.operators.experiments.units import engagement_per
 from feedgauge.operators.reporting import audience, retention
@@ -28,7 +28,7 @@ def post_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimated_weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the feed's distinct users per calendar week."""
-    weeks = Inputs(spark, data_dir).feed.groupBy(week_start(utc_date()).alias("week_start"))
+    weeks = Inputs(spark, data_dir).feed.groupBy(utc_week().alias("week_start"))
     return weeks.agg(measures.estimated_users())
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,17 +14,27 @@ from pyspark.sql.types import StructType
 from feedgauge.session import materialize, parameter_table, scratch_folder
 from feedgauge.sources import files
 
+_INSERT_ID = "insert_id"
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table: its folder name, its columns as DDL, and its partition columns.
 
     Partition columns hold dates, numbers or the library's own labels, never text from the logs.
+    A table with a ``key`` only grows, through ``Warehouse.insert_missing``; a row's key must
+    decide its partition.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+
+    @property
+    def layout(self) -> tuple[str, ...]:
+        """The folder levels. Each insert has its own, so that jobs can insert at the same time."""
+        return (*self.partition_by, _INSERT_ID) if self.key else self.partition_by
 
     @cached_property
     def schema(self) -> StructType:
@@ -71,13 +81,14 @@ class Warehouse:
     def register(self, table: Table, catalog_name: str) -> DataFrame:
         """Create the table if it is absent and make its current partitions visible to SQL."""
         self.create(table)
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        columns = f"{table.columns}, {_INSERT_ID} STRING" if table.key else table.columns
+        layout = f"PARTITIONED BY ({', '.join(table.layout)})" if table.layout else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.columns}) "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
             f"USING parquet {layout} LOCATION :path",
             args={"name": catalog_name, "path": self.path(table)},
         )
-        if table.partition_by:
+        if table.layout:
             self.spark.catalog.recoverPartitions(catalog_name)
         return self.spark.table(catalog_name).select(table.schema.names)
 
@@ -100,11 +111,11 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(table, table.conform(rows), table.partition_by, "static")
+        self._write(table, table.conform(rows), "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self._write(table, table.conform(rows), table.partition_by, "dynamic")
+        self._write(table, table.conform(rows), "dynamic")
 
     def replace_where(self, table: Table, rows: DataFrame, scope: Column) -> None:
         """Make ``rows`` the content of the partitions that ``scope`` selects.
@@ -120,17 +131,19 @@ class Warehouse:
             no_rows = parameter_table(self.spark, [], table.schema).drop(*table.partition_by)
             no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
-    def insert_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose non-null ``key`` isn't stored yet; stored rows never change.
+    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose non-null key isn't stored yet; stored rows never change.
 
-        Each call writes folders of its own, so different jobs can insert at the same time.
+        Only the partitions of ``rows`` are searched, which takes reading ``rows`` twice.
         """
-        fresh = table.conform(rows).join(self.read(table), list(key), "left_anti")
-        fresh = fresh.withColumn("insert_id", F.lit(f"i{uuid.uuid4().hex}"))
-        self._write(table, fresh, (*table.partition_by, "insert_id"), "dynamic")
+        rows, partitions = table.conform(rows), None
+        if table.partition_by:
+            partitions = [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
+        fresh = rows.join(self.read(table, only=partitions), list(table.key), "left_anti")
+        self._write(table, fresh.withColumn(_INSERT_ID, F.lit(f"i{uuid.uuid4().hex}")), "dynamic")
 
-    def _write(self, table: Table, rows: DataFrame, layout: Sequence[str], mode: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self.create(table)
         # Rebalancing gives few files per partition, yet splits a large one over many tasks.
-        writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
+        writer = rows.hint("rebalance", *table.layout).write.partitionBy(*table.layout)
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(table))

@@ -5,10 +5,10 @@ that differs only in case or encoding, one user with a third of the rows, and co
 """
 
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.building import at, day, message, view
+from tests.building import at, day, job_run, message, view
 
 HOT_USER = 7
 USERS = [-(2**63), -5, 0, 2**31, 2**63 - 1, *range(1, 60)]
@@ -153,18 +153,10 @@ def run_rows() -> list[dict]:
     slots = [("slices", at("09-01 13:00") + timedelta(days=index)) for index in range(20)]
     slots += [("alerts", at("09-17 22:00") + index * timedelta(minutes=45)) for index in range(60)]
     for job, slot in [*slots, ("alerts", at("09-03 00:00")), ("alerts", at("09-25 00:00"))]:
-        for attempt in range(1, rng.choice([1, 2, 2, 3, 4])):
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
             delay = timedelta(seconds=rng.choice([0, 0, 0.25, 300, 900, 3 * 86_400]))
-            rows.append(
-                {
-                    "run_id": len(rows),
-                    "job": job,
-                    "scheduled_at": slot.replace(tzinfo=UTC),
-                    "attempt": attempt,
-                    "started_at": slot.replace(tzinfo=UTC) + delay,
-                    "state": rng.choice([*["success"] * 5, "failed", "Success", None]),
-                }
-            )
+            state = rng.choice([*["success"] * 5, "failed", "Success", None])
+            rows.append(job_run(len(rows), job, slot, slot + delay, state))
     return rows
 
 

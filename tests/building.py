@@ -57,6 +57,12 @@ def engagement(user_id: int, likes: int, views: int, time: str = "09-05 12:00",
     return [like(user_id, time, **columns)] * likes + [view(user_id, time, **columns)] * views
 
 
+def job_run(run_id: int, job: str, slot: str, started: str, state: str | None = "success") -> dict:
+    times = {"scheduled_at": at(slot), "started_at": at(started)}
+    in_utc = {name: time.replace(tzinfo=UTC) for name, time in times.items()}
+    return {"run_id": run_id, "job": job, "attempt": 1, "state": state, **in_utc}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 

@@ -66,11 +66,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {field.name} differ"
-            np.testing.assert_allclose(
-                got.fill_null(0), wanted.fill_null(
-                    0
-                ), 1e-8, 1e-10, equal_nan=False, err_msg=field.name
-            )
+            filled = got.fill_null(0), wanted.fill_null(0)
+            np.testing.assert_allclose(*filled, 1e-8, 1e-10, equal_nan=False, err_msg=field.name)
         elif not got.equals(wanted):
             pairs = enumerate(zip(got.to_pylist(), wanted.to_pylist()))
             index = next(index for index, (one, other) in pairs if one != other)

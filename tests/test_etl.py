@@ -13,7 +13,7 @@ from feedgauge.operators.etl.activity import full_message_activity, message_acti
 from feedgauge.operators.etl.first_seen import summarize_users
 from feedgauge.operators.etl.slices import daily_slices
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT
-from tests.building import RUN_DATE, at, day, feed_of, like, message, messages_of, view
+from tests.building import RUN_DATE, at, day, feed_of, job_run, like, message, messages_of, view
 from tests.comparing import only, tuples
 from tests.failing import PlannedStop, stop_at_write
 
@@ -88,6 +88,21 @@ def test_a_late_reply_restates_its_day_and_a_repeated_merge_changes_nothing(fold
     assert files_of(warehouse, DAILY_SLICES, "event_date=2022-09-10") == untouched
 
 
+def test_the_last_successful_run_decides_what_a_day_holds(folder, warehouse):
+    late = view(2, "09-15 10:00", arrived="09-17 08:00")
+    inputs = folder.add(
+        feed_actions=[view(1, "09-15 10:00"), late, view(1, "09-16 10:00"), view(1, "09-17 10:00")],
+        job_runs=[
+            job_run(9, "slices", "09-16 13:00", "09-16 13:00"),
+            job_run(2, "slices", "09-16 13:00", "09-17 08:00"),
+            job_run(3, "slices", "09-16 13:00", "09-18 08:00", "failed"),
+            job_run(4, "slices", "09-17 13:00", "09-17 13:00", "failed"),
+        ],
+    )
+    stored = slices.replay_slice_runs(inputs, warehouse)
+    assert set(tuples(stored, "event_date", "views", "run_id")) == {(day("09-15"), 2, 2)}
+
+
 def test_reconciliation_notices_a_day_that_was_never_loaded(folder, warehouse):
     inputs = folder.add(feed_actions=[view(1, "09-17 10:00"), view(1)])
     slices.load_daily_slices(inputs, warehouse, RUN_DATE)

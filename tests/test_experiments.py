@@ -11,13 +11,13 @@ from feedgauge.functions.periods import ALL_TIME
 from feedgauge.jobs import experiments as jobs
 from feedgauge.operators.common.joins import BROADCAST_LIMIT_SETTING
 from feedgauge.operators.common.reshape import stack_labelled
-from feedgauge.operators.experiments import bootstrap, metrics, subsampling
+from feedgauge.operators.experiments import bootstrap, metrics, subsampling, validity
 from feedgauge.operators.experiments.comparisons import ArmPair, Comparisons
 from feedgauge.operators.experiments.methods import method_summary
 from feedgauge.operators.experiments.scorecards import pooled_ctr_intervals
 from feedgauge.operators.experiments.units import unit_table
 from feedgauge.plans.settings import MAIN_PAIR, PAIRS, PRE_PERIOD, TEST_PERIOD, UNTREATED_PAIR
-from tests.building import units_of
+from tests.building import at, feed_of, units_of, view
 from tests.comparing import assert_same_rows, collect, frame, only, settings, tuples
 
 
@@ -110,18 +110,16 @@ def test_subsamples_cover_all_subsets_evenly(spark):
     assert subsamples[:3] == (6, 7, 3)
 
     def t_of(one, other):
-        return (np.mean(one) - np.mean(other)) / np.sqrt(
-            (np.var(one, ddof=1) + np.var(other, ddof=1)) / 3
-        )
+        error = np.sqrt((np.var(one, ddof=1) + np.var(other, ddof=1)) / 3)
+        return (np.mean(one) - np.mean(other)) / error
 
     subsets = [
         itertools.combinations([likes / views for likes, views in arm], 3) for arm in arms.values()
     ]
     tests = frame(subsamples.tests)
     assert sorted(tests.replicate) == list(range(1, 10_001))
-    assert distribution_gap(
-        tests.t, list(itertools.starmap(t_of, itertools.product(*subsets)))
-    ) < 0.02
+    every_outcome = [t_of(one, other) for one, other in itertools.product(*subsets)]
+    assert distribution_gap(tests.t, every_outcome) < 0.02
 
 
 def test_draws_depend_on_the_seed_but_not_on_row_order_or_join_strategy(spark, monkeypatch):
@@ -184,6 +182,18 @@ def test_the_summary_notices_a_split_response_behind_an_unchanged_average(spark)
     assert conclusion == "do not roll out: the typical user moved but the average did not"
 
 
+def test_switches_are_counted_across_days_and_within_tied_times(spark):
+    visits = [("09-01 10:00", 10), ("09-01 10:00", 2), ("09-02 10:00", 10), ("09-03 10:00", 2)]
+    feed = feed_of(spark, *[view(1, time, exp_group=arm) for time, arm in visits * 2], view(2))
+    assert tuples(validity.arm_switchers(feed)) == [(1, "2,10", 2, 2, at("09-01 10:00"))]
+
+
+def test_the_largest_account_hides_the_next_until_it_is_removed(spark):
+    views = {**dict.fromkeys(range(100), 2), 100: 50, 101: 3_000}
+    feed = feed_of(spark, *[view(user) for user, count in views.items() for _ in range(count)])
+    assert tuples(validity.outlier_users(feed), "user_id", "round_number") == [(100, 2), (101, 1)]
+
+
 def charted(analysis):
     """How many values each stored histogram holds."""
     totals = (

@@ -34,9 +34,8 @@ def test_buckets_are_standard_xxh64(spark, kind, layout, bits, buckets):
         *(rng.randrange(-(2**bits), 2**bits) for _ in range(300)),
     ]
     expected = [xxhash.xxh64_intdigest(struct.pack(layout, value)) % buckets for value in ids]
-    assert evaluate(
-        spark, hash_bucket("x", buckets), [*ids, None], f"x {kind}"
-    ) == [*expected, None]
+    found = evaluate(spark, hash_bucket("x", buckets), [*ids, None], f"x {kind}")
+    assert found == [*expected, None]
 
 
 def test_student_tail_matches_closed_forms(spark):
@@ -64,9 +63,8 @@ def test_other_special_functions_match_the_math_module(spark):
         "log-gamma": (distributions.log_gamma(x), math.lgamma),
     }
     for name, (column, function) in expected.items():
-        assert evaluate(spark, column, values) == pytest.approx(
-            list(map(function, values)), abs=1e-8
-        ), name
+        exact = [function(value) for value in values]
+        assert evaluate(spark, column, values) == pytest.approx(exact, abs=1e-8), name
 
 
 def test_ties_go_to_the_even_digit_despite_noise(spark):
@@ -97,11 +95,8 @@ def test_time_keys_are_utc_and_floor_before_1970_too(spark):
         datetime(2022, 9, 12, 0, 14, 59, 999999, UTC),
         datetime(1969, 12, 31, 23, 59, 59, 5, UTC),
     ]
-    keys = F.struct(
-        times.utc_date("x"), times.week_start(times.utc_date("x")), times.clock_label(
-            times.quarter_hour("x")
-        )
-    )
+    label = times.clock_label(times.quarter_hour("x"))
+    keys = F.struct(times.utc_date("x"), times.utc_week("x"), label)
     assert [tuple(row.values()) for row in evaluate(spark, keys, moments, "x TIMESTAMP")] == [
         (date(2022, 9, 12), date(2022, 9, 12), "00:00"),
         (date(1969, 12, 31), date(1969, 12, 29), "23:45"),

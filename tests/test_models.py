@@ -75,9 +75,8 @@ def test_the_mixture_is_as_likely_as_the_best_of_many_long_fits(spark, arms):
     for arm, users, low, high, share, score in fits:
         likes, views = capped(arms[arm])
         assert users == len(likes) and 0 <= low <= high <= 1
-        assert score == pytest.approx(
-            np.logaddexp(*mixture_terms(likes, views, low, high, share)).mean(), abs=1e-8
-        )
+        terms = mixture_terms(likes, views, low, high, share)
+        assert score == pytest.approx(np.logaddexp(*terms).mean(), abs=1e-8)
         assert score > best_mixture_score(likes, views) - 0.001
     assert fits[0][2:5] == pytest.approx((0.1, 0.35, 0.4), abs=0.03)
 
@@ -143,18 +142,13 @@ def test_return_probabilities_beat_counting_active_days(spark, data_root, scale)
     )
     feed = frame(Inputs(spark, str(data_root / scale)).feed.select("user_id", "time"))
     recent = feed.query("'2022-08-29' <= time < '2022-09-12'")
-    assert users.active_days.to_dict() == recent.time.dt.date.groupby(
-        recent.user_id
-    ).nunique().to_dict()
-    assert (
-        users.returned == users.index.isin(
-            feed.query("'2022-09-12' <= time < '2022-09-19'").user_id
-        )
-    ).all()
+    coming = feed.query("'2022-09-12' <= time < '2022-09-19'")
+    active_days = recent.time.dt.date.groupby(recent.user_id).nunique()
+    assert users.active_days.to_dict() == active_days.to_dict()
+    assert (users.returned == users.index.isin(coming.user_id)).all()
 
-    assert area_under_curve(users.probability, users.returned) > area_under_curve(
-        users.active_days, users.returned
-    )
+    by_active_days = area_under_curve(users.active_days, users.returned)
+    assert area_under_curve(users.probability, users.returned) > by_active_days
     assert users.probability.mean() == pytest.approx(users.returned.mean(), abs=0.05)
 
 
@@ -202,21 +196,18 @@ def test_later_rows_never_change_a_prediction(spark, awkward_dir):
 
     profiles, users, quarters = untouched = predictions(lambda log, since: log)
     assert predictions(tampered) == untouched
-    assert all(0 <= row[-1] <= 1 for row in profiles + users) and all(
-        row[-1] >= 0 for row in quarters
-    )
+    assert all(0 <= row[-1] <= 1 for row in profiles + users)
+    assert all(row[-1] >= 0 for row in quarters)
 
 
 def test_the_rules_recover_a_planted_split(spark):
     rows = []
-    for user, (arm, age, os, _) in enumerate(
-        itertools.product(MAIN_PAIR, range(20, 40), ["iOS", "Android"], range(2))
-    ):
+    people = itertools.product(MAIN_PAIR, range(20, 40), ["iOS", "Android"], range(2))
+    for user, (arm, age, os, _) in enumerate(people):
         gains = (age <= 29 and os == "iOS") if arm == MAIN_PAIR.treatment else user % 2
         who = {"exp_group": arm, "age": age, "os": os}
-        rows += engagement(user, 2, 5, "08-30 12:00", **who) + engagement(
-            user, 3 if gains else 1, 5, **who
-        )
+        rows += engagement(user, 2, 5, "08-30 12:00", **who)
+        rows += engagement(user, 3 if gains else 1, 5, "09-05 12:00", **who)
     rules = responders.responder_rules(
         feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, seed=1
     )

@@ -10,8 +10,9 @@ from feedgauge.jobs.alerts import ALERT_CHARTS, fill_outbox, run_anomaly_alerts
 from feedgauge.jobs.outbox import OUTBOX
 from feedgauge.operators.monitoring import alerts, bands, buckets
 from feedgauge.operators.monitoring.bands import BandRule
+from feedgauge.operators.monitoring.polls import replay_polls
 from feedgauge.session import parameter_table
-from tests.building import at, feed_of, messages_of, view
+from tests.building import at, feed_of, job_run, messages_of, table_of, view
 from tests.comparing import frame, only, tuples
 
 LINK = "https://example.com/board?a=%s"
@@ -99,6 +100,20 @@ def test_alerts_thirty_minutes_apart_are_one_incident(spark):
     ]
 
 
+def test_a_stall_looks_like_a_drop_only_to_the_runs_before_the_rows_arrived(spark):
+    newest = quarter(len(USUAL))
+    stalled = [view(1, newest), *[view(1, newest, arrived="09-19 15:04")] * 10]
+    feed = feed_of(spark, *views_per_quarter(USUAL), *stalled)
+    attempts = [
+        job_run(minute, "alerts", "09-19 15:00", f"09-19 15:0{minute}") for minute in (0, 4)
+    ]
+    verdicts = replay_polls(feed, messages_of(spark), table_of(spark, "job_runs", attempts))
+    assert tuples(verdicts.where("metric = 'views'"), "run_id", "ts", "value", "is_alert") == [
+        (0, newest, 1, 1),
+        (4, newest, 11, 0),
+    ]
+
+
 def test_the_job_queues_one_text_and_one_chart_per_firing_bucket(folder, warehouse):
     inputs = folder.add(feed_actions=views_per_quarter([*USUAL, 30, 500]))
     run_time = quarter(len(USUAL) + 1) + timedelta(minutes=7)

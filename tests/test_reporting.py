@@ -80,12 +80,26 @@ def test_overlapping_refreshes_leave_one_row_per_date(folder, warehouse):
 
 def test_a_rerun_replaces_the_retention_dashboard(folder, warehouse):
     inputs = folder.add(feed_actions=TWO_SUNDAYS)
-    assert tuples(
-        dashboards.refresh_retention(inputs, warehouse, RUN_DATE), "day_offset"
-    ) == [(0,), (7,)]
-    assert tuples(
-        dashboards.refresh_retention(inputs, warehouse, day("09-12")), "day_offset"
-    ) == [(0,)]
+    for run_date, offsets in {RUN_DATE: [(0,), (7,)], day("09-12"): [(0,)]}.items():
+        stored = dashboards.refresh_retention(inputs, warehouse, run_date)
+        assert tuples(stored, "day_offset") == offsets
+
+
+def test_a_campaigns_newcomers_are_set_against_everybody_else(folder, warehouse):
+    newcomer = [view(1, "09-17 10:00", source="ads"), like(1, "09-18 10:00")]
+    old_user = [view(2, "09-15 10:00"), view(2, "09-17 10:00", source="ads")]
+    inputs = folder.add(
+        feed_actions=[*newcomer, *old_user, view(3, "09-17 10:00")],
+        campaigns=[{"campaign_id": 1, "source": "ads", "cohort_date": day("09-17")}],
+    )
+    dashboards.refresh_campaigns(inputs, warehouse, day("09-18"))
+    stored = dashboards.refresh_campaigns(inputs, warehouse, RUN_DATE)
+    assert tuples(stored, "in_campaign", "day_offset", "eligible_users", "active_users") == [
+        (False, 0, 2, 2),
+        (False, 2, 1, 1),
+        (True, 0, 1, 1),
+        (True, 1, 1, 1),
+    ]
 
 
 def test_a_daily_sketch_run_builds_on_the_sketches_of_earlier_runs(folder, warehouse):

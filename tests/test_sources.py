@@ -1,6 +1,8 @@
 """Schema checks, readers, ad hoc SQL, the warehouse and the shared folder."""
 
 import gzip
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -105,9 +107,12 @@ def test_replace_where_empties_only_selected_partitions_without_rows(spark, ware
 
 
 def test_insert_missing_keeps_what_is_stored(spark, warehouse):
-    warehouse.insert_missing(SCORES, scores(spark, ("09-01", "a", 1)), ["name"])
-    warehouse.insert_missing(SCORES, scores(spark, ("09-01", "a", 9), ("09-01", "b", 2)), ["name"])
-    assert tuples(warehouse.read(SCORES), "name", "score") == [("a", 1), ("b", 2)]
+    table = replace(SCORES, key=("event_date", "name"))
+    warehouse.insert_missing(table, scores(spark, ("09-01", "a", 1)))
+    later = [scores(spark, ("09-01", "a", 9), ("09-01", name, 2)) for name in "bc"]
+    run_together(spark, *[partial(warehouse.insert_missing, table, rows) for rows in later])
+    assert tuples(warehouse.read(table), "name", "score") == [("a", 1), ("b", 2), ("c", 2)]
+    assert tuples(warehouse.register(table, "inserted_scores")) == tuples(warehouse.read(table))
 
 
 @pytest.mark.parametrize("write", ["replace", "replace_partitions"])

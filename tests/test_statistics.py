@@ -55,9 +55,8 @@ def test_constant_or_tiny_arms_give_no_p_value(spark):
     samples = samples_of(
         spark, ([0.1] * 70, [0.7] * 49), ([1], [1, 2, 3]), ([], []), ([0.1] * 7, [0.1] * 9)
     )
-    assert tuples(
-        welch_test(samples.repartition(7), ["group"]), "t", "df", "p_value"
-    ) == [(None,) * 3] * 4
+    by_means = welch_test(samples.repartition(7), ["group"])
+    assert tuples(by_means, "t", "df", "p_value") == [(None, None, None)] * 4
     ranked = tuples(mann_whitney_test(samples, ["group"]), "group", "u", "p_value")
     assert ranked[1:] == [(1, 0.5, None), (2, 0.0, None), (3, 31.5, None)]
 
@@ -69,16 +68,14 @@ def test_rank_sum_equals_counting_all_pairs(spark, groups):
         control, treatment = groups[result["group"]]
         u = sum((one > other) + (one == other) / 2 for one in control for other in treatment)
         assert result["u"] == u
-        tied, size, pairs = Counter(control + treatment), len(
-            control + treatment
-        ), len(control) * len(treatment)
+        tied = Counter(control + treatment)
+        size, pairs = tied.total(), len(control) * len(treatment)
         if min(len(control), len(treatment)) < 2 or len(tied) == 1:
             assert result["p_value"] is None
             continue
         ties = sum(count**3 - count for count in tied.values())
-        z = (abs(u - pairs / 2) - 0.5) / math.sqrt(
-            pairs / 12 * (size + 1 - ties / size / (size - 1))
-        )
+        variance = pairs / 12 * (size + 1 - ties / size / (size - 1))
+        z = (abs(u - pairs / 2) - 0.5) / math.sqrt(variance)
         assert result["p_value"] == pytest.approx(min(1, math.erfc(z / math.sqrt(2))))
 
 
@@ -87,9 +84,8 @@ def test_rank_sum_equals_counting_all_pairs(spark, groups):
 def test_welch_from_rows_or_from_parts_equals_the_statistics_module(spark, groups):
     samples = samples_of(spark, *groups)
     parts = sample_parts(samples.withColumn("part", F.hash("value") % 3), ["group", "part"])
-    for result in records(welch_test(samples, ["group"])) + records(
-        welch_from_parts(parts, ["group"])
-    ):
+    from_rows, from_parts = welch_test(samples, ["group"]), welch_from_parts(parts, ["group"])
+    for result in records(from_rows) + records(from_parts):
         arms = groups[result["group"]]
         error = (
             min(map(len, arms)) >= 2 and sum(statistics.variance(arm) / len(arm) for arm in arms)
@@ -136,6 +132,5 @@ def test_q_values_follow_their_definition(spark):
     scaled = [p * len(p_values) / rank for rank, p in enumerate(p_values, start=1)]
     untested, *adjusted = tuples(with_q_value(tests))
     assert untested == (None, None)
-    assert [q for _, q in adjusted] == pytest.approx(
-        [min(scaled[index:]) for index in range(len(scaled))]
-    )
+    expected = [min(scaled[index:]) for index in range(len(scaled))]
+    assert [q for _, q in adjusted] == pytest.approx(expected)

@@ -94,9 +94,8 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(folder, warehouse, n
     assert_holds(warehouse, table, folder, sql)
     if name == "audience":
         matches = tuples(warehouse.read(audience.MATCHED_USER_DAYS), "event_date", "user_id")
-        assert len(matches) == len(set(matches)) == sum(
-            row.dau_both for row in warehouse.read(table).collect()
-        )
+        counted = sum(row.dau_both for row in warehouse.read(table).collect())
+        assert len(matches) == len(set(matches)) == counted
 
 
 def test_alerts_survive_a_crash_and_are_queued_once(folder, warehouse):
