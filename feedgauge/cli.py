@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
@@ -95,6 +96,7 @@ _OPTIONS = {
     "pairs": _PAIR | {"nargs": "+"},
     "seed": {"type": int, "help": "the same seed gives the same draws"},
     "rule": {"type": band_rule, "metavar": "SIGMAS,WINDOW", "help": "the alert band; default 3,6"},
+    "fill_gaps": {"action": "store_true", "help": "judge empty quarter-hours as zero"},
     "dashboard_link": {"metavar": "URL", "help": "the link that alert texts end with"},
     "interval": _SPAN | {"help": "keep running at this interval instead of catching up once"},
     "grace": _SPAN | {"help": "how long a finished quarter-hour still takes events"},
@@ -141,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedgauge").setLevel(logging.INFO)
     spark = build_session(f"feedgauge {options.command}", settings=dict(options.conf))
     if options.command == "query":
         result = PLANS[options.name](spark, options.data)

@@ -27,10 +27,11 @@ ALERT_CHARTS = Table(
 )
 
 
-def recent_series(inputs: Inputs, run_time: datetime) -> DataFrame:
+def recent_series(inputs: Inputs, run_time: datetime, fill_gaps: bool = False) -> DataFrame:
     """The six metrics from yesterday 00:00 to the last finished quarter-hour."""
     period = buckets.recent_period(run_time)
-    return buckets.metric_series(*inputs.logs(period))
+    counts = buckets.bucket_counts(*inputs.logs(period))
+    return buckets.as_series(buckets.fill_gaps(counts, period.end) if fill_gaps else counts)
 
 
 def run_anomaly_alerts(
@@ -39,12 +40,14 @@ def run_anomaly_alerts(
     run_time: datetime,
     dashboard_link: str,
     rule: BandRule = STANDARD_RULE,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Judge each metric's newest finished quarter-hour, and return the verdicts.
 
-    A metric that fires gets its chart data stored and its text queued, once per bucket.
+    A metric that fires gets its chart data stored and its text queued, once per bucket. With
+    ``fill_gaps`` a quarter-hour without events counts as zero, so a full outage fires too.
     """
-    series = materialize(recent_series(inputs, run_time))
+    series = materialize(recent_series(inputs, run_time, fill_gaps))
     verdicts = materialize(alerts.current_verdicts(series, rule))
     fired = bands.firing(verdicts)
 

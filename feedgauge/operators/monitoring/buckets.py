@@ -16,6 +16,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.periods import Period
 from feedgauge.functions.times import (
     DAY,
+    as_utc,
     clock_label,
     last_quarter_boundary,
     quarter_hour,
@@ -23,6 +24,7 @@ from feedgauge.functions.times import (
     utc_date,
 )
 from feedgauge.operators.common.reshape import app_events, by_metric
+from feedgauge.session import materialize
 from feedgauge.sources.schemas import FEED_LOG, MESSAGE_LOG
 
 METRICS_OF = {
@@ -80,6 +82,7 @@ def bucket_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def fill_gaps(counts: DataFrame, end: datetime) -> DataFrame:
     """Add each log's missing quarter-hours up to ``end``, with zero counts and ``is_empty``."""
+    counts, end = materialize(counts), as_utc(end)
     days = F.sequence(F.unix_date(utc_date("first_ts")), F.unix_date(F.lit(end.date())))
     calendar = (
         counts.groupBy("log_name")

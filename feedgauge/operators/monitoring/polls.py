@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
+from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import (
     QUARTER_HOUR,
     midnight,
@@ -85,7 +86,9 @@ def replay_polls(
 ) -> DataFrame:
     """Per successful alert run and metric: the newest bucket it saw, its value and the verdict."""
     runs = successful_runs(job_runs, "alerts").select("run_id", "started_at")
-    versions = _bucket_versions(app_events(feed, messages), runs)
+    run_day = utc_date("started_at")
+    scanned = Period.days(*runs.agg(F.date_sub(F.min(run_day), 1), F.max(run_day)).first())
+    versions = _bucket_versions(app_events(during(feed, scanned), during(messages, scanned)), runs)
     started_at, replaced_at = F.col("started_at"), F.col("replaced_at")
     seen = (
         runs.withColumn("ts", _scanned_quarters())

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedgauge.functions.periods import ALL_TIME, Period, during
 from feedgauge.sources import files
-from feedgauge.sources.schemas import conform
+from feedgauge.sources.schemas import SCHEMAS, conform, declared_schema
 
 
 class Inputs:
@@ -75,7 +77,7 @@ class Inputs:
         return conform(self._open(name), name)
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of its files, checked against its declared schema."""
+        """An input table as a stream of its files, read with its declared schema."""
         return conform(self._open_stream(name), name)
 
     def _open(self, name: str) -> DataFrame:
@@ -88,7 +90,18 @@ class Inputs:
             # Spark streams only directories and patterns, so one file is named by a pattern.
             entry = f"{{{entry}}}"
         reader = self.spark.readStream.format(self.file_format).options(**self.stream_options)
-        return reader.schema(self._open(name).schema).load(f"{self.location}/{entry}")
+        return reader.schema(self._stream_schema(name)).load(f"{self.location}/{entry}")
+
+    def _stream_schema(self, name: str) -> StructType:
+        """The declared schema, after checking it against any files that have already arrived."""
+        try:
+            stored = self._open(name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return SCHEMAS[name]
+        conform(stored, name)
+        return declared_schema(name, stored.columns)
 
 
 class CatalogInputs(Inputs):

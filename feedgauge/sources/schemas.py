@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -84,6 +86,14 @@ class SchemaError(ValueError):
     """An input table lacks a column or holds it in a type that cannot be read safely."""
 
 
+def declared_schema(table: str, stored_columns: Collection[str]) -> StructType:
+    """The schema of ``table``, under legacy names where the stored columns have them."""
+    names = {new: old for old, new in LEGACY_NAMES.items() if new not in stored_columns}
+    return _schema(
+        **{names.get(field.name, field.name): field.dataType for field in SCHEMAS[table]}
+    )
+
+
 def _fits(found: DataType, declared: DataType) -> bool:
     if found in _INTEGERS_BY_WIDTH and declared in _INTEGERS_BY_WIDTH:
         return _INTEGERS_BY_WIDTH.index(found) <= _INTEGERS_BY_WIDTH.index(declared)

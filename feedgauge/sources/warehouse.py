@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -16,6 +18,8 @@ from feedgauge.sources import files
 
 _INSERT_ID = "insert_id"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -128,6 +132,7 @@ class Warehouse:
             stale -= table.partitions_of(rows)
         self.replace_partitions(table, rows)
         for partition in stale:
+            logger.warning("Emptying %s/%s, which has no rows any more", table.name, partition)
             no_rows = parameter_table(self.spark, [], table.schema).drop(*table.partition_by)
             no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
@@ -143,7 +148,9 @@ class Warehouse:
         self._write(table, fresh.withColumn(_INSERT_ID, F.lit(f"i{uuid.uuid4().hex}")), "dynamic")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        started = time.monotonic()
         self.create(table)
         # Rebalancing gives few files per partition, yet splits a large one over many tasks.
         writer = rows.hint("rebalance", *table.layout).write.partitionBy(*table.layout)
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(table))
+        logger.info("Wrote %s in %.1f s", self.path(table), time.monotonic() - started)

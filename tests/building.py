@@ -14,7 +14,6 @@ from feedgauge.session import parameter_table
 from feedgauge.sources.schemas import SCHEMAS
 
 RUN_DATE = date(2022, 9, 19)
-YESTERDAY = date(2022, 9, 18)
 NOON = "09-18 12:00"
 
 

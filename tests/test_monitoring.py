@@ -73,7 +73,7 @@ def test_bands_match_pandas_rolling_windows(spark, rule):
 def test_a_full_outage_fires_only_when_gaps_are_filled(spark):
     counts = buckets.bucket_counts(feed_of(spark, *views_per_quarter(USUAL)), messages_of(spark))
     assert tuples(alerts.replay(buckets.as_series(counts))) == []
-    found = alerts.outages(counts, quarter(len(USUAL) + 1).replace(tzinfo=UTC))
+    found = alerts.outages(counts, quarter(len(USUAL) + 1))
     assert dict(tuples(found, "metric", "is_alert")) == {
         "ctr": 0,
         "likes": 0,
@@ -134,6 +134,15 @@ def test_the_job_queues_one_text_and_one_chart_per_firing_bucket(folder, warehou
     ] == [*USUAL, 30]
 
 
+def test_the_job_can_alert_on_a_quarter_hour_without_events(folder, warehouse):
+    inputs, silent = folder.add(feed_actions=views_per_quarter(USUAL)), len(USUAL)
+    run_anomaly_alerts(inputs, warehouse, quarter(silent + 1), LINK)
+    assert warehouse.exists(OUTBOX) and tuples(warehouse.read(OUTBOX)) == []
+    run_anomaly_alerts(inputs, warehouse, quarter(silent + 1), LINK, fill_gaps=True)
+    queued = dict(tuples(warehouse.read(OUTBOX), "metric", "ts"))
+    assert queued == {"users_feed": quarter(silent), "views": quarter(silent)}
+
+
 def test_catching_up_adds_only_what_is_due_and_missing(folder, warehouse):
     inputs = folder.add(feed_actions=views_per_quarter([*USUAL, 30, 500]))
     assert tuples(fill_outbox(inputs, warehouse, at("09-19 10:59"), LINK)) == []

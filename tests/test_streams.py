@@ -7,15 +7,18 @@ from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedgauge import Inputs
+from feedgauge.functions.times import utc_date
 from feedgauge.jobs.outbox import OUTBOX
 from feedgauge.jobs.slices import DAILY_SLICES
 from feedgauge.plans import streams_sql
+from feedgauge.sources.schemas import SCHEMAS
 from feedgauge.streaming import audience, etl, experiments, monitoring
 from feedgauge.streaming.batches import wait_for
 from tests import awkward
-from tests.building import at, message, view
+from tests.building import at, message, messages_of, view
 from tests.comparing import assert_same_rows, collect, only, run_duckdb, settings, tuples
 from tests.failing import stop_at_write
 
@@ -162,3 +165,19 @@ def test_a_continuous_stream_takes_a_backlog_file_by_file(spark, folder, warehou
     query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
     assert tuples(warehouse.read(audience.LIVE_COHORTS)) == [(at("09-11").date(), 1, 1, 0)]
+
+
+def test_a_stream_can_start_before_the_first_file_arrives(spark, tmp_path):
+    (tmp_path / "feed_actions.parquet").mkdir()
+    assert Inputs(spark, str(tmp_path)).feed_stream().schema == SCHEMAS["feed_actions"]
+
+
+def test_a_stream_reads_an_old_style_log_laid_out_by_date(spark, tmp_path, warehouse):
+    old_style = (
+        messages_of(spark, message(1, 2), message(1, 2))
+        .withColumns({"user_id": F.col("user_id").cast("int"), "event_date": utc_date()})
+        .withColumnRenamed("receiver_id", "reciever_id")
+    )
+    old_style.write.partitionBy("event_date").parquet(str(tmp_path / "message_actions.parquet"))
+    wait_for(etl.start_clean_messages(Inputs(spark, str(tmp_path)), warehouse))
+    assert tuples(warehouse.read(etl.CLEAN_MESSAGES), "user_id", "receiver_id") == [(1, 2)]
