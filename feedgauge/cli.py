@@ -57,24 +57,29 @@ COMMANDS: dict[str, Callable] = {
 
 
 def period(text: str) -> Period:
+    """Read ``2022-09-03..2022-09-09``."""
     first, last = (date.fromisoformat(day) if day else None for day in text.split(".."))
     return Period.days(first, last)
 
 
 def arm_pair(text: str) -> ArmPair:
+    """Read ``1v2``."""
     return ArmPair(*map(int, text.split("v")))
 
 
 def band_rule(text: str) -> BandRule:
+    """Read ``3,6``."""
     sigmas, window = text.split(",")
     return BandRule(float(sigmas), int(window))
 
 
 def minutes(text: str) -> timedelta:
+    """Read a number of minutes."""
     return timedelta(minutes=float(text))
 
 
-def setting(text: str) -> tuple[str, str]:
+def assignment(text: str) -> tuple[str, str]:
+    """Read ``key=value``."""
     key, value = text.split("=", 1)
     return key, value
 
@@ -83,6 +88,7 @@ _DAYS = {"type": period, "metavar": "FIRST..LAST", "help": "UTC days; either end
 _MOMENT = {"type": datetime.fromisoformat, "metavar": "TIME", "help": "ISO time, UTC by default"}
 _PAIR = {"type": arm_pair, "metavar": "CONTROLvTREATMENT", "help": "two arms, such as 1v2"}
 _SPAN = {"type": minutes, "metavar": "MINUTES"}
+_ASSIGNMENTS = {"type": assignment, "action": "append", "default": []}
 
 _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "metavar": "DATE", "help": "the day of the run"},
@@ -105,17 +111,13 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="feedgauge")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     common.add_argument(
-        "--conf",
-        type=setting,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="a Spark setting; overrides the recommended ones",
+        "--conf", **_ASSIGNMENTS, metavar="KEY=VALUE", help="override a Spark setting"
     )
 
     query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
@@ -130,6 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", help="the folder of input tables")
         source.add_argument("--database", help="the catalog database of input tables")
+        command.add_argument(
+            "--table", **_ASSIGNMENTS, metavar="NAME=PLACE", help="read one input from elsewhere"
+        )
         command.add_argument("--warehouse", required=True, help="the folder of stored results")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             command.add_argument(
@@ -142,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand: print the first rows of its result, or wait for its streams."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedgauge").setLevel(logging.INFO)
@@ -150,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = PLANS[options.name](spark, options.data)
     else:
         reader = CatalogInputs if options.database else Inputs
-        inputs = reader(spark, options.database or options.data)
+        inputs = reader(spark, options.database or options.data, elsewhere=dict(options.table))
         warehouse = Warehouse(spark, options.warehouse)
         parameters = {name: value for name, value in vars(options).items() if name in _OPTIONS}
         result = COMMANDS[options.command](inputs, warehouse, **parameters)

@@ -16,10 +16,12 @@ _NOISE_PLACES = 10
 
 
 def is_view() -> Column:
+    """Whether a feed row is a view; null without an action."""
     return F.col("action") == VIEW
 
 
 def is_like() -> Column:
+    """Whether a feed row is a like; null without an action."""
     return F.col("action") == LIKE
 
 

@@ -26,6 +26,7 @@ class ExportTables(NamedTuple):
 
 
 def export_tables(export: ExportFormat) -> ExportTables:
+    """The three tables of a log's export; every row records the load that wrote it."""
     fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in export.fields)
     return ExportTables(
         events=Table(

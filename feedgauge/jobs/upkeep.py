@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.periods import ALL_TIME, Period, during
 from feedgauge.operators.etl import quality
 from feedgauge.operators.etl.first_seen import summarize_users
-from feedgauge.session import parameter_table
+from feedgauge.session import materialize
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
 
@@ -27,15 +27,18 @@ COMPACT_FEED = Table(
     "copies BIGINT",
     partition_by=("event_date",),
 )
-# A version is named by the last arrival that it includes, in microseconds since 1970.
+# Updates take turns between two slots. The log of updates says which slot is current, and the
+# last arrival that it includes.
 FIRST_SEEN = Table(
     "first_seen",
     "user_id BIGINT, first_time TIMESTAMP, last_time TIMESTAMP, first_source STRING, "
-    "last_os STRING, events BIGINT, source_time TIMESTAMP, os_time TIMESTAMP, version BIGINT",
-    partition_by=("version",),
+    "last_os STRING, events BIGINT, source_time TIMESTAMP, os_time TIMESTAMP, slot INT",
+    partition_by=("slot",),
 )
-FIRST_SEEN_VERSIONS = Table(
-    "first_seen_versions", "version BIGINT, merged_rows BIGINT", key=("version",)
+FIRST_SEEN_UPDATES = Table(
+    "first_seen_updates",
+    "last_arrival TIMESTAMP, merged_rows BIGINT, slot INT",
+    key=("last_arrival",),
 )
 
 
@@ -54,17 +57,20 @@ def compact_feed(inputs: Inputs, warehouse: Warehouse, period: Period = ALL_TIME
     return warehouse.read(COMPACT_FEED).where(days.touches())
 
 
-def _current_version(warehouse: Warehouse) -> int | None:
-    return warehouse.read(FIRST_SEEN_VERSIONS).agg(F.max("version")).first()[0]
+def _latest_update(warehouse: Warehouse) -> tuple[int | None, int | None]:
+    """The current slot and its last arrival in microseconds; both None before the first update."""
+    latest = [F.max_by("slot", "last_arrival"), F.unix_micros(F.max("last_arrival"))]
+    return tuple(warehouse.read(FIRST_SEEN_UPDATES).agg(*latest).first())
 
 
-def _users_at(warehouse: Warehouse, version: int | None) -> DataFrame:
-    return warehouse.read(FIRST_SEEN, only=[] if version is None else [version]).drop("version")
+def _users_in(warehouse: Warehouse, slot: int | None) -> DataFrame:
+    return warehouse.read(FIRST_SEEN, only=[] if slot is None else [slot]).drop("slot")
 
 
 def read_first_seen(warehouse: Warehouse) -> DataFrame:
     """The current first-seen table."""
-    return _users_at(warehouse, _current_version(warehouse))
+    slot, _ = _latest_update(warehouse)
+    return _users_in(warehouse, slot)
 
 
 def update_first_seen(
@@ -74,19 +80,20 @@ def update_first_seen(
 
     Only those rows are read, so an update that is repeated finds nothing to do. While the log
     is being written, pass an ``until`` before which all arrivals are known to be stored.
-    The merged table is a new version, which counts only once it is complete; the version it
-    was built from is never touched.
+    The merged table goes to the spare slot and becomes current only once it is complete.
     """
-    current = _current_version(warehouse)
+    current, merged_through = _latest_update(warehouse)
     batch = inputs.feed.where(Period(None, until).holds("received_at"))
-    if current is not None:
-        batch = batch.where(F.col("received_at") > F.timestamp_micros(F.lit(current)))
-    version, merged_rows = batch.agg(F.unix_micros(F.max("received_at")), F.count("*")).first()
-    if merged_rows == 0:
-        return _users_at(warehouse, current)
-
-    users = summarize_users(batch, known=_users_at(warehouse, current))
-    warehouse.replace_partitions(FIRST_SEEN, users.withColumn("version", F.lit(version)))
-    entry = parameter_table(inputs.spark, [(version, merged_rows)], FIRST_SEEN_VERSIONS.schema)
-    warehouse.insert_missing(FIRST_SEEN_VERSIONS, entry)
-    return _users_at(warehouse, version)
+    if merged_through is not None:
+        batch = batch.where(F.col("received_at") > F.timestamp_micros(F.lit(merged_through)))
+    update = materialize(
+        batch.agg(F.max("received_at").alias("last_arrival"), F.count("*").alias("merged_rows"))
+    )
+    if update.first().merged_rows == 0:
+        return _users_in(warehouse, current)
+
+    spare = 1 if current == 0 else 0
+    users = summarize_users(batch, known=_users_in(warehouse, current))
+    warehouse.replace_partitions(FIRST_SEEN, users.withColumn("slot", F.lit(spare)))
+    warehouse.insert_missing(FIRST_SEEN_UPDATES, update.withColumn("slot", F.lit(spare)))
+    return _users_in(warehouse, spare)

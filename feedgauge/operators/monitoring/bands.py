@@ -43,6 +43,7 @@ STANDARD_RULE = BandRule()
 
 
 def in_time_order(by: Sequence[str] = BY_METRIC) -> WindowSpec:
+    """The window of one series. It holds one row per bucket, whatever the traffic."""
     return Window.partitionBy(*by).orderBy("ts")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
@@ -18,7 +18,7 @@ from feedgauge.functions.times import event_date
 from feedgauge.operators.common.reshape import stack
 from feedgauge.operators.reporting.audience import active_days
 from feedgauge.operators.reporting.retention import cohort_members, with_day_offset
-from feedgauge.session import materialize
+from feedgauge.session import materialize, run_together
 
 _COHORT = ["source", "cohort_date"]
 _CURVE = ("eligible_users", "active_users", "views", "likes")
@@ -45,23 +45,9 @@ def _life_curves(user_days: DataFrame, keys: list[str], run_date: date) -> DataF
     return stack(activity, eligible)
 
 
-def campaign_cohorts(feed: DataFrame, campaigns: DataFrame, run_date: date) -> DataFrame:
-    """Retention and engagement of each campaign's newcomers and of all other users.
-
-    ``day_offset`` counts from each user's own first day. The other users are found as
-    everybody minus the cohort.
-    """
-    feed = during(feed, Period.before(run_date))
-    user_days = feed.groupBy("user_id", event_date()).agg(measures.views(), measures.likes())
-    user_days = materialize(with_day_offset(user_days))
-    everybody = (
-        _life_curves(user_days, ["cohort_date"], run_date)
-        .groupBy("day_offset")
-        .agg(*[measures.total(name).alias(f"all_{name}") for name in _CURVE])
-    )
-    cohorts = _life_curves(_by_first_day_source(user_days, feed), _COHORT, run_date).join(
-        campaigns.select("campaign_id", *_COHORT), _COHORT
-    )
+def _with_the_rest(cohorts: DataFrame, everybody: DataFrame) -> DataFrame:
+    """Per campaign and offset, its cohort's sums and those of everybody minus the cohort."""
+    overall = everybody.groupBy("day_offset").agg(F.struct(*measures.totals(*_CURVE)).alias("all"))
     # Other users can be older than a cohort, so it also needs empty rows for their offsets.
     all_offsets = F.sequence(F.lit(0), F.col("last_offset"))
     padding = (
@@ -70,20 +56,35 @@ def campaign_cohorts(feed: DataFrame, campaigns: DataFrame, run_date: date) -> D
         .withColumn("last_offset", everybody.agg(F.max("day_offset")).scalar())
         .select("campaign_id", F.explode(all_offsets).alias("day_offset"))
     )
-    in_campaign = F.col("in_campaign")
-    sides = (
+
+    def of_this_side(name: str) -> Column:
+        return F.when(F.col("in_campaign"), F.col(name)).otherwise(F.col("all")[name] - F.col(name))
+
+    return (
         stack(cohorts, padding)
         .groupBy("campaign_id", "day_offset")
         .agg(*measures.totals(*_CURVE))
-        .join(everybody, "day_offset")
+        .join(overall, "day_offset")
         .withColumn("in_campaign", F.explode(F.lit([True, False])))
-        .withColumns(
-            {
-                name: F.when(in_campaign, F.col(name)).otherwise(F.col(f"all_{name}") - F.col(name))
-                for name in _CURVE
-            }
-        )
+        .withColumns({name: of_this_side(name) for name in _CURVE})
+    )
+
+
+def campaign_cohorts(feed: DataFrame, campaigns: DataFrame, run_date: date) -> DataFrame:
+    """Retention and engagement of each campaign's newcomers and of all other users.
+
+    ``day_offset`` counts from each user's own first day. A campaign without newcomers has no rows.
+    """
+    feed = during(feed, Period.before(run_date))
+    user_days = feed.groupBy("user_id", event_date()).agg(measures.views(), measures.likes())
+    user_days = materialize(with_day_offset(user_days))
+    everybody, by_source = run_together(
+        feed.sparkSession,
+        lambda: _life_curves(user_days, ["cohort_date"], run_date),
+        lambda: _life_curves(_by_first_day_source(user_days, feed), _COHORT, run_date),
     )
+    cohorts = by_source.join(campaigns.select("campaign_id", *_COHORT), _COHORT)
+    sides = _with_the_rest(cohorts, everybody)
     return sides.where(F.col("active_users") > 0).select(
         "campaign_id",
         "in_campaign",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.common.joins import join_lookup, measured
+from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.ordering import cumulative_counts, quantile
 from feedgauge.operators.common.reshape import stack
 from feedgauge.session import materialize
@@ -24,6 +24,20 @@ def _automatic_bins() -> Column:
     return F.ceil(F.greatest(F.log2(size) + 1, by_spread) - _NUDGE)
 
 
+def _scales(counts: DataFrame, by: Sequence[str], bins: int | Column | None) -> DataFrame:
+    """Per group: its ``low`` end, the ``extent`` of its values and its number of ``bins``."""
+    if isinstance(bins, int):
+        bin_count = F.lit(bins)
+    else:
+        counts = cumulative_counts(counts, "value", "count", by)
+        bin_count = F.coalesce(F.lit(bins), _automatic_bins())
+    return counts.groupBy(*by).agg(
+        F.min("value").alias("low"),
+        (F.max("value") - F.min("value")).alias("extent"),
+        bin_count.cast("int").alias("bins"),
+    )
+
+
 def histogram(
     rows: DataFrame,
     by: Sequence[str],
@@ -39,22 +53,10 @@ def histogram(
     """
     defined = rows.where(F.col("value").isNotNull())
     counts = materialize(defined.groupBy(*by, *series, "value").count())
-    if isinstance(bins, int):
-        values, bin_count = counts, F.lit(bins)
-    else:
-        values = cumulative_counts(counts, "value", "count", by)
-        bin_count = F.coalesce(F.lit(bins), _automatic_bins())
-    scales = measured(
-        values.groupBy(*by).agg(
-            F.min("value").alias("low"),
-            (F.max("value") - F.min("value")).alias("extent"),
-            bin_count.cast("int").alias("bins"),
-        )
-    )
 
     low, extent, last_bin = F.col("low"), F.col("extent"), F.col("bins") - 1
     position = F.floor(F.try_divide(F.col("bins") * (F.col("value") - low), extent) + _NUDGE)
-    placed = join_lookup(counts, scales, by).withColumn(
+    placed = join_lookup(counts, _scales(counts, by, bins), by).withColumn(
         "bin", F.when(extent > 0, F.least(position, last_bin)).otherwise(0).cast("int")
     )
     lines = [*by, *series, "low", "extent", "bins"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -16,8 +17,9 @@ from feedgauge.sources.schemas import SCHEMAS, conform, declared_schema
 class Inputs:
     """The input tables in one folder, each a file or a directory named ``<table>.<format>``.
 
-    A table is opened, and its schema checked, when it is first used. ``files_per_batch``
-    limits how much of a backlog a stream takes into one micro-batch.
+    A table is opened, and its schema checked, when it is first used. ``elsewhere`` gives other
+    places for single tables, such as the compacted feed. ``files_per_batch`` limits how much of
+    a backlog a stream takes into one micro-batch.
     """
 
     def __init__(
@@ -26,10 +28,14 @@ class Inputs:
         location: str,
         file_format: str = "parquet",
         files_per_batch: int | None = None,
+        elsewhere: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.file_format = file_format
+        self.elsewhere = dict(elsewhere or {})
+        if unknown := self.elsewhere.keys() - SCHEMAS.keys():
+            raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}.")
         self.stream_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     @cached_property
@@ -80,17 +86,20 @@ class Inputs:
         """An input table as a stream of its files, read with its declared schema."""
         return conform(self._open_stream(name), name)
 
+    def _place(self, name: str) -> str:
+        return self.elsewhere.get(name, f"{self.location}/{name}.{self.file_format}")
+
     def _open(self, name: str) -> DataFrame:
-        path = f"{self.location}/{name}.{self.file_format}"
-        return self.spark.read.format(self.file_format).load(path)
+        return self.spark.read.format(self.file_format).load(self._place(name))
 
     def _open_stream(self, name: str) -> DataFrame:
-        entry = f"{name}.{self.file_format}"
-        if files.is_file(self.spark, f"{self.location}/{entry}"):
+        schema, path = self._stream_schema(name), self._place(name)
+        if files.is_file(self.spark, path):
             # Spark streams only directories and patterns, so one file is named by a pattern.
-            entry = f"{{{entry}}}"
+            folder, separator, file_name = path.rpartition("/")
+            path = f"{folder}{separator}{{{file_name}}}"
         reader = self.spark.readStream.format(self.file_format).options(**self.stream_options)
-        return reader.schema(self._stream_schema(name)).load(f"{self.location}/{entry}")
+        return reader.schema(schema).load(path)
 
     def _stream_schema(self, name: str) -> StructType:
         """The declared schema, after checking it against any files that have already arrived."""
@@ -107,8 +116,11 @@ class Inputs:
 class CatalogInputs(Inputs):
     """The input tables of a catalog database; ``location`` is its name, such as ``lake.app``."""
 
+    def _place(self, name: str) -> str:
+        return self.elsewhere.get(name, f"{self.location}.{name}")
+
     def _open(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.location}.{name}")
+        return self.spark.table(self._place(name))
 
     def _open_stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.options(**self.stream_options).table(f"{self.location}.{name}")
+        return self.spark.readStream.options(**self.stream_options).table(self._place(name))

@@ -120,12 +120,19 @@ def test_compacting_twice_leaves_each_event_once(folder, warehouse):
     assert (event["copies"], event["received_at"]) == (2, at("09-18 12:00:01"))
 
 
+def test_jobs_can_read_the_compacted_feed(spark, folder, warehouse):
+    upkeep.compact_feed(folder.add(feed_actions=[view(1), view(1), view(2)]), warehouse)
+    compacted = {"feed_actions": warehouse.path(upkeep.COMPACT_FEED)}
+    inputs = Inputs(spark, str(folder.path), elsewhere=compacted)
+    assert tuples(slices.load_daily_slices(inputs, warehouse, RUN_DATE), "views") == [(2,)] * 3
+
+
 def test_first_seen_is_the_same_however_batches_are_cut_stopped_or_repeated(
     spark, awkward_dir, warehouse
 ):
     inputs = Inputs(spark, awkward_dir)
     upkeep.update_first_seen(inputs, warehouse, until=at("09-03 00:00"))
-    with stop_at_write(upkeep.FIRST_SEEN_VERSIONS), pytest.raises(PlannedStop):
+    with stop_at_write(upkeep.FIRST_SEEN_UPDATES), pytest.raises(PlannedStop):
         upkeep.update_first_seen(inputs, warehouse)
     for cut in ("09-12 00:00", "09-12 00:00", "09-01 00:00"):
         upkeep.update_first_seen(inputs, warehouse, until=at(cut))
