@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,17 +12,18 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.distributions import SIGNIFICANCE
-from feedgauge.operators.common.joins import fits_broadcast
-from feedgauge.operators.common.ordering import with_running
+from feedgauge.operators.common.joins import join_lookup
+from feedgauge.operators.common.ordering import cumulative_counts
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.units import in_arms
 from feedgauge.operators.statistics.welch import welch_test
+from feedgauge.session import materialize
 
 # The split check: this many tests, on up to this many users per arm.
 AA_REPLICATES = 10_000
 MAX_SAMPLE_SIZE = 500
 
-_UNITS_PER_BLOCK = 200_000
+_SLOTS = 200_000
 
 
 class Subsamples(NamedTuple):
@@ -35,23 +35,27 @@ class Subsamples(NamedTuple):
     tests: DataFrame
 
 
-def _numbered(units: DataFrame, pair: ArmPair, units_a: int, units_b: int) -> DataFrame:
-    """The units as samples at ``position`` 0, 1, …, the first arm's first, in a fixed order."""
-    blocks = max(units_a, units_b) // _UNITS_PER_BLOCK + 1
-    counted = with_running(
-        units.withColumn("one", F.lit(1)),
-        F.sum,
-        operator.add,
-        "one",
-        by=["exp_group"],
-        block=F.pmod(F.xxhash64("user_id"), F.lit(blocks)),
-        order=F.col("user_id"),
-    )
-    treated = F.col("exp_group") == pair.treatment
-    position = F.col("running") - 1 + F.when(treated, units_a).otherwise(0)
-    return counted.select(
-        position.alias("position"), treated.alias("treated"), F.col("ctr").alias("value")
+def _with_rates(
+    draws: DataFrame, rates: DataFrame, pair: ArmPair, units_a: int, units_b: int
+) -> DataFrame:
+    """Turn each drawn ``position`` into a sample, given the ``count`` of units per arm and rate.
+
+    Units stand in order of arm and rate, so each rate holds a range of positions. Ranges are
+    listed under every ``slot`` of positions that they reach, which makes the search an equi-join.
+    """
+    slot_size = (units_a + units_b) // _SLOTS + 1
+    position, first, last = F.col("position"), F.col("first"), F.col("last")
+    slots = F.sequence(F.floor(first / slot_size), F.floor(last / slot_size))
+    ranges = (
+        cumulative_counts(rates, "value", "count", by=["exp_group"])
+        .withColumn("treated", F.col("exp_group") == pair.treatment)
+        .withColumn("last", F.col("running") - 1 + F.when(F.col("treated"), units_a).otherwise(0))
+        .withColumn("first", last - F.col("count") + 1)
+        .withColumn("slot", F.explode(slots))
+        .select("slot", "first", "last", "treated", "value")
     )
+    slotted = draws.withColumn("slot", F.floor(position / slot_size))
+    return join_lookup(slotted, ranges, ["slot"]).where(position.between(first, last))
 
 
 def _draws(
@@ -87,25 +91,21 @@ def subsample_tests(
     """Welch's test on ``ctr`` for many draws, without replacement, from both arms.
 
     A draw takes half of the smaller arm, up to ``max_sample_size``; there are no tests if that
-    is under two. Units are numbered once and the drawn numbers are joined to them, so the work
-    is units plus draws rather than units times replicates. Pass ``units`` materialized, since
-    they are read several times.
+    is under two. Units with equal rates are interchangeable and are only counted, so after one
+    aggregation the work depends on the draws and not on the size of the arms.
     """
     if pair.control == pair.treatment:
         raise ValueError("An A/A test needs two different arms.")
-    spark = units.sparkSession
-    units = in_arms(units, pair).where(F.col("ctr").isNotNull())
-    units_a, units_b = units.agg(*[F.count_if(F.col("exp_group") == arm) for arm in pair]).first()
+    viewers = in_arms(units, pair).where(F.col("ctr").isNotNull())
+    rates = materialize(viewers.groupBy("exp_group", F.col("ctr").alias("value")).count())
+    sizes = [measures.total("count", F.col("exp_group") == arm) for arm in pair]
+    units_a, units_b = rates.agg(*sizes).first()
     sample_size = min(units_a // 2, units_b // 2, max_sample_size)
     if sample_size < 2:
         replicates = 0
 
-    draws = _draws(spark, units_a, units_b, sample_size, replicates, seed)
-    numbered = _numbered(units, pair, units_a, units_b)
-    if fits_broadcast(spark, units_a + units_b, len(numbered.columns)):
-        samples = draws.join(F.broadcast(numbered), "position")
-    else:
-        samples = draws.hint("shuffle_hash").join(numbered, "position")
+    draws = _draws(units.sparkSession, units_a, units_b, sample_size, replicates, seed)
+    samples = _with_rates(draws, rates, pair, units_a, units_b)
     tests = welch_test(samples, ["replicate"]).select(
         "replicate", F.lit(sample_size).alias("sample_size"), "t", "df", "p_value"
     )

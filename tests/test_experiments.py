@@ -123,16 +123,17 @@ def test_subsamples_cover_all_subsets_evenly(spark):
 
 
 def test_draws_depend_on_the_seed_but_not_on_row_order_or_join_strategy(spark, monkeypatch):
-    monkeypatch.setattr(subsampling, "_UNITS_PER_BLOCK", 40)
     units = units_of(spark, {2: audience(0.2), 3: audience(0.2, seed=1)})
 
     def draws(rows, seed):
         tests = subsampling.subsample_tests(rows, UNTREATED_PAIR, seed, replicates=50).tests
         return collect(tests), collect(bootstrap.bootstrap_ctr(rows, seed, replicates=50))
 
+    usual, reseeded = draws(units, seed=-7), draws(units, seed=8)
+    monkeypatch.setattr(subsampling, "_SLOTS", 40)
     with settings(spark, {BROADCAST_LIMIT_SETTING: 0, "spark.sql.adaptive.enabled": "false"}):
         shuffled = draws(units.orderBy(F.rand(3)).repartition(5), seed=-7)
-    for first, again, other_seed in zip(draws(units, seed=-7), shuffled, draws(units, seed=8)):
+    for first, again, other_seed in zip(usual, shuffled, reseeded):
         assert_same_rows(again, first)
         with pytest.raises(AssertionError):
             assert_same_rows(other_seed, first)
