@@ -22,14 +22,12 @@ from feedgauge.plans.recipes import counting, joining, labelling, selecting, tre
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (
-    *(etl, reports, dashboards, monitoring, experiments, experiment_checks, models, streams),
-    *(selecting, joining, counting, trends, labelling),
-)
+_ANALYSES = (etl, reports, dashboards, monitoring, experiments, experiment_checks, models, streams)
+_RECIPES = (selecting, joining, counting, trends, labelling)
 
 PLANS: dict[str, Plan] = {
     name: member
-    for module in _MODULES
+    for module in (*_ANALYSES, *_RECIPES)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith(
         "_"

@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's and with expected rows."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.plans.catalog import PLANS
 from feedgauge.sources.schemas import SCHEMAS
 
 
@@ -74,6 +76,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert actual.slice(index, 1).to_pylist() == expected.slice(index, 1).to_pylist()
 
 
+def run_plans(spark: SparkSession, names: Sequence[str], data_dir: str) -> dict[str, pa.Table]:
+    """The results of several ready-made queries. Small jobs mostly wait, so they run together."""
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(names, pool.map(lambda name: collect(PLANS[name](spark, data_dir)), names)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -93,8 +93,8 @@ def test_heavy_users(spark, data_dir, events):
     assert ((found.events - exact[found.index]).abs() <= 0.0015 * found.day_rows).all()
 
 
-@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if not expected_sql(plan)])
-def test_inexact_queries_cope_with_empty_logs(spark, empty_dir, name):
+def test_inexact_queries_cope_with_empty_logs(spark, empty_dir):
+    names = [name for name, plan in PLANS.items() if not expected_sql(plan)]
     always_reported = {
         "aa_split_check_job": 1,
         "aa_false_positive_rate": 1,
@@ -102,4 +102,5 @@ def test_inexact_queries_cope_with_empty_logs(spark, empty_dir, name):
         "experiment_summary": 10,
         "traffic_forecast": 2_016,
     }
-    assert len(records(PLANS[name](spark, empty_dir))) == always_reported.get(name, 0)
+    sizes = {name: rows.num_rows for name, rows in run_plans(spark, names, empty_dir).items()}
+    assert sizes == dict.fromkeys(names, 0) | always_reported

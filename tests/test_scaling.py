@@ -101,18 +101,24 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
             assert largest_task_share(joined) < 0.16
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        *("slices_scheduled_runs", "top_posts_daily", "alert_poll_replay", "alert_drilldown"),
-        *("ctr_histogram", "experiment_scorecard", "pre_period_adjusted_test", "arm_switchers"),
-        *("message_communities", "treatment_spillover_hops", "stream_experiment_monitor"),
-    ],
-)
-def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
+    names = [
+        "message_communities",
+        "treatment_spillover_hops",
+        "stream_experiment_monitor",
+        "slices_scheduled_runs",
+        "top_posts_daily",
+        "alert_poll_replay",
+        "alert_drilldown",
+        "ctr_histogram",
+        "experiment_scorecard",
+        "pre_period_adjusted_test",
+        "arm_switchers",
+    ]
     with settings(spark, AS_IF_HUGE):
-        result = collect(PLANS[name](spark, awkward_dir))
-    assert_same_rows(result, run_duckdb(awkward_dir, expected_sql(PLANS[name])))
+        results = run_plans(spark, names, awkward_dir)
+    for name, result in results.items():
+        assert_same_rows(result, run_duckdb(awkward_dir, expected_sql(PLANS[name])))
 
 
 def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
