@@ -28,10 +28,8 @@ _RECIPES = (selecting, joining, counting, trends, labelling)
 PLANS: dict[str, Plan] = {
     name: member
     for module in (*_ANALYSES, *_RECIPES)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith(
-        "_"
-    )
+    for name, member in inspect.getmembers(module, inspect.isfunction)
+    if member.__module__ == module.__name__ and not name.startswith("_")
 }
 
 

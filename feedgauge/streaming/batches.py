@@ -47,9 +47,7 @@ def start_stream(
     """
     spark = warehouse.spark
     trigger = {"processingTime": duration_text(interval)} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option(
-        "checkpointLocation", warehouse.stream_checkpoint(name)
-    )
+    writer = writer.trigger(**trigger).options(checkpointLocation=warehouse.stream_checkpoint(name))
     if spark.conf.get(_PARTITIONS, None) or not is_local(spark):
         return writer.start()
     with _setting(spark, _PARTITIONS, str(spark.sparkContext.defaultParallelism)):

@@ -9,7 +9,7 @@ from feedgauge import Inputs
 from feedgauge.operators.common.reshape import app_events
 from feedgauge.plans.catalog import PLANS, expected_sql
 from feedgauge.plans.settings import RUN_DATE
-from tests.comparing import frame, records
+from tests.comparing import frame, records, run_plans
 
 
 @pytest.fixture(scope="module", params=["large sample", "awkward"])

@@ -20,7 +20,7 @@ from feedgauge.operators.common.joins import (
 from feedgauge.plans.catalog import PLANS, expected_sql
 from feedgauge.session import parameter_table
 from tests.building import RUN_DATE, feed_of, view
-from tests.comparing import assert_same_rows, collect, run_duckdb, settings, tuples
+from tests.comparing import assert_same_rows, run_duckdb, run_plans, settings, tuples
 
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: 0,

@@ -101,6 +101,16 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(folder, warehouse, n
         assert len(matches) == len(set(matches)) == counted
 
 
+def test_a_crash_between_the_tally_and_its_table_adds_the_batch_once(folder, warehouse):
+    start, table, _ = IN_ANY_ORDER["metrics"]
+    wait_for(start(folder.add(feed_actions=[view(1)]), warehouse))
+    with stop_at_write(table), pytest.raises(StreamingQueryException, match="PlannedStop"):
+        wait_for(start(folder.add(feed_actions=[view(1), view(2)]), warehouse))
+    wait_for(start(folder.add(), warehouse))
+    values = dict(tuples(warehouse.read(table), "metric", "value"))
+    assert (values["users_feed"], values["views"]) == (2, 3)
+
+
 def test_alerts_survive_a_crash_and_are_queued_once(folder, warehouse):
     run_with_a_crash(
         start_alerts, monitoring.STREAM_ALERTS, folder, warehouse, in_arrival_order=True
