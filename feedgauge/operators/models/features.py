@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,27 @@ CATEGORIES = ("gender", "os", "source")
 # Ages outside this range are placeholders such as -1, 0 or 999.
 PLAUSIBLE_AGES = (6, 110)
 
+_PLACES = 6
+
 
 def vector(features: Iterable[Column]) -> Column:
     """Numeric or boolean columns as an MLlib feature vector."""
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 
 
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+) -> Column:
+    """A fitted model's intercept plus its weighted features, as a plain expression.
+
+    The weights are cut to a fixed number of places. Their last digits depend on the order in
+    which tasks finished, and would make equal training data give unequal predictions.
+    """
+    intercept, *weights = (round(float(w), _PLACES) for w in (model.intercept, *model.coefficients))
+    terms = zip(weights, features, strict=True)
+    return intercept + sum(weight * feature.cast("double") for weight, feature in terms)
+
+
 def known_age() -> Column:
     """``age``, or null where it is not plausible."""
     return F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))

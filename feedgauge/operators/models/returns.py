@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import DAY, event_date
 from feedgauge.operators.common.reshape import app_events
-from feedgauge.operators.models.features import vector
+from feedgauge.operators.models.features import linear_score, vector
 from feedgauge.session import materialize
 from feedgauge.sources.schemas import FEED_LOG
 
@@ -26,47 +25,45 @@ PAID_SOURCE = "ads"
 
 # The ridge penalty is this number over the examples, so it fades as data grows.
 _PENALTY = 5
-_PLACES = 6
+
+
+def _feed_days(nearest: int, farthest: int) -> Column:
+    """Aggregate: a user's days with feed rows, that many days before the cutoff."""
+    return F.count_if((F.col("feed_rows") > 0) & F.col("days_ago").between(nearest, farthest))
+
+
+def _features() -> dict[str, Column]:
+    """Aggregates over a user's days that use nothing from the cutoff on."""
+    days_ago = F.col("days_ago")
+    known = days_ago.between(1, LOOKBACK_DAYS)
+    visit_age = F.when(known & (F.col("feed_rows") > 0), days_ago)
+    visits = _feed_days(1, LOOKBACK_DAYS)
+    return {
+        "log_visits_last_week": F.log1p(_feed_days(1, HORIZON_DAYS)),
+        "log_recent_visits": F.log1p(_feed_days(1, RECENT_DAYS)),
+        "log_visits": F.log1p(visits),
+        "visited_once": visits == 1,
+        "days_since_visit": F.min(visit_age),
+        "log_days_since_visit": F.log(F.min(visit_age)),
+        "log_days_known": F.log(F.max(visit_age)),
+        "days_since_any_use": F.min(F.when(known, days_ago)),
+        "log_rows_per_visit": F.log1p(F.try_divide(measures.total("feed_rows", known), visits)),
+        "log_messenger_days": F.log1p(F.count_if(known & (F.col("messages") > 0))),
+        "came_by_paid_source": F.bool_or(known & F.col("is_paid")),
+    }
 
 
 def _users_at(user_days: DataFrame, cutoff: date) -> DataFrame:
-    """The recent users at ``cutoff``, with ``features`` from before it and what they did after."""
-    days_ago = F.datediff(F.lit(cutoff), "event_date")
-    in_feed, known = F.col("feed_rows") > 0, days_ago.between(1, LOOKBACK_DAYS)
-
-    def feed_days(nearest: int, farthest: int) -> Column:
-        return F.count_if(in_feed & days_ago.between(nearest, farthest))
-
-    last_visit = F.min(F.when(known & in_feed, days_ago))
-    first_visit = F.max(F.when(known & in_feed, days_ago))
-    visits = feed_days(1, LOOKBACK_DAYS)
-    features = [
-        F.log1p(feed_days(1, HORIZON_DAYS)),
-        F.log1p(feed_days(1, RECENT_DAYS)),
-        F.log1p(visits),
-        visits == 1,
-        last_visit,
-        F.log(last_visit),
-        F.log(first_visit),
-        F.min(F.when(known, days_ago)),
-        F.log1p(F.try_divide(measures.total("feed_rows", known), visits)),
-        F.log1p(F.count_if(known & (F.col("messages") > 0))),
-        F.bool_or(known & F.col("is_paid")),
-    ]
+    """The recent users at ``cutoff``, with their features and whether they ``returned``."""
     return (
-        user_days.groupBy("user_id")
+        user_days.withColumn("days_ago", F.datediff(F.lit(cutoff), "event_date"))
+        .groupBy("user_id")
         .agg(
-            feed_days(1, RECENT_DAYS).cast("int").alias("active_days"),
-            (feed_days(1 - HORIZON_DAYS, 0) > 0).alias("returned"),
-            *[feature.alias(f"x{index}") for index, feature in enumerate(features)],
+            _feed_days(1, RECENT_DAYS).cast("int").alias("active_days"),
+            (_feed_days(1 - HORIZON_DAYS, 0) > 0).alias("returned"),
+            *[feature.alias(name) for name, feature in _features().items()],
         )
         .where(F.col("active_days") > 0)
-        .select(
-            "user_id",
-            "active_days",
-            "returned",
-            vector(F.col(f"x{index}") for index in range(len(features))).alias("features"),
-        )
     )
 
 
@@ -88,16 +85,16 @@ def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataF
             F.bool_or(F.col("source").eqNullSafe(PAID_SOURCE)).alias("is_paid"),
         )
     )
-    answered = _users_at(user_days, earlier_cutoff)
-    examples = materialize(answered.select("features", F.col("returned").cast("double")))
-    users = _users_at(user_days, cutoff)
+    features = [F.col(name) for name in _features()]
+    example = [vector(features).alias("features"), F.col("returned").cast("double").alias("label")]
+    examples = materialize(_users_at(user_days, earlier_cutoff).select(example))
 
-    count, returned = examples.agg(F.count("*"), measures.total("returned")).first()
+    count, returned = examples.agg(F.count("*"), measures.total("label")).first()
     if 0 < returned < count:
-        regression = LogisticRegression(labelCol="returned", regParam=_PENALTY / count, tol=1e-5)
-        users = regression.fit(examples).transform(users)
-        probability = F.round(vector_to_array("probability")[1], _PLACES)
+        model = LogisticRegression(regParam=_PENALTY / count, tol=1e-5).fit(examples)
+        probability = 1 / (1 + F.exp(-linear_score(model, features)))
     else:
         # With one outcome or none there is nothing to learn but its smoothed frequency.
         probability = F.lit((returned + 1) / (count + 2))
+    users = _users_at(user_days, cutoff)
     return users.select("user_id", "active_days", "returned", probability.alias("probability"))

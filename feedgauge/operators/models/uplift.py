@@ -12,7 +12,13 @@ from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.units import in_arms
-from feedgauge.operators.models.features import common_values, has_value, known_age, vector
+from feedgauge.operators.models.features import (
+    common_values,
+    has_value,
+    known_age,
+    linear_score,
+    vector,
+)
 from feedgauge.session import materialize
 
 PROFILE = ("age", "gender", "os", "source")
@@ -24,7 +30,6 @@ _TYPICAL_AGE = 26
 _PENALTY = 50
 # A profile's own rate counts as much as the regression once it has this many views.
 _TRUSTED_VIEWS = 200
-_PLACES = 9
 
 
 def _between_0_and_1(value: Column) -> Column:
@@ -41,7 +46,7 @@ def _with_regression(cells: DataFrame) -> DataFrame:
     age, treated = F.coalesce(known_age(), F.lit(_TYPICAL_AGE)), F.col("treated").cast("double")
     effects = [_between_0_and_1((age - low) / (high - low)) for low, high in pairwise(_AGE_KNOTS)]
     effects += [has_value(*pair).cast("double") for pair in common_values(training, "seen_views")]
-    features = vector([treated, *effects, *[treated * effect for effect in effects]])
+    features = [treated, *effects, *[treated * effect for effect in effects]]
     label = _between_0_and_1(F.col("seen_likes") / F.col("seen_views"))
     regression = LinearRegression(
         weightCol="seen_views",
@@ -49,8 +54,8 @@ def _with_regression(cells: DataFrame) -> DataFrame:
         standardization=False,
         solver="normal",
     )
-    model = regression.fit(training.withColumns({"features": features, "label": label}))
-    return model.transform(cells.withColumn("features", features))
+    model = regression.fit(training.withColumns({"features": vector(features), "label": label}))
+    return cells.withColumn("prediction", linear_score(model, features))
 
 
 def profile_uplift(feed: DataFrame, pair: ArmPair, period: Period, training: Period) -> DataFrame:
@@ -77,10 +82,9 @@ def profile_uplift(feed: DataFrame, pair: ArmPair, period: Period, training: Per
         .where(F.col("views") > 0)
         .select(*PROFILE, "views", F.inline("arms"))
     )
-    blended = (F.col("seen_likes") + _TRUSTED_VIEWS * _between_0_and_1(F.col("prediction"))) / (
-        F.col("seen_views") + _TRUSTED_VIEWS
-    )
-    rate = F.round(_between_0_and_1(blended), _PLACES)
+    borrowed_likes = _TRUSTED_VIEWS * _between_0_and_1(F.col("prediction"))
+    blended = (F.col("seen_likes") + borrowed_likes) / (F.col("seen_views") + _TRUSTED_VIEWS)
+    rate = _between_0_and_1(blended)
     return (
         _with_regression(cells)
         .groupBy(*PROFILE, "views")
