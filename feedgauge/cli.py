@@ -120,8 +120,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", **_ASSIGNMENTS, metavar="KEY=VALUE", help="override a Spark setting"
     )
 
-    query = commands.add_parser("query", parents=[common], help="Run a ready-made query.")
-    query.add_argument("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
+    query = commands.add_parser(
+        "query",
+        parents=[common],
+        help="Run a ready-made query.",
+        epilog="\n".join(f"{name:30}{inspect.getdoc(plan)}" for name, plan in PLANS.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=PLANS, metavar="NAME", help="one of the queries below")
     query.add_argument("--data", required=True, help="the folder of input tables")
 
     for name, function in COMMANDS.items():

@@ -79,7 +79,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, or Spark cannot always join them to their source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def test_a_missing_or_malformed_date_is_refused(line):
         parse(line)
 
 
+@pytest.mark.parametrize("command", ["query", *cli.COMMANDS])
+def test_every_command_explains_itself(capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([command, "--help"])
+    assert "--data" in capsys.readouterr().out
+
+
 def test_a_job_runs_as_its_own_process(folder, warehouse):
     folder.add(feed_actions=[view(1), view(2)])
     arguments = f"slices --run-date 2022-09-19 --data {folder.path} --warehouse {warehouse.root}"

@@ -121,6 +121,15 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
         assert_same_rows(result, run_duckdb(awkward_dir, expected_sql(PLANS[name])))
 
 
+def test_results_are_the_same_without_adaptive_execution_or_ansi_mode(spark, awkward_dir):
+    names = ["top_posts_daily", "arm_switchers", "ingest_feed_export", "daily_report_job"]
+    older_defaults = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with settings(spark, older_defaults):
+        results = run_plans(spark, names, awkward_dir)
+    for name, result in results.items():
+        assert_same_rows(result, run_duckdb(awkward_dir, expected_sql(PLANS[name])))
+
+
 def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
     chain = random.Random(0).sample(range(10, 10**9), 1_500)
     links = [*zip(chain, chain[1:]), (1, 2)]
