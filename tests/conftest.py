@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC and with daylight saving, so that any use of local time shows.
             "spark.sql.session.timeZone": "America/Santiago",
         },
