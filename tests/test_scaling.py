@@ -72,6 +72,21 @@ def test_a_log_laid_out_by_date_has_only_the_wanted_dates_read(spark, tmp_path,
     assert tuples(yesterday, "user_id") == [(2,)]
 
 
+def test_results_are_the_same_on_logs_laid_out_by_date(spark, awkward_dir, tmp_path):
+    inputs = Inputs(spark, awkward_dir)
+    inputs.job_runs.write.parquet(str(tmp_path / "job_runs.parquet"))
+    for name in ("feed_actions", "message_actions"):
+        log = inputs.table(name).withColumn("event_date", utc_date())
+        log.write.partitionBy("event_date").parquet(str(tmp_path / f"{name}.parquet"))
+
+    names = ["week_over_week", "slices_late_upsert", "slices_scheduled_runs", "yesterdays_feed"]
+    results = run_plans(spark, names, str(tmp_path))
+    # Raw rows keep their partition column.
+    results["yesterdays_feed"] = results["yesterdays_feed"].drop_columns("event_date")
+    for name, result in results.items():
+        assert_same_rows(result, run_duckdb(awkward_dir, expected_sql(PLANS[name])))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(
         r"row_number\(\), 5, Partial", plan_of(PLANS["top_units_preview"](spark, sample_dir))
