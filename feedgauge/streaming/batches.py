@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgauge.functions import measures
 from feedgauge.operators.common.reshape import stack
-from feedgauge.session import is_local
+from feedgauge.session import is_local, overridden
 from feedgauge.sources.warehouse import Table, Warehouse
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -24,19 +24,6 @@ def duration_text(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def start_stream(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: timedelta | None
 ) -> StreamingQuery:
@@ -50,7 +37,7 @@ def start_stream(
     writer = writer.trigger(**trigger).options(checkpointLocation=warehouse.stream_checkpoint(name))
     if spark.conf.get(_PARTITIONS, None) or not is_local(spark):
         return writer.start()
-    with _setting(spark, _PARTITIONS, str(spark.sparkContext.defaultParallelism)):
+    with overridden(spark, {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}):
         return writer.start()
 
 
@@ -71,7 +58,7 @@ def start_batches(
     def store_adaptively(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful streams. Their part of the batch is
         # planned by now, and the writes that follow need it to size their files.
-        with _setting(batch.sparkSession, _ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE)):
+        with overridden(batch.sparkSession, {_ADAPTIVE: warehouse.spark.conf.get(_ADAPTIVE)}):
             store(batch, batch_id)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(store_adaptively)
