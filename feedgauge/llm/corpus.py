@@ -9,14 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from feedgauge.operators.common.joins import fits_broadcast
-from feedgauge.session import scratch_folder
+from feedgauge.operators.common.joins import Lookup, fits_broadcast
+from feedgauge.session import overridden, scratch_folder
 
 # Two never-null numbers that identify a document and put documents in order.
 KEY = ("doc", "variant")
 
 _LAST_ID = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, joins always split their hot keys, and since the table outlives any
+# executor, the shuffles behind it are freed as soon as it is complete.
+_WHILE_STORING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
@@ -44,16 +49,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a compact table in the shared folder.
 
-    The table outlives any executor, so Spark is asked to free the shuffles behind it at once.
+    Spark then knows its true size, and broadcasts it only within the session's own threshold.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "corpus")
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overridden(spark, _WHILE_STORING):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,12 +70,17 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     return slot
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast only if it measures within the session's limit."""
+def per_group(stored: DataFrame) -> Lookup:
+    """Measure a stored table of groups, for a ``join_lookup`` that broadcasts or else salts it."""
     row_bytes = _bytes_in_memory(F.struct(*stored.columns), stored.schema)
     rows, total = stored.agg(F.count("*"), F.sum(row_bytes)).first()
     fits = fits_broadcast(stored.sparkSession, rows, len(stored.columns), total or 0)
-    return F.broadcast(stored) if fits else stored
+    return Lookup(stored, fits)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if it measures within the library's limit."""
+    return F.broadcast(stored) if per_group(stored).is_small else stored
 
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
@@ -87,9 +93,8 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
 
 def _joined(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
     keys = [unused_name() for _ in KEY]
-    found = broadcast_if_small(store(findings))
     details = F.struct(*(column for column in findings.columns if column not in KEY))
-    packed = found.select(*KEY, details).toDF(*keys, name)
+    packed = store(findings).select(*KEY, details).toDF(*keys, name)
     return docs.withColumns(dict(zip(keys, _key_columns()))).join(packed, keys, how).drop(*keys)
 
 

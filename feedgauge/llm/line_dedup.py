@@ -25,7 +25,7 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
-def _is_blank(line: Column) -> Column:
+def is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^\x20\x09-\x0D]")
 
 
@@ -63,7 +63,7 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     return store(
         keyed(docs, "text")
         .select(*KEY, F.posexplode(_lines()).alias("number", "line"))
-        .where(~_is_blank(line))
+        .where(~is_blank(line))
         .withColumn("chars", code_points(line))
         .select(
             F.xxhash64(line).alias("digest_high"),
@@ -188,7 +188,7 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
 
 def _without_other_lines(found: Column) -> Column:
     def rebuilt(lines: Column) -> Column:
-        blanks = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
+        blanks = F.array_compact(F.transform(lines, lambda line, n: F.when(is_blank(line), n)))
         numbers = F.sort_array(F.concat(F.coalesce(found["numbers"], F.array()), blanks))
         return let(
             F.transform(numbers, lambda number: lines[number]),

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.llm.curriculum import plan_curriculum, rotating_schedules
+from feedgauge.llm.decontamination import flag_contamination
 from feedgauge.llm.jaccard_join import near_duplicate_groups
+from feedgauge.llm.language_model import score_documents, train_language_model
+from feedgauge.llm.license_templates import BASE_PHRASES
+from feedgauge.llm.licenses import scan_licenses
 from feedgauge.llm.line_dedup import dedup_lines
+from feedgauge.llm.pii import replace_pii
+from feedgauge.llm.quality import judge_quality
 from feedgauge.llm.substring_dedup import dedup_substrings
+from feedgauge.llm.toxicity import SeverityModel, fit_severity, labelled_examples, score_toxicity
+
+SURROGATE_KEY_SETTING = "spark.feedgauge.surrogateSecret"
+# Good for trying the query out only: whoever knows the key can test guesses at the originals.
+_TRIAL_SURROGATE_KEY = "trial"
+
+# Weights at the start and the end of training. They average 5, 2 and 1: the heaviest sources
+# gain ground as training goes on, and the lightest fade.
+SOURCE_SCHEDULES = ((2.5, 7.5), (2.0, 2.0), (1.5, 0.5))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
+    """A model of four grades, from labels that only say whether a document is ``toxic``."""
+    return fit_severity(labelled_examples(docs, labels, "toxic").graded_by_intensity())
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left once 100-byte strings seen earlier are removed."""
     return dedup_substrings(read_table(spark, data_dir, "documents")).select(
@@ -26,12 +51,107 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model that learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", F.coalesce(held_out, F.lit(True)))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return score_documents(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the places of the three base phrases and the labels of all licenses found."""
+    base = F.filter("licenses", lambda match: match["template"] < len(BASE_PHRASES))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("license_labels")).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of 150% of the corpus takes, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    return plan_curriculum(docs, rotating_schedules(docs, SOURCE_SCHEDULES)).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "taken",
+        "source",
+        F.array_min("positions").alias("first_position"),
+        F.array_max("positions").alias("last_position"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of every document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = severity_model(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select("doc_id", "severity", "toxic_chance", "is_toxic")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with stand-ins for its personal data and secrets."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_SURROGATE_KEY).encode()
+    return replace_pii(read_table(spark, data_dir, "documents"), key).select(
+        "doc_id",
+        F.col("safe_text").alias("text"),
+        F.size("surrogates").cast("long").alias("n_replaced"),
+        _listed(F.col("surrogates.kind")).alias("kinds"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group under 75% Jaccard similarity of five-word shingles."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words and items that it shares with the benchmark in runs of ten."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its statistics and whether it passes the rules and resembles its peers."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier line."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"))

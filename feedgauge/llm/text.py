@@ -67,6 +67,13 @@ class Texts(NamedTuple):
         offsets = np.frombuffer(positions, np.int64, len(column) + 1, 8 * column.offset)
         return cls(data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0])
 
+    def column(self) -> pa.Array:
+        """The texts as an Arrow binary array."""
+        return _binary_array(self.data, self.offsets)
+
+    def decoded(self, number: int) -> str:
+        return self.data[self.offsets[number] : self.offsets[number + 1]].decode(errors="replace")
+
     def lower(self) -> Texts:
         """With A to Z in lower case and every other character unchanged."""
         return Texts(self.data.lower(), self.offsets)

@@ -10,6 +10,27 @@ from feedgauge.session import parameter_table
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 _SYLLABLES = "ka lo mi ne su ta ré vo ßa de pi ju".split()
 
+_NOTE = (
+    "Released under the MIT License. Write to jo@example.com with any question about these "
+    "short and rather dull remarks."
+)
+
+ODD_ROWS = [
+    (1, _NOTE, "en", "web", 116),
+    (1, _NOTE, "en", "web", 116),
+    (None, _NOTE, None, None, None),
+    (1, "a leaked question", "en", None, 17),
+    (2, None, None, "web", None),
+    (3, "", "", "", 0),
+    (4, "long " * 100_000 + "x" * 600_000, "en", "web", 1_100_000),
+    (None, None, None, None, None),
+]
+# Column names that the operators use along the way, and one that needs quoting.
+WORKING_NAMES = (
+    "doc", "variant", "start", "bytes", "line", "lines", "numbers", "key", "row", "set", "label",
+    "count", "group", "weight", "weights", "grade", "position", "epoch", "value", "kind", "a.b c",
+)
+
 
 def prose(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 3))) for _ in range(words))
@@ -46,3 +67,12 @@ def in_order(rows: DataFrame, *columns: str) -> list:
     """The given columns by ``doc_id``; plain values for a single column."""
     found = sorted(rows.select("doc_id", *columns).collect(), key=lambda row: row[0])
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in found]
+
+
+def side_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """Labels and a benchmark that go with ``ODD_ROWS``."""
+    labels = [(1, 0), (1, 0), (2, None), (None, 1), (4, 0), (77, 1)]
+    return {
+        "labels": table(spark, labels, "doc_id long, toxic int"),
+        "benchmark": table(spark, [(0, "Leaked question?"), (1, None)], "item_id long, text string"),
+    }
