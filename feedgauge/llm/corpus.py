@@ -78,11 +78,6 @@ def per_group(stored: DataFrame) -> Lookup:
     return Lookup(stored, fits)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast only if it measures within the library's limit."""
-    return F.broadcast(stored) if per_group(stored).is_small else stored
-
-
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = unused_name()

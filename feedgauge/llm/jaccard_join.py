@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, broadcast_if_small, keyed, restrict, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, restrict, store
 from feedgauge.llm.shingle_sets import (
     COMMONNESS_BITS,
     Similarity,
@@ -140,7 +140,7 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     both_ways = links.select("src", "dst").union(links.select("dst", "src")).distinct()
     components = connected_components(store(both_ways))
-    return broadcast_if_small(store(components.select(F.col("vertex").alias("label"), "component")))
+    return store(components.select(F.col("vertex").alias("label"), "component"))
 
 
 class _Join:
@@ -166,7 +166,7 @@ class _Join:
         rows = signed.join(names, "digest", "left")
         self.rows = store(rows.select(*KEY, "doc_id", "size", "row", "set"))
         copies = self.rows.where(F.col("row") != F.col("set")).select("row")
-        self.sets = signed.join(broadcast_if_small(copies), "row", "anti")
+        self.sets = signed.join(copies, "row", "anti")
         self.sets = self.sets.withColumnRenamed("row", "set")
         self.members = store(self._cell_members())
 
@@ -181,7 +181,7 @@ class _Join:
             .where(F.col("count") > 1)
             .drop("count")
         )
-        around = postings.join(broadcast_if_small(hubs), "shingle").select("hub", "set").distinct()
+        around = postings.join(hubs, "shingle").select("hub", "set").distinct()
         members = store(
             around.join(self.sets.select("set", "size", "weight"), "set")
             .withColumn("is_resident", F.explode(F.lit([True, False])))
@@ -210,7 +210,7 @@ class _Join:
         screen = partial(_screen, rule=self.rule)
         contenders = store(gathered(signed).mapInArrow(screen, signed.schema))
         wanted = store(self.sets.select(*KEY, "set").join(contenders, "set", "left_semi"))
-        texts = keyed(self.docs, "text").join(broadcast_if_small(wanted), list(KEY))
+        texts = keyed(self.docs, "text").join(wanted, list(KEY))
         fetched = contenders.join(texts.select("set", "text").distinct(), "set")
         intersect = partial(_intersect, rule=self.rule, spanning=spanning)
         return store(
@@ -230,9 +230,7 @@ class _Join:
             self._blocks(F.sum("weight") - F.max("weight")).alias("loose_blocks"),
         )
         is_settled = F.col("label") == F.col("largest")
-        return members.join(broadcast_if_small(store(cells)), _CELL).withColumn(
-            "is_settled", is_settled
-        )
+        return members.join(store(cells), _CELL).withColumn("is_settled", is_settled)
 
     def labelled_rows(self) -> DataFrame:
         """The rows with a ``label`` for their component; null without words.
@@ -257,7 +255,7 @@ def _groups(docs: DataFrame, rule: Similarity, block_sets: int) -> DataFrame:
     documents = rows.groupBy(*KEY, "doc_id", "size", "label").agg(F.count("*").alias("rows"))
     itself = F.struct(*KEY, "doc_id")
     groups = documents.groupBy("label").agg(F.min(itself).alias("first"), F.count("*").alias("n"))
-    return documents.join(broadcast_if_small(store(groups)), "label", "left").withColumns(
+    return documents.join(store(groups), "label", "left").withColumns(
         {"first": F.coalesce("first", itself), "n": F.coalesce("n", F.lit(1))}
     )
 

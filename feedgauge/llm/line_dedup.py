@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import KEY, annotate, broadcast_if_small, keyed, let, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, let, store
 from feedgauge.llm.edit_distance import banded_distance, char_count, chars_at, code_points
 
 # A bucket of the index with more lines than this is joined on a grid of tasks.
@@ -26,6 +26,7 @@ def _lines() -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a text holds nothing but ASCII white space."""
     return ~line.rlike(r"[^\x20\x09-\x0D]")
 
 
@@ -112,7 +113,7 @@ def _candidate_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     texts = store(
         keyed(docs, "text")
-        .join(broadcast_if_small(places), list(KEY))
+        .join(places, list(KEY))
         .select(*KEY, F.inline(let(_lines(), picked)))
         .dropDuplicates([*KEY, "number"])
     )
@@ -214,7 +215,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
         raise ValueError("min_length must be at least three times the number of segments.")
     lines = _distinct_lines(docs, max_edits, min_length)
     candidates = _candidate_lines(docs, _places_with_partners(lines))
-    repeats = broadcast_if_small(_near_repeats(candidates, max_edits))
+    repeats = _near_repeats(candidates, max_edits)
     kept = lines.join(repeats, "place", "left_anti").select("place.*")
     numbers = kept.groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
     return annotate(docs, numbers, _without_other_lines)

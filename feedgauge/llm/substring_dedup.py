@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, broadcast_if_small, keyed, let, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, let, store
 from feedgauge.llm.lyndon_sort import suffix_arrays
 from feedgauge.llm.text import Texts, in_portions, scramble
 
@@ -115,7 +115,7 @@ def _fresh_runs(stretches: DataFrame, window: int, anchor: int, shard_passages:
     """The runs of windows that come first among all equal windows of ``stretches``."""
     passages = store(_first_copies(_cut(stretches, window, anchor, with_bytes=True), "anchor"))
     size = F.col("count")
-    shared = broadcast_if_small(store(passages.groupBy("anchor").count().where(size > 1)))
+    shared = store(passages.groupBy("anchor").count().where(size > 1))
     is_crowded = (size > shard_passages) & F.lit(anchor < window)
 
     # Equal windows have their anchor at the same offset, so one passage never holds two.
@@ -212,7 +212,7 @@ def dedup_substrings(docs: DataFrame, window: int = 100, shard_passages: int = 6
     cleared = store(_merged(unique))
     suspect = _excerpt(F.col("bytes"), F.col("start"), F.col("end") + window - 1)
     suspects = (
-        whole.join(broadcast_if_small(cleared), list(KEY), "left")
+        whole.join(cleared, list(KEY), "left")
         .select("*", F.inline(_gaps(F.col("fresh"), F.octet_length("bytes") - window + 1)))
         .select(*KEY, "start", suspect.alias("bytes"))
     )
