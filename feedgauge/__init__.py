@@ -2,7 +2,7 @@
 
 from feedgauge.functions.periods import Period
 from feedgauge.session import build_session
-from feedgauge.sources.inputs import Inputs
+from feedgauge.sources.inputs import Inputs, SuppliedInputs
 from feedgauge.sources.warehouse import Warehouse
 
-__all__ = ["Inputs", "Period", "Warehouse", "build_session"]
+__all__ = ["Inputs", "Period", "SuppliedInputs", "Warehouse", "build_session"]

@@ -11,7 +11,7 @@ from feedgauge.functions import measures
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.reshape import stack
-from feedgauge.session import run_together, stage
+from feedgauge.session import discard, run_together, stage
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, ExportFormat, parse_lines
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -82,6 +82,7 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse, export: ExportFormat)
         F.max("time").alias("last_time"),
     )
     warehouse.replace_partitions(tables.manifest, files)
+    discard(parsed)
     return warehouse.read(tables.manifest)
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedgauge.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These affect speed and housekeeping only; results are the same in any session.
@@ -39,6 +42,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "feedgauge",
@@ -100,8 +105,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table.
+def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, written with the given ``options``.
 
     Spark then knows the true size of the rows, whereas a checkpoint inherits the estimate of
     the plan behind it. Loops that join a result with itself need this, because their
@@ -109,8 +114,19 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _STAGED_PATHS[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Free the files of results of ``stage`` that nothing will read again.
+
+    Only a folder that this process wrote can be named that way; anything else is a ``KeyError``.
+    """
+    for table in staged:
+        files.delete(table.sparkSession, _STAGED_PATHS.pop(table))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

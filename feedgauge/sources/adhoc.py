@@ -19,6 +19,16 @@ WHERE time >= timestamp_seconds(86400L * (unix_date(:run_date) - 8))
 GROUP BY 1
 """
 
+# The weekly report from a slice table that has been given a name.
+WEEKLY_SLICES_TEXT = """
+    SELECT date_sub(event_date, weekday(event_date)) AS week_start, dimension, dimension_value,
+           count(*) AS days, sum(views) AS views, sum(likes) AS likes,
+           sum(messages_received) AS messages_received, sum(messages_sent) AS messages_sent,
+           sum(users_received) AS users_received, sum(users_sent) AS users_sent
+    FROM IDENTIFIER(:table)
+    GROUP BY ALL
+"""
+
 
 def run_sql(
     inputs: Inputs, text: str, table: str, run_date: date, **parameters: object

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -44,14 +44,20 @@ MESSAGE_EXPORT = ExportFormat(MESSAGE_LOG, "message_actions")
 def read_export_files(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
     """The plain or compressed text files under ``path`` as rows shaped like ``export_lines``.
 
-    ``line_id`` is unique within this read only.
+    A file is named by its whole path, as hourly files of different days share their last name.
+    ``line_id`` is a hash of that path and of the line's place in it, so it differs between
+    files and loads, and a retried task gives each line the same id again.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.lit(export.log_name).alias("log_name"),
-        F.col("_metadata.file_name").alias("file_name"),
+    block = ["file_name", "block_start"]
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("order"),
         F.col("value").alias("line"),
     )
+    number = F.row_number().over(Window.partitionBy(block).orderBy("order"))
+    line_id = F.xxhash64(*block, number).alias("line_id")
+    return lines.select(line_id, F.lit(export.log_name).alias("log_name"), "file_name", "line")
 
 
 def _typed(text: Column, kind: DataType) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; one that exists is left as it is."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What matches a pattern such as ``day=*/load=*`` inside ``folder``, as relative paths."""
+    literal = re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

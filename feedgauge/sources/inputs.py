@@ -7,11 +7,12 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.periods import ALL_TIME, Period, during
 from feedgauge.sources import files
-from feedgauge.sources.schemas import SCHEMAS, conform, declared_schema
+from feedgauge.sources.schemas import SCHEMAS, SchemaError, conform, declared_schema
 
 
 class Inputs:
@@ -68,6 +69,16 @@ class Inputs:
         """One row per attempt of a scheduled job."""
         return self.table("job_runs")
 
+    @cached_property
+    def outbox_entries(self) -> DataFrame:
+        """One row per insert of a report or alert into a chat's outbox."""
+        return self.table("outbox_entries")
+
+    @cached_property
+    def delivery_receipts(self) -> DataFrame:
+        """One row per record of an attempt to send one part of a message."""
+        return self.table("delivery_receipts")
+
     def logs(self, period: Period = ALL_TIME) -> tuple[DataFrame, DataFrame]:
         """The feed and the messages of a period."""
         return during(self.feed, period), during(self.messages, period)
@@ -82,6 +93,20 @@ class Inputs:
         """A whole input table, checked against its declared schema."""
         return conform(self._open(name), name)
 
+    def by_file(self, name: str) -> DataFrame | None:
+        """A table with each row's ``file_path`` and ``file_id``; None if it is not kept in files.
+
+        A file that is written anew gets another id. Filters on the id skip whole files.
+        """
+        file = [f"_metadata.file_{each}" for each in ("path", "size", "modification_time")]
+        rows = self.table(name)
+        try:
+            return rows.select("*", file[0], F.xxhash64(*file).alias("file_id"))
+        except AnalysisException as error:
+            if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+                raise
+            return None
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, read with its declared schema."""
         return conform(self._open_stream(name), name)
@@ -124,3 +149,32 @@ class CatalogInputs(Inputs):
 
     def _open_stream(self, name: str) -> DataFrame:
         return self.spark.readStream.options(**self.stream_options).table(self._place(name))
+
+
+class SuppliedInputs(Inputs):
+    """Input tables that the caller hands in as DataFrames, read over JDBC for instance.
+
+    All are checked at once, so a job never starts on a bad one. A source database need not
+    record arrivals, posts or arms: the slice, report and alert jobs do without them.
+    """
+
+    OPTIONAL_COLUMNS = ("received_at", "post_id", "exp_group")
+
+    def __init__(self, spark: SparkSession, **tables: DataFrame) -> None:
+        super().__init__(spark, "supplied", elsewhere=dict.fromkeys(tables, "supplied"))
+        self.tables = {
+            name: conform(rows, name, self.OPTIONAL_COLUMNS) for name, rows in tables.items()
+        }
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise SchemaError(f"Cannot read {name}: it was not supplied.")
+        return self.tables[name]
+
+    def by_file(self, name: str) -> None:
+        return None
+
+    def stream(self, name: str) -> DataFrame:
+        if not self.table(name).isStreaming:
+            raise SchemaError(f"Cannot stream {name}: it was supplied as a batch.")
+        return self.table(name)

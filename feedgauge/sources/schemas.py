@@ -74,6 +74,25 @@ SCHEMAS = {
         started_at=TIMESTAMP,
         state=STRING,
     ),
+    "outbox_entries": _schema(
+        entry_id=BIGINT,
+        chat_id=BIGINT,
+        kind=STRING,
+        ts=TIMESTAMP,
+        metric=STRING,
+        text=STRING,
+        queued_at=TIMESTAMP,
+    ),
+    "delivery_receipts": _schema(
+        chat_id=BIGINT,
+        kind=STRING,
+        ts=TIMESTAMP,
+        metric=STRING,
+        part_no=INT,
+        attempted_at=TIMESTAMP,
+        outcome=STRING,
+        recorded_at=TIMESTAMP,
+    ),
 }
 
 # Column names that older message logs carry, and the names they are read under.
@@ -100,18 +119,20 @@ def _fits(found: DataType, declared: DataType) -> bool:
     return found == declared
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, optional: Collection[str] = ()) -> DataFrame:
     """Check rows from any source against the schema of ``table`` and return its columns.
 
     Narrower integers are widened and nothing else is converted. An ``event_date`` partition
     column, which must be the UTC date of ``time``, is kept so that filters can prune by it.
+    The ``optional`` columns may be absent.
     """
     rows = rows.withColumnsRenamed(
         {old: new for old, new in LEGACY_NAMES.items() if new not in rows.columns}
     )
     found = {field.name: field.dataType for field in rows.schema}
+    fields = [each for each in SCHEMAS[table] if each.name in found or each.name not in optional]
     problems = []
-    for field in SCHEMAS[table]:
+    for field in fields:
         expected = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"column {field.name} ({expected}) is missing")
@@ -121,6 +142,6 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if problems:
         raise SchemaError(f"Cannot read {table}: {'; '.join(problems)}.")
 
-    columns = [F.col(field.name).cast(field.dataType) for field in SCHEMAS[table]]
+    columns = [F.col(field.name).cast(field.dataType) for field in fields]
     layout = ["event_date"] if found.get("event_date") == DATE else []
     return rows.select(*columns, *layout)

@@ -17,6 +17,7 @@ from feedgauge.session import materialize, parameter_table, scratch_folder
 from feedgauge.sources import files
 
 _INSERT_ID = "insert_id"
+_FOLDER_PROPERTY = "feedgauge.folder"
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,8 @@ class Table:
 
     Partition columns hold dates, numbers or the library's own labels, never text from the logs.
     A table with a ``key`` only grows, through ``Warehouse.insert_missing``; a row's key must
-    decide its partition.
+    decide its partition. Should overlapping runs insert the same key, readers see only the
+    rows of the insert that began first.
     """
 
     name: str
@@ -44,6 +46,12 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
+    @property
+    def first_insert(self) -> str:
+        """SQL for the earliest insert of a row's key."""
+        peers = ", ".join(dict.fromkeys((*self.partition_by, *self.key)))
+        return f"min({_INSERT_ID}) OVER (PARTITION BY {peers})"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types; a missing one is an error."""
         return rows.select(self.schema.names).to(self.schema)
@@ -56,6 +64,19 @@ class Table:
         }
 
 
+def scratch_name(table: Table) -> str:
+    """A catalog name that is not in use, for a table of a scratch warehouse."""
+    return f"{table.name}_{uuid.uuid4().hex}"
+
+
+def _first_level(table: Table, values: Collection[object]) -> list[str]:
+    return [f"{table.partition_by[0]}={value}" for value in values]
+
+
+def _quoted(catalog_name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in catalog_name.split("."))
+
+
 class Warehouse:
     """A folder with one subfolder per table, on any file system that Spark can write."""
 
@@ -83,18 +104,34 @@ class Warehouse:
         files.make_folder(self.spark, self.path(table))
 
     def register(self, table: Table, catalog_name: str) -> DataFrame:
-        """Create the table if it is absent and make its current partitions visible to SQL."""
+        """Let SQL see the table's current rows under a name, creating both if they are absent.
+
+        Nothing is loaded, so any session can name a table that another one stored. A table with
+        a key becomes a view over ``<name>_inserts`` that shows each key once.
+        """
         self.create(table)
+        stored_name = f"{catalog_name}_inserts" if table.key else catalog_name
         columns = f"{table.columns}, {_INSERT_ID} STRING" if table.key else table.columns
         layout = f"PARTITIONED BY ({', '.join(table.layout)})" if table.layout else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
-            f"USING parquet {layout} LOCATION :path",
-            args={"name": catalog_name, "path": self.path(table)},
+            f"CREATE TABLE IF NOT EXISTS {_quoted(stored_name)} ({columns}) USING parquet {layout} "
+            f"LOCATION :path TBLPROPERTIES ({_FOLDER_PROPERTY} = :path)",
+            args={"path": self.path(table)},
         )
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {_quoted(stored_name)}").collect())
+        if properties.get(_FOLDER_PROPERTY) != self.path(table):
+            raise ValueError(f"{stored_name} already names a table other than {self.path(table)}.")
         if table.layout:
-            self.spark.catalog.recoverPartitions(catalog_name)
-        return self.spark.table(catalog_name).select(table.schema.names)
+            self.spark.catalog.recoverPartitions(_quoted(stored_name))
+        self.spark.catalog.refreshTable(_quoted(stored_name))
+        if table.key:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {_quoted(catalog_name)} AS "
+                f"SELECT {', '.join(table.schema.names)} "
+                f"FROM (SELECT *, {table.first_insert} AS winner FROM {_quoted(stored_name)}) "
+                f"WHERE {_INSERT_ID} = winner"
+            )
+        return self.spark.table(_quoted(catalog_name)).select(table.schema.names)
 
     def read(self, table: Table, only: Collection[object] | None = None) -> DataFrame:
         """The table's rows as they are now; none if it is absent.
@@ -102,16 +139,34 @@ class Warehouse:
         ``only`` names values of the first partition column. The other partitions are then
         not even listed, which keeps a micro-batch quick however long the history is.
         """
-        base, schema = self.path(table), table.schema
-        if only is None:
-            wanted = [base]
-        else:
-            wanted = [f"{base}/{table.partition_by[0]}={value}" for value in only]
+        rows = self._scan(table, None if only is None else _first_level(table, only))
+        if table.key:
+            rows = rows.withColumn("winner", F.expr(table.first_insert))
+            rows = rows.where(F.col(_INSERT_ID) == F.col("winner"))
+        return rows.select(table.schema.names)
+
+    def _scan(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
+        """Everything stored in the given partition folders, or in all."""
+        base, schema = self.path(table), StructType(table.schema.fields.copy())
+        if table.key:
+            schema.add(_INSERT_ID, "string")
+        wanted = [base] if partitions is None else [f"{base}/{each}" for each in partitions]
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
             return parameter_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*folders).select(schema.names)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+    def _filled_partitions(self, table: Table, scope: Column) -> set[str]:
+        """The partitions in ``scope`` that have rows. The files of the others aren't listed."""
+        pattern = "/".join(f"{name}=*" for name in table.partition_by)
+        folders = files.matching(self.spark, self.path(table), pattern)
+        if not folders:
+            return set()
+        values = F.str_to_map("folder", F.lit("/"), F.lit("="))
+        typed = {name: values[name].cast(table.schema[name].dataType) for name in table.partition_by}
+        listed = parameter_table(self.spark, zip(folders), "folder STRING").withColumns(typed)
+        selected = [row.folder for row in listed.where(scope).select("folder").collect()]
+        return table.partitions_of(self._scan(table, selected)) if selected else set()
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -126,7 +181,7 @@ class Warehouse:
 
         Unlike ``replace_partitions``, this also empties a selected partition without new rows.
         """
-        stale = table.partitions_of(self.read(table).where(scope)) if self.exists(table) else set()
+        stale = self._filled_partitions(table, scope)
         if stale:
             rows = materialize(rows)
             stale -= table.partitions_of(rows)
@@ -137,15 +192,19 @@ class Warehouse:
             no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{partition}")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose non-null key isn't stored yet; stored rows never change.
+        """Add the rows whose key isn't stored yet, nulls being equal; stored rows never change.
 
         Only the partitions of ``rows`` are searched, which takes reading ``rows`` twice.
         """
+        insert_id = f"i{time.time_ns():020d}-{uuid.uuid4().hex}"
         rows, partitions = table.conform(rows), None
         if table.partition_by:
-            partitions = [row[0] for row in rows.select(table.partition_by[0]).distinct().collect()]
-        fresh = rows.join(self.read(table, only=partitions), list(table.key), "left_anti")
-        self._write(table, fresh.withColumn(_INSERT_ID, F.lit(f"i{uuid.uuid4().hex}")), "dynamic")
+            values = rows.select(table.partition_by[0]).distinct().collect()
+            partitions = _first_level(table, [row[0] for row in values])
+        stored = self._scan(table, partitions).alias("stored")
+        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in table.key]
+        fresh = rows.alias("new").join(stored, same_key, "left_anti")
+        self._write(table, fresh.withColumn(_INSERT_ID, F.lit(insert_id)), "dynamic")
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         started = time.monotonic()

@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.building import at, day, job_run, message, view
+from tests.building import at, day, job_run, message, outbox_entry, receipt, view
 
 HOT_USER = 7
 USERS = [-(2**63), -5, 0, 2**31, 2**63 - 1, *range(1, 60)]
@@ -160,6 +160,29 @@ def run_rows() -> list[dict]:
     return rows
 
 
+def _message_key(rng: random.Random) -> tuple:
+    kind = rng.choice(["report", "alert", "Report"])
+    return rng.choice(USERS[:8]), kind, rng.choice(["09-11 23:45", "09-12 00:00", "09-19 11:00"])
+
+
+def outbox_rows(count: int = 120) -> list[dict]:
+    rng = random.Random(4)
+    return [
+        outbox_entry(count - index, _message_key(rng), rng.choice(BOUNDARIES[5:8]), rng.choice(TEXTS))
+        for index in range(count)
+    ]
+
+
+def receipt_rows(count: int = 700) -> list[dict]:
+    rng, rows = random.Random(5), []
+    for _ in range(count):
+        part_no = rng.choice([None, -1, 0, 0, 0, 1, 1, 2, 3, 4])
+        outcome = rng.choice(["sent", "sent", "sent", "failed", None, "Sent", "sent ", ""])
+        attempt = (_message_key(rng), part_no, rng.choice(BOUNDARIES), outcome)
+        rows += [receipt(*attempt, rng.choice(BOUNDARIES)) for _ in range(rng.choice([1, 1, 3]))]
+    return rows
+
+
 def all_tables() -> dict[str, list[dict]]:
     return {
         "feed_actions": feed_rows(),
@@ -168,4 +191,6 @@ def all_tables() -> dict[str, list[dict]]:
         "experiments": experiment_rows(),
         "campaigns": campaign_rows(),
         "job_runs": run_rows(),
+        "outbox_entries": outbox_rows(),
+        "delivery_receipts": receipt_rows(),
     }

@@ -62,6 +62,25 @@ def job_run(run_id: int, job: str, slot: str, started: str, state: str | None =
     return {"run_id": run_id, "job": job, "attempt": 1, "state": state, **in_utc}
 
 
+def _chat_message(chat_id: int, kind: str, ts: str) -> dict:
+    metric = "digest" if kind == "report" else "views"
+    return {"chat_id": chat_id, "kind": kind, "ts": at(ts).replace(tzinfo=UTC), "metric": metric}
+
+
+def outbox_entry(entry_id: int, key: tuple, queued: str, text: str | None) -> dict:
+    """An insert of the message whose ``key`` is its chat, kind and time."""
+    queued_at = at(queued).replace(tzinfo=UTC)
+    return {"entry_id": entry_id, **_chat_message(*key), "text": text, "queued_at": queued_at}
+
+
+def receipt(
+    key: tuple, part_no: int | None, tried: str, outcome: str | None, recorded: str | None = None
+) -> dict:
+    times = {"attempted_at": at(tried), "recorded_at": at(recorded or tried)}
+    in_utc = {name: time.replace(tzinfo=UTC) for name, time in times.items()}
+    return {**_chat_message(*key), "part_no": part_no, "outcome": outcome, **in_utc}
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
 

@@ -1,7 +1,9 @@
-"""Stopping a job or a stream at a chosen write, as a crash would."""
+"""Stopping a job or a stream at a chosen write or read, as a crash would."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -24,3 +26,19 @@ def stop_at_write(target: Table, after: bool = False) -> Iterator[None]:
 
     with mock.patch.object(Warehouse, "_write", write_or_stop):
         yield
+
+
+@contextmanager
+def unreadable(file: Path) -> Iterator[None]:
+    """Fail whatever opens a file. It is corrupted on purpose, and keeps its size and time."""
+    content, status = file.read_bytes(), file.stat()
+
+    def overwrite(data: bytes) -> None:
+        file.write_bytes(data)
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    overwrite(bytes(len(content)))
+    try:
+        yield
+    finally:
+        overwrite(content)

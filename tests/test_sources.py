@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge import Inputs
-from feedgauge.session import materialize, parameter_table, run_together, shared_folder, stage
+from feedgauge.session import (
+    discard,
+    materialize,
+    parameter_table,
+    run_together,
+    shared_folder,
+    stage,
+)
 from feedgauge.sources.adhoc import run_sql
 from feedgauge.sources.exports import MESSAGE_EXPORT, parse_lines, read_export_files
 from feedgauge.sources.inputs import CatalogInputs
@@ -71,8 +78,8 @@ def test_export_files_are_read_from_disk(spark, tmp_path):
     (tmp_path / "b.tsv.gz").write_bytes(gzip.compress(b"1\t2\n"))
     lines = parse_lines(read_export_files(spark, str(tmp_path), MESSAGE_EXPORT), MESSAGE_EXPORT)
     assert tuples(lines, "file_name", "reject_reason", "os") == [
-        ("a.tsv", None, "iOS"),
-        ("b.tsv.gz", "field_count", None),
+        (f"file:{tmp_path}/a.tsv", None, "iOS"),
+        (f"file:{tmp_path}/b.tsv.gz", "field_count", None),
     ]
 
 
@@ -115,6 +122,31 @@ def test_insert_missing_keeps_what_is_stored(spark, warehouse):
     assert tuples(warehouse.register(table, "inserted_scores")) == tuples(warehouse.read(table))
 
 
+def test_overlapping_inserts_of_one_key_read_back_as_the_first(spark, warehouse, monkeypatch):
+    table, write = replace(SCORES, key=("event_date", "name")), warehouse._write
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        warehouse.insert_missing(table, scores(spark, ("09-01", "a", 2), ("09-01", "b", 2)))
+        write(*arguments)
+
+    monkeypatch.setattr(warehouse, "_write", overtaken)
+    warehouse.insert_missing(table, scores(spark, ("09-01", "a", 1)))
+    assert spark.read.parquet(warehouse.path(table)).count() == 3
+    for rows in (warehouse.read(table), warehouse.register(table, "contested_scores")):
+        assert tuples(rows, "name", "score") == [("a", 1), ("b", 2)]
+
+
+def test_only_a_staged_table_can_be_discarded(spark):
+    staged = stage(spark.range(3))
+    (folder,) = {Path(file.removeprefix("file:")).parent for file in staged.inputFiles()}
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(staged)
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize("write", ["replace", "replace_partitions"])
 def test_a_failed_computation_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.replace(SCORES, scores(spark, ("09-01", "a", 1)))
