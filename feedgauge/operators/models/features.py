@@ -6,13 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgauge.operators.common.ordering import top_rows
-from feedgauge.operators.common.reshape import SEGMENT, by_segment
-
 CATEGORIES = ("gender", "os", "source")
 
 # Ages outside this range are placeholders such as -1, 0 or 999.
@@ -26,9 +22,7 @@ def vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 
 
-def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
-) -> Column:
+def linear_score(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
     """A fitted model's intercept plus its weighted features, as a plain expression.
 
     The weights are cut to a fixed number of places. Their last digits depend on the order in
@@ -42,18 +36,3 @@ def linear_score(
 def known_age() -> Column:
     """``age``, or null where it is not plausible."""
     return F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-
-
-def common_values(
-    rows: DataFrame, weight: str, dimensions: Sequence[str] = CATEGORIES, count: int = 3
-) -> list[tuple[str, str]]:
-    """The ``count`` weightiest (dimension, value) pairs of each dimension."""
-    segments = by_segment(rows, [weight], dimensions)
-    values = segments.groupBy(*SEGMENT).agg(F.sum(weight).alias(weight))
-    common = top_rows(values, ["dimension"], [F.desc(weight), F.asc("dimension_value")], count)
-    return sorted(tuple(row) for row in common.select(*SEGMENT).collect())
-
-
-def has_value(dimension: str, value: str) -> Column:
-    """An indicator that is false, not null, for a missing attribute."""
-    return F.col(dimension).cast("string").eqNullSafe(value)

@@ -9,85 +9,92 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
-from feedgauge.functions.times import WEEK, minute_of_day, quarter_hour, quarter_hours_of, utc_date
+from feedgauge.functions.times import (
+    DAY,
+    WEEK,
+    minute_of_day,
+    quarter_hour,
+    quarter_hours_of,
+    utc_date,
+)
 from feedgauge.operators.common.reshape import app_events
-from feedgauge.session import materialize
+from feedgauge.session import materialize, parameter_table
 
 TRAFFIC_METRICS = ["views", "likes", "messages"]
 
-_TRIMMED_SHARE = 0.1
+# The share of the weight left out at either end of a mean. Weekdays have few, and heavy, values.
+_TRIMMED_OF_TIMES = 0.1
+_TRIMMED_OF_WEEKDAYS = 0.3
 
 
-def _traffic(feed: DataFrame, messages: DataFrame, span: Period) -> DataFrame:
-    """The ``actual`` count of each metric in every quarter-hour of ``span``, empty ones too."""
-    counts = (
+def _traffic(feed: DataFrame, messages: DataFrame, start: date) -> DataFrame:
+    """Each metric's ``actual`` count in all quarter-hours of the week, and of earlier days in use."""
+    span = Period.before(start + WEEK)
+    counts = materialize(
         app_events(during(feed, span), during(messages, span))
         .groupBy(quarter_hour().alias("ts"))
         .agg(measures.views(), measures.likes(), measures.messages())
     )
-    days = feed.sparkSession.range((span.end - span.start).days, numPartitions=1)
-    day = F.date_add(F.lit(span.first_day), F.col("id").cast("int"))
-    calendar = days.select(F.explode(quarter_hours_of(day)).alias("ts"))
+    week = parameter_table(feed.sparkSession, [[start + n * DAY] for n in range(7)], "day DATE")
+    days = week.union(counts.select(utc_date("ts"))).distinct()
     return (
-        calendar.join(counts, "ts", "left")
+        days.select(F.explode(quarter_hours_of("day")).alias("ts"))
+        .join(counts, "ts", "left")
         .fillna(0)
         .unpivot("ts", TRAFFIC_METRICS, "metric", "actual")
     )
 
 
+def _weighted_mean(value: Column) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
+
+
+def _trimmed_means(rows: DataFrame, by: list[str], share: float) -> DataFrame:
+    """Per group, the weighted mean ``value`` without ``share`` of the weight at either end."""
+    group = Window.partitionBy(by)
+    whole = F.sum("weight").over(group)
+    reached = F.sum("weight").over(group.orderBy("value", "day")) / whole
+    begun = reached - F.col("weight") / whole
+    inner = F.least(reached, F.lit(1 - share)) - F.greatest(begun, F.lit(share))
+    trimmed = rows.withColumn("weight", F.greatest(inner, F.lit(0.0)))
+    return trimmed.groupBy(by).agg(_weighted_mean(F.col("value")).alias("value"))
+
+
 def _daily_shape(history: DataFrame) -> DataFrame:
     """Per metric and time of day, the usual traffic relative to its day's level.
 
     The mean is trimmed, so that past spikes and outages aren't forecast again. Trimming
     lowers sparse counts, so the shape is scaled back to a mean of 1.
     """
-    same_time = Window.partitionBy("metric", "minute").orderBy("relative", "day")
-    is_ordinary = F.col("rank").between(_TRIMMED_SHARE, 1 - _TRIMMED_SHARE)
-    trimmed_mean = F.avg(F.when(is_ordinary, F.col("relative")))
-    return (
-        history.withColumn("relative", F.col("actual") / F.col("level"))
-        .withColumn("rank", F.percent_rank().over(same_time))
-        .groupBy("metric", "minute")
-        .agg(F.coalesce(trimmed_mean, F.avg("relative")).alias("shape"))
-        .withColumn(
-            "shape", F.try_divide("shape", F.avg("shape").over(Window.partitionBy("metric")))
-        )
-    )
-
-
-def _coming_levels(history: DataFrame) -> DataFrame:
-    """Per metric and weekday, the mean quarter-hour expected in week 0.
-
-    It is the straight-line trend of the weekly means times the weekday's median share.
-    """
-    week_level = F.col("week_level")
-    trend = F.coalesce(F.regr_intercept(week_level, "week"), F.avg(week_level))
+    relative = history.withColumn("value", F.col("actual") / F.col("level"))
+    shape = F.try_divide("value", F.avg("value").over(Window.partitionBy("metric")))
+    usual = _trimmed_means(relative, ["metric", "minute"], _TRIMMED_OF_TIMES)
+    return usual.select("metric", "minute", shape.alias("shape"))
 
-    def level_on(weekday: int) -> Column:
-        share = F.median(F.when(F.col("weekday") == weekday, F.col("level") / week_level))
-        return F.greatest(trend, F.lit(0.0)) * F.coalesce(share, F.lit(1.0))
 
-    return (
-        history.select("metric", "week", "weekday", "level")
-        .distinct()
-        .withColumn("week_level", F.avg("level").over(Window.partitionBy("metric", "week")))
-        .groupBy("metric")
-        .agg(F.array(*map(level_on, range(7))).alias("levels"))
-        .select("metric", F.posexplode("levels").alias("weekday", "coming_level"))
-    )
+def _coming_level(weeks: DataFrame) -> DataFrame:
+    """Per metric, the mean quarter-hour of week 0 on the weighted trend line of the weekly means."""
+    centred = weeks.withColumn("age", F.col("newest") - F.col("week"))
+    age, level = F.col("age"), F.col("week_level")
+    mean_age, mean_level = _weighted_mean(age), _weighted_mean(level)
+    covariance = _weighted_mean(age * level) - mean_age * mean_level
+    slope = F.try_divide(covariance, _weighted_mean(age * age) - mean_age * mean_age)
+    trend = mean_level + F.coalesce(slope, F.lit(0.0)) * (F.max("newest") - mean_age)
+    return centred.groupBy("metric").agg(F.greatest(trend, F.lit(0.0)).alias("coming_level"))
 
 
 def forecast_week(
-    feed: DataFrame, messages: DataFrame, start: date, history_weeks: int = 4
+    feed: DataFrame, messages: DataFrame, start: date, half_life_weeks: float = 2
 ) -> DataFrame:
     """``expected`` and ``actual`` traffic for each quarter-hour of the week from ``start``.
 
-    The forecast is trend × weekday × time of day, learned from the ``history_weeks`` before
-    ``start`` alone. Days without any traffic teach it nothing.
+    The forecast is trend × weekday × time of day, learned from all history before ``start``.
+    A week counts half as much as the one ``half_life_weeks`` after it, and days without any
+    traffic teach it nothing.
     """
     days_from_start = F.datediff("day", F.lit(start))
     traffic = materialize(
-        _traffic(feed, messages, Period(start - history_weeks * WEEK, start + WEEK))
+        _traffic(feed, messages, start)
         .withColumn("day", utc_date("ts"))
         .withColumns(
             {
@@ -98,11 +105,21 @@ def forecast_week(
             }
         )
     )
-    history = traffic.where((F.col("week") < 0) & (F.col("level") > 0))
-    expected = F.coalesce(F.round(F.col("coming_level") * F.col("shape"), 6), F.lit(0.0))
+    history = (
+        traffic.where((F.col("week") < 0) & (F.col("level") > 0))
+        .withColumn("newest", F.max("week").over(Window.partitionBy("metric", "minute")))
+        .withColumn("weight", 0.5 ** ((F.col("newest") - F.col("week")) / half_life_weeks))
+        .where(F.col("weight") > 0)
+    )
+    week_level = F.avg("level").over(Window.partitionBy("metric", "week"))
+    days = history.where(F.col("minute") == 0).withColumn("week_level", week_level)
+    shares = days.withColumn("value", F.col("level") / F.col("week_level"))
+    weekdays = _trimmed_means(shares, ["metric", "weekday"], _TRIMMED_OF_WEEKDAYS)
+    expected = F.col("coming_level") * F.coalesce("value", F.lit(1.0)) * F.col("shape")
     return (
         traffic.where(F.col("week") == 0)
         .join(_daily_shape(history), ["metric", "minute"], "left")
-        .join(_coming_levels(history), ["metric", "weekday"], "left")
-        .select("metric", "ts", "actual", expected.alias("expected"))
+        .join(weekdays, ["metric", "weekday"], "left")
+        .join(_coming_level(days), "metric", "left")
+        .select("metric", "ts", "actual", F.coalesce(F.round(expected, 6), F.lit(0.0)).alias("expected"))
     )

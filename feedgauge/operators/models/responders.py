@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import event_date
+from feedgauge.operators.common.ordering import top_rows
+from feedgauge.operators.common.reshape import SEGMENT, by_segment, stack
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.effects import before_and_during
 from feedgauge.operators.experiments.units import in_arms
-from feedgauge.operators.models.features import common_values, has_value, known_age, vector
+from feedgauge.operators.models.features import CATEGORIES, known_age
 from feedgauge.operators.models.uplift import PROFILE
 from feedgauge.session import materialize
 
@@ -25,25 +25,52 @@ from feedgauge.session import materialize
 _SMALLEST_GROUP = 5
 _LEAST_GAIN = 0.005
 
-_BRANCH = re.compile(r"(?P<side>If|Else) \(feature (?P<index>\d+) (<=|>) (?P<threshold>\S+)\)")
+# The whole-number traits, and what rules call them.
+_AMOUNTS = {
+    "age": "age",
+    "pre_views": "earlier views",
+    "active_days": "earlier active days",
+    "messages": "earlier messages",
+}
 
 
-class _Trait(NamedTuple):
-    """A whole-number feature, and how to word its two sides of a threshold."""
+class _Clause(NamedTuple):
+    """One side of a split. A later clause on the same ``subject`` makes it redundant."""
 
-    value: Column
-    at_most: str
-    above: str
+    subject: str
+    text: str
+    holds: Column
 
 
-def _amount(value: Column, name: str) -> _Trait:
-    return _Trait(value, f"{name} <= {{}}", f"{name} > {{}}")
+class _Group(NamedTuple):
+    """A node of the tree, with its ``users`` and how many of them went ``up``."""
 
+    path: tuple[_Clause, ...]
+    users: int
+    up: float
 
-def _category(dimension: str, value: str) -> _Trait:
-    shown = repr(value).replace("{", "{{").replace("}", "}}")
-    indicator = has_value(dimension, value).cast("int")
-    return _Trait(indicator, f"{dimension} is not {shown}", f"{dimension} is {shown}")
+    @property
+    def holds(self) -> Column:
+        return reduce(and_, [clause.holds for clause in self.path], F.lit(True))
+
+    @property
+    def rule(self) -> str:
+        return " and ".join({each.subject: each.text for each in self.path}.values()) or "all users"
+
+    def halves(self, split: Row) -> list[_Group]:
+        trait, value = split.dimension, split.dimension_value
+        if trait in _AMOUNTS:
+            inside = F.col(trait) <= int(value)
+            subjects = [f"{_AMOUNTS[trait]} {sign}" for sign in ("<=", ">")]
+            texts = [f"{subject} {value}" for subject in subjects]
+        else:
+            inside = F.col(trait).cast("string").eqNullSafe(value)
+            subjects = texts = [f"{trait} {verb} {value!r}" for verb in ("is", "is not")]
+        first, second = map(_Clause, subjects, texts, (inside, ~inside))
+        return [
+            _Group((*self.path, first), split.users, split.up),
+            _Group((*self.path, second), self.users - split.users, self.up - split.up),
+        ]
 
 
 def _movers(
@@ -78,42 +105,41 @@ def _movers(
     )
 
 
-def _leaf_rules(tree_text: str, traits: list[_Trait]) -> Column:
-    """The wording of the path to each row's leaf, from the outline that a fitted tree prints."""
-    path: dict[int, tuple[str, str, Column]] = {}
-    leaves = []
-    for line in tree_text.splitlines()[1:]:
-        depth = len(line) - len(line.lstrip())
-        path = {level: step for level, step in path.items() if level < depth}
-        if branch := _BRANCH.search(line):
-            trait, limit = traits[int(branch["index"])], int(float(branch["threshold"]))
-            at_most = branch["side"] == "If"
-            wording = trait.at_most if at_most else trait.above
-            path[depth] = (wording, wording.format(limit), (trait.value <= limit) == at_most)
-        else:
-            tightest = {wording: text for wording, text, _ in path.values()}
-            holds = reduce(and_, [condition for *_, condition in path.values()], F.lit(True))
-            leaves.append(F.when(holds, " and ".join(tightest.values()) or "all users"))
-    return F.coalesce(*leaves)
-
-
-def _learn_rules(treated: DataFrame, depth: int, min_share: float, seed: int) -> Column:
-    users, typical_age = treated.agg(F.count("*"), F.avg(known_age()).cast("int")).first()
-    if users == 0:
-        return F.lit("all users")
-    traits = [
-        _amount(F.coalesce(known_age(), F.lit(typical_age or 0)), "age"),
-        _amount(F.col("pre_views"), "earlier views"),
-        _amount(F.col("active_days"), "earlier active days"),
-        _amount(F.col("messages"), "earlier messages"),
-        *[_category(*pair) for pair in common_values(treated, "active_days", count=2)],
-    ]
-    smallest_group = max(_SMALLEST_GROUP, round(min_share * users))
-    tree = DecisionTreeClassifier(
-        maxDepth=depth, minInstancesPerNode=smallest_group, minInfoGain=_LEAST_GAIN, seed=seed
+def _best_splits(treated: DataFrame, groups: list[_Group], smallest: int) -> dict[int, Row]:
+    """For each group that is worth splitting, the value or threshold that separates it best.
+
+    Every value of every trait is a candidate, and only the winners are collected.
+    """
+    number = F.coalesce(*[F.when(group.holds, index) for index, group in enumerate(groups)])
+    traits = by_segment(treated.withColumn("group", number), ["group", "label"], [*_AMOUNTS, *CATEGORIES])
+    values = traits.groupBy("group", *SEGMENT).agg(F.count("*").alias("users"), F.sum("label").alias("up"))
+    is_amount = F.col("dimension").isin(*_AMOUNTS)
+    up_to = Window.partitionBy("group", "dimension").orderBy(F.col("dimension_value").try_cast("long"))
+    thresholds = values.where(is_amount).withColumns({n: F.sum(n).over(up_to) for n in ("users", "up")})
+
+    users, up = F.col("users"), F.col("up")
+    all_users = F.lit([group.users for group in groups])[F.col("group")]
+    others, others_up = all_users - users, F.lit([group.up for group in groups])[F.col("group")] - up
+    gap = up / users - F.try_divide(others_up, others)
+    candidates = (
+        stack(thresholds, values.where(~is_amount))
+        .withColumn("gain", 2 * (users / all_users) * (others / all_users) * gap * gap)
+        .where((F.least(users, others) >= smallest) & (F.col("gain") >= _LEAST_GAIN))
     )
-    model = tree.fit(treated.withColumn("features", vector(trait.value for trait in traits)))
-    return _leaf_rules(model.toDebugString, traits)
+    best = top_rows(candidates, ["group"], [F.desc("gain"), *map(F.asc, SEGMENT)], 1)
+    return {split.group: split for split in best.collect()}
+
+
+def _learn_rules(treated: DataFrame, depth: int, min_share: float) -> Column:
+    """Grow a tree level by level on the Gini impurity; the wording of each row's leaf."""
+    everyone = _Group((), *treated.agg(F.count("*"), measures.total("label")).first())
+    smallest = max(_SMALLEST_GROUP, round(min_share * everyone.users))
+    leaves, growing = [], [everyone]
+    while growing and len(growing[0].path) < depth:
+        splits = _best_splits(treated, growing, smallest)
+        leaves += [group for index, group in enumerate(growing) if index not in splits]
+        growing = [half for index, split in splits.items() for half in growing[index].halves(split)]
+    return F.coalesce(*[F.when(group.holds, group.rule) for group in leaves + growing])
 
 
 def responder_rules(
@@ -122,9 +148,8 @@ def responder_rules(
     pre_period: Period,
     test_period: Period,
     pair: ArmPair,
-    seed: int,
     depth: int = 3,
-    min_share: float = 0.08,
+    min_share: float = 0.05,
 ) -> DataFrame:
     """Split the treated users whose rate changed into a few groups that a ``rule`` describes.
 
@@ -136,7 +161,9 @@ def responder_rules(
     """
     movers = materialize(_movers(feed, messages, pre_period, test_period, pair))
     treated = F.col("treated")
-    rule = _learn_rules(movers.where(treated), depth, min_share, seed)
+    typical_age = movers.where(treated).agg(F.avg(known_age()).cast("int")).first()[0]
+    movers = movers.withColumn("age", F.coalesce(known_age(), F.lit(typical_age or 0)))
+    rule = _learn_rules(movers.where(treated), depth, min_share)
     share_up = F.avg(F.when(treated, F.col("label")))
     errors_from_even = (2 * share_up - 1) * F.sqrt(F.count_if(treated))
     response = F.when(errors_from_even > 2, "likes more").when(errors_from_even < -2, "likes less")

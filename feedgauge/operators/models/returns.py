@@ -16,10 +16,9 @@ from feedgauge.operators.models.features import linear_score, vector
 from feedgauge.session import materialize
 from feedgauge.sources.schemas import FEED_LOG
 
-# Who counts as recent, how far ahead a return counts, and how far back features look.
+# Who counts as recent, and how far ahead a return counts.
 RECENT_DAYS = 14
 HORIZON_DAYS = 7
-LOOKBACK_DAYS = 21
 
 PAID_SOURCE = "ads"
 
@@ -33,11 +32,11 @@ def _feed_days(nearest: int, farthest: int) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """Aggregates over a user's days that use nothing from the cutoff on."""
+    """Aggregates over all of a user's days before the cutoff, and none from it on."""
     days_ago = F.col("days_ago")
-    known = days_ago.between(1, LOOKBACK_DAYS)
+    known = days_ago >= 1
     visit_age = F.when(known & (F.col("feed_rows") > 0), days_ago)
-    visits = _feed_days(1, LOOKBACK_DAYS)
+    visits = F.count(visit_age)
     return {
         "log_visits_last_week": F.log1p(_feed_days(1, HORIZON_DAYS)),
         "log_recent_visits": F.log1p(_feed_days(1, RECENT_DAYS)),
@@ -70,12 +69,12 @@ def _users_at(user_days: DataFrame, cutoff: date) -> DataFrame:
 def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
     """The ``probability`` that each recent user has a feed row in the week from ``cutoff``.
 
-    A logistic regression on recency and frequency learns from the same question asked a week
-    earlier, whose answers are known by the cutoff. ``returned`` is what really happened and is
-    the only column that later rows affect.
+    A logistic regression on recency, frequency and tenure over all history learns from the same
+    question asked a week earlier, whose answers are known by the cutoff. ``returned`` is what
+    really happened and is the only column that later rows affect.
     """
     earlier_cutoff = cutoff - HORIZON_DAYS * DAY
-    span = Period(earlier_cutoff - LOOKBACK_DAYS * DAY, cutoff + HORIZON_DAYS * DAY)
+    span = Period.before(cutoff + HORIZON_DAYS * DAY)
     user_days = materialize(
         app_events(during(feed, span), during(messages, span))
         .groupBy("user_id", event_date())

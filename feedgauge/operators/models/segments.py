@@ -16,6 +16,10 @@ from feedgauge.session import materialize, run_together
 
 USAGE = ("active_days", "views", "likes", "messages")
 
+_KINDS_PER_PARTITION = 100_000
+# A fit has converged when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
+
 
 def usage_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``USAGE`` counts of every user of either log."""
@@ -42,35 +46,46 @@ def _standardized(users: DataFrame) -> Column:
     )
 
 
-def _weighted_points(kinds: DataFrame, features: Column, users_per_point: float) -> DataFrame:
-    """The kinds of users as training rows, laid out by their values and not by their history.
+def _weighted_points(
+    kinds: DataFrame, features: Column, users_per_point: float, partitions: int
+) -> DataFrame:
+    """The kinds of users as training rows, laid out by their values alone.
 
-    MLlib ignores weights when it picks starting centres, so a common kind is split into
-    several lighter points to give it a fair chance.
+    MLlib draws starting centres per partition, so neither the history of the rows nor the size
+    of the cluster may decide the layout. It also ignores weights then, so a common kind is split
+    into several lighter points to give it a fair chance.
     """
     copies = F.ceil(F.col("count") / users_per_point).cast("int")
     return (
         kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-        .repartition(kinds.sparkSession.sparkContext.defaultParallelism, *USAGE, "copy")
+        .repartition(partitions, *USAGE, "copy")
         .sortWithinPartitions(*USAGE, "copy")
         .select(features.alias("features"), (F.col("count") / copies).alias("weight"))
     )
 
 
-def _best_clustering(points: DataFrame, count: int, seed: int, restarts: int) -> KMeansModel:
+def _best_clustering(
+    points: DataFrame, count: int, seed: int, restarts: int, max_passes: int
+) -> KMeansModel:
     def fit(restart: int) -> KMeansModel:
-        kmeans = KMeans(k=count, initSteps=count, maxIter=30, tol=0.02, weightCol="weight")
-        return kmeans.setSeed(seed + restart).fit(points)
+        kmeans = KMeans(k=count, initSteps=count, tol=_TOLERANCE, weightCol="weight")
+        model = kmeans.setMaxIter(max_passes + 1).setSeed(seed + restart).fit(points)
+        if model.summary.numIter > max_passes:
+            raise RuntimeError(f"K-means has not converged after {max_passes} passes.")
+        return model
 
     fits = run_together(points.sparkSession, *[partial(fit, index) for index in range(restarts)])
-    return min(fits, key=lambda model: round(model.summary.trainingCost, 6))
+    return min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
 
-def segment_users(users: DataFrame, seed: int, count: int = 5, restarts: int = 4) -> DataFrame:
+def segment_users(
+    users: DataFrame, seed: int, count: int = 5, restarts: int = 4, max_passes: int = 1_000
+) -> DataFrame:
     """Add a k-means ``segment`` to ``usage_totals``, numbered from the least active upward.
 
     Users with equal counts are one kind and are clustered by weight, so training grows with the
-    kinds and not with the users. The same seed gives the same segments on the same input.
+    kinds and not with the users. The same seed gives the same segments on the same input,
+    on a cluster of any size. A fit that needs more than ``max_passes`` is an error.
     """
     users = materialize(users)
     kinds = materialize(users.groupBy(*USAGE).count())
@@ -81,8 +96,9 @@ def segment_users(users: DataFrame, seed: int, count: int = 5, restarts: int = 4
         return users.withColumn("segment", (F.array_position(in_order, usage) - 1).cast("int"))
 
     features = _standardized(users)
-    points = materialize(_weighted_points(kinds, features, users_per_kind))
-    model = _best_clustering(points, count, seed, restarts)
+    partitions = 1 + kind_count // _KINDS_PER_PARTITION
+    points = materialize(_weighted_points(kinds, features, users_per_kind, partitions))
+    model = _best_clustering(points, count, seed, restarts, max_passes)
     centres = model.clusterCenters()
     by_activity = sorted(range(count), key=lambda cluster: centres[cluster].sum())
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

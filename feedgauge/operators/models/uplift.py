@@ -1,96 +1,120 @@
-"""Which kinds of users gain or lose click-through under a treatment."""
+"""Which kinds of users gain or lose click-through under a treatment.
+
+The model starts from the training rate of each arm and os. Finer groups of profiles then correct
+it in turn by their shrunken mean residual, but only if that clearly wins on training days that
+were left out. Every attribute value has its own statistics, which are joined and never collected.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
+from feedgauge.functions.times import utc_date
+from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.experiments.units import in_arms
-from feedgauge.operators.models.features import (
-    common_values,
-    has_value,
-    known_age,
-    linear_score,
-    vector,
-)
+from feedgauge.operators.models.features import known_age
 from feedgauge.session import materialize
 
 PROFILE = ("age", "gender", "os", "source")
 
-# Age acts through a line that can bend at these ages; an unknown age counts as a typical one.
-_AGE_KNOTS = (15, 20, 25, 30, 35, 45, 60)
-_TYPICAL_AGE = 26
-# The ridge penalty is this number over the training views, so it fades as data grows.
-_PENALTY = 50
-# A profile's own rate counts as much as the regression once it has this many views.
-_TRUSTED_VIEWS = 200
+# Training days are left out in this many turns; one more fold leaves none out and is the model.
+_FOLDS = 5
+_AGE_BAND_ENDS = (20, 25, 30, 35, 45, 60)
+# The numbers of views at which a group's residual might count half. The left-out days choose.
+_TRUSTED_VIEWS = (30, 120, 500, 2_000)
+# A correction is kept if its gain on the left-out days is this many standard errors.
+_LEAST_EVIDENCE = 3
+_FIT = ["fold", "treated"]
 
 
 def _between_0_and_1(value: Column) -> Column:
     return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
 
 
-def _with_regression(cells: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of a ridge regression with shared and treatment-only effects."""
-    training = cells.where(F.col("seen_views") > 0)
-    training_views = training.agg(measures.total("seen_views")).first()[0]
-    if training_views == 0:
-        return cells.withColumn("prediction", F.lit(0.0))
-
-    age, treated = F.coalesce(known_age(), F.lit(_TYPICAL_AGE)), F.col("treated").cast("double")
-    effects = [_between_0_and_1((age - low) / (high - low)) for low, high in pairwise(_AGE_KNOTS)]
-    effects += [has_value(*pair).cast("double") for pair in common_values(training, "seen_views")]
-    features = [treated, *effects, *[treated * effect for effect in effects]]
-    label = _between_0_and_1(F.col("seen_likes") / F.col("seen_views"))
-    regression = LinearRegression(
-        weightCol="seen_views",
-        regParam=_PENALTY / training_views,
-        standardization=False,
-        solver="normal",
+def _groupings() -> list[list[Column | str]]:
+    age_band = sum((known_age() >= end).cast("int") for end in _AGE_BAND_ENDS)
+    return [[age_band], ["gender"], ["source"], ["os", age_band], list(PROFILE)]
+
+
+def _cells(feed: DataFrame, pair: ArmPair, period: Period, training: Period) -> DataFrame:
+    """Per profile, arm and fold: the likes and views ``seen``, and those ``left_out``."""
+    day_fold = F.when(training.holds(), F.pmod(F.unix_date(utc_date()), F.lit(_FOLDS)))
+    days = (
+        in_arms(during(feed, period), pair)
+        .groupBy(*PROFILE, "exp_group", day_fold.alias("day_fold"))
+        .agg(measures.likes(), measures.views())
+        .withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1)))))
+        .withColumn("treated", F.explode(F.lit([False, True])))
+    )
+    in_arm = F.col("exp_group") == F.when(F.col("treated"), pair.treatment).otherwise(pair.control)
+    is_left_out = F.col("day_fold") == F.col("fold")
+    return days.groupBy(*PROFILE, *_FIT).agg(
+        *measures.totals("views"),
+        *[
+            measures.total(counter, in_arm & belongs).alias(f"{share}_{counter}")
+            for share, belongs in {"seen": ~is_left_out, "left_out": is_left_out}.items()
+            for counter in ("likes", "views")
+        ],
     )
-    model = regression.fit(training.withColumns({"features": vector(features), "label": label}))
-    return cells.withColumn("prediction", linear_score(model, features))
+
+
+def _with_group_totals(cells: DataFrame, by: list[Column | str], **values: Column) -> DataFrame:
+    """Add the sums of ``values`` over each cell's fold, arm and group. Null is a value."""
+    keyed = cells.withColumn("group", F.to_json(F.struct(*_FIT, *by)))
+    totals = keyed.groupBy("group").agg(*[F.sum(each).alias(name) for name, each in values.items()])
+    return join_lookup(keyed, totals, ["group"]).drop("group")
+
+
+def _with_base_rate(cells: DataFrame) -> DataFrame:
+    likes, views = F.col("seen_likes"), F.col("seen_views")
+    arms = _with_group_totals(cells, [], arm_likes=likes, arm_views=views)
+    rates = F.try_divide("os_likes", "os_views"), F.try_divide("arm_likes", "arm_views")
+    rate = _between_0_and_1(F.coalesce(*rates, F.lit(0.0))).alias("rate")
+    return _with_group_totals(arms, ["os"], os_likes=likes, os_views=views).select(*cells.columns, rate)
+
+
+def _corrected(cells: DataFrame, by: list[Column | str]) -> DataFrame:
+    """The cells with each group's residual added to their ``rate``, if that is clearly better."""
+    rate, views = F.col("rate"), F.col("left_out_views")
+    # A decimal sum is the same in any order of the rows.
+    surplus = (F.col("seen_likes") - rate * F.col("seen_views")).cast("decimal(28, 9)")
+    grouped = _with_group_totals(cells, by, surplus=surplus, group_views=F.col("seen_views"))
+
+    def moved(trusted: int) -> Column:
+        return _between_0_and_1(rate + F.col("surplus").cast("double") / (F.col("group_views") + trusted))
+
+    def trial(trusted: int) -> Column:
+        step, midway = moved(trusted) - rate, (moved(trusted) + rate) / 2
+        gain = 2 * step * (F.col("left_out_likes") - views * midway)
+        variance = 4 * step * step * views * midway * (1 - midway)
+        return F.struct(measures.total(gain), measures.total(variance), F.lit(trusted))
+
+    gain, variance, trusted = max(grouped.agg(*map(trial, _TRUSTED_VIEWS)).first())
+    if gain <= _LEAST_EVIDENCE * math.sqrt(variance):
+        return cells
+    return materialize(grouped.withColumn("rate", moved(trusted)).select(cells.columns))
 
 
 def profile_uplift(feed: DataFrame, pair: ArmPair, period: Period, training: Period) -> DataFrame:
     """Predicted click-through rate in both arms for every profile with views in ``period``.
 
-    Only rows in ``training`` shape a prediction, so the rest of the period can score it. A
-    regression shares strength between similar profiles, and a profile's own rate takes over
-    as its views grow.
+    Only rows in ``training`` shape a prediction, so the rest of the period can score it.
     """
-    arms = []
-    for treated, arm in zip((False, True), pair):
-        seen = training.holds() & (F.col("exp_group") == arm)
-        arms.append(
-            F.struct(
-                F.lit(treated).alias("treated"),
-                F.count_if(seen & measures.is_like()).alias("seen_likes"),
-                F.count_if(seen & measures.is_view()).alias("seen_views"),
-            )
-        )
-    cells = materialize(
-        in_arms(during(feed, period), pair)
-        .groupBy(*PROFILE)
-        .agg(measures.views(), F.array(*arms).alias("arms"))
-        .where(F.col("views") > 0)
-        .select(*PROFILE, "views", F.inline("arms"))
-    )
-    borrowed_likes = _TRUSTED_VIEWS * _between_0_and_1(F.col("prediction"))
-    blended = (F.col("seen_likes") + borrowed_likes) / (F.col("seen_views") + _TRUSTED_VIEWS)
-    rate = _between_0_and_1(blended)
+    cells = materialize(_with_base_rate(materialize(_cells(feed, pair, period, training))))
+    for by in _groupings():
+        cells = _corrected(cells, by)
     return (
-        _with_regression(cells)
+        cells.where((F.col("fold") == _FOLDS) & (F.col("views") > 0))
         .groupBy(*PROFILE, "views")
         .agg(
-            F.max(F.when(~F.col("treated"), rate)).alias("ctr_control"),
-            F.max(F.when(F.col("treated"), rate)).alias("ctr_treatment"),
+            F.max(F.when(~F.col("treated"), F.col("rate"))).alias("ctr_control"),
+            F.max(F.when(F.col("treated"), F.col("rate"))).alias("ctr_treatment"),
         )
         .withColumn("uplift", F.col("ctr_treatment") - F.col("ctr_control"))
     )

@@ -37,7 +37,7 @@ def treatment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def responder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that tell treated users who began to like more from those who like less."""
     logs = Inputs(spark, data_dir).logs()
-    return responders.responder_rules(*logs, PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, SEED)
+    return responders.responder_rules(*logs, PRE_PERIOD, TEST_PERIOD, MAIN_PAIR)
 
 
 def return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

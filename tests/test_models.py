@@ -2,11 +2,14 @@
 
 import itertools
 import math
+import random
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from feedgauge import Inputs
@@ -101,11 +104,11 @@ def test_the_smoothing_weight_maximizes_the_likelihood(spark, arms):
     assert [fit[2:] for fit in fits[3:]] == [(0, None), (1, None)]
 
 
-def test_uplift_beats_rates_by_os_on_held_out_days(spark, large_dir):
+def held_out_errors(log):
+    """The errors of the uplift model, and of the training rate per arm and os."""
     profile = list(uplift.PROFILE)
-    feed = frame(Inputs(spark, large_dir).feed).query(
-        "exp_group in (1, 2) and '2022-09-03' <= time < '2022-09-10'"
-    )
+    model = frame(uplift.profile_uplift(log, MAIN_PAIR, TEST_PERIOD, UPLIFT_TRAINING))
+    feed = frame(log).query("exp_group in (1, 2) and '2022-09-03' <= time < '2022-09-10'")
     feed = feed.assign(liked=feed.action == "like", viewed=feed.action == "view")
 
     def rates(rows, keys):
@@ -117,15 +120,30 @@ def test_uplift_beats_rates_by_os_on_held_out_days(spark, large_dir):
     )
     scored = (
         rates(feed[feed.time >= "2022-09-08"], ["exp_group", *profile])
-        .merge(frame(models.treatment_uplift_model(spark, large_dir)), on=profile)
+        .merge(model, on=profile)
         .merge(by_os[["exp_group", "os", "by_os"]])
     )
     predicted = scored.ctr_control.where(scored.exp_group == 1, scored.ctr_treatment)
-    errors = [
+    return [
         np.average((guess - scored.rate) ** 2, weights=scored.viewed)
         for guess in (predicted, scored.by_os)
     ]
-    assert errors[0] < errors[1]
+
+
+def test_uplift_beats_rates_by_os_on_held_out_days(spark, large_dir):
+    model, by_os = held_out_errors(Inputs(spark, large_dir).feed)
+    assert model < by_os
+
+
+def test_uplift_is_no_worse_where_five_systems_explain_everything(spark):
+    rng, rows = random.Random(0), []
+    rates = {"a": 0.2, "b": 0.2, "c": 0.2, "d": 0.05, "e": 0.5}
+    for os in rng.choices(list(rates), [25, 22, 21, 16, 16], k=60_000):
+        who = {"age": rng.randrange(15, 60), "gender": rng.randrange(2), "source": rng.choice("xy")}
+        row = view(1, f"09-0{rng.randint(3, 9)}", os=os, exp_group=rng.choice(MAIN_PAIR), **who)
+        rows += [row, row | {"action": "like"}] if rng.random() < rates[os] else [row]
+    model, by_os = held_out_errors(feed_of(spark, *rows))
+    assert model <= by_os
 
 
 def area_under_curve(scores, outcomes):
@@ -175,6 +193,21 @@ def test_the_forecast_follows_growth_and_ignores_a_spike(spark):
     assert (week.expected[~at_nine] == 0).all()
 
 
+def test_the_forecast_learns_from_days_that_are_months_old(spark):
+    feed = feed_of(spark, *[view(1, f"06-{day:02} 09:00") for day in range(6, 13)] * 10)
+    week = frame(forecast.forecast_week(feed, messages_of(spark), PREDICTION_CUTOFF))
+    assert week.query("expected > 0").expected.tolist() == pytest.approx([10] * 7)
+
+
+def test_a_visit_of_months_ago_tells_loyal_users_from_new_ones(spark):
+    loyal = [view(user, day) for user in range(40) for day in ("03-01", "09-01", "09-06")]
+    passing = [view(user, "09-01") for user in range(40, 80)]
+    feed = feed_of(spark, *loyal, *passing, view(100, "03-01"), view(100, "09-08"), view(101, "09-08"))
+    users = returns.predict_returns(feed, messages_of(spark), PREDICTION_CUTOFF)
+    chances = dict(tuples(users, "user_id", "probability"))
+    assert chances[100] > 0.7 > 0.3 > chances[101]
+
+
 def test_later_rows_never_change_a_prediction(spark, awkward_dir):
     feed, messages = Inputs(spark, awkward_dir).logs()
 
@@ -209,7 +242,7 @@ def test_the_rules_recover_a_planted_split(spark):
         rows += engagement(user, 2, 5, "08-30 12:00", **who)
         rows += engagement(user, 3 if gains else 1, 5, "09-05 12:00", **who)
     rules = responders.responder_rules(
-        feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR, seed=1
+        feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR
     )
 
     (gaining,) = [rule for rule in records(rules) if rule["response"] == "likes more"]
@@ -221,6 +254,21 @@ def test_the_rules_recover_a_planted_split(spark):
     assert frame(rules).users.sum() == 80
 
 
+def test_the_rules_can_name_the_fourth_most_common_source(spark):
+    rows = []
+    for user, source in enumerate("a" * 30 + "b" * 25 + "c" * 20 + "d" * 15 + "e" * 10):
+        who = {"exp_group": MAIN_PAIR.treatment, "source": source}
+        rows += engagement(user, 2, 5, "08-30 12:00", **who)
+        rows += engagement(user, 3 if source == "d" else 1, 5, "09-05 12:00", **who)
+    rules = responders.responder_rules(
+        feed_of(spark, *rows), messages_of(spark), PRE_PERIOD, TEST_PERIOD, MAIN_PAIR
+    )
+    assert tuples(rules, "rule", "response", "users") == [
+        ("source is 'd'", "likes more", 15),
+        ("source is not 'd'", "likes less", 85),
+    ]
+
+
 def scatter(points, labels):
     return sum(
         ((points[labels == label] - points[labels == label].mean(0)) ** 2).sum()
@@ -257,6 +305,21 @@ def test_segments_are_tight_and_repeatable(spark, request, data):
     assert first.equals(second)
 
 
+def test_segments_depend_on_neither_cluster_size_nor_row_order(spark, sample_dir):
+    users, labels = segments.usage_totals(*Inputs(spark, sample_dir).logs()), []
+    for cores in (2, 4, 8):
+        shuffled = users.repartition(cores).sortWithinPartitions(F.rand(cores))
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            labels.append(tuples(segments.segment_users(shuffled, seed=1), "user_id", "segment"))
+    assert labels[0] == labels[1] == labels[2]
+
+
+def test_segments_that_have_not_converged_are_refused(spark, sample_dir):
+    users = segments.usage_totals(*Inputs(spark, sample_dir).logs())
+    with pytest.raises(RuntimeError, match="not converged"):
+        segments.segment_users(users, seed=1, max_passes=1)
+
+
 @pytest.mark.parametrize("kinds", [1, 3, 5, 7])
 def test_few_kinds_of_users_with_one_very_common(spark, kinds):
     views = [1] * 500 + [3**kind for kind in range(kinds)]
