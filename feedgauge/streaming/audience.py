@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedgauge.functions.times import DAY, floor_time, utc_date
-from feedgauge.operators.common.reshape import app_events
+from feedgauge.operators.common.reshape import app_events, stack
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.schemas import FEED_LOG, MESSAGE_LOG
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -34,11 +29,6 @@ _AUDIENCE_TALLY = batches.tally_table("shared_audience_tally", SHARED_AUDIENCE.c
 _COHORT_TALLY = batches.tally_table("live_cohorts_tally", LIVE_COHORTS.columns)
 
 _COUNTED_OFFSETS = {"new_users": 0, "day1_users": 1, "day7_users": 7}
-# A block holds 2^13 user ids. A visit is one integer, the user's place in the block above the
-# day, so that sorted visits are in order of user and day.
-_BLOCK_BITS = 13
-_DAY_BITS = 32
-_DAY_ZERO = 2 ** (_DAY_BITS - 1)
 
 
 def start_shared_audience(
@@ -82,66 +72,59 @@ def start_shared_audience(
     return [batches.start_batches(counted, store, warehouse, "shared_audience", "update", interval)]
 
 
-def cohort_changes(feed: DataFrame) -> DataFrame:
-    """A stream of additions to, and withdrawals from, the counts of daily cohorts.
+def _running_days(feed: DataFrame) -> DataFrame:
+    """One streaming aggregate with each user's active ``days``, and the ``events`` of each day.
 
-    A user's state is their active days within a week of their first. The first day can only
-    move back, so later days can never matter. When a late row moves it, the user is withdrawn
-    from the old cohort and added to the new one. State is kept per block of neighbouring ids,
-    which bounds its size and lets one NumPy call serve many users.
+    The former are kept under a null ``day``. The batch's own rows travel beside both, and a
+    day is new to a user if those are all the events that it has.
     """
+    visits = feed.select("user_id", utc_date().alias("visited"))
+    state = (
+        visits.withColumn("day", F.explode(F.array("visited", F.lit(None))))
+        .groupBy("user_id", "day")
+        .agg(F.count("*").alias("events"), F.collect_set("visited").alias("days"))
+    )
+    return stack(state, visits.select("user_id", F.col("visited").alias("day"), F.lit(1).alias("added")))
+
+
+def _cohort_changes(batch: DataFrame) -> DataFrame:
+    """What a batch of ``_running_days`` adds to, and withdraws from, the daily cohorts."""
+
+    def standing(days: Column, sign: int) -> Column:
+        first = F.array_min(days)
+        counts = (
+            (sign * F.array_contains(days, F.date_add(first, offset)).cast("long")).alias(name)
+            for name, offset in _COUNTED_OFFSETS.items()
+        )
+        return F.struct(first.alias("cohort_date"), *counts)
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Grouped state has no map-side combine, so a hot user's repeats are dropped here.
-        for chunk in chunks:
-            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    def days_since_first(visits: np.ndarray) -> np.ndarray:
-        users = visits >> _DAY_BITS
-        return visits - visits[np.searchsorted(users, users)]
-
-    def counts(visits: np.ndarray, sign: int) -> pd.DataFrame:
-        offsets = days_since_first(visits)
-        flags = {name: sign * (offsets == offset) for name, offset in _COUNTED_OFFSETS.items()}
-        return pd.DataFrame({"day": (visits - offsets) % 2**_DAY_BITS - _DAY_ZERO, **flags})
-
-    def track(_: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = visits = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-        for chunk in rows:
-            visits = np.union1d(visits, chunk["visit"])
-            visits = visits[days_since_first(visits) <= max(_COUNTED_OFFSETS.values())]
-        if not np.array_equal(visits, known):
-            state.update((visits.tobytes(),))
-            changes = pd.concat([counts(known, -1), counts(visits, 1)])
-            yield changes.groupby("day", as_index=False).sum()
-
-    user_in_block = F.pmod("user_id", F.lit(2**_BLOCK_BITS))
-    visit = F.shiftleft(user_in_block, _DAY_BITS) + F.unix_date(utc_date()) + _DAY_ZERO
+    day, days = F.col("day"), F.col("days")
     return (
-        feed.select(F.shiftright("user_id", _BLOCK_BITS).alias("block"), visit.alias("visit"))
-        .mapInArrow(thin_out, "block BIGINT, visit BIGINT")
-        .groupBy("block")
-        .applyInPandasWithState(
-            track,
-            outputStructType=", ".join(f"{name} BIGINT" for name in ("day", *_COUNTED_OFFSETS)),
-            stateStructType="visits BINARY",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        batch.groupBy("user_id", "day")
+        .agg((F.sum("events") == F.sum("added")).alias("is_new"), F.max(days).alias("days"))
+        .groupBy("user_id")
+        .agg(
+            F.collect_list(F.when(F.col("is_new"), day)).alias("new_days"),
+            F.max(F.when(day.isNull(), days)).alias("days"),
         )
-        .withColumn("cohort_date", F.date_from_unix_date(F.col("day").cast("int")))
-        .drop("day")
+        .select(F.inline(F.array(standing(days, 1), standing(F.array_except(days, "new_days"), -1))))
+        .where(F.col("cohort_date").isNotNull())
     )
 
 
 def start_live_cohorts(
     inputs: Inputs, warehouse: Warehouse, interval: timedelta | None = None
 ) -> list[StreamingQuery]:
-    """Keep each day's new users, and how many were back one and seven days later, current."""
+    """Keep each day's new users, and how many were back one and seven days later, current.
+
+    When a late row moves a user's first day back, they are withdrawn from the old cohort and
+    added to the new one. A batch touches the state of its own users only, whatever their ids.
+    """
 
-    def store(changes: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes = _cohort_changes(batch)
         cohorts = batches.add_to_tally(warehouse, _COHORT_TALLY, changes, ["cohort_date"], batch_id)
         warehouse.replace(LIVE_COHORTS, cohorts.where(F.col("new_users") > 0))
 
-    changes = cohort_changes(inputs.feed_stream())
-    return [batches.start_batches(changes, store, warehouse, "live_cohorts", "append", interval)]
+    days = _running_days(inputs.feed_stream())
+    return [batches.start_batches(days, store, warehouse, "live_cohorts", "update", interval)]

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedgauge.functions import measures
+from feedgauge.functions.periods import distinct_dates
+from feedgauge.functions.times import week_start
 from feedgauge.operators.common.reshape import stack
 from feedgauge.session import is_local, overridden
 from feedgauge.sources.warehouse import Table, Warehouse
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_CHUNKS_FOLDED = 50
+_ONLY_PAGE = date(1970, 1, 1)
 
 
 def duration_text(span: timedelta) -> str:
@@ -104,27 +111,80 @@ def before_and_after(batch: DataFrame, keys: Sequence[str], counters: Sequence[s
     return touched.where(F.col(counters[0]).isNotNull())
 
 
+def count_in_tasks(rows: DataFrame, name: str) -> DataFrame:
+    """Fold equal rows of a stream together within each task, with their number as ``name``.
+
+    Streaming joins and deduplication combine nothing before their shuffle. After this a hot key
+    reaches them as a few rows per task.
+    """
+    keys = rows.columns
+
+    def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(chunks, _CHUNKS_FOLDED):
+            counted = pa.Table.from_batches(group).group_by(keys, use_threads=False)
+            yield from counted.aggregate([([], "count_all")]).rename_columns([*keys, name]).to_batches()
+
+    return rows.mapInArrow(fold, StructType([*rows.schema, StructField(name, LongType())]))
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes."""
+    return count_in_tasks(rows, "copies").drop("copies").dropDuplicates()
+
+
 def tally_table(name: str, columns: str) -> Table:
     """A table for ``add_to_tally``: ``columns`` are its keys and its sums."""
-    return Table(name, f"{columns}, changed_in BIGINT, slot INT", partition_by=("slot",))
+    bookkeeping = "changed_in BIGINT, page DATE, slot INT"
+    return Table(name, f"{columns}, {bookkeeping}", partition_by=("page", "slot"))
+
+
+def _pages_after(warehouse: Warehouse, tally: Table, pages: list[date], batch_id: int) -> DataFrame:
+    """Of each page, the slot that was written last up to that batch."""
+    written_in = F.col("written_in")
+    return (
+        warehouse.read(tally, only=pages)
+        .repartition("page")
+        .withColumn("written_in", F.max("changed_in").over(Window.partitionBy("page", "slot")))
+        .where(written_in <= batch_id)
+        .withColumn("latest", F.max(written_in).over(Window.partitionBy("page")))
+        .where(written_in == F.col("latest"))
+        .select(tally.schema.names)
+    )
 
 
 def add_to_tally(
-    warehouse: Warehouse, tally: Table, changes: DataFrame, keys: Sequence[str], batch_id: int
+    warehouse: Warehouse,
+    tally: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    batch_id: int,
+    day: Column | None = None,
 ) -> DataFrame:
-    """Add a batch's ``changes`` to a small table of sums, and return the new sums.
+    """Add a batch's ``changes`` to a table of sums, and return the pages that it touched.
 
-    Batches take turns between two slots, reading one and writing the other. A repeated batch
-    therefore starts from the same sums again, wherever its first attempt stopped.
-    ``changed_in`` is the last batch that touched a row.
+    A page holds the keys whose ``day`` lies in one week, so a batch rewrites as little after
+    years as on the first day. Without ``day`` there is one page, which is always returned. A
+    page takes turns between two slots, so a repeated batch starts from the same sums again,
+    wherever its first attempt stopped. ``changed_in`` is the last batch that touched a row.
     """
-    slot = batch_id % 2
-    sums = [name for name in tally.schema.names if name not in (*keys, "changed_in", "slot")]
-    earlier = warehouse.read(tally, only=[1 - slot] if batch_id else [])
-    updated = (
-        stack(changes.withColumn("changed_in", F.lit(batch_id)), earlier)
-        .groupBy(*keys)
-        .agg(*measures.totals(*sums), F.max("changed_in").alias("changed_in"))
-    )
-    warehouse.replace_partitions(tally, updated.withColumn("slot", F.lit(slot)))
-    return warehouse.read(tally, only=[slot])
+    sums = [name for name in tally.schema.names if name not in (*keys, "changed_in", *tally.layout)]
+    page = F.lit(_ONLY_PAGE) if day is None else week_start(day)
+    added = changes.groupBy(*keys, page.alias("page")).agg(*measures.totals(*sums))
+    with cached(added.withColumn("changed_in", F.lit(batch_id))) as added:
+        pages = distinct_dates(added, "page")
+        earlier = _pages_after(warehouse, tally, pages, batch_id - 1)
+        spare = F.coalesce(1 - F.max("slot").over(Window.partitionBy("page")), F.lit(0))
+        updated = (
+            stack(added, earlier)
+            .withColumn("slot", spare)
+            .groupBy(*keys, "page", "slot")
+            .agg(*measures.totals(*sums), F.max("changed_in").alias("changed_in"))
+        )
+        warehouse.replace_partitions(tally, updated)
+    return _pages_after(warehouse, tally, [_ONLY_PAGE] if day is None else pages, batch_id)
+
+
+def on_changed_days(sums: DataFrame, batch_id: int) -> DataFrame:
+    """The rows from ``add_to_tally`` whose ``event_date`` has a key that the batch touched."""
+    changed = sums.where(F.col("changed_in") == batch_id).select("event_date")
+    return sums.join(changed, "event_date", "left_semi")

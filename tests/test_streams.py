@@ -111,6 +111,20 @@ def test_a_crash_between_the_tally_and_its_table_adds_the_batch_once(folder, war
     assert (values["users_feed"], values["views"]) == (2, 3)
 
 
+@pytest.mark.parametrize("name", ["slices", "cohorts"])
+def test_a_late_row_touches_the_state_of_its_own_users_only(folder, warehouse, name):
+    start, table, sql = IN_ANY_ORDER[name]
+    rng = random.Random(0)
+    users = [rng.randrange(-(2**63), 2**63) for _ in range(2_000)]
+    whole_day = {"feed_actions": map(view, users), "message_actions": map(message, users, users[1:])}
+    wait_for(start(folder.add(**whole_day), warehouse))
+    late = {"feed_actions": [view(users[0], "09-17")], "message_actions": [message(1, users[0])]}
+    (query,) = start(folder.add(**late), warehouse)
+    wait_for([query])
+    assert 0 < sum(each.numRowsUpdated for each in query.lastProgress.stateOperators) <= 10
+    assert_holds(warehouse, table, folder, sql)
+
+
 def test_alerts_survive_a_crash_and_are_queued_once(folder, warehouse):
     run_with_a_crash(
         start_alerts, monitoring.STREAM_ALERTS, folder, warehouse, in_arrival_order=True
