@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from feedgauge.functions.periods import Period
-from feedgauge.jobs import alerts, dashboards, experiments, ingest, report, slices, upkeep
+from feedgauge.jobs import alerts, dashboards, delivery, experiments, ingest, report, slices, upkeep
 from feedgauge.operators.experiments.comparisons import ArmPair
 from feedgauge.operators.monitoring.bands import BandRule
 from feedgauge.plans.catalog import PLANS
@@ -29,20 +29,25 @@ COMMANDS: dict[str, Callable] = {
     "log-quality": upkeep.check_log_quality,
     "compact-feed": upkeep.compact_feed,
     "first-seen": upkeep.update_first_seen,
+    "attribute-history": upkeep.update_attribute_history,
     "slices": slices.load_daily_slices,
     "slices-backfill": slices.backfill_slices,
+    "slices-name": slices.name_slices,
     "slices-merge": slices.merge_arrivals,
     "slices-replay": slices.replay_slice_runs,
     "slices-reconcile": slices.reconcile_slices,
     "report": report.run_daily_report,
     "alerts": alerts.run_anomaly_alerts,
     "outbox": alerts.fill_outbox,
+    "delivery-log": delivery.update_delivery_log,
+    "delivery-due": delivery.list_parts_due,
     "dashboard-today": dashboards.refresh_today,
     "dashboard-history": dashboards.refresh_history,
     "dashboard-retention": dashboards.refresh_retention,
     "dashboard-campaigns": dashboards.refresh_campaigns,
     "audience-sketches": dashboards.refresh_audience_sketches,
     "split-check": experiments.run_split_check,
+    "power-check": experiments.run_power_check,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
     "stream-metrics": monitoring.start_live_metrics,
@@ -101,6 +106,8 @@ _OPTIONS = {
     "arms": _PAIR,
     "pairs": _PAIR | {"nargs": "+"},
     "seed": {"type": int, "help": "the same seed gives the same draws"},
+    "losses": {"type": int, "nargs": "+", "metavar": "PERCENT", "help": "shares of likes to drop"},
+    "sql_name": {"metavar": "NAME", "help": "the name under which SQL users see the table"},
     "rule": {"type": band_rule, "metavar": "SIGMAS,WINDOW", "help": "the alert band; default 3,6"},
     "fill_gaps": {"action": "store_true", "help": "judge empty quarter-hours as zero"},
     "dashboard_link": {"metavar": "URL", "help": "the link that alert texts end with"},

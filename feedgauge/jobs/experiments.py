@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
 from feedgauge.operators.common.reshape import by_metric, stack, stack_labelled
-from feedgauge.operators.experiments import bootstrap, methods, subsampling
+from feedgauge.operators.experiments import bootstrap, methods, power, subsampling
 from feedgauge.operators.experiments.comparisons import (
     PAIR_KEYS,
     ArmPair,
@@ -22,7 +22,13 @@ from feedgauge.operators.experiments.comparisons import (
     pair_columns,
 )
 from feedgauge.operators.experiments.metrics import with_linearized_likes
-from feedgauge.operators.experiments.units import arm_totals, unit_table, units_by_period
+from feedgauge.operators.experiments.units import (
+    arm_totals,
+    engagement_per,
+    in_arms,
+    unit_table,
+    units_by_period,
+)
 from feedgauge.operators.statistics.histograms import histogram
 from feedgauge.session import materialize, run_together
 from feedgauge.sources.inputs import Inputs
@@ -60,6 +66,9 @@ SPLIT_CHECKS = _analysis_table(
     "audience BIGINT, units_a BIGINT, units_b BIGINT, sample_size INT, false_positive_pct DOUBLE, "
     "passed BOOLEAN",
 )
+POWER_CHECKS = _analysis_table(
+    "power_checks", "metric STRING, test STRING, loss_pct INT, units BIGINT, significant_pct DOUBLE"
+)
 AB_TESTS = _analysis_table(
     "ab_tests",
     "metric STRING, test STRING, n_control BIGINT, n_treatment BIGINT, statistic DOUBLE, "
@@ -108,12 +117,13 @@ def run_split_check(
 
     Also stores the histograms of both arms' click-through rates and of the p-values.
     """
-    units = materialize(unit_table(inputs.feed, period, arms))
+    everyone = materialize(engagement_per(during(inputs.feed, period), "exp_group", "user_id"))
+    units = in_arms(everyone, arms)
     subsamples = subsampling.subsample_tests(units, arms, seed)
     tests = materialize(subsamples.tests)
     verdict = subsampling.false_positive_rate(tests).withColumns(
         {
-            "audience": during(inputs.feed, period).agg(measures.users()).scalar(),
+            "audience": everyone.agg(measures.users()).scalar(),
             "units_a": F.lit(subsamples.units_a),
             "units_b": F.lit(subsamples.units_b),
             "sample_size": F.lit(subsamples.sample_size),
@@ -130,6 +140,21 @@ def run_split_check(
     return analysis.read(SPLIT_CHECKS)
 
 
+def run_power_check(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    period: Period,
+    arms: ArmPair,
+    seed: int,
+    losses: Sequence[int] = power.LOSSES,
+) -> DataFrame:
+    """Re-split two untreated arms many times; how often each method finds each loss of likes."""
+    analysis = Analysis(warehouse, "power", period, [arms])
+    users = engagement_per(in_arms(during(inputs.feed, period), arms), "user_id")
+    analysis.store(POWER_CHECKS, power.method_power(users, seed, losses))
+    return analysis.read(POWER_CHECKS)
+
+
 def run_ab_test(
     inputs: Inputs,
     warehouse: Warehouse,

@@ -7,8 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.periods import Period
 from feedgauge.jobs import outbox
-from feedgauge.operators.reporting.daily_report import chart_series, week_over_week
+from feedgauge.jobs.upkeep import FIRST_SEEN
+from feedgauge.operators.etl.first_seen import as_members
+from feedgauge.operators.reporting.audience import daily_usage, usage_overview
+from feedgauge.operators.reporting.daily_report import chart_series, compare_days
 from feedgauge.session import materialize, run_together
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Table, Warehouse
@@ -23,16 +27,26 @@ REPORT_SERIES = Table(
 def run_daily_report(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the chart series, queue the digest, and return yesterday against a week earlier.
 
-    The digest is queued last, so whoever delivers it finds its charts complete.
+    Each log is scanned once, for eight days. Who was new a week ago comes from the first-seen
+    table, which only takes in the rows that have arrived since its last update. The digest is
+    queued last, so whoever delivers it finds its charts complete.
     """
-    feed, messages = inputs.logs()
+
+    def eight_days() -> tuple[DataFrame, DataFrame]:
+        usage = materialize(daily_usage(*inputs.logs(Period.trailing(run_date, days=8))))
+        return usage, materialize(usage_overview(usage))
+
+    (usage, days), first_seen = run_together(
+        inputs.spark, eight_days, lambda: FIRST_SEEN.catch_up(inputs, warehouse)
+    )
 
     def store_series() -> None:
-        series = chart_series(feed, messages, run_date).withColumn("run_date", F.lit(run_date))
-        warehouse.replace_where(REPORT_SERIES, series, F.col("run_date") == run_date)
+        series = chart_series(usage, days, as_members(first_seen), run_date)
+        this_run = F.col("run_date") == run_date
+        warehouse.replace_where(REPORT_SERIES, series.withColumn("run_date", F.lit(run_date)), this_run)
 
     _, comparison = run_together(
-        inputs.spark, store_series, lambda: materialize(week_over_week(feed, messages, run_date))
+        inputs.spark, store_series, lambda: materialize(compare_days(days, run_date))
     )
     outbox.queue(warehouse, outbox.report_message(comparison))
     return comparison

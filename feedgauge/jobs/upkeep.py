@@ -1,17 +1,15 @@
-"""Jobs that look after the raw logs: quality checks, compaction and the first-seen table."""
+"""Jobs that look after the raw logs: quality checks, compaction and the tables about users."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import ALL_TIME, Period, during
-from feedgauge.operators.etl import quality
-from feedgauge.operators.etl.first_seen import summarize_users
-from feedgauge.session import materialize
+from feedgauge.operators.etl import first_seen, history, quality
 from feedgauge.sources.inputs import Inputs
+from feedgauge.sources.summaries import Summary
 from feedgauge.sources.warehouse import Table, Warehouse
 
 LOG_QUALITY = Table(
@@ -27,18 +25,17 @@ COMPACT_FEED = Table(
     "copies BIGINT",
     partition_by=("event_date",),
 )
-# Updates take turns between two slots. The log of updates says which slot is current, and the
-# last arrival that it includes.
-FIRST_SEEN = Table(
+FIRST_SEEN = Summary(
     "first_seen",
-    "user_id BIGINT, first_time TIMESTAMP, last_time TIMESTAMP, first_source STRING, "
-    "last_os STRING, events BIGINT, source_time TIMESTAMP, os_time TIMESTAMP, slot INT",
-    partition_by=("slot",),
+    "user_id BIGINT, source STRING, first_time TIMESTAMP, last_time TIMESTAMP, events BIGINT, "
+    "last_os STRING, os_time TIMESTAMP",
+    merge=lambda update: first_seen.summarize_sources(update.new, update.known),
 )
-FIRST_SEEN_UPDATES = Table(
-    "first_seen_updates",
-    "last_arrival TIMESTAMP, merged_rows BIGINT, slot INT",
-    key=("last_arrival",),
+ATTRIBUTE_HISTORY = Summary(
+    "attribute_history",
+    "user_id BIGINT, version BIGINT, valid_from TIMESTAMP, valid_to TIMESTAMP, age INT, "
+    "gender INT, os STRING, source STRING, exp_group INT",
+    merge=lambda update: history.restate_history(*update),
 )
 
 
@@ -57,43 +54,18 @@ def compact_feed(inputs: Inputs, warehouse: Warehouse, period: Period = ALL_TIME
     return warehouse.read(COMPACT_FEED).where(days.touches())
 
 
-def _latest_update(warehouse: Warehouse) -> tuple[int | None, int | None]:
-    """The current slot and its last arrival in microseconds; both None before the first update."""
-    latest = [F.max_by("slot", "last_arrival"), F.unix_micros(F.max("last_arrival"))]
-    return tuple(warehouse.read(FIRST_SEEN_UPDATES).agg(*latest).first())
-
-
-def _users_in(warehouse: Warehouse, slot: int | None) -> DataFrame:
-    return warehouse.read(FIRST_SEEN, only=[] if slot is None else [slot]).drop("slot")
-
-
-def read_first_seen(warehouse: Warehouse) -> DataFrame:
-    """The current first-seen table."""
-    slot, _ = _latest_update(warehouse)
-    return _users_in(warehouse, slot)
-
-
 def update_first_seen(
     inputs: Inputs, warehouse: Warehouse, until: datetime | None = None
 ) -> DataFrame:
-    """Merge the feed rows that arrived since the last update into the first-seen table.
+    """Merge the new feed rows into the first-seen table, and return one row per user.
 
-    Only those rows are read, so an update that is repeated finds nothing to do. While the log
-    is being written, pass an ``until`` before which all arrivals are known to be stored.
-    The merged table goes to the spare slot and becomes current only once it is complete.
+    Only files with such rows are read, so an update that is repeated finds nothing to do.
     """
-    current, merged_through = _latest_update(warehouse)
-    batch = inputs.feed.where(Period(None, until).holds("received_at"))
-    if merged_through is not None:
-        batch = batch.where(F.col("received_at") > F.timestamp_micros(F.lit(merged_through)))
-    update = materialize(
-        batch.agg(F.max("received_at").alias("last_arrival"), F.count("*").alias("merged_rows"))
-    )
-    if update.first().merged_rows == 0:
-        return _users_in(warehouse, current)
+    return first_seen.per_user(FIRST_SEEN.catch_up(inputs, warehouse, until))
+
 
-    spare = 1 if current == 0 else 0
-    users = summarize_users(batch, known=_users_in(warehouse, current))
-    warehouse.replace_partitions(FIRST_SEEN, users.withColumn("slot", F.lit(spare)))
-    warehouse.insert_missing(FIRST_SEEN_UPDATES, update.withColumn("slot", F.lit(spare)))
-    return _users_in(warehouse, spare)
+def update_attribute_history(
+    inputs: Inputs, warehouse: Warehouse, until: datetime | None = None
+) -> DataFrame:
+    """Restate the attribute versions of the users with new feed rows, and return all versions."""
+    return ATTRIBUTE_HISTORY.catch_up(inputs, warehouse, until)

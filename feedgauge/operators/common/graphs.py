@@ -6,12 +6,13 @@ The edges of hubs are salted in every join.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.common.joins import fits_broadcast, hot_keys, join_hot
-from feedgauge.operators.common.reshape import stack
-from feedgauge.session import materialize, stage
+from feedgauge.operators.common.joins import Lookup, fits_broadcast, hot_keys, join_hot, measured
+from feedgauge.session import discard, scratch_folder, stage
 
 # Keeping a hash for a few passes lets a low-ranked vertex swallow a whole small-world cluster.
 _PASSES_PER_HASH = 3
@@ -56,14 +57,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = stage(_choose_leaders(edges, salt=len(passes) // _PASSES_PER_HASH))
         hubs = hot_keys(leaders, "vertex", "degree")
         labels = stage(_relabel(leaders, leaders, hubs, "label"))
-        passes.append(labels)
         merged = _relabel(edges, labels, hubs, "src", "dst")
+        used_up = [leaders, edges] if passes else [leaders]
         edges = stage(merged.where(F.col("src") != F.col("dst")).distinct())
+        passes.append(labels)
+        discard(*used_up)
 
     labels = passes.pop()
     for earlier in reversed(passes):
         crowded = hot_keys(earlier.groupBy("label").count(), "label", "count")
-        labels = stage(_relabel(earlier, labels, crowded, "label"))
+        later, labels = labels, stage(_relabel(earlier, labels, crowded, "label"))
+        discard(earlier, later)
 
     components = stage(
         labels.groupBy("label").agg(
@@ -74,36 +78,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_hot(labels, components, "label", giants).drop("label")
 
 
-def _with_arrivals(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add the ends of ``steps`` to the vertices reached; those not yet there get ``is_new``."""
-    arrivals = steps.withColumns({"vertex": F.col("dst"), "hops": F.col("hops") + 1})
-    known = F.col("is_new").isNotNull()
-    return (
-        stack(reached, arrivals)
-        .groupBy("vertex")
-        .agg(
-            F.min("hops").alias("hops"),
-            F.coalesce(F.min(F.when(known, F.col("origin"))), F.min("origin")).alias("origin"),
-            F.bool_and(~known).alias("is_new"),
-        )
-    )
+def _next_hop(edges: DataFrame, hubs: list[int], frontier: Lookup, seen: DataFrame) -> DataFrame:
+    """The vertices one step from the frontier that are not yet ``seen``, with their ``origin``."""
+    starts = frontier.rows.withColumnRenamed("vertex", "src")
+    if frontier.is_small:
+        steps = edges.join(F.broadcast(starts), "src")
+    else:
+        steps = join_hot(edges, starts, "src", hubs)
+    ends = steps.groupBy(F.col("dst").alias("vertex")).agg(F.min("origin").alias("origin"))
+    ends, is_small = measured(ends)
+    if is_small:
+        seen = seen.join(F.broadcast(ends), "vertex", "left_semi")
+    return ends.join(seen.select("vertex"), "vertex", "left_anti")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Per reachable ``vertex``: the least ``hops`` and the smallest ``origin`` at that distance.
 
-    ``origins`` has one row per ``vertex``. The search goes on until a step reaches nobody new.
-    While the frontier is small enough to broadcast, the edges aren't shuffled.
+    ``origins`` has one row per ``vertex``. The search goes on until a step reaches nobody new,
+    and each hop writes only its own vertices. While those are few enough to broadcast, neither
+    the edges nor the vertices of earlier hops are shuffled.
     """
-    edges = stage(edges)
+    spark, edges = edges.sparkSession, stage(edges)
     hubs = hot_keys(edges.groupBy("src").count(), "src", "count")
-    at_the_start = {"hops": F.lit(0), "origin": F.col("vertex"), "is_new": F.lit(True)}
-    reached = materialize(origins.withColumns(at_the_start))
-    while frontier_size := reached.where("is_new").count():
-        frontier = reached.where("is_new").select(F.col("vertex").alias("src"), "hops", "origin")
-        if fits_broadcast(edges.sparkSession, frontier_size, len(frontier.columns)):
-            steps = edges.join(F.broadcast(frontier), "src")
-        else:
-            steps = join_hot(edges, frontier, "src", hubs)
-        reached = materialize(_with_arrivals(reached, steps))
-    return reached.drop("is_new")
+    folder = scratch_folder(spark, "hops")
+    new = origins.select("vertex", F.col("vertex").alias("origin"))
+    reader = spark.read.schema(new.schema)
+    for hops in count():
+        new.write.parquet(f"{folder}/hops={hops}")
+        frontier, seen = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
+        if not (size := frontier.count()):
+            discard(edges)
+            return seen.select("vertex", "hops", "origin")
+        is_small = fits_broadcast(spark, size, len(frontier.columns))
+        new = _next_hop(edges, hubs, Lookup(frontier, is_small), seen)

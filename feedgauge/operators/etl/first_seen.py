@@ -1,50 +1,56 @@
-"""A mergeable summary per user: when they were first and last seen, and on what."""
+"""A mergeable summary of the feed: when users were first and last seen, and on what."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.times import utc_date
 from feedgauge.operators.common.reshape import stack
 
 
-def summarize_users(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per user of ``feed`` or of the earlier summary ``known``.
-
-    ``first_source`` and ``last_os`` skip nulls, and ties on time go to the smallest text.
-    Their own times are kept beside them, so the result doesn't depend on how the log was
-    cut into batches, nor on the order of the batches.
-    """
-    # Plain minima and maxima run as a hash aggregate; only their few rows need sorting below.
-    partial = (
-        feed.groupBy("user_id", F.col("source").alias("first_source"), F.col("os").alias("last_os"))
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.count("*").alias("events"),
-        )
-        .withColumns({"source_time": F.col("first_time"), "os_time": F.col("last_time")})
-    )
-    by_earliest = F.struct("source_time", "first_source")
+def _merged(parts: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     by_latest = F.struct((-F.unix_micros("os_time")).alias("recency"), "last_os", "os_time")
     return (
-        (partial if known is None else stack(partial, known))
-        .groupBy("user_id")
+        parts.groupBy(keys)
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            F.min(F.when(F.col("first_source").isNotNull(), by_earliest)).alias("origin"),
-            F.min(F.when(F.col("last_os").isNotNull(), by_latest)).alias("device"),
             F.sum("events").alias("events"),
+            F.min(F.when(F.col("last_os").isNotNull(), by_latest)).alias("device"),
+            *more,
         )
-        .select(
-            "user_id",
-            "first_time",
-            "last_time",
-            "origin.first_source",
-            "device.last_os",
-            "events",
-            "origin.source_time",
-            "device.os_time",
+        .select("*", "device.last_os", "device.os_time")
+        .drop("device")
+    )
+
+
+def summarize_sources(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per user and source of ``feed`` or of the earlier summary ``known``.
+
+    ``last_os`` skips nulls, and ties on time go to the smallest text. Its own time is kept
+    beside it, so the result depends neither on how the log was cut into batches nor on their order.
+    """
+    # Plain minima and maxima run as a hash aggregate; only their few rows need sorting later.
+    parts = (
+        feed.groupBy("user_id", "source", F.col("os").alias("last_os"))
+        .agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.count("*").alias("events"),
         )
+        .withColumn("os_time", F.col("last_time"))
     )
+    return _merged(parts if known is None else stack(parts, known), ["user_id", "source"])
+
+
+def per_user(summary: DataFrame) -> DataFrame:
+    """One row per user, with the ``first_source`` that is not null; ties go to the smallest."""
+    origin = F.min(F.when(F.col("source").isNotNull(), F.struct("first_time", "source")))
+    users = _merged(summary, ["user_id"], origin["source"].alias("first_source"))
+    return users.select("user_id", "first_time", "last_time", "first_source", "last_os", "events")
+
+
+def as_members(summary: DataFrame) -> DataFrame:
+    """Each (user, source) pair with its ``cohort_date``, as retention needs them."""
+    return summary.select("user_id", "source", utc_date("first_time").alias("cohort_date"))

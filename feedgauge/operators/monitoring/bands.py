@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import percent_change
-from feedgauge.functions.times import DAY
+from feedgauge.functions.times import DAY, QUARTER_HOUR
 from feedgauge.operators.common.ordering import top_rows
 
 BY_METRIC = ("metric",)
@@ -21,6 +21,8 @@ BY_METRIC = ("metric",)
 # A value must leave the band by more than floating-point noise.
 TOLERANCE = 1e-9
 
+_BUCKETS_PER_BLOCK = 2_048
+
 
 @dataclass(frozen=True)
 class BandRule:
@@ -103,6 +105,19 @@ def judge(
     )
 
 
+def judge_gapless(series: DataFrame, rule: BandRule = STANDARD_RULE) -> DataFrame:
+    """``judge`` for series that have every quarter-hour, a block of time in each task.
+
+    One wrong clock can make such a series decades long. Without gaps a bucket's predecessors
+    are known by time, so the last ones of each block are also lent to the next.
+    """
+    length = max(_BUCKETS_PER_BLOCK, rule.reach)
+    position = F.floor(F.unix_seconds("ts") / QUARTER_HOUR.total_seconds())
+    own, borrower = (F.floor((position + ahead) / length) for ahead in (0, rule.reach))
+    blocks = series.withColumn("block", F.explode(F.sequence(own, borrower)))
+    return judge(blocks, rule, [*BY_METRIC, "block"]).where(F.col("block") == own).drop("block")
+
+
 def firing(verdicts: DataFrame) -> DataFrame:
     """The verdicts that are alerts."""
     return verdicts.where(F.col("is_alert") == 1).drop("is_alert")

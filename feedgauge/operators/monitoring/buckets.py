@@ -88,6 +88,7 @@ def fill_gaps(counts: DataFrame, end: datetime) -> DataFrame:
         counts.groupBy("log_name")
         .agg(F.min("ts").alias("first_ts"))
         .withColumn("day", F.explode(days))
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "day")
         .withColumn("ts", F.explode(quarter_hours_of(F.date_from_unix_date("day"))))
         .where((F.col("ts") >= F.col("first_ts")) & (F.col("ts") < end))
         .select("log_name", "ts")

@@ -45,11 +45,29 @@ def daily_overview(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     Any row makes its user active; receiving a message doesn't.
     """
-    user_days = (
+    return _overview(
         app_events(feed, messages)
         .groupBy(event_date(), "user_id")
         .agg(*_product_use(), measures.views(), measures.likes(), measures.messages())
     )
+
+
+def daily_usage(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``events`` and counters per day, user, log, source and action: all that a report needs."""
+    return (
+        app_events(feed, messages)
+        .groupBy(event_date(), "user_id", "log_name", "source", "action")
+        .agg(F.count("*").alias("events"), measures.views(), measures.likes(), measures.messages())
+    )
+
+
+def usage_overview(usage: DataFrame) -> DataFrame:
+    """``daily_overview``, from ``daily_usage``."""
+    counters = measures.totals("views", "likes", "messages")
+    return _overview(usage.groupBy("event_date", "user_id").agg(*_product_use(), *counters))
+
+
+def _overview(user_days: DataFrame) -> DataFrame:
     audiences = {
         "dau_any": F.count("*"),
         "dau_feed": F.count_if("in_feed"),

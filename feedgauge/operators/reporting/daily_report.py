@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
-from feedgauge.functions.periods import Period, during, on_dates
+from feedgauge.functions.periods import Period, on_dates
 from feedgauge.functions.text import change_text, number_text
 from feedgauge.functions.times import DAY, WEEK
 from feedgauge.operators.common.reshape import by_metric, stack
-from feedgauge.operators.reporting.audience import actions_by_day, daily_overview
+from feedgauge.operators.reporting.audience import daily_overview
 from feedgauge.operators.reporting.retention import cohort_curve
+from feedgauge.sources.schemas import FEED_LOG
 
 # The report's metrics in the digest's order, each with its label and decimal places.
 REPORT_METRICS = {
@@ -32,9 +33,13 @@ def week_over_week(feed: DataFrame, messages: DataFrame, run_date: date) -> Data
 
     Only those two days are read. A day without rows has counts of 0 and no rate.
     """
+    dates = [run_date - DAY, run_date - DAY - WEEK]
+    return compare_days(daily_overview(on_dates(feed, dates), on_dates(messages, dates)), run_date)
+
+
+def compare_days(days: DataFrame, run_date: date) -> DataFrame:
+    """``week_over_week``, from a ``daily_overview`` that covers both days."""
     report_date = run_date - DAY
-    dates = [report_date, report_date - WEEK]
-    days = daily_overview(on_dates(feed, dates), on_dates(messages, dates))
 
     def value_on(day: date, metric: str) -> Column:
         value = F.max(F.when(F.col("event_date") == day, F.col(metric))).cast("double")
@@ -75,13 +80,17 @@ def digest(comparison: DataFrame) -> DataFrame:
     return comparison.groupBy("report_date").agg(text.alias("text"))
 
 
-def chart_series(feed: DataFrame, messages: DataFrame, run_date: date) -> DataFrame:
+def chart_series(
+    usage: DataFrame, days: DataFrame, members: DataFrame, run_date: date
+) -> DataFrame:
     """The last seven days of the report's seven panels as (metric, series, event_date, value).
 
+    They come from the ``daily_usage``, its overview and the cohort members of all history.
     A panel has a point only on the days that have rows behind it.
     """
     week = Period.trailing(run_date, days=7)
-    days = daily_overview(during(feed, week), during(messages, week))
+    days = days.where(week.touches())
+    in_feed = usage.where(week.touches() & (F.col("log_name") == FEED_LOG))
     audience_behind = {
         "dau_any": "dau_any",
         "dau_feed": "dau_feed",
@@ -102,8 +111,8 @@ def chart_series(feed: DataFrame, messages: DataFrame, run_date: date) -> DataFr
             F.col(value).cast("double").alias("value"),
         )
 
-    actions = actions_by_day(during(feed, week))
-    retention = cohort_curve(feed, week.first_day, week)
+    actions = in_feed.groupBy("event_date", "action").agg(*measures.totals("events"))
+    retention = cohort_curve(members, in_feed, week.first_day)
     return stack(
         points(single_lines, F.col("metric"), F.lit("all"), "value"),
         points(actions, F.lit("actions"), F.col("action"), "events"),

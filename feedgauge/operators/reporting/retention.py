@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import Period, during
-from feedgauge.functions.times import DAY, event_date, utc_date
+from feedgauge.functions.times import utc_date
+from feedgauge.operators.common.joins import measured
 from feedgauge.operators.reporting.audience import active_days
 
 RETURN_OFFSETS = (1, 3, 7, 14, 28)
@@ -32,26 +33,21 @@ def with_day_offset(user_days: DataFrame) -> DataFrame:
     )
 
 
-def cohort_curve(feed: DataFrame, cohort_date: date, period: Period) -> DataFrame:
-    """Per day of ``period`` and source, the activity of the members first seen on ``cohort_date``.
+def cohort_curve(members: DataFrame, visits: DataFrame, cohort_date: date) -> DataFrame:
+    """Per day and source, the activity of the ``members`` first seen on ``cohort_date``.
 
+    ``visits`` has the ``user_id``, ``event_date`` and ``source`` of feed rows, repeats allowed.
     ``total_users`` counts a member once for each source under which its user was active that
     day. ``retention_matrix`` counts each member once.
     """
-    members = cohort_members(during(feed, Period.before(cohort_date + DAY)))
-    cohort = members.where(F.col("cohort_date") == cohort_date)
-    activity = (
-        during(feed, period)
-        .select("user_id", event_date(), "source")
-        .distinct()
-        .groupBy("user_id", "event_date")
-        .agg(F.count("*").alias("sources"))
-    )
-    return (
-        activity.join(cohort, "user_id")
-        .groupBy("event_date", "source")
-        .agg(F.sum("sources").alias("total_users"))
-    )
+    cohort = members.where(F.col("cohort_date") == cohort_date).select("user_id", "source")
+    visits = visits.select("user_id", "event_date", F.col("source").alias("active_source"))
+    cohort, is_small = measured(cohort)
+    if is_small:
+        active = visits.join(F.broadcast(cohort), "user_id").distinct()
+    else:
+        active = visits.distinct().join(cohort, "user_id")
+    return active.groupBy("event_date", "source").agg(F.count("*").alias("total_users"))
 
 
 def retention_matrix(feed: DataFrame) -> DataFrame:

@@ -36,19 +36,23 @@ def _z_score() -> Column:
     return F.when(is_defined, F.try_divide(distance, F.sqrt(variance)))
 
 
-def mann_whitney_test(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mann_whitney_test(
+    samples: DataFrame, by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """Per ``by`` group: both sizes, the control's ``u`` with ties counting half, and ``p_value``.
 
     Samples are first counted per distinct value, so heavy ties shrink the work instead of
     skewing it. Values are then merged within blocks, and blocks within the group. The p-value
     is the normal approximation; null if an arm has under two values or all values are equal.
+    ``copies`` names a column that says how many samples each row stands for.
     """
+    counted = F.when(F.col("value").isNotNull(), F.col(copies) if copies else F.lit(1))
     tied = (F.col("n_control") + F.col("n_treatment")).cast("double")
     values = (
         samples.groupBy(*by, "value")
         .agg(
             *[
-                F.count(F.when(F.col("treated") == treated, F.col("value"))).alias(f"n_{role}")
+                measures.total(counted, F.col("treated") == treated).alias(f"n_{role}")
                 for role, treated in ROLES.items()
             ]
         )

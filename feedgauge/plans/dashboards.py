@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import dashboards
-from feedgauge.operators.reporting import behaviour, campaigns, retention
+from feedgauge.operators.reporting import behaviour, campaigns, funnel, retention
 from feedgauge.plans.settings import PAST_DAYS, RUN_DATE, RUN_TIME
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Warehouse
@@ -58,3 +58,8 @@ def like_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's conversations get an answer, and how fast."""
     return behaviour.reciprocity(Inputs(spark, data_dir).messages)
+
+
+def newcomer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's newcomers by source, from first view to a like and a first conversation."""
+    return funnel.newcomer_funnel(*Inputs(spark, data_dir).logs(PAST_DAYS))

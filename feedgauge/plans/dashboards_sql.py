@@ -150,3 +150,37 @@ talks AS (
 SELECT event_date, count(*) AS conversations, count(wait) AS mutual_conversations,
        CAST(sum(messages) AS BIGINT) AS messages, median(wait) AS median_wait_seconds
 FROM talks GROUP BY ALL"""
+
+
+def _next_step(step: int, previous: str, events: str) -> str:
+    return f"""(
+    SELECT user_id, entered, source, {step} AS step, min(later.time) AS time
+    FROM {previous} JOIN ({events}) AS later USING (user_id)
+    WHERE later.time >= {previous}.time AND later.time < entered + INTERVAL 168 HOUR
+    GROUP BY ALL)"""
+
+
+NEWCOMER_FUNNEL = f"""
+WITH {LOGS},
+past AS (FROM feed WHERE {IN_THE_PAST}),
+exchanges AS (FROM sent WHERE {IN_THE_PAST} AND user_id <> receiver_id),
+viewed AS (
+    SELECT user_id, time AS entered, source, 1 AS step, time FROM past WHERE action = 'view'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY time, source NULLS LAST) = 1
+),
+liked AS {_next_step(2, "viewed", "SELECT user_id, time FROM past WHERE action = 'like'")},
+wrote AS {_next_step(3, "liked", "SELECT user_id, time FROM exchanges")},
+heard AS {_next_step(4, "wrote", "SELECT receiver_id AS user_id, time FROM exchanges")},
+reached AS (FROM viewed UNION ALL FROM liked UNION ALL FROM wrote UNION ALL FROM heard),
+steps AS (
+    SELECT CAST(asked.entered AS DATE) AS cohort_date, asked.source, step,
+           count(reached.time) AS users,
+           median((epoch_us(reached.time) - epoch_us(asked.entered)) / 1e6) AS median_seconds
+    FROM (SELECT user_id, entered, source, unnest([1, 2, 3, 4]) AS step FROM viewed) AS asked
+    LEFT JOIN reached USING (user_id, step) GROUP BY ALL
+)
+SELECT cohort_date, source, step, users,
+       users / nullif(lag(users) OVER (PARTITION BY cohort_date, source ORDER BY step), 0)
+           AS conversion,
+       median_seconds
+FROM steps"""

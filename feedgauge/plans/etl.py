@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.functions.periods import during
+from feedgauge.functions.periods import Period, during
 from feedgauge.jobs import ingest, upkeep
 from feedgauge.jobs import slices as slice_jobs
 from feedgauge.operators.etl import activity, quality, slices
 from feedgauge.plans.settings import (
-    FIRST_SEEN_FIRST_LOAD,
     PAST_DAYS,
     RUN_DATE,
     SLICES_FIRST_LOAD,
+    USER_TABLES_FIRST_LOAD,
     YESTERDAY,
 )
+from feedgauge.sources.adhoc import WEEKLY_SLICES_TEXT
 from feedgauge.sources.exports import FEED_EXPORT
 from feedgauge.sources.inputs import Inputs
-from feedgauge.sources.warehouse import Warehouse
+from feedgauge.sources.warehouse import Warehouse, scratch_name
 
 
 def ingest_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,15 @@ def compact_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-seen table after a first load and a merge of everything that arrived since."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    upkeep.update_first_seen(inputs, warehouse, until=FIRST_SEEN_FIRST_LOAD)
-    return upkeep.update_first_seen(inputs, warehouse).drop("source_time", "os_time")
+    upkeep.update_first_seen(inputs, warehouse, until=USER_TABLES_FIRST_LOAD)
+    return upkeep.update_first_seen(inputs, warehouse)
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's attribute versions after a first load and a merge of later arrivals."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    upkeep.update_attribute_history(inputs, warehouse, until=USER_TABLES_FIRST_LOAD)
+    return upkeep.update_attribute_history(inputs, warehouse)
 
 
 def user_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +116,15 @@ def slices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_jobs.backfill_slices(Inputs(spark, data_dir), Warehouse.scratch(spark), PAST_DAYS)
 
 
+def slice_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly totals asked in SQL of the named slice table, after a backfill, a load and a reload."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    name = scratch_name(slice_jobs.DAILY_SLICES)
+    for period in (Period.before(YESTERDAY.start), YESTERDAY, YESTERDAY):
+        slice_jobs.backfill_slices(inputs, warehouse, period, sql_name=name)
+    return spark.sql(WEEKLY_SLICES_TEXT, args={"table": name})
+
+
 def slices_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slice table after a first load and a merge of later arrivals, with what changed."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -126,6 +126,25 @@ SELECT user_id, min(time) AS first_time, max(time) AS last_time,
        count(*) AS events
 FROM feed GROUP BY ALL"""
 
+USER_ATTRIBUTE_HISTORY = f"""
+WITH {LOGS},
+moments AS (
+    SELECT user_id, time, age, gender, os, source, exp_group,
+           dense_rank() OVER (ORDER BY age NULLS FIRST, gender NULLS FIRST, os NULLS FIRST,
+                                       source NULLS FIRST, exp_group NULLS FIRST) AS state
+    FROM feed
+),
+greatest_states AS (
+    FROM moments QUALIFY row_number() OVER (PARTITION BY user_id, time ORDER BY state DESC) = 1
+),
+changes AS (
+    FROM greatest_states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY user_id ORDER BY time)
+)
+SELECT user_id, row_number() OVER in_order AS version, time AS valid_from,
+       lead(time) OVER in_order AS valid_to, age, gender, os, source, exp_group
+FROM changes WINDOW in_order AS (PARTITION BY user_id ORDER BY time)"""
+
 USER_DAY_FEED = f"WITH {LOGS} FROM {_feed_groups(IS_YESTERDAY)}"
 
 USER_DAY_MESSAGES = f"WITH {LOGS} FROM {_sender_groups(IS_YESTERDAY)}"
@@ -175,6 +194,11 @@ DAILY_SLICES_JOB = DAILY_SLICES
 
 SLICES_BACKFILL = f"WITH {LOGS} FROM {slices_of(IN_THE_PAST)}"
 
+SLICE_TABLE_SQL = f"""
+SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, dimension, dimension_value,
+       count(*) AS days, {", ".join(f"{total(name)} AS {name}" for name in _COUNTERS)}
+FROM ({SLICES_BACKFILL}) GROUP BY ALL"""
+
 SLICES_LATE_UPSERT = f"""
 WITH {LOGS}
 SELECT merged.*,

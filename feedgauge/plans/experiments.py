@@ -35,6 +35,12 @@ def aa_split_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_split_check(inputs, Warehouse.scratch(spark), PRE_PERIOD, UNTREATED_PAIR, SEED)
 
 
+def method_power_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each method's false alarms and power, from 1,000 random splits of two untreated arms."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    return jobs.run_power_check(inputs, warehouse, PRE_PERIOD, UNTREATED_PAIR, SEED)
+
+
 def ab_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis of the experiment; its seven test results."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

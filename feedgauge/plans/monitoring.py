@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import during
 from feedgauge.jobs.alerts import fill_outbox, recent_series, run_anomaly_alerts
+from feedgauge.jobs.delivery import update_delivery_log
 from feedgauge.operators.monitoring import alerts, bands, buckets, polls
-from feedgauge.plans.settings import DASHBOARD_LINK, RUN_TIME
+from feedgauge.plans.settings import DASHBOARD_LINK, RECEIPTS_FIRST_LOAD, RUN_TIME
 from feedgauge.sources.inputs import Inputs
 from feedgauge.sources.warehouse import Warehouse
 
@@ -28,6 +29,13 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_outbox(Inputs(spark, data_dir), Warehouse.scratch(spark), RUN_TIME, DASHBOARD_LINK)
 
 
+def outbox_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat message's delivery, after a first load and a merge of the later receipts."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    update_delivery_log(inputs, warehouse, until=RECEIPTS_FIRST_LOAD)
+    return update_delivery_log(inputs, warehouse, since=RECEIPTS_FIRST_LOAD)
+
+
 def feed_metrics_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's finished quarter-hours since yesterday."""
     return buckets.feed_buckets(during(Inputs(spark, data_dir).feed, RECENT))
@@ -69,6 +77,12 @@ def alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text for each metric that fires in its newest finished quarter-hour."""
+    verdicts = alerts.current_verdicts(metric_series(spark, data_dir))
+    return alerts.alert_texts(bands.firing(verdicts), DASHBOARD_LINK)
+
+
+def alert_message_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every alert over all history."""
     return alerts.alert_texts(alert_replay(spark, data_dir), DASHBOARD_LINK)
 

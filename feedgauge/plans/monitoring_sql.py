@@ -117,7 +117,34 @@ WITH {LOGS}
 SELECT metric, ts, value, top, bottom, prev_change_pct, day_change_pct
 FROM {_with_changes(banded(_WHOLE_SERIES))} WHERE is_alert = 1"""
 
-ALERT_MESSAGES = f"SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ALERT_REPLAY})"
+ALERT_MESSAGES = f"""
+SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ANOMALY_ALERT_JOB}) WHERE is_alert = 1"""
+
+ALERT_MESSAGE_HISTORY = f"SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ALERT_REPLAY})"
+
+OUTBOX_DELIVERY_LOG = """
+WITH messages AS (
+    FROM outbox_entries
+    QUALIFY row_number() OVER (PARTITION BY chat_id, kind, ts, metric
+                               ORDER BY queued_at, entry_id) = 1
+),
+parts AS (
+    SELECT entry_id, part_no, count(attempted_at) AS attempts,
+           min(attempted_at) FILTER (outcome = 'sent') AS sent_at
+    FROM (SELECT *, unnest(if(kind = 'report', [0, 1, 2, 3], [0, 1])) AS part_no FROM messages)
+    LEFT JOIN (SELECT DISTINCT * EXCLUDE (recorded_at) FROM delivery_receipts)
+        USING (chat_id, kind, ts, metric, part_no)
+    GROUP BY ALL
+)
+SELECT chat_id, kind, CAST(ts AS TIMESTAMP) AS ts, metric,
+       CAST(queued_at AS TIMESTAMP) AS queued_at, text,
+       CASE count(sent_at) WHEN count(*) THEN 'delivered' WHEN 0 THEN 'due' ELSE 'partial' END
+           AS status,
+       CAST(sum(attempts) AS BIGINT) AS attempts,
+       CAST(count(*) - count(sent_at) AS INT) AS parts_due,
+       min(part_no) FILTER (sent_at IS NULL) AS next_part,
+       CAST(if(count(sent_at) = count(*), max(sent_at), NULL) AS TIMESTAMP) AS delivered_at
+FROM messages JOIN parts USING (entry_id) GROUP BY ALL"""
 
 SAME_TIME_ALERTS = f"""
 WITH {LOGS}

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from feedgauge.functions import measures
 from feedgauge.functions.times import WEEK
 from feedgauge.operators.common.joins import join_lookup
+from feedgauge.operators.etl import activity
 from feedgauge.operators.experiments.bootstrap import bootstrap_ctr, replicate_differences
 from feedgauge.operators.experiments.units import arm_totals, unit_table
 from feedgauge.operators.monitoring import bands, buckets
 from feedgauge.operators.reporting.audience import active_days
 from feedgauge.operators.reporting.retention import cohort_members
-from feedgauge.plans.settings import MAIN_PAIR, RUN_DATE, SEED, TEST_PERIOD
+from feedgauge.plans.settings import MAIN_PAIR, RUN_DATE, SEED, TEST_PERIOD, YESTERDAY
 from feedgauge.session import materialize
 from feedgauge.sources.inputs import Inputs
 
@@ -33,6 +34,20 @@ def lifetime_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading.join(messages.groupBy("user_id").agg(measures.messages()), "user_id", "full")
 
 
+def yesterdays_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yesterday's feed and messenger counters, fully joined on five keys that may be null."""
+    feed, messages = Inputs(spark, data_dir).logs(YESTERDAY)
+    keys = [*activity.USER_DAY, *activity.ATTRIBUTES]
+    sides = [[F.col(f"{side}.{key}") for side in ("reading", "writing")] for key in keys]
+    joined = activity.feed_activity(feed).alias("reading").join(
+        activity.message_activity(messages).alias("writing"),
+        [one.eqNullSafe(other) for one, other in sides],
+        "full",
+    )
+    either = [F.coalesce(*both).alias(key) for key, both in zip(keys, sides)]
+    return joined.select(*either, *activity.COUNTERS)
+
+
 def newcomer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active day of the members first seen seven days ago."""
     feed = Inputs(spark, data_dir).feed

@@ -1,8 +1,9 @@
 """What the recipes in ``joining`` must return, in DuckDB's SQL."""
 
+from feedgauge.plans.etl_sql import USER_DAY_ACTIVITY
 from feedgauge.plans.monitoring_sql import series_of
 from feedgauge.plans.recipes.selecting_sql import LAST_WEEKS_NEWCOMERS
-from feedgauge.plans.shared_sql import LIKES, LOGS, UNITS, VIEWS
+from feedgauge.plans.shared_sql import IS_YESTERDAY, LIKES, LOGS, UNITS, VIEWS
 
 TWO_WAY_USERS = """
 SELECT user_id, count(receiver_id) AS sent,
@@ -15,6 +16,8 @@ WITH {LOGS}
 FROM (SELECT user_id, {VIEWS} AS views, {LIKES} AS likes FROM feed GROUP BY ALL)
 FULL JOIN (SELECT user_id, count(receiver_id) AS messages FROM sent GROUP BY ALL) USING (user_id)"""
 
+YESTERDAYS_PROFILES = f"FROM ({USER_DAY_ACTIVITY}) WHERE {IS_YESTERDAY}"
+
 NEWCOMER_VISITS = f"""
 WITH {LOGS}
 SELECT DISTINCT cohort.*, event_date

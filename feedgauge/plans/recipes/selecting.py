@@ -21,7 +21,7 @@ from feedgauge.plans.settings import (
 )
 from feedgauge.sources.adhoc import run_sql
 from feedgauge.sources.inputs import Inputs
-from feedgauge.sources.warehouse import Warehouse
+from feedgauge.sources.warehouse import Warehouse, scratch_name
 
 
 def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +44,10 @@ def senders_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_slice_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a slice table with the report's eight days; its rows per date and dimension."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.create(DAILY_SLICES)
-    stored = backfill_slices(Inputs(spark, data_dir), warehouse, REPORT_DAYS)
-    return stored.groupBy("event_date", "dimension").agg(F.count("*").alias("slices"))
+    """Create a named slice table with the report's eight days; its rows per date and dimension."""
+    name = scratch_name(DAILY_SLICES)
+    backfill_slices(Inputs(spark, data_dir), Warehouse.scratch(spark), REPORT_DAYS, sql_name=name)
+    return spark.table(name).groupBy("event_date", "dimension").agg(F.count("*").alias("slices"))
 
 
 def two_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:

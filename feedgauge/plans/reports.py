@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import during
-from feedgauge.functions.times import WEEK, midnight
+from feedgauge.functions.periods import Period, during
+from feedgauge.functions.times import DAY, event_date, midnight
 from feedgauge.jobs import dashboards
-from feedgauge.jobs.report import run_daily_report
+from feedgauge.jobs.report import REPORT_SERIES, run_daily_report
 from feedgauge.operators.reporting import audience, breakdowns, daily_report, retention
 from feedgauge.plans.settings import PAST_DAYS, REPORT_DAYS, RUN_DATE
 from feedgauge.sources.adhoc import FEED_AUDIENCE_TEXT, run_sql
@@ -49,7 +49,10 @@ def daily_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily activity, by source, of the users first seen seven days ago."""
-    curve = retention.cohort_curve(Inputs(spark, data_dir).feed, RUN_DATE - WEEK, PAST_DAYS)
+    feed, cohort_date = Inputs(spark, data_dir).feed, RUN_DATE - WEEK
+    members = retention.cohort_members(during(feed, Period.before(cohort_date + DAY)))
+    visits = during(feed, PAST_DAYS).select("user_id", event_date(), "source")
+    curve = retention.cohort_curve(members, visits, cohort_date)
     return curve.select(midnight("event_date").alias("date"), "source", "total_users")
 
 
@@ -65,8 +68,9 @@ def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day series behind the report's charts, each in date order."""
-    series = daily_report.chart_series(*Inputs(spark, data_dir).logs(), RUN_DATE)
-    return series.orderBy("metric", "series", "event_date")
+    warehouse = Warehouse.scratch(spark)
+    run_daily_report(Inputs(spark, data_dir), warehouse, RUN_DATE)
+    return warehouse.read(REPORT_SERIES).drop("run_date").orderBy("metric", "series", "event_date")
 
 
 def templated_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ PAST_DAYS = Period.before(RUN_DATE)
 
 # Where the incremental tables get their first state, by arrival time.
 SLICES_FIRST_LOAD = datetime(2022, 9, 16, 13, tzinfo=UTC)
-FIRST_SEEN_FIRST_LOAD = datetime(2022, 9, 12, tzinfo=UTC)
+USER_TABLES_FIRST_LOAD = datetime(2022, 9, 12, tzinfo=UTC)
+RECEIPTS_FIRST_LOAD = datetime(2022, 9, 16, tzinfo=UTC)
 
 # The ranking experiment, and the untreated week before it.
 PRE_PERIOD = Period.days(date(2022, 8, 27), date(2022, 9, 2))

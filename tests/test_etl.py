@@ -10,9 +10,8 @@ from feedgauge import Inputs, Period, Warehouse
 from feedgauge.jobs import ingest, slices, upkeep
 from feedgauge.jobs.slices import DAILY_SLICES
 from feedgauge.operators.etl.activity import full_message_activity, message_activity
-from feedgauge.operators.etl.first_seen import summarize_users
 from feedgauge.operators.etl.slices import daily_slices
-from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT
+from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, read_export_files
 from tests.building import RUN_DATE, at, day, feed_of, job_run, like, message, messages_of, view
 from tests.comparing import only, tuples
 from tests.failing import PlannedStop, stop_at_write
@@ -127,29 +126,38 @@ def test_jobs_can_read_the_compacted_feed(spark, folder, warehouse):
     assert tuples(slices.load_daily_slices(inputs, warehouse, RUN_DATE), "views") == [(2,)] * 3
 
 
-def test_first_seen_is_the_same_however_batches_are_cut_stopped_or_repeated(
-    spark, awkward_dir, warehouse
+def test_sql_sees_each_load_by_name_and_a_later_session_can_name_the_table(
+    spark, folder, warehouse
 ):
-    inputs = Inputs(spark, awkward_dir)
-    upkeep.update_first_seen(inputs, warehouse, until=at("09-03 00:00"))
-    with stop_at_write(upkeep.FIRST_SEEN_UPDATES), pytest.raises(PlannedStop):
-        upkeep.update_first_seen(inputs, warehouse)
-    for cut in ("09-12 00:00", "09-12 00:00", "09-01 00:00"):
-        upkeep.update_first_seen(inputs, warehouse, until=at(cut))
-    upkeep.update_first_seen(inputs, warehouse)
-    upkeep.update_first_seen(inputs, warehouse)
-    assert tuples(upkeep.read_first_seen(warehouse)) == tuples(summarize_users(inputs.feed))
-
-
-def test_a_late_row_moves_a_first_sighting_back(folder, warehouse):
-    upkeep.update_first_seen(folder.add(feed_actions=[view(1, source="ads")]), warehouse)
-    late = view(1, at("09-18 12:00") - timedelta(days=3), "09-19 08:00", source=None, os="Android")
-    user = only(upkeep.update_first_seen(folder.add(feed_actions=[late]), warehouse))
-    assert (user["first_time"], user["first_source"], user["last_os"]) == (
-        at("09-15 12:00"),
-        "ads",
-        "iOS",
-    )
+    def views_by_day(name):
+        text = f"SELECT event_date, views FROM {name} WHERE dimension = 'os'"
+        return tuples(spark.sql(text))
+
+    inputs = folder.add(feed_actions=[view(1, "09-17 12:00"), view(1)])
+    slices.load_daily_slices(inputs, warehouse, day("09-18"), sql_name="named_slices")
+    assert views_by_day("named_slices") == [(day("09-17"), 1)]
+    slices.load_daily_slices(inputs, warehouse, RUN_DATE, sql_name="named_slices")
+    assert views_by_day("named_slices") == [(day("09-17"), 1), (day("09-18"), 1)]
+    inputs = folder.add(feed_actions=[view(2)])
+    slices.load_daily_slices(inputs, warehouse, RUN_DATE, sql_name="named_slices")
+    assert views_by_day("named_slices") == [(day("09-17"), 1), (day("09-18"), 2)]
+
+    slices.name_slices(inputs, Warehouse(spark.newSession(), warehouse.root), "renamed_slices")
+    assert views_by_day("renamed_slices") == views_by_day("named_slices")
+    with pytest.raises(ValueError, match="already names a table"):
+        slices.name_slices(inputs, Warehouse.scratch(spark), "named_slices")
+
+
+def test_export_files_of_one_name_in_different_folders_are_all_loaded(spark, tmp_path, warehouse):
+    for folder in ("17", "18"):
+        (tmp_path / "exports" / folder).mkdir(parents=True)
+        # The line is made up for the test.
+        line = "1\t2\t2022-09-17 08:05:59\t30\t1\tiOS\n"
+        (tmp_path / "exports" / folder / "08.tsv").write_text(2 * line)
+        lines = read_export_files(spark, str(tmp_path / "exports"), MESSAGE_EXPORT)
+        manifest = ingest.load_new_files(lines, warehouse, MESSAGE_EXPORT)
+    assert tuples(manifest, "load_id", "accepted") == [(1, 2), (2, 2)]
+    assert len(set(tuples(ingest.line_outcomes(warehouse, MESSAGE_EXPORT), "line_id"))) == 4
 
 
 def loaded(warehouse, export):

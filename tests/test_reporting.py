@@ -2,15 +2,16 @@
 
 import pytest
 
-from feedgauge import Period
-from feedgauge.jobs import dashboards
+from feedgauge import Inputs, Period
+from feedgauge.functions.times import utc_date
+from feedgauge.jobs import dashboards, report
 from feedgauge.jobs.outbox import OUTBOX
 from feedgauge.jobs.report import REPORT_SERIES, run_daily_report
 from feedgauge.operators.reporting import audience, behaviour, retention
 from feedgauge.operators.reporting.daily_report import week_over_week
 from tests.building import RUN_DATE, at, day, engagement, feed_of, like, message, messages_of, view
 from tests.comparing import only, tuples
-from tests.failing import PlannedStop, stop_at_write
+from tests.failing import PlannedStop, stop_at_write, unreadable
 
 TWO_SUNDAYS = [*engagement(1, 15, 80, "09-18 10:00"), *engagement(1, 10, 100, "09-11 10:00")]
 
@@ -53,9 +54,34 @@ def test_a_retried_report_leaves_one_digest_and_one_set_of_series(folder, wareho
     assert "Messages: 1 (a week earlier 0, n/a)" in digest["text"]
 
 
+def test_the_next_report_scans_its_eight_days_once_and_nothing_older(
+    spark, tmp_path, warehouse, monkeypatch, capsys
+):
+    def arrive(name, rows):
+        dated = rows.withColumn("event_date", utc_date()).write.partitionBy("event_date")
+        dated.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+        return Inputs(spark, str(tmp_path))
+
+    arrive("message_actions", messages_of(spark, message(1, 2)))
+    history = [view(9, "08-01"), view(1, "08-02"), view(1, "09-12"), view(2, "09-12")]
+    run_daily_report(arrive("feed_actions", feed_of(spark, *history)), warehouse, day("09-18"))
+
+    materialize, write = report.materialize, warehouse._write
+    monkeypatch.setattr(report, "materialize", lambda rows: rows.explain() or materialize(rows))
+    monkeypatch.setattr(warehouse, "_write", lambda *call: call[1].explain() or write(*call))
+    inputs = arrive("feed_actions", feed_of(spark, view(1), view(2)))
+    with unreadable(next(tmp_path.glob("feed_actions.parquet/*08-02/*.parquet"))):
+        run_daily_report(inputs, warehouse, RUN_DATE)
+    scans = [line for line in capsys.readouterr().out.splitlines() if "Scan parquet" in line]
+    assert [sum(f"{name}#" in scan for scan in scans) for name in ("action", "file_size")] == [1, 1]
+    curve = warehouse.read(REPORT_SERIES, only=[RUN_DATE]).where("metric = 'retention'")
+    assert tuples(curve, "event_date", "value") == [(day("09-12"), 1), (day("09-18"), 1)]
+
+
 def test_a_user_with_two_sources_counts_twice_in_the_curve_but_once_in_the_matrix(spark):
     feed = feed_of(spark, view(1, source="ads"), view(1, source="organic"))
-    curve = retention.cohort_curve(feed, day("09-18"), Period.before(RUN_DATE))
+    visits = feed.withColumn("event_date", utc_date())
+    curve = retention.cohort_curve(retention.cohort_members(feed), visits, day("09-18"))
     assert tuples(curve, "source", "total_users") == [("ads", 2), ("organic", 2)]
     assert tuples(retention.retention_matrix(feed), "source", "active_users") == [
         ("ads", 1),

@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from feedgauge.operators.common.joins import (
     join_hot,
     join_lookup,
 )
+from feedgauge.operators.monitoring import bands, buckets
 from feedgauge.plans.catalog import PLANS, expected_sql
-from feedgauge.session import parameter_table
-from tests.building import RUN_DATE, feed_of, view
-from tests.comparing import assert_same_rows, run_duckdb, run_plans, settings, tuples
+from feedgauge.session import materialize, parameter_table
+from tests.building import RUN_DATE, at, feed_of, messages_of, view
+from tests.comparing import assert_same_rows, collect, run_duckdb, run_plans, settings, tuples
 
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: 0,
@@ -129,6 +131,9 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
         "experiment_scorecard",
         "pre_period_adjusted_test",
         "arm_switchers",
+        "newcomer_funnel",
+        "user_attribute_history",
+        "report_series",
     ]
     with settings(spark, AS_IF_HUGE):
         results = run_plans(spark, names, awkward_dir)
@@ -168,3 +173,23 @@ def test_the_nearest_origin_wins_over_a_smaller_one_further_away(spark):
         edges, parameter_table(spark, [(1,), (5,), (9,)], "vertex BIGINT")
     )
     assert tuples(reached) == [(1, 0, 1), (5, 0, 5), (9, 0, 9), (10, 1, 1), (20, 1, 5), (30, 2, 5)]
+
+
+def test_each_hop_writes_only_its_own_vertices(spark):
+    chain = parameter_table(spark, [(n, n + 1) for n in range(5)], "src BIGINT, dst BIGINT")
+    origins = spark.range(-500, 1).toDF("vertex")
+    reached = graphs.nearest_origins(chain, origins)
+    written = reached.groupBy("hops").agg(F.count("*"))
+    assert tuples(written) == [(0, 501), *[(hops, 1) for hops in range(1, 6)]]
+    assert spark.read.parquet(*reached.inputFiles()).count() == 506
+
+
+def test_a_series_stretched_by_a_wrong_clock_is_judged_alike_in_many_tasks(spark):
+    rng = random.Random(0)
+    times = [at("09-18") - timedelta(minutes=rng.randrange(900_000)) for _ in range(20_000)]
+    feed = feed_of(spark, *[view(1, time) for time in times])
+    counts = buckets.fill_gaps(buckets.bucket_counts(feed, messages_of(spark)), at("09-19"))
+    series = materialize(buckets.as_series(counts).where("metric = 'views'"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_task_share(bands.firing(bands.judge_gapless(series))) < 0.35
+    assert_same_rows(collect(bands.judge_gapless(series)), collect(bands.judge(series)))
