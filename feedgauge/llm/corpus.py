@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from feedgauge.operators.common.joins import Lookup, fits_broadcast
-from feedgauge.session import overridden, scratch_folder
+from feedgauge.session import overridden, stage
 
 # Two never-null numbers that identify a document and put documents in order.
 KEY = ("doc", "variant")
@@ -51,11 +51,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     Spark then knows its true size, and broadcasts it only within the session's own threshold.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
-    with overridden(spark, _WHILE_STORING):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with overridden(rows.sparkSession, _WHILE_STORING):
+        return stage(rows, _PARQUET_OPTIONS)
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:

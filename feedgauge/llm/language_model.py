@@ -23,6 +23,7 @@ from feedgauge.llm import arrays
 from feedgauge.llm.corpus import KEY, annotate, keyed, store, with_fields
 from feedgauge.llm.hmm import Hmm
 from feedgauge.llm.text import NON_SPACE, Texts, in_portions, text_function
+from feedgauge.session import discard
 
 SMOOTHING = 0.1
 
@@ -44,6 +45,7 @@ class LanguageModel(NamedTuple):
     hmm: Hmm
     lexicon: Broadcast
     tail: DataFrame
+    texts: int
     tokens: int
     distinct_tokens: int
     rare_mass: float
@@ -162,7 +164,9 @@ def train_language_model(
     for _ in range(passes):
         hmm = _reestimated(hmm, sequences, segment_tokens)
     rare_mass = rare_words + SMOOTHING * (distinct_words - len(emitted) + 1)
-    return LanguageModel(hmm, lexicon, tail, words + ends, distinct_words + (ends > 0), rare_mass)
+    discard(sequences)
+    distinct_tokens = distinct_words + (ends > 0)
+    return LanguageModel(hmm, lexicon, tail, ends, words + ends, distinct_tokens, rare_mass)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -196,7 +200,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rare_logs = F.col("listed_rare_logs") + unlisted_logs
     score = F.col("symbol_score") + rare_logs - F.col("n_rare") * math.log10(model.rare_mass)
     all_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
-    base_score = F.col("listed_logs") + unlisted_logs - F.col("n_tokens") * math.log10(all_mass)
+    token_logs = F.col("listed_logs") + unlisted_logs + math.log10(model.texts + SMOOTHING)
+    base_score = token_logs - F.col("n_tokens") * math.log10(all_mass)
+    unknown = F.col("n_unlisted") - F.col("found") + int(model.texts == 0)
     scores = (
         with_fields(rows.withColumn("n_unlisted", F.size("unlisted")).drop("unlisted"), forward)
         .drop("symbols")
@@ -205,7 +211,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .select(
             *KEY,
             "n_tokens",
-            (F.col("n_tokens") - F.col("n_unlisted") + F.col("found")).alias("n_known"),
+            (F.col("n_tokens") - unknown).alias("n_known"),
             score.alias("score"),
             base_score.alias("base_score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),

@@ -72,6 +72,12 @@ def test_scores_equal_a_plain_recursion_over_words(spark):
     assert np.array(found) == pytest.approx(np.array([expected(text) for text in texts]))
 
 
+def test_without_training_texts_not_even_the_end_is_known(spark):
+    model = train_language_model(documents(spark, []), passes=1)
+    scored = score_documents(documents(spark, [None, "a b"]), model)
+    assert in_order(scored, "n_tokens", "n_known", "base_score") == [(1, 0, 0), (3, 0, 0)]
+
+
 def test_the_states_learn_languages_that_counts_alone_cannot_see(spark):
     rng = random.Random(4)
     texts = [" ".join(f"{'abc'[n % 3]}{rng.randrange(20)}" for _ in range(100)) for n in range(330)]
