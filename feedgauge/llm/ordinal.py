@@ -12,8 +12,8 @@ import numpy as np
 
 from feedgauge.llm import arrays
 
-_L1_PENALTY = 0.7
-_L2_PENALTY = 0.01
+_L1_PENALTY = 0.1
+_L2_PENALTY = 0.05
 _FIRST_STEP, _LARGEST_STEP, _FINAL_STEP = 0.1, 1.0, 1e-3
 # Shrinking the largest allowed step by this factor makes every fit settle in bounded time.
 _COOLING = 0.99

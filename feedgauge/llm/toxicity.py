@@ -19,13 +19,18 @@ from pyspark.sql import functions as F
 from feedgauge.llm import arrays, ordinal
 from feedgauge.llm.corpus import store, with_fields
 from feedgauge.llm.ordinal import SparseRows
+from feedgauge.llm.shingle_sets import Similarity, shingle_sets
 from feedgauge.llm.text import ALPHANUMERIC, Texts, text_function
+from feedgauge.session import discard
 
 _STEM_BYTES = (4, 6, 8)
-# Density is the logarithm of one plus a term's count in this many terms.
+# Density is the logarithm of one plus a term's count in this many terms, scaled to at most 1.
+# Where presence explains the labels as well, the penalty on the weights therefore prefers it.
 _DENSITY_UNIT = 400
-# A term is considered if its likelihood-ratio statistic reaches this: three standard errors.
-_MIN_EVIDENCE = 9
+# A term is considered if its likelihood-ratio statistic reaches this: one chance in 10,000.
+_MIN_EVIDENCE = 15
+# Labelled texts are taken for near copies if they share one of so many lowest-hashing shingles.
+_SKETCH_SHINGLES = 4
 # A feature marks abuse if at least this share of the examples that have it are flagged.
 _MARKER_PRECISION = 0.9
 
@@ -55,7 +60,7 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> SparseRows:
     pairs = (offsets.searchsorted(found, "right") - 1) << 32 | numbers[found]
     pairs, counts = np.unique(pairs, return_counts=True)
     text, term = pairs >> 32, pairs & 0xFFFFFFFF
-    density = np.log1p(_DENSITY_UNIT * counts / np.diff(offsets)[text])
+    density = np.log1p(_DENSITY_UNIT * counts / np.diff(offsets)[text]) / np.log1p(_DENSITY_UNIT)
     return SparseRows(
         np.column_stack([2 * term, 2 * term + 1]).ravel(),
         np.column_stack([np.ones(len(term)), density]).ravel(),
@@ -100,6 +105,26 @@ class SeverityModel(NamedTuple):
         return chances @ self.grades, chances @ (self.grades > 0)
 
 
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """Thin out look-alikes of one grade, or every word of a much copied text would seem telling."""
+
+    def sketches(texts: Texts) -> list[list[np.ndarray]]:
+        sets = shingle_sets(texts, Similarity().shingle_words)
+        return [[np.resize(each.view(np.int64), _SKETCH_SHINGLES) for each in sets]]
+
+    name, sketch = F.xxhash64("text"), text_function(sketches, "lowest array<long>")("text")
+    firsts = (
+        labelled.select("grade", name.alias("name"), sketch["lowest"].alias("sketch"))
+        .select("grade", "name", F.posexplode("sketch").alias("rank", "shingle"))
+        .groupBy("grade", "rank", "shingle")
+        .agg(F.min("name").alias("name"))
+        .groupBy("name")
+        .count()
+        .where(F.col("count") == _SKETCH_SHINGLES)
+    )
+    return labelled.join(F.broadcast(store(firsts)), name == F.col("name"), "left_semi")
+
+
 def _telling_terms(labelled: DataFrame, limit: int) -> np.ndarray:
     """The terms that are most clearly commoner above the lowest grade, by the G-test."""
     texts_by_grade = dict(labelled.groupBy("grade").count().collect())
@@ -130,14 +155,14 @@ def labelled_examples(
     docs: DataFrame,
     labels: DataFrame,
     grade: str,
-    max_examples: int = 50_000,
-    max_terms: int = 4_096,
+    max_examples: int = 20_000,
+    max_terms: int = 2_048,
 ) -> Examples:
     """The training set from ``labels``, whose column ``grade`` is 0 for harmless documents.
 
     At most ``max_examples`` labels are used, chosen by hash, and the ``max_terms`` terms
     that go most clearly with higher grades. That bounds what reaches the driver. Null grades are
-    left out, and copies of a text count once, with their highest grade.
+    left out, and copies of a text count once, with their highest grade. So do near copies.
     """
     sample = (
         labels.select("doc_id", F.col(grade).cast("int").alias("grade"))
@@ -147,12 +172,13 @@ def labelled_examples(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = store(
+    sampled = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(F.max("grade").alias("grade"))
     )
+    labelled = _without_near_copies(sampled)
     vocabulary = _telling_terms(labelled, max_terms)
 
     def sparse_row(texts: Texts) -> list[pa.Array]:
@@ -162,6 +188,7 @@ def labelled_examples(
     row = text_function(sparse_row, "columns array<long>, values array<double>")("text")
     table = with_fields(labelled, row).withColumn("text", F.xxhash64("text")).toArrow()
     table = table.sort_by("text")
+    discard(sampled)
     columns, offsets = arrays.unnest(table["columns"].combine_chunks())
     rows = SparseRows(columns.to_numpy(), pc.list_flatten(table["values"]).to_numpy(), offsets)
     return Examples(vocabulary, rows, table["grade"].to_numpy())

@@ -8,8 +8,9 @@ from feedgauge.llm import ordinal
 from feedgauge.llm.arrays import offsets_of
 from feedgauge.llm.queries import read_table, severity_model
 from feedgauge.llm.toxicity import fit_severity, labelled_examples, score_toxicity
-from tests.llm.corpora import documents, in_order, prose, table
+from tests.llm.corpora import documents, in_order, prose, reworded, table
 
+LABELS = "doc_id long, toxic int"
 # Made-up insults of the grades 1 to 3.
 INSULTS = ["", "blorp", "zwinkle", "grumfug"]
 
@@ -36,10 +37,20 @@ def test_expected_severity_matches_the_grades_of_unseen_texts(spark):
         assert is_toxic == (n % 4 > 0)
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(10)
+    harmless = " ".join(f"word{n}x" for n in range(150))
+    texts = [f"{prose(rng, 30)} {INSULTS[n % 2]}" for n in range(200)]
+    texts += [f"{reworded(rng, harmless, 1)} blorp" for _ in range(100)]
+    labels = table(spark, [(n, int("blorp" in text)) for n, text in enumerate(texts)], LABELS)
+    examples = labelled_examples(documents(spark, texts), labels, "toxic")
+    assert len(examples.grades) < 205 and len(examples.vocabulary) < 5
+
+
 @pytest.mark.parametrize(("flags", "expected"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_labels_of_one_kind_give_a_constant(spark, flags, expected):
     docs = documents(spark, ["one", "two"])
-    model = severity_model(docs, table(spark, enumerate(flags), "doc_id long, toxic int"))
+    model = severity_model(docs, table(spark, enumerate(flags), LABELS))
     assert in_order(score_toxicity(docs, model), "toxic_chance") == [expected] * 2
 
 
