@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from feedgauge.llm.sieve import Sieve
 from feedgauge.operators.common.joins import Lookup, fits_broadcast
-from feedgauge.session import overridden, stage
+from feedgauge.session import discard, overridden, stage
 
 # Two never-null numbers that identify a document and put documents in order.
 KEY = ("doc", "variant")
@@ -23,6 +26,7 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+_STORED_ON_THE_WAY: ContextVar[list[DataFrame]] = ContextVar("stored_on_the_way")
 
 
 def _key_columns() -> list[Column]:
@@ -52,7 +56,27 @@ def store(rows: DataFrame) -> DataFrame:
     Spark then knows its true size, and broadcasts it only within the session's own threshold.
     """
     with overridden(rows.sparkSession, _WHILE_STORING):
-        return stage(rows, _PARQUET_OPTIONS)
+        stored = stage(rows, _PARQUET_OPTIONS)
+    _STORED_ON_THE_WAY.get([]).append(stored)
+    return stored
+
+
+def stored_alone[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result, and then free the tables that it stored on the way."""
+
+    @wraps(compute)
+    def conclude(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        on_the_way = []
+        outer = _STORED_ON_THE_WAY.set(on_the_way)
+        try:
+            rows = compute(*args, **kwargs)
+        finally:
+            _STORED_ON_THE_WAY.reset(outer)
+        result = store(rows)
+        discard(*on_the_way)
+        return result
+
+    return conclude
 
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
@@ -86,22 +110,32 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
 def _joined(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
     keys = [unused_name() for _ in KEY]
     details = F.struct(*(column for column in findings.columns if column not in KEY))
-    packed = store(findings).select(*KEY, details).toDF(*keys, name)
+    packed = findings.select(*KEY, details).toDF(*keys, name)
     return docs.withColumns(dict(zip(keys, _key_columns()))).join(packed, keys, how).drop(*keys)
 
 
 def annotate(
-    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column] = lambda found: found
+    docs: DataFrame,
+    findings: DataFrame,
+    fields: Callable[[Column], Column] = lambda found: found,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add to each document the ``fields`` made from its row of ``findings``.
 
-    ``findings`` has at most one row per ``KEY``. ``fields`` gets its other columns as a struct,
-    null if there is no row. The documents are not shuffled if the findings prove small.
+    ``findings`` is stored and has at most one row per ``KEY``. ``fields`` gets its other columns
+    as a struct, null if there is no row. If they are ``sparse``, the documents are read twice
+    so that most of those without findings are not shuffled.
     """
     name = unused_name()
-    return with_fields(_joined(docs, findings, name, "left"), fields(F.col(name))).drop(name)
+    if sparse:
+        sieve, key = Sieve(findings.select(*KEY)), _key_columns()
+        joined = _joined(sieve.passed(docs, key), findings, name, "left")
+        joined = joined.union(sieve.stopped(docs, key).withColumn(name, F.lit(None)))
+    else:
+        joined = _joined(docs, findings, name, "left")
+    return with_fields(joined, fields(F.col(name))).drop(name)
 
 
 def restrict(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is in ``keys``."""
+    """The rows of ``docs`` whose ``KEY`` is in the stored ``keys``."""
     return _joined(docs, keys.select(*KEY), unused_name(), "left_semi")

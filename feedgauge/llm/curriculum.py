@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import KEY, annotate, keyed, let, per_group, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, let, per_group, store, stored_alone
 from feedgauge.llm.text import NON_SPACE, word_count
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.ordering import with_running
@@ -108,25 +108,10 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         words_per_weight = raised
 
 
-def plan_curriculum(
-    docs: DataFrame,
-    schedules: DataFrame,
-    budget_share: float = 1.5,
-    max_epochs: int = 2,
-    seed: int = 0,
+@stored_alone
+def _plan(
+    docs: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int, seed: int
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``taken`` and the ``positions`` in the mix.
-
-    ``schedules`` gives each ``source``, null included, its ``weights`` at evenly spaced times
-    from start to end; a source without one is left out. The sources share ``budget_share``
-    times all words, none more than ``max_epochs`` times its own, and each meets its ``target``
-    within half a document. No document is repeated before all of its source were taken.
-
-    Sizes are in words. A position is the number of words before one use of the document. A
-    document without words is never taken, and one with repeated rows counts once.
-    """
-    if max_epochs < 1 or budget_share < 0:
-        raise ValueError("max_epochs must be positive and budget_share must not be negative.")
     sizes = store(
         keyed(docs, _source_key().alias("origin"), word_count("text", NON_SPACE).alias("size"))
         .groupBy(*KEY, "size")
@@ -154,7 +139,29 @@ def plan_curriculum(
         .withColumn("positions", F.coalesce("positions", F.array()))
         .withColumn("taken", F.col("size") * F.size("positions"))
     )
-    return annotate(docs, plan.select(*KEY, "size", "source_size", "target", "taken", "positions"))
+    return plan.select(*KEY, "size", "source_size", "target", "taken", "positions")
+
+
+def plan_curriculum(
+    docs: DataFrame,
+    schedules: DataFrame,
+    budget_share: float = 1.5,
+    max_epochs: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target``, ``taken`` and the ``positions`` in the mix.
+
+    ``schedules`` gives each ``source``, null included, its ``weights`` at evenly spaced times
+    from start to end; a source without one is left out. The sources share ``budget_share``
+    times all words, none more than ``max_epochs`` times its own, and each meets its ``target``
+    within half a document. No document is repeated before all of its source were taken.
+
+    Sizes are in words. A position is the number of words before one use of the document. A
+    document without words is never taken, and one with repeated rows counts once.
+    """
+    if max_epochs < 1 or budget_share < 0:
+        raise ValueError("max_epochs must be positive and budget_share must not be negative.")
+    return annotate(docs, _plan(docs, schedules, budget_share, max_epochs, seed))
 
 
 def training_order(planned: DataFrame) -> DataFrame:

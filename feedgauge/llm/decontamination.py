@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, store, stored_alone
 from feedgauge.llm.text import ALPHANUMERIC, Texts, in_portions, word_count
 from feedgauge.llm.word_index import BREAK, STOP, maximal_matches
 
@@ -98,19 +98,12 @@ def longest_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
 
 
-def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
-) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``longest_match``, ``item_ids`` and ``contaminated``.
-
-    ``n_hit`` counts the words inside any of the ``verbatim_matches``, and ``item_ids`` lists
-    the distinct ids of the items matched. An item with a null id contaminates but is not
-    listed, and items and documents without words match nothing.
-    """
+@stored_alone
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
     start, end = F.col("doc_word"), F.col("doc_word") + F.col("length")
     earlier = Window.partitionBy(*KEY).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(end - F.greatest(start, F.max(end).over(earlier)), F.lit(0))
-    hits = (
+    return (
         _matches(docs, benchmark, window, block_bytes)
         .withColumn("newly_hit", newly_hit)
         .groupBy(*KEY)
@@ -121,6 +114,17 @@ def flag_contamination(
         )
     )
 
+
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
+) -> DataFrame:
+    """Add ``n_words``, ``n_hit``, ``longest_match``, ``item_ids`` and ``contaminated``.
+
+    ``n_hit`` counts the words inside any of the ``verbatim_matches``, and ``item_ids`` lists
+    the distinct ids of the items matched. An item with a null id contaminates but is not
+    listed, and items and documents without words match nothing.
+    """
+
     def fields(found: Column) -> Column:
         return F.struct(
             F.coalesce(found["n_hit"], F.lit(0)).alias("n_hit"),
@@ -129,4 +133,6 @@ def flag_contamination(
             found.isNotNull().alias("contaminated"),
         )
 
-    return annotate(docs.withColumn("n_words", word_count("text", ALPHANUMERIC)), hits, fields)
+    hits = _hits(docs, benchmark, window, block_bytes)
+    flagged = annotate(docs, hits, fields, sparse=True)
+    return flagged.withColumn("n_words", word_count("text", ALPHANUMERIC))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, restrict, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, restrict, store, stored_alone
 from feedgauge.llm.shingle_sets import (
     COMMONNESS_BITS,
     Similarity,
@@ -137,10 +137,11 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
+@stored_alone
 def _components(links: DataFrame) -> DataFrame:
     both_ways = links.select("src", "dst").union(links.select("dst", "src")).distinct()
     components = connected_components(store(both_ways))
-    return store(components.select(F.col("vertex").alias("label"), "component"))
+    return components.select(F.col("vertex").alias("label"), "component")
 
 
 class _Join:
@@ -249,6 +250,7 @@ class _Join:
         return rows
 
 
+@stored_alone
 def _groups(docs: DataFrame, rule: Similarity, block_sets: int) -> DataFrame:
     """Per document: its set's ``size``, its ``rows``, and the ``first`` document of its group."""
     rows = _Join(docs, rule, block_sets).labelled_rows()
@@ -284,7 +286,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each component one row of its first document, with the input's columns."""
     is_first = (F.col("first.doc") == F.col("doc")) & (F.col("first.variant") == F.col("variant"))
-    firsts = store(_groups(docs, rule, block_sets).where(is_first).select(*KEY, "rows"))
+    firsts = _groups(docs, rule, block_sets).where(is_first)
     single, repeated = firsts.where(F.col("rows") == 1), firsts.where(F.col("rows") > 1)
     kept = restrict(docs, single)
     if repeated.isEmpty():

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, store, with_fields
+from feedgauge.llm.corpus import KEY, annotate, keyed, store, stored_alone, with_fields
 from feedgauge.llm.hmm import Hmm
 from feedgauge.llm.text import NON_SPACE, Texts, in_portions, text_function
 from feedgauge.session import discard
@@ -169,13 +169,8 @@ def train_language_model(
     return LanguageModel(hmm, lexicon, tail, ends, words + ends, distinct_tokens, rare_mass)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``n_tokens``, ``n_known`` (seen in training), ``score``, ``base_score``, ``perplexity``.
-
-    ``score`` is the exact log10 probability of the whole text under the model, and
-    ``base_score`` that under the smoothed token counts alone. A null or empty text is just the
-    end token.
-    """
+@stored_alone
+def _scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     hmm = model.hmm
     rows = _encoded(docs, model.lexicon, len(hmm.emission))
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -217,4 +212,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
     )
-    return annotate(docs, scores.dropDuplicates(list(KEY)))
+    return scores.dropDuplicates(list(KEY))
+
+
+def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` (seen in training), ``score``, ``base_score``, ``perplexity``.
+
+    ``score`` is the exact log10 probability of the whole text under the model, and
+    ``base_score`` that under the smoothed token counts alone. A null or empty text is just the
+    end token.
+    """
+    return annotate(docs, _scores(docs, model))

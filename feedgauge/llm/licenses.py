@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, with_fields
+from feedgauge.llm.corpus import KEY, annotate, keyed, stored_alone, with_fields
 from feedgauge.llm.license_templates import TEMPLATES, Template
 from feedgauge.llm.text import ALPHANUMERIC, Texts, text_function
 from feedgauge.operators.common.joins import fits_broadcast
@@ -75,6 +75,7 @@ def _diagonal_votes(docs: DataFrame, patterns: Sequence[_Pattern], gram_words: i
     )
 
 
+@stored_alone
 def _candidate_spans(votes: DataFrame, gram_words: int) -> DataFrame:
     """Per document, its ``spans``: bands of diagonals with enough votes for a template.
 
@@ -161,4 +162,4 @@ def scan_licenses(
         F.sort_array(F.array_distinct("licenses.label")).alias("license_labels"),
         F.coalesce(F.array_max("licenses.similarity"), F.lit(0.0)).alias("license_score"),
     )
-    return with_fields(annotate(docs, spans, matches), summary)
+    return with_fields(annotate(docs, spans, matches, sparse=True), summary)

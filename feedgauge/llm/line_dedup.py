@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import KEY, annotate, keyed, let, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, let, store, stored_alone
 from feedgauge.llm.edit_distance import banded_distance, char_count, chars_at, code_points
 
 # A bucket of the index with more lines than this is joined on a grid of tasks.
@@ -187,6 +187,16 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
     return settled.unionByName(_confirmed(pairs, lines, edits))
 
 
+@stored_alone
+def _first_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Per document, the ``numbers`` of its lines that repeat no earlier one."""
+    lines = _distinct_lines(docs, max_edits, min_length)
+    candidates = _candidate_lines(docs, _places_with_partners(lines))
+    repeats = _near_repeats(candidates, max_edits)
+    kept = lines.join(repeats, "place", "left_anti").select("place.*")
+    return kept.groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
+
+
 def _without_other_lines(found: Column) -> Column:
     def rebuilt(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda line, n: F.when(is_blank(line), n)))
@@ -213,9 +223,4 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     """
     if max_edits < 0 or min_length < 3 * (max_edits + 1):
         raise ValueError("min_length must be at least three times the number of segments.")
-    lines = _distinct_lines(docs, max_edits, min_length)
-    candidates = _candidate_lines(docs, _places_with_partners(lines))
-    repeats = _near_repeats(candidates, max_edits)
-    kept = lines.join(repeats, "place", "left_anti").select("place.*")
-    numbers = kept.groupBy(*KEY).agg(F.collect_list("number").alias("numbers"))
-    return annotate(docs, numbers, _without_other_lines)
+    return annotate(docs, _first_lines(docs, max_edits, min_length), _without_other_lines)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.corpus import KEY, annotate, keyed, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, store, stored_alone
 from feedgauge.llm.entities import DETECTORS, GIVEN_NAMES, Detector, NameFinder, find_mentions
 from feedgauge.llm.surrogates import Generator, written_like
 from feedgauge.llm.text import Texts, text_function
@@ -95,6 +95,19 @@ def _rewrite(texts: Texts, mentions: pa.Array) -> list[tuple]:
     return list(zip(*results))
 
 
+@stored_alone
+def _edits(docs: DataFrame, key: bytes, name_pools: Sequence[Collection[str]]) -> DataFrame:
+    generator = Generator(key, name_pools)
+    names = NameFinder([name for pool in name_pools for name in pool])
+    mentions = _mentions(docs, (*DETECTORS, names))
+    edit = F.struct("start", "end", "kind", "surrogate")
+    return (
+        mentions.join(assign_surrogates(mentions, generator), _ENTITY)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    )
+
+
 def replace_pii(
     docs: DataFrame, key: bytes, name_pools: Sequence[Collection[str]] = GIVEN_NAMES
 ) -> DataFrame:
@@ -106,20 +119,13 @@ def replace_pii(
     ``key`` and corpus give the same result. ``name_pools`` are disjoint lists of given names, one
     per script and gender. A text without entities, or a null one, stays as it is.
 
-    The entities found are kept in the shared folder, which must be as private as the input.
+    The entities found pass through the shared folder, which must be as private as the input.
     """
-    generator = Generator(key, name_pools)
-    names = NameFinder([name for pool in name_pools for name in pool])
-    mentions = _mentions(docs, (*DETECTORS, names))
-    edit = F.struct("start", "end", "kind", "surrogate")
-    edits = (
-        mentions.join(assign_surrogates(mentions, generator), _ENTITY)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    )
+    edits = _edits(docs, key, name_pools)
     rewrite = text_function(_rewrite, f"safe_text string, surrogates array<struct<{_SPAN}>>")
 
     def fields(found: Column) -> Column:
         return rewrite(F.when(found.isNotNull(), F.col("text")), found["edits"])
 
-    return annotate(docs, edits, fields).withColumn("safe_text", F.coalesce("safe_text", "text"))
+    rewritten = annotate(docs, edits, fields, sparse=True)
+    return rewritten.withColumn("safe_text", F.coalesce("safe_text", "text"))

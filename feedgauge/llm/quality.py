@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, per_group, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, per_group, store, stored_alone
 from feedgauge.llm.covariance import robust_estimates, squared_distance
 from feedgauge.llm.text import NON_SPACE, Texts, Words, byte_class, text_function
 from feedgauge.operators.common.joins import join_lookup
@@ -94,18 +94,8 @@ def _points(passed: DataFrame, min_group: int) -> DataFrame:
     return store(join_lookup(passed, per_group(groups), ["own_group"]).select(*KEY, "group", point))
 
 
-def judge_quality(
-    docs: DataFrame, max_distance: float = 6.5, support: float = 0.75, min_group: int = 30
-) -> DataFrame:
-    """Add the counts behind the rules, ``base_failed``, the robust ``distance`` and ``kept``.
-
-    The fixed rules fail a text of under 10 words, so also a null one, and a text with over 20%
-    of its words in five-word windows that it repeats. The others are compared with their
-    ``lang`` and ``source`` (null is a value) by Mahalanobis distance from the densest ``support``
-    of that group. Normal data would exceed the default ``max_distance`` about once in two
-    million. Sources with fewer than ``min_group`` documents are pooled per language; if even
-    the pool is smaller, ``distance`` is null and the document is kept.
-    """
+@stored_alone
+def _verdicts(docs: DataFrame, max_distance: float, support: float, min_group: int) -> DataFrame:
     counts = text_function(_count, ", ".join(f"{name} long" for name in _COUNTS))("text")
     peers = F.struct(
         _group_of("lang", "source").alias("own_group"), _group_of("lang").alias("language_group")
@@ -126,4 +116,19 @@ def judge_quality(
     )
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
     verdicts = measured.join(distances, list(KEY), "left").withColumn("kept", kept)
-    return annotate(docs, verdicts.drop("own_group", "language_group"))
+    return verdicts.drop("own_group", "language_group")
+
+
+def judge_quality(
+    docs: DataFrame, max_distance: float = 6.5, support: float = 0.75, min_group: int = 30
+) -> DataFrame:
+    """Add the counts behind the rules, ``base_failed``, the robust ``distance`` and ``kept``.
+
+    The fixed rules fail a text of under 10 words, so also a null one, and a text with over 20%
+    of its words in five-word windows that it repeats. The others are compared with their
+    ``lang`` and ``source`` (null is a value) by Mahalanobis distance from the densest ``support``
+    of that group. Normal data would exceed the default ``max_distance`` about once in two
+    million. Sources with fewer than ``min_group`` documents are pooled per language; if even
+    the pool is smaller, ``distance`` is null and the document is kept.
+    """
+    return annotate(docs, _verdicts(docs, max_distance, support, min_group))

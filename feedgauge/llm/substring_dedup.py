@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, let, store
+from feedgauge.llm.corpus import KEY, annotate, keyed, let, store, stored_alone
 from feedgauge.llm.lyndon_sort import suffix_arrays
 from feedgauge.llm.text import Texts, in_portions, scramble
 
@@ -185,22 +185,15 @@ def _without_repeats(data: Column, fresh: Column, window: int) -> Column:
     return let(F.when(size < window, F.array(_span(F.lit(0), size))).otherwise(kept), outcome)
 
 
-def dedup_substrings(docs: DataFrame, window: int = 100, shard_passages: int = 64) -> DataFrame:
-    """Remove every byte that lies in a string of ``window`` bytes which also starts earlier.
+def _text_bytes() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
 
-    Earlier means in a document with a smaller id, or further left in the same one. Strings may
-    overlap but never cross documents. Adds ``n_bytes``, ``removed_spans`` (maximal half-open
-    byte ranges) and ``kept_bytes``, which is binary because a cut can split a character. A text
-    shorter than the window stays whole.
 
-    An anchor with more than ``shard_passages`` different passages is split by longer anchors, up
-    to the window itself. That bounds each suffix array and has no effect on the result.
-    """
-    if window < _RANKED_BYTES:
-        raise ValueError(f"The window must have at least {_RANKED_BYTES} bytes.")
+@stored_alone
+def _fresh_windows(docs: DataFrame, window: int, shard_passages: int) -> DataFrame:
+    """Per document, the runs of its windows that are ``fresh``."""
     anchor = min(_ANCHOR_BYTES, max(_RANKED_BYTES, window // 3))
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    whole = keyed(docs, data.alias("bytes"))
+    whole = keyed(docs, _text_bytes().alias("bytes"))
 
     # Most anchors occur once. Finding them by hash keeps their text out of the shards.
     unique = (
@@ -218,7 +211,23 @@ def dedup_substrings(docs: DataFrame, window: int = 100, shard_passages: int = 6
     )
     stretches = _first_copies(suspects, F.xxhash64("bytes").alias("digest"))
     found = _fresh_runs(stretches, window, anchor, shard_passages)
-    fresh = _merged(found.unionByName(cleared.select(*KEY, F.inline("fresh"))))
+    return _merged(found.unionByName(cleared.select(*KEY, F.inline("fresh"))))
+
+
+def dedup_substrings(docs: DataFrame, window: int = 100, shard_passages: int = 64) -> DataFrame:
+    """Remove every byte that lies in a string of ``window`` bytes which also starts earlier.
+
+    Earlier means in a document with a smaller id, or further left in the same one. Strings may
+    overlap but never cross documents. Adds ``n_bytes``, ``removed_spans`` (maximal half-open
+    byte ranges) and ``kept_bytes``, which is binary because a cut can split a character. A text
+    shorter than the window stays whole.
+
+    An anchor with more than ``shard_passages`` different passages is split by longer anchors, up
+    to the window itself. That bounds each suffix array and has no effect on the result.
+    """
+    if window < _RANKED_BYTES:
+        raise ValueError(f"The window must have at least {_RANKED_BYTES} bytes.")
+    data, fresh = _text_bytes(), _fresh_windows(docs, window, shard_passages)
     return annotate(
         docs, fresh, lambda row: let(data, lambda own: _without_repeats(own, row["fresh"], window))
     )

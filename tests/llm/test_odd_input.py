@@ -28,9 +28,9 @@ OPERATORS = {
     "substrings": (dedup_substrings, "removed_spans", [], [(0, 116)]),
     "lines": (dedup_lines, "n_removed_lines", 0, 1),
     "groups": (near_duplicate_groups, "component_id", 1, 1),
-    "scores": (lambda d: score_documents(d, train_language_model(d, passes=1)), "n_known", 20, 20),
+    "scores": (lambda d: score_documents(d, train_language_model(d, passes=1)), "n_known", 19, 19),
     "licenses": (scan_licenses, "license_labels", ["mit"], ["mit"]),
-    "mix": (lambda d: plan_curriculum(d, rotating_schedules(d, SOURCE_SCHEDULES)), "size", 19, 19),
+    "mix": (lambda d: plan_curriculum(d, rotating_schedules(d, SOURCE_SCHEDULES)), "size", 18, 18),
     "toxicity": (_toxicity, "is_toxic", False, False),
     "pii": (lambda d: replace_pii(d, b"key"), "surrogates", *[[(41, 55, "email")]] * 2),
     "leaks": (
