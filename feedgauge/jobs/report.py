@@ -42,8 +42,8 @@ def run_daily_report(inputs: Inputs, warehouse: Warehouse, run_date: date) -> Da
 
     def store_series() -> None:
         series = chart_series(usage, days, as_members(first_seen), run_date)
-        this_run = F.col("run_date") == run_date
-        warehouse.replace_where(REPORT_SERIES, series.withColumn("run_date", F.lit(run_date)), this_run)
+        dated = series.withColumn("run_date", F.lit(run_date))
+        warehouse.replace_where(REPORT_SERIES, dated, F.col("run_date") == run_date)
 
     _, comparison = run_together(
         inputs.spark, store_series, lambda: materialize(compare_days(days, run_date))

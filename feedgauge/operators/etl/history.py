@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import floor_time, utc_date
 from feedgauge.operators.common.joins import hot_keys, join_hot
+from feedgauge.operators.common.reshape import stack
 from feedgauge.session import materialize, stage
 
 STATE = ("age", "gender", "os", "source", "exp_group")
@@ -22,22 +23,28 @@ STATE = ("age", "gender", "os", "source", "exp_group")
 _BLOCK = timedelta(hours=1)
 
 
-def _versions(rows: DataFrame) -> DataFrame:
-    """Number the runs of equal state. Of several states at one time, the greatest counts."""
+def attribute_history(feed: DataFrame) -> DataFrame:
+    """One row per user and ``version``, numbered from 1; the last has no ``valid_to``.
+
+    Of several states at one time the greatest counts, nulls lowest. Null is a value of its own,
+    and returning to an earlier state starts a new version.
+    """
     keys = ["user_id", "block"]
     in_block = Window.partitionBy(keys).orderBy("time")
     changes = materialize(
-        rows.groupBy("user_id", "time")
+        feed.groupBy("user_id", "time")
         .agg(F.max(F.struct(*STATE)).alias("state"))
         .withColumn("block", floor_time("time", _BLOCK))
         .withColumn("is_change", ~F.col("state").eqNullSafe(F.lag("state").over(in_block)))
         .where("is_change")
-        .withColumns({"number": F.row_number().over(in_block), "next": F.lead("time").over(in_block)})
+        .withColumn("number", F.row_number().over(in_block))
+        .withColumn("next", F.lead("time").over(in_block))
     )
 
     # A block's first row is no change if the block before ended in the same state.
     in_order = Window.partitionBy("user_id").orderBy("block")
-    later = Window.partitionBy("user_id").orderBy(F.desc("block"))
+    backward = Window.partitionBy("user_id").orderBy(F.desc("block"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("opening.state").eqNullSafe(F.lag("closing").over(in_order))
     first_start = F.when(F.col("continues"), F.col("opening.next")).otherwise(F.col("opening.time"))
     started = F.col("count") - F.col("continues").cast("int")
@@ -53,7 +60,7 @@ def _versions(rows: DataFrame) -> DataFrame:
             *keys,
             "continues",
             (F.sum(started).over(in_order) - F.col("count")).alias("offset"),
-            F.min(first_start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
+            F.min(first_start).over(later).alias("after"),
         )
     )
     return (
@@ -69,14 +76,6 @@ def _versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def attribute_history(feed: DataFrame) -> DataFrame:
-    """One row per user and ``version``, numbered from 1; the last has no ``valid_to``.
-
-    Null is a value of its own, and returning to an earlier state starts a new version.
-    """
-    return _versions(feed)
-
-
 def restate_history(known: DataFrame, new: DataFrame, feed: DataFrame) -> DataFrame:
     """The history of ``feed``, given the history ``known`` without its ``new`` rows.
 
@@ -85,14 +84,15 @@ def restate_history(known: DataFrame, new: DataFrame, feed: DataFrame) -> DataFr
     """
     if known.isEmpty():
         return attribute_history(new)
-    touched = stage(new.groupBy("user_id").agg(F.min("time").alias("since"), F.count("*").alias("n")))
-    hot = hot_keys(touched, "user_id", "n")
+    touched = stage(
+        new.groupBy("user_id").agg(F.min("time").alias("since"), F.count("*").alias("rows"))
+    )
+    hot = hot_keys(touched, "user_id", "rows")
     reach = Period.days(touched.agg(utc_date(F.min("since"))).first()[0], None)
 
-    time, since = F.col("time"), F.col("since")
+    point, time, since = ["user_id", "time", *STATE], F.col("time"), F.col("since")
     stored = join_hot(known, touched, "user_id", hot, "left")
     standing = stored.withColumnRenamed("valid_from", "time").where(time < since)
-    reread = join_hot(during(feed, reach).select("user_id", "time", *STATE), touched, "user_id", hot)
-    points = [rows.select("user_id", "time", *STATE) for rows in (standing, reread.where(time >= since))]
-    restated = _versions(points[0].union(points[1]))
+    recent = join_hot(during(feed, reach).select(point), touched, "user_id", hot)
+    restated = attribute_history(stack(standing, recent.where(time >= since)))
     return restated.unionByName(stored.where(since.isNull()).select(restated.columns))

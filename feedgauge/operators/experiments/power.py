@@ -101,7 +101,8 @@ class _Trials:
             for likes, views, size in zip(*batch.to_pydict().values()):
                 for loss in self.losses:
                     rng = np.random.default_rng([self.seed % 2**64, loss, likes, views])
-                    yield loss, views, _split_cell(rng, likes, size, loss / 100, self.replicates), rng
+                    drawn = _split_cell(rng, likes, size, loss / 100, self.replicates)
+                    yield loss, views, drawn, rng
 
     def users(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for loss, views, drawn, _ in self._draw(batches):
@@ -175,7 +176,8 @@ def method_power(
     samples, by = _samples(cells, _Trials(seed, losses, replicates)), [*_TRIAL, "metric"]
     value = F.col("value")
     parts = samples.where(value.isNotNull()).withColumns(
-        {"n": F.col("users"), "mean": value, "spread": F.lit(0.0), "least": value, "greatest": value}
+        {"n": F.col("users"), "spread": F.lit(0.0)}
+        | dict.fromkeys(("mean", "least", "greatest"), value)
     )
     ranked = samples.where(F.col("metric").isin(*TESTED_METRICS["mann_whitney"]))
     tests = {
@@ -189,12 +191,10 @@ def method_power(
         for loss in losses
     ]
     every_method = parameter_table(spark, methods, "metric STRING, test STRING, loss_pct BIGINT")
-    units = cells.agg(measures.total("count")).first()[0]
+    units = F.lit(cells.agg(measures.total("count")).first()[0]).cast("long")
+    significant = F.count_if(F.col("p_value") <= SIGNIFICANCE)
     return (
         stack(stack_labelled("test", tests), every_method)
         .groupBy("metric", "test", F.col("loss_pct").cast("int").alias("loss_pct"))
-        .agg(
-            F.lit(units).cast("long").alias("units"),
-            (100 * F.count_if(F.col("p_value") <= SIGNIFICANCE) / replicates).alias("significant_pct"),
-        )
+        .agg(units.alias("units"), (100 * significant / replicates).alias("significant_pct"))
     )

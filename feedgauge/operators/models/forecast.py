@@ -24,11 +24,11 @@ TRAFFIC_METRICS = ["views", "likes", "messages"]
 
 # The share of the weight left out at either end of a mean. Weekdays have few, and heavy, values.
 _TRIMMED_OF_TIMES = 0.1
-_TRIMMED_OF_WEEKDAYS = 0.3
+_TRIMMED_OF_WEEKDAYS = 0.4
 
 
 def _traffic(feed: DataFrame, messages: DataFrame, start: date) -> DataFrame:
-    """Each metric's ``actual`` count in all quarter-hours of the week, and of earlier days in use."""
+    """Each metric's ``actual`` in every quarter-hour of the week and of earlier days in use."""
     span = Period.before(start + WEEK)
     counts = materialize(
         app_events(during(feed, span), during(messages, span))
@@ -73,7 +73,7 @@ def _daily_shape(history: DataFrame) -> DataFrame:
 
 
 def _coming_level(weeks: DataFrame) -> DataFrame:
-    """Per metric, the mean quarter-hour of week 0 on the weighted trend line of the weekly means."""
+    """Per metric, the mean quarter-hour of week 0 on the weighted trend of the weekly means."""
     centred = weeks.withColumn("age", F.col("newest") - F.col("week"))
     age, level = F.col("age"), F.col("week_level")
     mean_age, mean_level = _weighted_mean(age), _weighted_mean(level)
@@ -121,5 +121,6 @@ def forecast_week(
         .join(_daily_shape(history), ["metric", "minute"], "left")
         .join(weekdays, ["metric", "weekday"], "left")
         .join(_coming_level(days), "metric", "left")
-        .select("metric", "ts", "actual", F.coalesce(F.round(expected, 6), F.lit(0.0)).alias("expected"))
+        .select("metric", "ts", "actual", F.round(expected, 6).alias("expected"))
+        .fillna(0, ["expected"])
     )

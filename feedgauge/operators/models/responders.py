@@ -32,6 +32,7 @@ _AMOUNTS = {
     "active_days": "earlier active days",
     "messages": "earlier messages",
 }
+_TRAITS = (*_AMOUNTS, *CATEGORIES)
 
 
 class _Clause(NamedTuple):
@@ -111,16 +112,22 @@ def _best_splits(treated: DataFrame, groups: list[_Group], smallest: int) -> dic
     Every value of every trait is a candidate, and only the winners are collected.
     """
     number = F.coalesce(*[F.when(group.holds, index) for index, group in enumerate(groups)])
-    traits = by_segment(treated.withColumn("group", number), ["group", "label"], [*_AMOUNTS, *CATEGORIES])
-    values = traits.groupBy("group", *SEGMENT).agg(F.count("*").alias("users"), F.sum("label").alias("up"))
-    is_amount = F.col("dimension").isin(*_AMOUNTS)
-    up_to = Window.partitionBy("group", "dimension").orderBy(F.col("dimension_value").try_cast("long"))
-    thresholds = values.where(is_amount).withColumns({n: F.sum(n).over(up_to) for n in ("users", "up")})
-
     users, up = F.col("users"), F.col("up")
+    values = (
+        by_segment(treated.withColumn("group", number), ["group", "label"], _TRAITS)
+        .groupBy("group", *SEGMENT)
+        .agg(F.count("*").alias("users"), F.sum("label").alias("up"))
+    )
+    is_amount, amount = F.col("dimension").isin(*_AMOUNTS), F.col("dimension_value").cast("long")
+    up_to = Window.partitionBy("group", "dimension").orderBy(amount)
+    thresholds = values.where(is_amount).withColumns(
+        {"users": F.sum(users).over(up_to), "up": F.sum(up).over(up_to)}
+    )
+
     all_users = F.lit([group.users for group in groups])[F.col("group")]
-    others, others_up = all_users - users, F.lit([group.up for group in groups])[F.col("group")] - up
-    gap = up / users - F.try_divide(others_up, others)
+    all_up = F.lit([group.up for group in groups])[F.col("group")]
+    others = all_users - users
+    gap = up / users - F.try_divide(all_up - up, others)
     candidates = (
         stack(thresholds, values.where(~is_amount))
         .withColumn("gain", 2 * (users / all_users) * (others / all_users) * gap * gap)

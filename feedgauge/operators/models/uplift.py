@@ -76,7 +76,8 @@ def _with_base_rate(cells: DataFrame) -> DataFrame:
     arms = _with_group_totals(cells, [], arm_likes=likes, arm_views=views)
     rates = F.try_divide("os_likes", "os_views"), F.try_divide("arm_likes", "arm_views")
     rate = _between_0_and_1(F.coalesce(*rates, F.lit(0.0))).alias("rate")
-    return _with_group_totals(arms, ["os"], os_likes=likes, os_views=views).select(*cells.columns, rate)
+    systems = _with_group_totals(arms, ["os"], os_likes=likes, os_views=views)
+    return systems.select(*cells.columns, rate)
 
 
 def _corrected(cells: DataFrame, by: list[Column | str]) -> DataFrame:
@@ -87,7 +88,8 @@ def _corrected(cells: DataFrame, by: list[Column | str]) -> DataFrame:
     grouped = _with_group_totals(cells, by, surplus=surplus, group_views=F.col("seen_views"))
 
     def moved(trusted: int) -> Column:
-        return _between_0_and_1(rate + F.col("surplus").cast("double") / (F.col("group_views") + trusted))
+        residual = F.col("surplus").cast("double") / (F.col("group_views") + trusted)
+        return _between_0_and_1(rate + residual)
 
     def trial(trusted: int) -> Column:
         step, midway = moved(trusted) - rate, (moved(trusted) + rate) / 2

@@ -58,7 +58,7 @@ def delivery_states(messages: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def parts_due(states: DataFrame) -> DataFrame:
-    """What each chat is still to get, in sending order: oldest message first, text before charts."""
+    """What each chat is still to get, oldest message first and text before charts."""
     parts = states.select(*MESSAGE, "queued_at", F.explode("due_parts").alias("part_no"), "text")
     with_texts = parts.withColumn("text", F.when(F.col("part_no") == 0, F.col("text")))
     return with_texts.orderBy("chat_id", "ts", "queued_at", "kind", "metric", "part_no")

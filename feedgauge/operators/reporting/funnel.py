@@ -30,12 +30,12 @@ def _deeds(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _entrants(deeds: DataFrame) -> DataFrame:
     """Per user with a view: when they ``entered``, from which source, and their ``events``."""
-    first = F.struct("time", F.isnull("source"), "source")
+    first = F.min(F.when(F.col("step") == VIEWED, F.struct("time", F.isnull("source"), "source")))
     return (
         deeds.groupBy("user_id", "step", "source")
         .agg(F.min("time").alias("time"), F.count("*").alias("events"))
         .groupBy("user_id")
-        .agg(F.min(F.when(F.col("step") == VIEWED, first)).alias("first"), *measures.totals("events"))
+        .agg(first.alias("first"), *measures.totals("events"))
         .where(F.col("first").isNotNull())
         .select("user_id", F.col("first.time").alias("entered"), "first.source", "events")
     )
@@ -77,14 +77,15 @@ def newcomer_funnel(feed: DataFrame, messages: DataFrame, within: timedelta = WE
     keys = ["cohort", "step"]
     cohort = F.struct(utc_date("entered").alias("cohort_date"), "source").alias("cohort")
     seconds = seconds_between("entered", "time").alias("seconds")
-    delays = materialize(steps_reached(feed, messages, within).groupBy(cohort, "step", seconds).count())
+    reached = steps_reached(feed, messages, within)
+    delays = materialize(reached.groupBy(cohort, "step", seconds).agg(F.count("*").alias("users")))
     entries = delays.where(F.col("step") == VIEWED)
     every_step = entries.select("cohort", F.explode(F.lit(list(STEPS))).alias("step"))
     previous = F.lag("users").over(Window.partitionBy("cohort").orderBy("step"))
     return (
-        stack(cumulative_counts(delays, "seconds", "count", keys), every_step)
+        stack(cumulative_counts(delays, "seconds", "users", keys), every_step)
         .groupBy(keys)
-        .agg(measures.total("count").alias("users"), quantile("seconds", 0.5).alias("median_seconds"))
+        .agg(*measures.totals("users"), quantile("seconds", 0.5).alias("median_seconds"))
         .withColumn("conversion", F.try_divide("users", previous))
         .select("cohort.*", "step", "users", "conversion", "median_seconds")
     )

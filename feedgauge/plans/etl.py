@@ -117,7 +117,7 @@ def slices_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly totals asked in SQL of the named slice table, after a backfill, a load and a reload."""
+    """Weekly totals in SQL from the named slice table, after a backfill, a load and a reload."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     name = scratch_name(slice_jobs.DAILY_SLICES)
     for period in (Period.before(YESTERDAY.start), YESTERDAY, YESTERDAY):

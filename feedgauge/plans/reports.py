@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import Period, during
-from feedgauge.functions.times import DAY, event_date, midnight
+from feedgauge.functions.times import DAY, WEEK, event_date, midnight
 from feedgauge.jobs import dashboards
 from feedgauge.jobs.report import REPORT_SERIES, run_daily_report
 from feedgauge.operators.reporting import audience, breakdowns, daily_report, retention

@@ -37,6 +37,9 @@ class _Entry(NamedTuple):
     last: int
     merged_through: int
 
+    def is_ahead_of(self, earlier: _Entry | None) -> bool:
+        return earlier is None or self.merged_through > earlier.merged_through
+
 
 class Update(NamedTuple):
     """What a merge works from: the ``known`` summary, the ``new`` rows, and the ``log`` so far."""
@@ -46,6 +49,21 @@ class Update(NamedTuple):
     log: DataFrame
 
 
+def _unfinished_files(log: DataFrame, ledger: dict[int, _Entry]) -> DataFrame:
+    finished = [str(e.file_id) for e in ledger.values() if e.merged_through == e.last]
+    return log.where(f"file_id NOT IN ({', '.join(finished)})") if finished else log
+
+
+def _unmerged_rows(rows: DataFrame, ledger: dict[int, _Entry]) -> DataFrame:
+    """Without the rows that an update with an earlier limit took from their files."""
+    begun = [(e.file_id, e.merged_through) for e in ledger.values() if e.merged_through < e.last]
+    if not begun:
+        return rows
+    marks = parameter_table(rows.sparkSession, begun, "file_id BIGINT, mark BIGINT")
+    is_merged = F.unix_micros("received_at") <= F.col("mark")
+    return join_lookup(rows, marks, ["file_id"], "left").where(~is_merged.eqNullSafe(True))
+
+
 def _survey(rows: DataFrame, until: datetime | None) -> list[_Entry]:
     """The files with rows before ``until``. Spark's own listing of the log is as long."""
     arrival = F.unix_micros("received_at")
@@ -65,7 +83,8 @@ def _was_rewritten(log: DataFrame, ledger: dict[int, _Entry], surveyed: list[_En
         return False
     unchanged = set(map(plain, log.inputFiles())) - {plain(entry.file_path) for entry in new}
     reach = min(entry.first for entry in new)
-    return any(old.last >= reach and plain(old.file_path) not in unchanged for old in ledger.values())
+    gone = (entry for entry in ledger.values() if plain(entry.file_path) not in unchanged)
+    return any(entry.last >= reach for entry in gone)
 
 
 @dataclass(frozen=True)
@@ -99,32 +118,25 @@ class Summary:
         all rows. Run one update of a summary at a time.
         """
         update_no, ledger = self._progress(warehouse)
-        due = Period(None, until).holds("received_at")
         log = inputs.by_file("feed_actions")
         if log is None:
-            return self._store(warehouse, update_no + 1, self._afresh(warehouse, inputs.feed, until))
+            update = self._afresh(warehouse, inputs.feed, until)
+            return self._store(warehouse, update_no + 1, update)
 
-        finished = [str(e.file_id) for e in ledger.values() if e.merged_through == e.last]
-        unread = log.where(f"file_id NOT IN ({', '.join(finished)})") if finished else log
+        unread = _unfinished_files(log, ledger)
         surveyed = _survey(unread, until)
         if _was_rewritten(log, ledger, surveyed):
             logger.warning("The feed was rewritten, so %s is built afresh", self.name)
             update = self._afresh(warehouse, log, until)
             return self._store(warehouse, update_no + 1, update, *_survey(log, until))
 
-        begun = {e.file_id: ledger[e.file_id].merged_through for e in surveyed if e.file_id in ledger}
-        advanced = {
-            e.file_id: e for e in surveyed if e.merged_through > begun.get(e.file_id, e.first - 1)
-        }
-        known, new = self._after(warehouse, update_no), unread.where(due)
+        known = self._after(warehouse, update_no)
+        advanced = {e.file_id: e for e in surveyed if e.is_ahead_of(ledger.get(e.file_id))}
         if not advanced:
             return known
-        if begun:
-            marks = parameter_table(warehouse.spark, begun.items(), "file_id BIGINT, mark BIGINT")
-            is_merged = F.unix_micros("received_at") <= F.col("mark")
-            new = join_lookup(new, marks, ["file_id"], "left").where(~is_merged.eqNullSafe(True))
         entries = (ledger | advanced).values()
         so_far = F.timestamp_micros(F.lit(max(entry.merged_through for entry in entries)))
+        new = _unmerged_rows(unread.where(Period(None, until).holds("received_at")), ledger)
         update = Update(known, new, log.where(F.col("received_at") <= so_far))
         return self._store(warehouse, update_no + 1, update, *entries)
 

@@ -163,7 +163,7 @@ class Warehouse:
         if not folders:
             return set()
         values = F.str_to_map("folder", F.lit("/"), F.lit("="))
-        typed = {name: values[name].cast(table.schema[name].dataType) for name in table.partition_by}
+        typed = {key: values[key].cast(table.schema[key].dataType) for key in table.partition_by}
         listed = parameter_table(self.spark, zip(folders), "folder STRING").withColumns(typed)
         selected = [row.folder for row in listed.where(scope).select("folder").collect()]
         return table.partitions_of(self._scan(table, selected)) if selected else set()

@@ -84,7 +84,8 @@ def _running_days(feed: DataFrame) -> DataFrame:
         .groupBy("user_id", "day")
         .agg(F.count("*").alias("events"), F.collect_set("visited").alias("days"))
     )
-    return stack(state, visits.select("user_id", F.col("visited").alias("day"), F.lit(1).alias("added")))
+    added = visits.select("user_id", F.col("visited").alias("day"), F.lit(1).alias("added"))
+    return stack(state, added)
 
 
 def _cohort_changes(batch: DataFrame) -> DataFrame:
@@ -99,6 +100,7 @@ def _cohort_changes(batch: DataFrame) -> DataFrame:
         return F.struct(first.alias("cohort_date"), *counts)
 
     day, days = F.col("day"), F.col("days")
+    now_and_before = F.array(standing(days, 1), standing(F.array_except(days, "new_days"), -1))
     return (
         batch.groupBy("user_id", "day")
         .agg((F.sum("events") == F.sum("added")).alias("is_new"), F.max(days).alias("days"))
@@ -107,7 +109,7 @@ def _cohort_changes(batch: DataFrame) -> DataFrame:
             F.collect_list(F.when(F.col("is_new"), day)).alias("new_days"),
             F.max(F.when(day.isNull(), days)).alias("days"),
         )
-        .select(F.inline(F.array(standing(days, 1), standing(F.array_except(days, "new_days"), -1))))
+        .select(F.inline(now_and_before))
         .where(F.col("cohort_date").isNotNull())
     )
 

@@ -121,8 +121,9 @@ def count_in_tasks(rows: DataFrame, name: str) -> DataFrame:
 
     def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(chunks, _CHUNKS_FOLDED):
-            counted = pa.Table.from_batches(group).group_by(keys, use_threads=False)
-            yield from counted.aggregate([([], "count_all")]).rename_columns([*keys, name]).to_batches()
+            equal = pa.Table.from_batches(group).group_by(keys, use_threads=False)
+            counted = equal.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*keys, name]).to_batches()
 
     return rows.mapInArrow(fold, StructType([*rows.schema, StructField(name, LongType())]))
 

@@ -168,7 +168,7 @@ def _message_key(rng: random.Random) -> tuple:
 def outbox_rows(count: int = 120) -> list[dict]:
     rng = random.Random(4)
     return [
-        outbox_entry(count - index, _message_key(rng), rng.choice(BOUNDARIES[5:8]), rng.choice(TEXTS))
+        outbox_entry(-index, _message_key(rng), rng.choice(BOUNDARIES[5:8]), rng.choice(TEXTS))
         for index in range(count)
     ]
 

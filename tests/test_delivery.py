@@ -40,7 +40,8 @@ def test_a_sender_can_resume_after_a_partial_delivery(folder, warehouse):
         ("other", "delivered", 4, 0, None, at("09-18 09:17")),
     ]
     due = delivery.list_parts_due(inputs, warehouse).select("kind", "part_no", "text").collect()
-    assert due == [("alert", 0, "alert"), ("alert", 1, None), ("report", 1, None), ("report", 3, None)]
+    assert due[:2] == [("alert", 0, "alert"), ("alert", 1, None)]
+    assert due[2:] == [("report", 1, None), ("report", 3, None)]
 
 
 def test_batches_may_overlap_stop_and_come_in_any_order(spark, awkward_dir, warehouse):

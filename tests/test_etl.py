@@ -1,6 +1,5 @@
 """The daily tables: what they count, and that loading them again is always safe."""
 
-from datetime import timedelta
 from pathlib import Path
 
 import pytest

@@ -202,7 +202,8 @@ def test_the_forecast_learns_from_days_that_are_months_old(spark):
 def test_a_visit_of_months_ago_tells_loyal_users_from_new_ones(spark):
     loyal = [view(user, day) for user in range(40) for day in ("03-01", "09-01", "09-06")]
     passing = [view(user, "09-01") for user in range(40, 80)]
-    feed = feed_of(spark, *loyal, *passing, view(100, "03-01"), view(100, "09-08"), view(101, "09-08"))
+    scored = [view(100, "03-01"), view(100, "09-08"), view(101, "09-08")]
+    feed = feed_of(spark, *loyal, *passing, *scored)
     users = returns.predict_returns(feed, messages_of(spark), PREDICTION_CUTOFF)
     chances = dict(tuples(users, "user_id", "probability"))
     assert chances[100] > 0.7 > 0.3 > chances[101]

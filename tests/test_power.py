@@ -57,10 +57,8 @@ def counts():
 
 def test_the_percentages_are_those_of_drawing_user_by_user(spark, counts):
     rng, replicates = np.random.default_rng(1), 600
-    drawn = {
-        loss: pd.DataFrame(one_split(rng, *counts, loss) for _ in range(replicates)).mean().to_dict()
-        for loss in (0, 15)
-    }
+    splits = {loss: [one_split(rng, *counts, loss) for _ in range(replicates)] for loss in (0, 15)}
+    drawn = {loss: pd.DataFrame(verdicts).mean().to_dict() for loss, verdicts in splits.items()}
     users = units_of(spark, {2: [*zip(*counts), (3, 0)]})
     rows = tuples(method_power(users, seed=7, losses=list(drawn), replicates=replicates))
     assert len(rows) == 14
@@ -74,7 +72,7 @@ def test_the_percentages_are_those_of_drawing_user_by_user(spark, counts):
 def test_a_seed_gives_one_result_under_any_row_order(spark, counts):
     users = units_of(spark, {2: zip(*counts)})
     shuffled = users.repartition(5).sortWithinPartitions(F.desc("user_id"))
-    results = [tuples(method_power(rows, 7, [10, 100], replicates=40)) for rows in (users, shuffled)]
+    results = [tuples(method_power(rows, 7, [10, 100], 40)) for rows in (users, shuffled)]
     assert results[0] == results[1]
     assert {percent for _, _, loss, _, percent in results[0] if loss == 100} == {100}
 

@@ -116,8 +116,8 @@ def test_a_late_row_touches_the_state_of_its_own_users_only(folder, warehouse, n
     start, table, sql = IN_ANY_ORDER[name]
     rng = random.Random(0)
     users = [rng.randrange(-(2**63), 2**63) for _ in range(2_000)]
-    whole_day = {"feed_actions": map(view, users), "message_actions": map(message, users, users[1:])}
-    wait_for(start(folder.add(**whole_day), warehouse))
+    chain = map(message, users, users[1:])
+    wait_for(start(folder.add(feed_actions=map(view, users), message_actions=chain), warehouse))
     late = {"feed_actions": [view(users[0], "09-17")], "message_actions": [message(1, users[0])]}
     (query,) = start(folder.add(**late), warehouse)
     wait_for([query])

@@ -155,7 +155,7 @@ def test_newcomer_funnel(run):
     feed = [view(user, "09-05 12:00") for user in (1, 2, 3)] + [view(1, "09-05 12:00", source=None)]
     feed += [like(1, "09-05 12:00"), like(2, "09-05 11:00"), like(2, "09-05 12:01")]
     feed += [like(3, "09-12 12:00"), like(4, "09-05 12:00")]
-    sent = [message(1, 2, "09-05 12:05"), message(2, 2, "09-05 13:00"), message(9, 1, "09-05 12:04")]
+    sent = [message(9, 1, "09-05 12:04"), message(1, 2, "09-05 12:05"), message(2, 2, "09-06")]
     assert run("newcomer_funnel", feed, sent) == [
         (day("09-05"), "organic", 1, 3, None, 0),
         (day("09-05"), "organic", 2, 2, 2 / 3, 30),
@@ -232,8 +232,8 @@ def test_the_full_join_matches_null_attributes(run):
 
 
 def test_arm_summary(run):
-    feed = units({(1, 1): (1, 2), (2, 1): (0, 8), (3, 1): (1, 0), (4, None): (0, 1), (1, 2): (1, 0)})
-    assert run("arm_summary", feed) == [
+    counts = {(1, 1): (1, 2), (2, 1): (0, 8), (3, 1): (1, 0), (4, None): (0, 1), (1, 2): (1, 0)}
+    assert run("arm_summary", units(counts)) == [
         ("test", 1, 4, 3, 2, 10, 0.2, 0.25),
         ("test", 2, 4, 1, 1, 0, None, None),
     ]
