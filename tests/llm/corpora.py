@@ -72,7 +72,8 @@ def in_order(rows: DataFrame, *columns: str) -> list:
 def side_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """Labels and a benchmark that go with ``ODD_ROWS``."""
     labels = [(1, 0), (1, 0), (2, None), (None, 1), (4, 0), (77, 1)]
+    items = [(0, "Leaked question?"), (1, None)]
     return {
         "labels": table(spark, labels, "doc_id long, toxic int"),
-        "benchmark": table(spark, [(0, "Leaked question?"), (1, None)], "item_id long, text string"),
+        "benchmark": table(spark, items, "item_id long, text string"),
     }

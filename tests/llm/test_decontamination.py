@@ -31,7 +31,9 @@ def by_brute_force(text, items):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([BREAK, 1, 1, 1, 2, 2])), st.lists(st.sampled_from([STOP, 1, 1, 2])))
+@given(
+    st.lists(st.sampled_from([BREAK, 1, 1, 1, 2, 2])), st.lists(st.sampled_from([STOP, 1, 1, 2]))
+)
 def test_the_search_finds_all_maximal_matches(shard, queries):
     shard, queries, expected = [*shard, BREAK], [*queries, STOP], []
     for at in range(len(shard)):

@@ -71,6 +71,7 @@ def test_a_document_is_judged_against_its_own_source(spark):
     groups += [("de", f"small {n}", prose(rng, 90)) for n in range(40)]
     groups += [("xx", "alone", code()), ("en", "blog", code()), ("de", "smallest", code())]
     rows = [(number, *row) for number, row in enumerate(groups)]
-    judged = judge_quality(table(spark, rows, "doc_id long, lang string, source string, text string"))
+    docs = table(spark, rows, "doc_id long, lang string, source string, text string")
+    judged = judge_quality(docs)
     assert in_order(judged, "kept") == [True] * 161 + [False] * 2
     assert in_order(judged, "distance")[160] is None
