@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.corpus import KEY, annotate, keyed, let, store, stored_alone
 from feedgauge.llm.edit_distance import banded_distance, char_count, chars_at, code_points
+from feedgauge.llm.sieve import Sieve
 
 # A bucket of the index with more lines than this is joined on a grid of tasks.
 _LINES_PER_TASK = 2_048
@@ -25,6 +26,10 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
+def _numbered_lines(docs: DataFrame) -> DataFrame:
+    return keyed(docs, "text").select(*KEY, F.posexplode(_lines()).alias("number", "line"))
+
+
 def is_blank(line: Column) -> Column:
     """Whether a text holds nothing but ASCII white space."""
     return ~line.rlike(r"[^\x20\x09-\x0D]")
@@ -62,8 +67,7 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     line, chars = F.col("line"), F.col("chars")
     is_long = char_count(chars) >= min_length
     return store(
-        keyed(docs, "text")
-        .select(*KEY, F.posexplode(_lines()).alias("number", "line"))
+        _numbered_lines(docs)
         .where(~is_blank(line))
         .withColumn("chars", code_points(line))
         .select(
@@ -80,7 +84,7 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
 
 
 def _places_with_partners(lines: DataFrame) -> DataFrame:
-    """Per document, the ``numbers`` of its lines that find, or are found by, another line."""
+    """The ``KEY`` and ``number`` of the lines that find, or are found by, another line."""
     buckets = (
         lines.select("id", F.explode("segments").alias("key"))
         .groupBy("key")
@@ -93,8 +97,7 @@ def _places_with_partners(lines: DataFrame) -> DataFrame:
         .select(F.explode(F.array("id", "partner")).alias("id"))
         .distinct()
     )
-    places = lines.join(involved, "id", "left_semi").select("place.*")
-    return store(places.groupBy(*KEY).agg(F.collect_list("number").alias("numbers")))
+    return store(lines.join(involved, "id", "left_semi").select("place.*"))
 
 
 def _candidate_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -104,19 +107,12 @@ def _candidate_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     One edit therefore changes at most two bits of ``singles`` and four of ``doubles``.
     """
 
-    def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("number"), lines[n].alias("line")))
-
     def parity(size: int) -> Column:
         bit = F.hash(chars_at(F.col("chars"), F.col("position"), size)).bitwiseAND(63)
         return F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-    texts = store(
-        keyed(docs, "text")
-        .join(places, list(KEY))
-        .select(*KEY, F.inline(let(_lines(), picked)))
-        .dropDuplicates([*KEY, "number"])
-    )
+    likely = Sieve(places).passed(_numbered_lines(docs), places.columns)
+    texts = store(likely.join(places, places.columns, "left_semi").dropDuplicates(places.columns))
     parities = (
         texts.withColumn("chars", code_points("line"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), char_count(F.col("chars")) - 1)))
