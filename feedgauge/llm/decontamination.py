@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm import arrays
-from feedgauge.llm.corpus import KEY, annotate, keyed, store, stored_alone
+from feedgauge.llm.corpus import KEY, annotate, keyed, store, stored_alone, unused_name
 from feedgauge.llm.text import ALPHANUMERIC, Texts, in_portions, word_count
 from feedgauge.llm.word_index import BREAK, STOP, maximal_matches
 
@@ -136,3 +136,15 @@ def flag_contamination(
     hits = _hits(docs, benchmark, window, block_bytes)
     flagged = annotate(docs, hits, fields, sparse=True)
     return flagged.withColumn("n_words", word_count("text", ALPHANUMERIC))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20
+) -> DataFrame:
+    """The rows of ``docs`` without any of the ``verbatim_matches``, with their own columns."""
+    is_clean, hits = unused_name(), _hits(docs, benchmark, window, block_bytes)
+
+    def verdict(found: Column) -> Column:
+        return F.struct(found.isNull().alias(is_clean))
+
+    return annotate(docs, hits, verdict, sparse=True).where(F.col(is_clean)).drop(is_clean)
