@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.llm.cli import run_and_write
 from feedgauge.llm.corpus import store
 from feedgauge.llm.curriculum import plan_curriculum, rotating_schedules, training_order
-from feedgauge.llm.decontamination import flag_contamination
+from feedgauge.llm.decontamination import drop_contaminated
 from feedgauge.llm.jaccard_join import drop_near_duplicates
 from feedgauge.llm.line_dedup import dedup_lines, is_blank
 from feedgauge.llm.queries import SOURCE_SCHEDULES, read_table, severity_model
@@ -47,8 +48,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark."""
-    flagged = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
+    return drop_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    run_and_write({"run": run})
