@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import floor_time, utc_date
 from feedgauge.operators.common.joins import hot_keys, join_hot
+from feedgauge.operators.common.ordering import with_running
 from feedgauge.operators.common.reshape import stack
 from feedgauge.session import materialize, stage
 
@@ -96,3 +97,25 @@ def restate_history(known: DataFrame, new: DataFrame, feed: DataFrame) -> DataFr
     recent = join_hot(during(feed, reach).select(point), touched, "user_id", hot)
     restated = attribute_history(stack(standing, recent.where(time >= since)))
     return restated.unionByName(stored.where(since.isNull()).select(restated.columns))
+
+
+def with_state(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to rows with a ``user_id`` and ``time`` the ``state`` of then; null before the first.
+
+    A range join would pair each event with all of its user's versions. Here both are put in one
+    time order, block by block, and an event takes the latest version that has started.
+    """
+    version = F.struct("valid_from", F.struct(*STATE).alias("state")).alias("version")
+    starts = history.select("user_id", F.col("valid_from").alias("time"), version)
+    timeline = stack(starts, events.select("user_id", "time", F.struct("*").alias("event")))
+    is_event = F.col("event").isNotNull()
+    latest = with_running(
+        timeline,
+        F.max,
+        F.greatest,
+        "version",
+        by=["user_id"],
+        block=floor_time("time", _BLOCK),
+        order=F.struct("time", is_event),
+    )
+    return latest.where(is_event).select("event.*", "running.state")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.functions import measures
 from feedgauge.functions.periods import Period, during
+from feedgauge.functions.times import event_date
 from feedgauge.jobs import ingest, upkeep
 from feedgauge.jobs import slices as slice_jobs
-from feedgauge.operators.etl import activity, quality, slices
+from feedgauge.operators.etl import activity, history, quality, slices
 from feedgauge.plans.settings import (
     PAST_DAYS,
     RUN_DATE,
@@ -13,6 +15,7 @@ from feedgauge.plans.settings import (
     USER_TABLES_FIRST_LOAD,
     YESTERDAY,
 )
+from feedgauge.session import materialize
 from feedgauge.sources.adhoc import WEEKLY_SLICES_TEXT
 from feedgauge.sources.exports import FEED_EXPORT
 from feedgauge.sources.inputs import Inputs
@@ -66,6 +69,18 @@ def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.update_attribute_history(inputs, warehouse)
 
 
+def messages_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily senders and messages by the arm and source that each sender had when writing."""
+    inputs = Inputs(spark, data_dir)
+    versions = upkeep.update_attribute_history(inputs, Warehouse.scratch(spark))
+    moments = materialize(inputs.messages.groupBy("user_id", "time").agg(measures.messages()))
+    return (
+        history.with_state(moments, versions)
+        .groupBy(event_date(), "state.exp_group", "state.source")
+        .agg(measures.users("senders"), *measures.totals("messages"))
+    )
+
+
 def user_day_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday's views and likes per user."""
     return activity.feed_activity(during(Inputs(spark, data_dir).feed, YESTERDAY))

@@ -145,6 +145,15 @@ SELECT user_id, row_number() OVER in_order AS version, time AS valid_from,
        lead(time) OVER in_order AS valid_to, age, gender, os, source, exp_group
 FROM changes WINDOW in_order AS (PARTITION BY user_id ORDER BY time)"""
 
+MESSAGES_BY_ARM = f"""
+WITH {LOGS}
+SELECT event_date, exp_group, source, count(DISTINCT sent.user_id) AS senders,
+       count(receiver_id) AS messages
+FROM sent LEFT JOIN ({USER_ATTRIBUTE_HISTORY}) AS versions
+    ON versions.user_id = sent.user_id AND time >= valid_from
+    AND time < coalesce(valid_to, TIMESTAMP 'infinity')
+GROUP BY ALL"""
+
 USER_DAY_FEED = f"WITH {LOGS} FROM {_feed_groups(IS_YESTERDAY)}"
 
 USER_DAY_MESSAGES = f"WITH {LOGS} FROM {_sender_groups(IS_YESTERDAY)}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import during
 from feedgauge.jobs.alerts import fill_outbox, recent_series, run_anomaly_alerts
-from feedgauge.jobs.delivery import update_delivery_log
+from feedgauge.jobs.delivery import list_parts_due, update_delivery_log
 from feedgauge.operators.monitoring import alerts, bands, buckets, polls
 from feedgauge.plans.settings import DASHBOARD_LINK, RECEIPTS_FIRST_LOAD, RUN_TIME
 from feedgauge.sources.inputs import Inputs
@@ -36,6 +36,13 @@ def outbox_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_delivery_log(inputs, warehouse, since=RECEIPTS_FIRST_LOAD)
 
 
+def outbox_parts_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts and charts that each chat is still to get, in the order of sending."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    update_delivery_log(inputs, warehouse)
+    return list_parts_due(inputs, warehouse)
+
+
 def feed_metrics_15min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's finished quarter-hours since yesterday."""
     return buckets.feed_buckets(during(Inputs(spark, data_dir).feed, RECENT))

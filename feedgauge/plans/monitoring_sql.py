@@ -122,8 +122,8 @@ SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ANOMALY_ALERT_JOB}) WHERE is_ale
 
 ALERT_MESSAGE_HISTORY = f"SELECT metric, ts, {_ALERT_TEXT} AS text FROM ({ALERT_REPLAY})"
 
-OUTBOX_DELIVERY_LOG = """
-WITH messages AS (
+_MESSAGE_PARTS = """
+messages AS (
     FROM outbox_entries
     QUALIFY row_number() OVER (PARTITION BY chat_id, kind, ts, metric
                                ORDER BY queued_at, entry_id) = 1
@@ -135,7 +135,16 @@ parts AS (
     LEFT JOIN (SELECT DISTINCT * EXCLUDE (recorded_at) FROM delivery_receipts)
         USING (chat_id, kind, ts, metric, part_no)
     GROUP BY ALL
-)
+)"""
+
+OUTBOX_PARTS_DUE = f"""
+WITH {_MESSAGE_PARTS}
+SELECT chat_id, kind, CAST(ts AS TIMESTAMP) AS ts, metric,
+       CAST(queued_at AS TIMESTAMP) AS queued_at, part_no, if(part_no = 0, text, NULL) AS text
+FROM messages JOIN parts USING (entry_id) WHERE sent_at IS NULL"""
+
+OUTBOX_DELIVERY_LOG = f"""
+WITH {_MESSAGE_PARTS}
 SELECT chat_id, kind, CAST(ts AS TIMESTAMP) AS ts, metric,
        CAST(queued_at AS TIMESTAMP) AS queued_at, text,
        CASE count(sent_at) WHEN count(*) THEN 'delivered' WHEN 0 THEN 'due' ELSE 'partial' END
