@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets are folded into one set.
 2. Similar sets share one of their rarest shingles. The first set that has such a shingle is
-   its *hub*, and only the sets around one hub need to meet.
+   its *hub*, and only the sets around one hub need to meet. The later that shingle ranks in a
+   set, the less *room* is left for a partner, which keeps mere sharers of boilerplate apart.
 3. Those are cut into *cells* of two neighbouring size bands, and large cells into *tiles*.
 4. In a tile, bit counts of hashed bitmaps bound every pair's overlap from above (Sandes,
    Teodoro and Melo, 2020). Only the sets with a surviving pair are fetched and intersected.
@@ -71,14 +72,19 @@ def _size_band(size: Column, rule: Similarity) -> Column:
     return F.floor(F.log(size) / math.log(101 / rule.percent)).cast("int")
 
 
+def _room(size: Column, rank: Column, rule: Similarity) -> Column:
+    """The size of the largest similar set that shares none of the ``rank`` rarest shingles."""
+    return F.floor((size - rank) * (100 + rule.percent) / rule.percent) - size
+
+
 def _each_tile(tiles: pa.ListArray, rule: Similarity) -> Iterator[tuple[slice, Tile]]:
     members, bounds = arrays.unnest(tiles)
     sizes, labels = members.field("size").to_numpy(), members.field("label").to_numpy()
-    residents = arrays.sums(members.field("is_resident").to_numpy(zero_copy_only=False), bounds)
+    is_resident = members.field("is_resident").to_numpy(zero_copy_only=False)
     bitmaps = members.field("bitmap").to_pylist()
-    for (start, end), count in zip(pairwise(bounds.tolist()), residents):
+    for start, end in pairwise(bounds.tolist()):
         own = slice(start, end)
-        yield own, Tile(rule, sizes[own], bitmaps[own], labels[own], count)
+        yield own, Tile(rule, sizes[own], bitmaps[own], labels[own], is_resident[own])
 
 
 def _screen(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
@@ -112,10 +118,14 @@ def _block(blocks: Column) -> Column:
 
 
 def _chain_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block of a cell with the next only. That is all pairs for up to two blocks."""
+    """Pair each block of a cell with the next only. That is all pairs for up to two blocks.
+
+    The cell's ``pilot``, its smallest resident and so the likeliest partner, is in every tile.
+    """
     block, last = _block(F.col("blocks")), F.greatest(F.col("blocks") - 2, F.lit(0))
-    firsts = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last))
-    tiled = members.withColumn("first_block", F.explode(firsts))
+    neighbouring = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last))
+    firsts = F.when(F.col("set") == F.col("pilot"), F.sequence(F.lit(0), last))
+    tiled = members.withColumn("first_block", F.explode(firsts.otherwise(neighbouring)))
     return tiled.withColumn("second_block", F.col("first_block") + 1)
 
 
@@ -175,30 +185,36 @@ class _Join:
         return F.ceil(weight / self.block_sets)
 
     def _cell_members(self) -> DataFrame:
-        postings = self.sets.select("set", F.explode("rarest").alias("shingle"))
+        postings = self.sets.select("set", F.posexplode("rarest").alias("rank", "shingle"))
         hubs = store(
             postings.groupBy("shingle")
             .agg(F.min("set").alias("hub"), F.count("*").alias("count"))
             .where(F.col("count") > 1)
             .drop("count")
         )
-        around = postings.join(hubs, "shingle").select("hub", "set").distinct()
+        shared = postings.join(hubs, "shingle")
+        around = shared.groupBy("hub", "set").agg(F.min("rank").alias("rank"))
+        size, room, is_lower = F.col("size"), F.col("room"), F.col("is_lower")
         members = store(
             around.join(self.sets.select("set", "size", "weight"), "set")
-            .withColumn("is_resident", F.explode(F.lit([True, False])))
-            .withColumn(
-                "band", _size_band(F.col("size"), self.rule) + F.col("is_resident").cast("int")
-            )
+            .withColumn("room", _room(size, F.col("rank"), self.rule))
+            .withColumn("is_lower", F.explode(F.lit([True, False])))
+            .withColumn("band", _size_band(size, self.rule) + is_lower.cast("int"))
+            .withColumn("is_resident", is_lower & (room >= size))
+            .drop("rank", "is_lower")
+        )
+        resident_size = F.when(F.col("is_resident"), size)
+        cells = members.groupBy(_CELL).agg(
+            self._blocks(F.sum("weight")).alias("blocks"),
+            F.when(F.count("*") > 1, F.min(resident_size)).alias("smallest"),
+            F.min_by("set", resident_size).alias("pilot"),
         )
-        cells = (
-            members.groupBy(_CELL)
-            .agg(
-                self._blocks(F.sum("weight")).alias("blocks"),
-                ((F.count("*") > 1) & F.bool_or("is_resident")).alias("has_pairs"),
-            )
-            .where("has_pairs")
+        return (
+            members.join(store(cells.dropna()), _CELL)
+            .where(F.least(size, room) >= F.col("smallest"))
+            .withColumn("label", F.col("set"))
+            .drop("room", "smallest")
         )
-        return members.join(cells, _CELL).withColumn("label", F.col("set")).drop("has_pairs")
 
     def _links(self, tiled: DataFrame, spanning: bool) -> DataFrame:
         """The labels ``src`` and ``dst`` of similar sets that share a tile, with their overlap."""

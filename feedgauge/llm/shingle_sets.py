@@ -74,10 +74,10 @@ def _overlap(smaller: np.ndarray, larger: np.ndarray) -> int:
 
 
 class Tile:
-    """Sets of two neighbouring size bands, smallest first; ``residents`` are of the lower band.
+    """Sets of two neighbouring size bands, smallest first.
 
-    Pairs within the upper band are left to that band's own tiles, and sets with the same
-    ``label`` are already known to be connected.
+    Only a *resident* can be the smaller of a pair here; the other pairs meet in other tiles.
+    Sets with the same ``label`` are already known to be connected.
     """
 
     def __init__(
@@ -86,9 +86,10 @@ class Tile:
         sizes: np.ndarray,
         bitmaps: Sequence[bytes],
         labels: np.ndarray,
-        residents: int,
+        is_resident: np.ndarray,
     ) -> None:
-        self.rule, self.sizes, self.labels, self.residents = rule, sizes, labels.copy(), residents
+        self.rule, self.sizes, self.labels = rule, sizes, labels.copy()
+        self.residents = np.flatnonzero(is_resident).tolist()
         folds = [np.frombuffer(b, np.uint64).reshape(-1, len(bitmaps[0]) // 8) for b in bitmaps]
         self.bitmaps = np.array([np.bitwise_or.reduce(fold) for fold in folds])
 
@@ -103,7 +104,7 @@ class Tile:
     def contenders(self) -> np.ndarray:
         """Which sets have a pair that the bitmaps cannot rule out."""
         found = np.zeros(len(self.sizes), bool)
-        for member in range(self.residents):
+        for member in self.residents:
             if len(others := self._candidates(member)):
                 found[others] = found[member] = True
                 if found.all():
@@ -113,7 +114,7 @@ class Tile:
     def links(self, sets: Sequence[np.ndarray], spanning: bool) -> Iterator[tuple[int, int, int]]:
         """Similar pairs with their overlap; if ``spanning``, only those that connect new sets."""
         labels = self.labels
-        for member in range(self.residents):
+        for member in self.residents:
             for other in self._candidates(member).tolist():
                 if labels[other] == labels[member]:
                     continue

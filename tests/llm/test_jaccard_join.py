@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from feedgauge.llm import jaccard_join
 from feedgauge.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from feedgauge.llm.shingle_sets import Similarity
 from tests.llm.corpora import documents, in_order, prose, reworded
@@ -65,6 +66,23 @@ def test_no_link_between_different_sets_is_lost(spark, texts):
     assert dict(members.collect()) == names
 
 
+def test_documents_around_one_template_are_not_all_compared(spark, monkeypatch):
+    template = prose(random.Random(8), 200)
+    extras = [n % 4 * 20 + 3 for n in range(800)]
+    texts = [template + "".join(f" {n}-{k}" for k in range(own)) for n, own in enumerate(extras)]
+    places, links = [], jaccard_join._Join._links
+
+    def counted(join, tiled, spanning):
+        places.append(tiled.count())
+        return links(join, tiled, spanning)
+
+    monkeypatch.setattr(jaccard_join._Join, "_links", counted)
+    groups = near_duplicate_groups(documents(spark, texts), block_sets=8)
+    assert in_order(groups, "component_id") == [n * (own > 60) for n, own in enumerate(extras)]
+    # Two bands and two tiles give each set four places; pairing all blocks would give it 200.
+    assert sum(places) < 8 * len(texts)
+
+
 def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
     docs = documents(spark, ["a b c d e f g", "a b c d e f g h", "other words", None, None])
     kept = drop_near_duplicates(docs.union(docs.where("doc_id < 2")))
