@@ -24,7 +24,7 @@ def code_points(text: Column | str) -> Column:
     return F.encode(text, "UTF-32")
 
 
-def char_count(chars: Column) -> Column:
+def char_count(chars: Column | str) -> Column:
     return F.shiftright(F.octet_length(chars), 2)
 
 

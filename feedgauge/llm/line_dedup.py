@@ -1,25 +1,27 @@
 """Removal of lines that repeat an earlier line up to a few edits, in DataFrame functions alone.
 
-If two lines are within ``t`` edits and one is cut into ``t + 1`` segments, the other holds one
-of those segments unchanged and nearly in place (Li, Deng, Wang and Feng, 2011). So segments
-are indexed by line length and number, each line probes that index with the few substrings that
-could be such a segment, and the pairs found are verified by a banded edit distance.
+Lines are cut into one segment more than edits are allowed, and the segments are indexed by line
+length and number. Each line probes that index with the few substrings that could be such a
+segment, and the pairs found are verified by a banded edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm import line_segments as segments
 from feedgauge.llm.corpus import KEY, annotate, keyed, let, store, stored_alone
 from feedgauge.llm.edit_distance import banded_distance, char_count, chars_at, code_points
 from feedgauge.llm.sieve import Sieve
 
-# A bucket of the index with more lines than this is joined on a grid of tasks.
+# A bucket of the index with more lines than this is cut anew, or else joined on a grid of tasks.
 _LINES_PER_TASK = 2_048
 _MAX_GRID_SIDE = 64
+# About this many lines of such a bucket choose its new cuts. Any cuts find the same pairs.
+_CUTTING_LINES = 256
 
 
 def _lines() -> Column:
@@ -35,33 +37,6 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _segment_key(chars: Column, length: Column, number: int, shift: int, edits: int) -> Column:
-    """What stands in ``chars``, ``shift`` places from a segment of a line of ``length``."""
-    start, end = ((length * (edge / (edits + 1))).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), chars_at(chars, start + shift, end - start))
-
-
-def _index_keys(chars: Column, edits: int) -> Column:
-    length = char_count(chars)
-    return F.array(*(_segment_key(chars, length, n, 0, edits) for n in range(edits + 1)))
-
-
-def _probe_keys(chars: Column, edits: int, gaps: Iterable[int]) -> Column:
-    """The keys under which a similar line that is shorter by one of ``gaps`` must be indexed.
-
-    Some unchanged segment ``n`` has at most ``n`` edits before it and ``edits - n`` after it,
-    which limits its shift from both ends of the line.
-    """
-    return F.array(
-        *(
-            _segment_key(chars, char_count(chars) - gap, n, shift, edits)
-            for gap in gaps
-            for n in range(edits + 1)
-            for shift in range(max(-n, gap - (edits - n)), min(n, gap + (edits - n)) + 1)
-        )
-    )
-
-
 def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Each different line without its text: an ``id``, its first ``place`` and its keys."""
     line, chars = F.col("line"), F.col("chars")
@@ -74,8 +49,8 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
             F.xxhash64(line).alias("digest_high"),
             F.xxhash64(F.octet_length(line), line).alias("digest_low"),
             F.struct(*KEY, "number").alias("place"),
-            F.when(is_long, _index_keys(chars, edits)).alias("segments"),
-            F.when(is_long, _probe_keys(chars, edits, range(edits + 1))).alias("probes"),
+            F.when(is_long, segments.index_keys(chars, edits)).alias("segments"),
+            F.when(is_long, segments.probe_keys(chars, edits, range(edits + 1))).alias("probes"),
         )
         .groupBy("digest_high", "digest_low")
         .agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("segments", "probes")))
@@ -92,7 +67,7 @@ def _places_with_partners(lines: DataFrame) -> DataFrame:
     )
     involved = (
         lines.select("id", F.explode("probes").alias("key"))
-        .join(buckets.hint("shuffle_hash"), "key")
+        .join(store(buckets).hint("shuffle_hash"), "key")
         .where(F.col("id") != F.col("partner"))
         .select(F.explode(F.array("id", "partner")).alias("id"))
         .distinct()
@@ -150,37 +125,76 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
 def _on_grid(rows: DataFrame, line: str, own: str, other: str) -> DataFrame:
     """Put each line into one row or column of its bucket's grid, and copy it along that."""
-    side = F.col("grid_side")
+    side = F.least(F.ceil(F.col("size") / _LINES_PER_TASK), F.lit(_MAX_GRID_SIDE))
     placed = rows.withColumn(own, F.pmod(F.hash(f"{line}.place"), side))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), side - 1))).drop("grid_side")
+    return placed.select(line, "key", own, F.explode(F.sequence(F.lit(0), side - 1)).alias(other))
+
+
+def _recut(
+    lines: DataFrame, index: DataFrame, probes: DataFrame, edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The index and the probes of some buckets, each under segments that suit its own lines."""
+
+    def with_chars(rows: DataFrame, line: str) -> DataFrame:
+        texts = lines.select("place", "line")
+        joined = rows.join(texts, F.col(f"{line}.place") == F.col("place"))
+        return joined.select(line, "key", "size", code_points("line").alias("chars"))
+
+    chosen = index.where(F.pmod(F.xxhash64("entry.place"), F.col("size")) < _CUTTING_LINES)
+    cuts = store(segments.telling_cuts(with_chars(chosen, "entry"), edits))
+    within = (F.col("chars"), F.col("key"), F.col("cuts"), edits)
+    index_key = F.explode(segments.finer_index_keys(*within)).alias("key")
+    probe_key = F.explode(segments.finer_probe_keys(*within)).alias("key")
+    index = with_chars(index, "entry").join(cuts, "key")
+    return (
+        store(index.select("entry", index_key, F.col("size").alias("former_size"))),
+        with_chars(probes, "probe").join(cuts, "key").select("probe", probe_key),
+    )
 
 
-def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
-    """The ``place`` of each line that is within ``edits`` of an earlier one.
+def _search(lines: DataFrame, index: DataFrame, probes: DataFrame, edits: int) -> DataFrame:
+    """The ``place`` of each ``probe`` that is within ``edits`` of an earlier ``entry`` of a key.
 
     One witness is enough, so a line first tries the earliest line of each bucket it probes.
-    That settles a group of near copies in linear time. Only the rest meet whole buckets.
+    That settles a group of near copies in linear time. Only the rest meet whole buckets, and a
+    bucket that is crowded with both is cut anew for as long as that halves it.
     """
-    line = F.struct("place", "singles", "doubles")
-    chars = F.col("chars")
-    coded = lines.withColumn("chars", code_points("line"))
-    index = coded.select(line.alias("entry"), F.explode(_index_keys(chars, edits)).alias("key"))
-    grid_side = F.least(F.ceil(F.count("*") / _LINES_PER_TASK), F.lit(_MAX_GRID_SIDE))
-    buckets = index.groupBy("key").agg(F.min("entry").alias("entry"), grid_side.alias("grid_side"))
-    probe_keys = _probe_keys(chars, edits, range(-edits, edits + 1))
-    probes = store(
-        coded.select(line.alias("probe"), F.explode(probe_keys).alias("key"))
-        .join(buckets, "key")
-        .where(F.col("entry.place") < F.col("probe.place"))
+    size = F.col("size")
+    buckets = index.groupBy("key").agg(
+        F.min("entry").alias("entry"),
+        F.count("*").alias("size"),
+        (2 * F.count("*") <= F.max("former_size")).alias("has_halved"),
     )
+    is_later = F.col("entry.place") < F.col("probe.place")
+    probes = store(probes.join(store(buckets), "key").where(is_later))
     settled = _confirmed(probes, lines, edits)
 
-    unsettled = probes.drop("entry").join(settled, F.col("probe.place") == F.col("place"), "anti")
-    entries = index.join(probes.select("key", "grid_side").distinct(), "key")
-    pairs = _on_grid(unsettled, "probe", "row", "column").join(
+    unsettled = probes.join(settled, F.col("probe.place") == F.col("place"), "anti")
+    sought = store(unsettled.groupBy("key", "size", "has_halved").count())
+
+    def sides(chosen: Column) -> list[DataFrame]:
+        both = (index, unsettled.select("probe", "key"))
+        return [side.join(sought.where(chosen), "key") for side in both]
+
+    is_crowded = F.col("has_halved") & (F.least(size, "count") > _LINES_PER_TASK)
+    entries, asking = sides(~is_crowded)
+    pairs = _on_grid(asking, "probe", "row", "column").join(
         _on_grid(entries, "entry", "column", "row").hint("merge"), ["key", "row", "column"]
     )
-    return settled.unionByName(_confirmed(pairs, lines, edits))
+    found = settled.union(_confirmed(pairs, lines, edits))
+    if sought.where(is_crowded).isEmpty():
+        return found
+    return found.union(_search(lines, *_recut(lines, *sides(is_crowded), edits), edits))
+
+
+def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """The ``place`` of each line that is within ``edits`` of an earlier one."""
+    line, chars = F.struct("place", "singles", "doubles"), F.col("chars")
+    coded = lines.withColumn("chars", code_points("line"))
+    index_key = F.explode(segments.index_keys(chars, edits)).alias("key")
+    probe_key = F.explode(segments.probe_keys(chars, edits, range(-edits, edits + 1))).alias("key")
+    index = coded.select(line.alias("entry"), index_key, F.lit(math.inf).alias("former_size"))
+    return _search(lines, index, coded.select(line.alias("probe"), probe_key), edits)
 
 
 @stored_alone

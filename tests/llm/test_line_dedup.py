@@ -49,6 +49,24 @@ def test_crowded_buckets_match_brute_force(spark, monkeypatch, edits):
     assert in_order(result, "kept_text") == by_brute_force(texts, edits, 12)
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    codes = ["".join(rng.choices("0123456789abcdef", k=12)) for _ in range(900)]
+    texts = [f"Thank you for shopping with us! Your order number is {code}" for code in codes]
+    texts += [mistyped(rng, text, 2, "xyz") for text in texts[:100]]
+    compared, confirmed = [], line_dedup._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TASK", 100)
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    result = dedup_lines(documents(spark, texts))
+    assert in_order(result, "kept_text") == by_brute_force(texts, 2, 20)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_blank_short_and_very_long_lines(spark):
     long = prose(random.Random(0), 20_000)
     texts = [None, "", f"menu\n\n{long}\nmenu\n", f"menus\n \né{long[1:-1]}𝄞", f"xyz{long}", "menu"]
