@@ -24,9 +24,10 @@ from feedgauge.llm.text import ALPHANUMERIC, Texts, text_function
 from feedgauge.session import discard
 
 _STEM_BYTES = (4, 6, 8)
-# Density is the logarithm of one plus a term's count in this many terms, scaled to at most 1.
-# Where presence explains the labels as well, the penalty on the weights therefore prefers it.
+# Density is the logarithm of one plus a term's count in this many terms, scaled to reach 1 at one
+# term in twenty. Where presence explains the labels as well, the penalty thus tends to prefer it.
 _DENSITY_UNIT = 400
+_DENSITY_SCALE = np.log1p(_DENSITY_UNIT / 20)
 # A term is considered if its likelihood-ratio statistic reaches this: one chance in 10,000.
 _MIN_EVIDENCE = 15
 # Labelled texts are taken for near copies if they share one of so many lowest-hashing shingles.
@@ -46,10 +47,15 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), firsts[words.offsets]
 
 
-def _distinct_terms(texts: Texts) -> list[list[np.ndarray]]:
+def _distinct_terms(texts: Texts) -> list[list]:
+    """Per text, two lists: the terms that occur, and those that occur repeatedly and densely."""
+
+    def of_text(hashes: np.ndarray) -> list[np.ndarray]:
+        terms, counts = np.unique(hashes, return_counts=True)
+        return [terms, terms[(counts > 1) & (_DENSITY_UNIT * counts >= len(hashes))]]
+
     hashes, offsets = _terms(texts)
-    ordered = (np.sort(hashes[start:end]) for start, end in pairwise(offsets))
-    return [[own[arrays.runs(own)[0]] for own in ordered]]
+    return [[of_text(hashes[start:end]) for start, end in pairwise(offsets)]]
 
 
 def _features(texts: Texts, vocabulary: np.ndarray) -> SparseRows:
@@ -60,7 +66,7 @@ def _features(texts: Texts, vocabulary: np.ndarray) -> SparseRows:
     pairs = (offsets.searchsorted(found, "right") - 1) << 32 | numbers[found]
     pairs, counts = np.unique(pairs, return_counts=True)
     text, term = pairs >> 32, pairs & 0xFFFFFFFF
-    density = np.log1p(_DENSITY_UNIT * counts / np.diff(offsets)[text]) / np.log1p(_DENSITY_UNIT)
+    density = np.log1p(_DENSITY_UNIT * counts / np.diff(offsets)[text]) / _DENSITY_SCALE
     return SparseRows(
         np.column_stack([2 * term, 2 * term + 1]).ravel(),
         np.column_stack([np.ones(len(term)), density]).ravel(),
@@ -126,7 +132,7 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_terms(labelled: DataFrame, limit: int) -> np.ndarray:
-    """The terms that are most clearly commoner above the lowest grade, by the G-test."""
+    """The terms whose use, or dense use, is clearly commoner above the lowest grade (G-test)."""
     texts_by_grade = dict(labelled.groupBy("grade").count().collect())
     if len(texts_by_grade) < 2:
         return np.zeros(0, np.int64)
@@ -138,17 +144,18 @@ def _telling_terms(labelled: DataFrame, limit: int) -> np.ndarray:
         return 2 * observed * F.log(F.greatest(observed, F.lit(1)) / (texts * share))
 
     evidence = surprise(mild, mild_share) + surprise(texts - mild, 1 - mild_share)
-    hashes = text_function(_distinct_terms, "hashes array<long>")("text")["hashes"]
+    hashes = text_function(_distinct_terms, "hashes array<array<long>>")("text")["hashes"]
     best = (
         labelled.select("grade", hashes.alias("hashes"))
-        .select("grade", F.explode("hashes").alias("term"))
-        .groupBy("term")
+        .select("grade", F.posexplode("hashes").alias("use", "terms"))
+        .select("grade", "use", F.explode("terms").alias("term"))
+        .groupBy("use", "term")
         .agg(F.count("*").alias("texts"), F.count_if(F.col("grade") == lowest).alias("mild"))
         .where((mild < texts * mild_share) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(limit)
     )
-    return np.array([row.term for row in best.collect()], np.int64)
+    return np.unique(np.array([row.term for row in best.collect()], np.int64))
 
 
 def labelled_examples(
@@ -161,7 +168,7 @@ def labelled_examples(
     """The training set from ``labels``, whose column ``grade`` is 0 for harmless documents.
 
     At most ``max_examples`` labels are used, chosen by hash, and the ``max_terms`` terms
-    that go most clearly with higher grades. That bounds what reaches the driver. Null grades are
+    that go most clearly with higher grades. That bounds what the fit has to hold. Null grades are
     left out, and copies of a text count once, with their highest grade. So do near copies.
     """
     sample = (

@@ -31,7 +31,7 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
 
     kept = {row.doc_id for row in harmless}
     labels = read_table(spark, sample_dir, "labels").collect()
-    assert sum((row.doc_id in kept) == bool(row.toxic) for row in labels) < 0.02 * len(labels)
+    assert {row.toxic for row in labels if row.doc_id not in kept} == {1}
 
     lines = Counter(line for row in unrepeated for line in row.text.split("\n") if line.strip())
     assert set(lines.values()) == {1}
@@ -50,6 +50,14 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
     assert sum(row.size for row in mix) == pytest.approx(1.5 * words, rel=0.02)
 
 
+def test_the_first_stage_agrees_with_nearly_all_labels(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    harmless = corpus_pipeline.remove_toxic_documents(spark, docs, data_dir)
+    kept, labels = {row.doc_id for row in harmless.select("doc_id").collect()}, labels.collect()
+    assert sum((row.doc_id in kept) == bool(row.toxic) for row in labels) < 0.02 * len(labels)
+
+
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, side_dir):
     clashes = (*WORKING_NAMES, "is_toxic", "kept_text", "contaminated", "size", "positions")
     results = stage_results(spark, table(spark, ODD_ROWS, COLUMNS), side_dir, clashes)
