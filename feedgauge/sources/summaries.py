@@ -64,21 +64,21 @@ def _unmerged_rows(rows: DataFrame, ledger: dict[int, _Entry]) -> DataFrame:
     return join_lookup(rows, marks, ["file_id"], "left").where(~is_merged.eqNullSafe(True))
 
 
-def _survey(rows: DataFrame, until: datetime | None) -> list[_Entry]:
+def _entries_of(rows: DataFrame, until: datetime | None) -> list[_Entry]:
     """The files with rows before ``until``. Spark's own listing of the log is as long."""
     arrival = F.unix_micros("received_at")
     due = F.when(Period(None, until).holds("received_at"), arrival)
-    surveyed = rows.groupBy("file_id", "file_path").agg(F.min(arrival), F.max(arrival), F.max(due))
-    return [_Entry(*row) for row in surveyed.dropna().collect()]
+    found = rows.groupBy("file_id", "file_path").agg(F.min(arrival), F.max(arrival), F.max(due))
+    return [_Entry(*row) for row in found.dropna().collect()]
 
 
-def _was_rewritten(log: DataFrame, ledger: dict[int, _Entry], surveyed: list[_Entry]) -> bool:
+def _was_rewritten(log: DataFrame, ledger: dict[int, _Entry], found: list[_Entry]) -> bool:
     """Whether new files reach back into merged ones that are gone, as after a compaction."""
 
     def plain(path: str) -> str:
         return re.sub(":/+", ":/", path, count=1)
 
-    new = [entry for entry in surveyed if entry.file_id not in ledger]
+    new = [entry for entry in found if entry.file_id not in ledger]
     if not new or not ledger:
         return False
     unchanged = set(map(plain, log.inputFiles())) - {plain(entry.file_path) for entry in new}
@@ -124,14 +124,14 @@ class Summary:
             return self._store(warehouse, update_no + 1, update)
 
         unread = _unfinished_files(log, ledger)
-        surveyed = _survey(unread, until)
-        if _was_rewritten(log, ledger, surveyed):
+        found = _entries_of(unread, until)
+        if _was_rewritten(log, ledger, found):
             logger.warning("The feed was rewritten, so %s is built afresh", self.name)
             update = self._afresh(warehouse, log, until)
-            return self._store(warehouse, update_no + 1, update, *_survey(log, until))
+            return self._store(warehouse, update_no + 1, update, *_entries_of(log, until))
 
         known = self._after(warehouse, update_no)
-        advanced = {e.file_id: e for e in surveyed if e.is_ahead_of(ledger.get(e.file_id))}
+        advanced = {e.file_id: e for e in found if e.is_ahead_of(ledger.get(e.file_id))}
         if not advanced:
             return known
         entries = (ledger | advanced).values()

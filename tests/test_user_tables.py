@@ -85,7 +85,8 @@ def test_late_rows_split_move_and_join_versions(folder, warehouse):
     first += [on(3, 1, "b"), on(3, 2, "a"), on(3, 3, "b")]
     upkeep.update_attribute_history(folder.add(feed_actions=first), warehouse)
     late = [on(1, 2, "b"), on(2, 4, "b"), on(3, 2, "b")]
-    history = upkeep.update_attribute_history(folder.add(feed_actions=late), warehouse)
+    upkeep.update_attribute_history(folder.add(feed_actions=late), warehouse)
+    history = upkeep.ATTRIBUTE_HISTORY.read(warehouse)
     assert [
         (user, version, start.hour, end and end.hour, os)
         for user, version, start, end, os in tuples(history, *history.columns[:4], "os")
