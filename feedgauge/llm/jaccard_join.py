@@ -174,7 +174,7 @@ class _Join:
         )
         # A set is named by the first of the rows that have it.
         names = signed.where(F.col("size") > 0).groupBy("digest").agg(F.min("row").alias("set"))
-        rows = signed.join(names, "digest", "left")
+        rows = signed.join(store(names), "digest", "left")
         self.rows = store(rows.select(*KEY, "doc_id", "size", "row", "set"))
         copies = self.rows.where(F.col("row") != F.col("set")).select("row")
         self.sets = signed.join(copies, "row", "anti")
