@@ -32,6 +32,7 @@ from feedgauge.llm.shingle_sets import (
     shingle_sets,
     signatures,
 )
+from feedgauge.llm.sieve import Sieve
 from feedgauge.llm.text import Texts, in_portions, text_function
 from feedgauge.operators.common.graphs import connected_components
 
@@ -227,7 +228,8 @@ class _Join:
         screen = partial(_screen, rule=self.rule)
         contenders = store(gathered(signed).mapInArrow(screen, signed.schema))
         wanted = store(self.sets.select(*KEY, "set").join(contenders, "set", "left_semi"))
-        texts = keyed(self.docs, "text").join(wanted, list(KEY))
+        likely = Sieve(wanted.select(*KEY)).passed(keyed(self.docs, "text"), KEY)
+        texts = likely.join(wanted, list(KEY))
         fetched = contenders.join(texts.select("set", "text").distinct(), "set")
         intersect = partial(_intersect, rule=self.rule, spanning=spanning)
         return store(
