@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
 from feedgauge.functions.times import event_date, midnight, seconds_between, shifted, utc_date
+from feedgauge.operators.common.grouping import fold_copies
 from feedgauge.operators.common.reshape import app_events, stack_labelled
 from feedgauge.sources.schemas import FEED_LOG, MESSAGE_LOG
 
@@ -35,7 +36,9 @@ def compact(log: DataFrame) -> DataFrame:
 def _daily_quality(log: DataFrame, is_counted: Column, load_delay: timedelta) -> DataFrame:
     is_late = F.col("received_at") > shifted(midnight(utc_date()), load_delay)
     lacks_attribute = F.col("age").isNull() | F.col("gender").isNull() | F.col("os").isNull()
-    events = log.groupBy(event_columns(log)).agg(
+    events = fold_copies(
+        log,
+        event_columns(log),
         F.count("*").alias("copies"),
         F.count_if(is_late).alias("late_rows"),
         F.count_if(F.col("time") > F.col("received_at")).alias("ahead_rows"),

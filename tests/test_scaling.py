@@ -11,6 +11,7 @@ from feedgauge import Inputs, Period
 from feedgauge.functions.periods import during
 from feedgauge.functions.times import utc_date
 from feedgauge.operators.common import graphs
+from feedgauge.operators.common.grouping import TASK_BYTES_SETTING, fold_copies
 from feedgauge.operators.common.joins import (
     BROADCAST_LIMIT_SETTING,
     HOT_KEY_ROWS_SETTING,
@@ -18,10 +19,11 @@ from feedgauge.operators.common.joins import (
     join_hot,
     join_lookup,
 )
+from feedgauge.operators.etl import quality
 from feedgauge.operators.monitoring import bands, buckets
 from feedgauge.plans.catalog import PLANS, expected_sql
 from feedgauge.session import materialize, parameter_table
-from tests.building import RUN_DATE, at, feed_of, messages_of, view
+from tests.building import RUN_DATE, at, day, feed_of, message, messages_of, view
 from tests.comparing import assert_same_rows, collect, run_duckdb, run_plans, settings, tuples
 
 AS_IF_HUGE = {
@@ -29,6 +31,7 @@ AS_IF_HUGE = {
     HOT_KEY_ROWS_SETTING: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+SHUFFLE_OF_RAW_ROWS = r"Exchange \(\d+\)\n(?:.*(?:Project|Filter) .*\n)*.*(?:Scan parquet|Range) "
 
 
 @pytest.fixture
@@ -118,6 +121,48 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
             assert largest_task_share(joined) < 0.16
 
 
+def test_a_larger_log_is_checked_in_more_tasks_and_not_held_where_it_is_read(
+    spark, folder, plan_of
+):
+    users, tasks = 20 * spark.sparkContext.defaultParallelism, []
+    for arrivals in (range(users), range(users, 4 * users)):
+        inputs = folder.add(
+            feed_actions=[view(user) for user in arrivals],
+            message_actions=[message(user, 1) for user in arrivals],
+        )
+        with settings(spark, {TASK_BYTES_SETTING: 670}):
+            plan = plan_of(quality.log_quality(*inputs.logs()))
+        assert len(re.findall(SHUFFLE_OF_RAW_ROWS, plan)) == 2
+        tasks.append([int(n) for n in re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", plan)])
+    assert [round(more / few) for few, more in zip(*tasks)] == [4, 4]
+
+
+def test_copies_of_a_hot_key_are_folded_where_they_are_read(spark, plan_of):
+    key = F.when(F.col("id") % 3 > 0, F.col("id") - F.col("id") % 3)
+    rows = spark.range(30_000, numPartitions=6).select(key.alias("key"))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 1_000}):
+        folded = fold_copies(rows, ["key"], F.count("*"))
+    plan = plan_of(folded)
+    assert len(re.findall(SHUFFLE_OF_RAW_ROWS, plan)) == 1
+    assert re.search(r"HashAggregate \(\d+\)\n(?:.*(?:Project|Filter) .*\n)+.*Range ", plan)
+    assert tuples(folded) == [(None, 10_000), *[(key, 2) for key in range(0, 30_000, 3)]]
+
+
+def test_log_quality_is_the_same_with_hot_events_and_small_tasks(spark, folder):
+    on_time, late = view(1, os=None), view(1, os=None, arrived="09-19 14:00")
+    # These two differ, but hash alike because a null adds nothing to a hash.
+    alike = [view(2, age=None, gender=1)] * 5 + [view(2, age=1, gender=None)]
+    inputs = folder.add(
+        feed_actions=[on_time] * 6 + [late] * 3 + alike + [view(3), view(3), view(3, os="ios")],
+        message_actions=[message(1, None)] * 5 + [message(1, 2)],
+    )
+    with settings(spark, AS_IF_HUGE | {TASK_BYTES_SETTING: 100}):
+        assert tuples(quality.log_quality(*inputs.logs())) == [
+            ("feed", day("09-18"), 18, 13, 3, 0, 15, 0),
+            ("messages", day("09-18"), 6, 4, 0, 0, 0, 5),
+        ]
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
     names = [
         "message_communities",
