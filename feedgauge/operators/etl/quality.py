@@ -26,11 +26,10 @@ def event_columns(log: DataFrame) -> list[str]:
 def compact(log: DataFrame) -> DataFrame:
     """Each event once, with its date, its first arrival and the number of its ``copies``."""
     columns = event_columns(log)
-    return (
-        log.groupBy(columns)
-        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
-        .select(*columns, event_date(), "received_at", "copies")
+    events = fold_copies(
+        log, columns, F.min("received_at").alias("received_at"), F.count("*").alias("copies")
     )
+    return events.select(*columns, event_date(), "received_at", "copies")
 
 
 def _daily_quality(log: DataFrame, is_counted: Column, load_delay: timedelta) -> DataFrame:

@@ -163,6 +163,28 @@ def test_log_quality_is_the_same_with_hot_events_and_small_tasks(spark, folder):
         ]
 
 
+def test_a_larger_feed_is_compacted_in_more_tasks_and_not_in_larger_ones(spark, folder, plan_of):
+    users = 200 * spark.sparkContext.defaultParallelism
+    for arrivals in (range(users), range(users, 4 * users)):
+        feed = folder.add(feed_actions=[view(user) for user in arrivals]).feed
+        with settings(spark, {TASK_BYTES_SETTING: 10_000}):
+            events = quality.compact(feed)
+        assert events.count() == arrivals.stop
+        assert largest_task_share(events) * arrivals.stop < 150
+        assert re.search(SHUFFLE_OF_RAW_ROWS, plan_of(events))
+
+
+def test_compaction_is_the_same_with_hot_events_and_small_tasks(spark, folder):
+    hot = [view(1, os=None, arrived="09-19 14:00")] * 8 + [view(1, os=None)]
+    inputs = folder.add(feed_actions=[*hot, view(2), view(2), view(2, os="iOS ")])
+    with settings(spark, AS_IF_HUGE | {TASK_BYTES_SETTING: 100}):
+        assert tuples(quality.compact(inputs.feed), "user_id", "os", "received_at", "copies") == [
+            (1, None, at("09-18 12:00:01"), 9),
+            (2, "iOS", at("09-18 12:00:01"), 2),
+            (2, "iOS ", at("09-18 12:00:01"), 1),
+        ]
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
     names = [
         "message_communities",
