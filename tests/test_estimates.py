@@ -100,6 +100,7 @@ def test_inexact_queries_cope_with_empty_logs(spark, empty_dir):
         "aa_false_positive_rate": 1,
         "bootstrap_difference": 2,
         "experiment_summary": 10,
+        "method_power_simulation": 21,
         "traffic_forecast": 2_016,
     }
     sizes = {name: rows.num_rows for name, rows in run_plans(spark, names, empty_dir).items()}
