Shuffle the feed once per load in user_attribute_history

Symptom: user_attribute_history shuffled more than five times the size of the feed it read.
Evidence: On 0.095 GB it wrote 514 MB of shuffle and read 515 MB. Every row moved by user and time, again by user and hour, and in a merge once more for the join; every user's hours were then shuffled again to be stitched together.
Fix: Rows go to their user's task once, in as many tasks as their measured size needs, and the join and all windows run there. Only very active accounts are still folded and cut into hours.
Effect: at 1 GB of input CPU 1259 -> 861 s, shuffle 6.02 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 3.59 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 707 -> 336 MB; at 6 GB of input CPU 4338 -> 2505 s, shuffle 38.24 -> 6.93 GB, spill 0.10 -> 0.00 GB, read 10.51 -> 21.46 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1078 -> 470 MB; with hot keys, at 1 GB of input CPU 1198 -> 1210 s, shuffle 6.39 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 3.69 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 740 -> 302 MB.

@@ -1,11 +1,11 @@
-"""Aggregation by keys that are nearly unique, in tasks whose size does not follow the input's."""
+"""Aggregating and ordering many small groups, in tasks whose size does not follow the input's."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
@@ -17,16 +17,30 @@ TASK_BYTES_SETTING = "spark.feedgauge.groupingTaskBytes"
 _DEFAULT_TASK_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 8
 _HOT_CANDIDATES = 1_000
+_HOT_SHARE = 0.01
+# A sort keeps pointers and key prefixes beside its rows, which can double a narrow row.
+_SORT_OVERHEAD = 2
 
 
-def _size_and_hot_hashes(rows: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
-    """In one pass, the bytes of a flat table in memory and the hashes of its hot keys."""
+def _size_and_hot_hashes(
+    rows: DataFrame, key_hash: Column, hot_share: float = 1.0
+) -> tuple[int, list[int]]:
+    """In one pass, the bytes of a flat table in memory and the hashes of its hot keys.
+
+    A key with more than ``hot_share`` of the rows is hot however small the table is.
+    """
     texts = [measures.total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     fields = F.count("*") * (len(rows.columns) + 1) * _FIELD_BYTES
     sketch = F.call_function("approx_top_k", key_hash, F.lit(_HOT_CANDIDATES))
-    size, frequent = rows.agg(sum(texts, fields), sketch).first()
+    count, size, frequent = rows.agg(F.count("*"), sum(texts, fields), sketch).first()
     candidates = parameter_table(rows.sparkSession, frequent, "hash BIGINT, copies BIGINT")
-    return size, hot_keys(candidates, "hash", "copies")
+    dominant = [each for each, copies in frequent if copies > hot_share * count]
+    return size, sorted({*hot_keys(candidates, "hash", "copies"), *dominant})
+
+
+def _task_count(spark: SparkSession, size: int) -> int:
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes))
 
 
 def fold_copies(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -37,10 +51,9 @@ def fold_copies(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     hot keys are combined where they are read, or their copies would all meet in one task. Both
     ways are exact, and all rows of a key take the same one.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    key_hash = F.xxhash64(*keys)
     size, hot = _size_and_hot_hashes(rows, key_hash)
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes))
+    tasks = _task_count(rows.sparkSession, size)
 
     def fold(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*aggregates)
@@ -49,3 +62,19 @@ def fold_copies(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
         return fold(rows.repartition(tasks, *keys))
     is_hot = key_hash.isin(*hot)
     return fold(rows.where(~is_hot).repartition(tasks, *keys)).union(fold(rows.where(is_hot)))
+
+
+def partition_unless_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """A flat table's ordinary rows, partitioned by ``key``, and apart from them its hot keys' rows.
+
+    The ordinary rows go to as many tasks as sorting their measured size needs, and windows and
+    joins on ``key`` don't shuffle them again. The hot rows stay where they are read, for the
+    caller to fold or cut into blocks. All rows of a key, null included, are in the same part.
+    """
+    spark, key_hash = rows.sparkSession, F.xxhash64(key)
+    size, hot = _size_and_hot_hashes(rows, key_hash, _HOT_SHARE)
+    # A join would shuffle the rows again if they had fewer partitions than the session asks for.
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(fewest, _SORT_OVERHEAD * _task_count(spark, size))
+    is_hot = key_hash.isin(hot)
+    return rows.where(~is_hot).repartition(tasks, key), rows.where(is_hot)

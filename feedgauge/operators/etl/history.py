@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.periods import Period, during
 from feedgauge.functions.times import floor_time, utc_date
+from feedgauge.operators.common.grouping import partition_unless_hot
 from feedgauge.operators.common.joins import hot_keys, join_hot
 from feedgauge.operators.common.ordering import with_running
 from feedgauge.operators.common.reshape import stack
@@ -20,7 +21,9 @@ from feedgauge.session import materialize, stage
 
 STATE = ("age", "gender", "os", "source", "exp_group")
 
-# A user's times are ordered one block at a time, so no task sorts a very active account.
+# What repeats among a user's rows stands side by side, where a shuffle compresses it best.
+_POINT = ("time", "user_id", *STATE)
+# A very active account's times are ordered one block at a time, so no task sorts them all.
 _BLOCK = timedelta(hours=1)
 
 
@@ -30,6 +33,33 @@ def attribute_history(feed: DataFrame) -> DataFrame:
     Of several states at one time the greatest counts, nulls lowest. Null is a value of its own,
     and returning to an earlier state starts a new version.
     """
+    ordinary, busy = partition_unless_hot(feed.select(*_POINT), "user_id")
+    return stack(_versions_by_user(ordinary), _versions_by_block(busy))
+
+
+def _versions_by_user(feed: DataFrame) -> DataFrame:
+    """The history of users whose rows fit in one task; all windows share one sort."""
+    by_state = Window.partitionBy("user_id").orderBy("time", *STATE)
+    in_order = Window.partitionBy("user_id").orderBy("time")
+    state = F.struct(*STATE)
+    return (
+        feed.withColumn("is_greatest", ~F.col("time").eqNullSafe(F.lead("time").over(by_state)))
+        .where("is_greatest")
+        .withColumn("is_change", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("is_change")
+        .select(
+            "user_id",
+            F.row_number().over(in_order).cast("long").alias("version"),
+            F.col("time").alias("valid_from"),
+            F.lead("time").over(in_order).alias("valid_to"),
+            *STATE,
+        )
+        .dropna(subset=["user_id", "valid_from"])
+    )
+
+
+def _versions_by_block(feed: DataFrame) -> DataFrame:
+    """The history of users with any number of rows, at the price of several shuffles."""
     keys = ["user_id", "block"]
     in_block = Window.partitionBy(keys).orderBy("time")
     changes = materialize(
@@ -91,11 +121,19 @@ def restate_history(known: DataFrame, new: DataFrame, feed: DataFrame) -> DataFr
     hot = hot_keys(touched, "user_id", "rows")
     reach = Period.days(touched.agg(utc_date(F.min("since"))).first()[0], None)
 
-    point, time, since = ["user_id", "time", *STATE], F.col("time"), F.col("since")
+    starts = known.withColumnRenamed("valid_from", "time").withColumn("is_stored", F.lit(True))
+    recent = during(feed, reach).withColumn("is_stored", F.lit(False))
+    points = stack(starts, recent).select(*_POINT, "is_stored")
+    ordinary, busy = partition_unless_hot(points, "user_id")
+
+    time, since = F.col("time"), F.col("since")
+    holds = F.when(F.col("is_stored"), time < since).otherwise(time >= since)
+    # A task hashes one row for each of its own users, where a merge join would add a second sort.
+    restated = stack(
+        _versions_by_user(ordinary.join(touched.hint("shuffle_hash"), "user_id").where(holds)),
+        _versions_by_block(join_hot(busy, touched, "user_id", hot).where(holds)),
+    )
     stored = join_hot(known, touched, "user_id", hot, "left")
-    standing = stored.withColumnRenamed("valid_from", "time").where(time < since)
-    recent = join_hot(during(feed, reach).select(point), touched, "user_id", hot)
-    restated = attribute_history(stack(standing, recent.where(time >= since)))
     return restated.unionByName(stored.where(since.isNull()).select(restated.columns))
 
 

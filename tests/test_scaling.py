@@ -19,7 +19,7 @@ from feedgauge.operators.common.joins import (
     join_hot,
     join_lookup,
 )
-from feedgauge.operators.etl import quality
+from feedgauge.operators.etl import history, quality
 from feedgauge.operators.monitoring import bands, buckets
 from feedgauge.plans.catalog import PLANS, expected_sql
 from feedgauge.session import materialize, parameter_table
@@ -43,6 +43,14 @@ def plan_of(capsys):
     return explain
 
 
+def shuffles_above_first_scan(plan):
+    """The keys and task count of each shuffle between the result and the plan's first table."""
+    numbers = re.findall(r"Exchange \((\d+)\)", plan.partition("Scan parquet")[0])
+    details = r"\({}\) Exchange\n.*\nArguments: hashpartitioning\((.*), (\d+)\)"
+    found = [re.search(details.format(number), plan) for number in numbers]
+    return [(re.sub(r"#\w+", "", each[1]), int(each[2])) for each in found]
+
+
 def largest_task_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -185,6 +193,41 @@ def test_compaction_is_the_same_with_hot_events_and_small_tasks(spark, folder):
         ]
 
 
+def test_a_history_shuffles_the_feed_once_and_a_larger_one_to_more_tasks(spark, folder, plan_of):
+    known = materialize(history.attribute_history(feed_of(spark, view(1, "09-01 12:00"))))
+    users, tasks = 200 * spark.sparkContext.defaultParallelism, []
+    for arrivals in (range(users), range(users, 4 * users)):
+        feed = folder.add(feed_actions=[view(user) for user in arrivals]).feed
+        with settings(spark, AS_IF_HUGE | {TASK_BYTES_SETTING: 5_000}):
+            results = history.attribute_history(feed), history.restate_history(known, feed, feed)
+            shuffles = [shuffles_above_first_scan(plan_of(result)) for result in results]
+        assert [[keys for keys, _ in each] for each in shuffles] == [["user_id"], ["user_id"]]
+        tasks.append([count for ((_, count),) in shuffles])
+    assert [round(more / few) for few, more in zip(*tasks)] == [4, 4]
+
+
+@pytest.mark.parametrize("per_core", [1, 3])
+def test_the_join_of_a_merge_adds_no_shuffle_while_it_runs(spark, folder, plan_of, per_core):
+    known = materialize(history.attribute_history(feed_of(spark, view(1, "09-01 12:00"))))
+    feed = folder.add(feed_actions=map(view, range(500))).feed
+    partitions = per_core * spark.sparkContext.defaultParallelism
+    with settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": partitions}):
+        restated = history.restate_history(known, feed, feed)
+        assert len(restated.collect()) == 500
+        ((keys, tasks),) = shuffles_above_first_scan(plan_of(restated))
+    assert keys == "user_id" and tasks >= partitions
+
+
+def test_the_versions_of_a_very_active_account_are_found_in_many_tasks(spark):
+    times = [at("09-01") + timedelta(minutes=10 * step) for step in range(2_000)]
+    feed = feed_of(spark, *[view(1, time, age=step % 2) for step, time in enumerate(times)])
+    as_planned = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, as_planned):
+        versions = history.attribute_history(feed)
+        assert versions.count() == 2_000
+        assert largest_task_share(versions) < 0.25
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
     names = [
         "message_communities",

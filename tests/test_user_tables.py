@@ -99,3 +99,40 @@ def test_late_rows_split_move_and_join_versions(folder, warehouse):
         (3, 1, 1, None, "b"),
         (4, 1, 1, None, None),
     ]
+
+
+@pytest.mark.parametrize("crowd", [0, 5_000], ids=["dominant", "among many"])
+def test_nulls_ties_and_repeats_give_the_same_versions_for_any_account(folder, warehouse, crowd):
+    def on(user, hour, os, **more):
+        return view(user, f"09-18 {hour:02}:00", os=os) | more
+
+    def versions_after(rows):
+        inputs = folder.add(feed_actions=rows + [view(100 + user) for user in range(crowd)])
+        history = upkeep.update_attribute_history(inputs, warehouse)
+        return [
+            (user, version, start.hour, end and end.hour, os)
+            for user, version, start, end, os in tuples(history, *history.columns[:4], "os")
+            if os != "iOS"
+        ]
+
+    tied = [on(1, 1, "a"), on(1, 1, None), on(1, 3, "z", age=None), on(1, 3, "a"), on(1, 5, None)]
+    keyless = [on(None, 1, "a"), on(3, 1, "a", time=None), on(4, 1, "a", time=None)]
+    others = [on(2, 1, ""), on(2, 2, None), on(2, 3, None), on(3, 2, "b")]
+    assert versions_after(tied * 2 + keyless + others) == [
+        (1, 1, 1, 5, "a"),
+        (1, 2, 5, None, None),
+        (2, 1, 1, 2, ""),
+        (2, 2, 2, None, None),
+        (3, 2, 2, None, "b"),
+    ]
+    late = [on(1, 2, "é"), on(1, 2, "z")] * 3 + [on(2, 2, ""), on(5, 4, None)]
+    assert versions_after(late + keyless) == [
+        (1, 1, 1, 2, "a"),
+        (1, 2, 2, 3, "é"),
+        (1, 3, 3, 5, "a"),
+        (1, 4, 5, None, None),
+        (2, 1, 1, 3, ""),
+        (2, 2, 3, None, None),
+        (3, 2, 2, None, "b"),
+        (5, 1, 4, None, None),
+    ]
