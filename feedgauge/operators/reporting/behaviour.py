Shuffle views and likes once in like_attribution

Symptom: like_attribution shuffled nearly three times the size of the feed it read.
Evidence: On 0.095 GB it wrote and read 274 MB of shuffle: 118 MB to fold equal times, which removed under 0.1% of the 6.9 million rows sent, and 156 MB to put the same rows in order.
Fix: Rows go to their user's task once, in as many tasks as their measured size needs, and a view sorts before a like of the same time. Only very active accounts are still folded first, so copies of one event cannot pile up in a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 573 -> 393 s, shuffle 3.03 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.40 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 2248 -> 1442 s, shuffle 18.35 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 8.41 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 520 -> 417 s, shuffle 2.96 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.36 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -16,9 +16,10 @@ from feedgauge.functions.times import (
     shifted,
     utc_date,
 )
+from feedgauge.operators.common.grouping import partition_unless_hot
 from feedgauge.operators.common.joins import join_lookup
 from feedgauge.operators.common.ordering import cumulative_counts, quantile, top_rows
-from feedgauge.operators.common.reshape import app_events
+from feedgauge.operators.common.reshape import app_events, stack
 from feedgauge.session import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -76,34 +77,47 @@ def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def _like_delays(moments: DataFrame) -> DataFrame:
+    """The ``time`` and ``likes`` of moments with likes, and the ``delay`` since the last view."""
+    so_far = (
+        Window.partitionBy("user_id", "post_id", "day")
+        .orderBy("time", F.desc("viewed"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    last_view = F.max(F.when(F.col("viewed"), F.col("time"))).over(so_far)
+    delay = seconds_between(last_view, "time").alias("delay")
+    return moments.select("time", "likes", delay).where(F.col("likes") > 0)
+
+
 def like_attribution(feed: DataFrame, window: timedelta = ATTRIBUTION_WINDOW) -> DataFrame:
     """Per day, the likes that follow the user's own view of that post within ``window``.
 
     Each like takes the latest view before it in time order, so views and likes are never
-    paired up. The order is kept per user, post and day, with equal times folded together;
-    a view late in the day is also shown to the next day.
+    paired up. The order is kept per user, post and day; a view late in the day is also shown
+    to the next day. Only very active accounts have equal times folded together first, which
+    takes a second shuffle but keeps the copies of an event from meeting in one task.
     """
     if window > DAY:
         raise ValueError("The attribution window cannot be longer than a day.")
+    events = feed.where(measures.is_like() | (measures.is_view() & F.col("post_id").isNotNull()))
+    ordinary, busy = partition_unless_hot(
+        events.select("user_id", "post_id", "time", "action"), "user_id"
+    )
     last_day = F.when(measures.is_view(), utc_date(shifted("time", window))).otherwise(utc_date())
-    moments = (
-        feed.where(measures.is_like() | (measures.is_view() & F.col("post_id").isNotNull()))
-        .withColumn("day", F.explode(F.sequence(F.unix_date(utc_date()), F.unix_date(last_day))))
+    days = F.explode(F.sequence(F.unix_date(utc_date()), F.unix_date(last_day)))
+    single = ordinary.withColumn("day", days).withColumns(
+        {"viewed": measures.is_view(), "likes": measures.is_like().cast("long")}
+    )
+    folded = (
+        busy.withColumn("day", days)
         .groupBy("user_id", "post_id", "day", "time")
         .agg(F.bool_or(measures.is_view()).alias("viewed"), measures.likes())
     )
-    so_far = (
-        Window.partitionBy("user_id", "post_id", "day")
-        .orderBy("time")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    last_view = F.max(F.when(F.col("viewed"), F.col("time"))).over(so_far)
     attributed = F.col("delay") <= window.total_seconds()
     attributed_likes = measures.total("likes", attributed)
     total_delay = measures.total(F.col("likes") * F.col("delay"), attributed)
     return (
-        moments.withColumn("delay", seconds_between(last_view, "time"))
-        .where(F.col("likes") > 0)
+        stack(_like_delays(single), _like_delays(folded))
         .groupBy(event_date())
         .agg(
             *measures.totals("likes"),

@@ -157,3 +157,18 @@ def test_a_like_is_attributed_across_midnight_for_up_to_an_hour(spark):
         feed_of(spark, view(1, "09-17 23:30"), *likes, *postless)
     )
     assert tuples(attributed) == [(day("09-18"), 4, 1, 3600.0)]
+
+
+@pytest.mark.parametrize("crowd", [0, 400, 5_000], ids=["dominant", "mixed", "among many"])
+def test_nulls_ties_and_repeats_are_attributed_alike_for_any_account(spark, crowd):
+    tied = [like(1), view(1), like(1), view(1), like(1, "09-18 12:00:10"), view(1, "09-18 11:59")]
+    overnight = [view(2, "09-18 23:59:50"), like(2, "09-18 23:59:55"), like(2, "09-19 00:00:20")]
+    userless = [view(None), like(None, "09-18 12:00:05")]
+    postless = [view(3, post_id=None), like(3, post_id=None)]
+    ignored = [view(4, action=None), view(4, action="View"), like(4), like(5) | {"time": None}]
+    others = [view(100 + user) for user in range(crowd)]
+    feed = feed_of(spark, *tied, *overnight, *userless, *postless, *ignored, *others)
+    assert tuples(behaviour.like_attribution(feed)) == [
+        (day("09-18"), 7, 5, 4.0),
+        (day("09-19"), 1, 1, 30.0),
+    ]

@@ -21,9 +21,10 @@ from feedgauge.operators.common.joins import (
 )
 from feedgauge.operators.etl import history, quality
 from feedgauge.operators.monitoring import bands, buckets
+from feedgauge.operators.reporting import behaviour
 from feedgauge.plans.catalog import PLANS, expected_sql
 from feedgauge.session import materialize, parameter_table
-from tests.building import RUN_DATE, at, day, feed_of, message, messages_of, view
+from tests.building import RUN_DATE, at, day, feed_of, like, message, messages_of, view
 from tests.comparing import assert_same_rows, collect, run_duckdb, run_plans, settings, tuples
 
 AS_IF_HUGE = {
@@ -228,6 +229,18 @@ def test_the_versions_of_a_very_active_account_are_found_in_many_tasks(spark):
         assert largest_task_share(versions) < 0.25
 
 
+def test_likes_meet_their_views_in_one_shuffle_whose_tasks_follow_the_feed(spark, folder, plan_of):
+    users, tasks = 200 * spark.sparkContext.defaultParallelism, []
+    for arrivals in (range(users), range(users, 4 * users)):
+        feed = folder.add(feed_actions=[*map(view, arrivals), *map(like, arrivals)]).feed
+        with settings(spark, {TASK_BYTES_SETTING: 5_000}):
+            shuffles = shuffles_above_first_scan(plan_of(behaviour.like_attribution(feed)))
+        _by_date, (keys, count) = shuffles
+        assert keys == "user_id"
+        tasks.append(count)
+    assert round(tasks[1] / tasks[0]) == 4
+
+
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir):
     names = [
         "message_communities",
